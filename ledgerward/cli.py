@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping, Sequence
 from types import NoneType
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
+
 from ledgerward.plans.adhoc import jobs as adhoc
 from ledgerward.plans.bank import jobs as bank
 from ledgerward.plans.baselines import jobs as baselines
@@ -76,13 +78,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, show = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgerward").setLevel(logging.INFO)
-    result = all_jobs()[name](build_session(f"ledgerward {name}"), **options)
+    try:
+        result = all_jobs()[name](build_session(f"ledgerward {name}"), **options)
+    except (AnalysisException, FileNotFoundError, ValueError) as mistake:
+        raise SystemExit(f"ledgerward {name}: {_explain(mistake)}") from mistake
     if show is None:
         show = 0 if options["output"] else 20
     if show:
         result.show(show, truncate=60)
 
 
+def _explain(mistake: Exception) -> str:
+    if isinstance(mistake, AnalysisException) and mistake.getCondition() == "PATH_ALREADY_EXISTS":
+        return f"{mistake.getMessageParameters()['outputPath']} exists; choose another --output"
+    return str(mistake).splitlines()[0]
+
+
 class _StorePairs(argparse.Action):
     def __call__(self, parser, namespace, values, option_string=None):
         setattr(namespace, self.dest, dict(values))

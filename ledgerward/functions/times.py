@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SHORT_TIME = r"\A\d\d?/\d\d?/\d\d \d\d?:\d\d\z"
-_CENTURY = 2000
+_CENTURY = "20"
 
 
 def parse_short_time(text: Column) -> Column:
@@ -13,20 +13,11 @@ def parse_short_time(text: Column) -> Column:
     Outer spaces and leading zeros are allowed. Other forms and impossible times give null.
     """
     text = F.trim(text)
-    date = F.substring_index(text, " ", 1)
-    clock = F.substring_index(text, " ", -1)
-    month, day, year, hour, minute = (
-        part.try_cast("int")
-        for part in (
-            F.substring_index(text, "/", 1),
-            F.substring_index(F.substring_index(text, "/", 2), "/", -1),
-            F.substring(date, -2, 2),
-            F.substring_index(clock, ":", 1),
-            F.substring(text, -2, 2),
-        )
-    )
-    time = F.try_make_timestamp_ntz(year + _CENTURY, month, day, hour, minute, F.lit(0))
-    return F.when(text.rlike(_SHORT_TIME), time)
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_and_clock = F.substring_index(text, "/", -1)
+    year, clock = year_and_clock.substr(1, 2), year_and_clock.substr(3, 6)
+    iso = F.concat(F.lit(_CENTURY), year, F.lit("-"), month_and_day, clock)
+    return F.when(text.rlike(_SHORT_TIME), iso.try_cast("timestamp_ntz"))
 
 
 def epoch_second(time: Column) -> Column:
@@ -37,4 +28,13 @@ def epoch_second(time: Column) -> Column:
 
 def second_start(second: Column) -> Column:
     """The time at which a second given by `epoch_second` starts."""
-    return F.timestamp_add("SECOND", second, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", second, _epoch())
+
+
+def latest_first(time: Column) -> Column:
+    """A value that is the lower the later the time is."""
+    return _epoch() - time
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

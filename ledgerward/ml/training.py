@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerward.ml.evaluation import CLASSES, class_metrics, confusion_matrix, curve_areas
@@ -20,7 +20,7 @@ TRAIN_AND_TEST = {"train": 0.8, "test": 0.2}
 
 # Fitting passes over the examples hundreds of times, and every partition then sends its own
 # statistics, so partitions should be neither tiny nor too large for a task's memory.
-_FEWEST_ROWS_PER_PARTITION = 12_500
+_FEWEST_ROWS_PER_PARTITION = 10_000
 _MOST_ROWS_PER_PARTITION = 2_000_000
 
 # Declaring both classes keeps a model binary even if its training side happens to lack one.
@@ -74,12 +74,9 @@ def split_examples(rows: DataFrame, label: str, seed: int, unique_key: str | Non
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("there are no usable rows to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
-        min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_PARTITION)),
-        math.ceil(n_rows / _MOST_ROWS_PER_PARTITION),
+    arranged = with_draw(rows, seed, unique_key).repartition(
+        partitions_per_fit(rows.sparkSession, n_rows), "draw"
     )
-    arranged = with_draw(rows, seed, unique_key).repartition(partitions, "draw")
     labelled = arranged.sortWithinPartitions("draw").select(
         "*",
         F.col(label).cast("double").alias("label", metadata=_BINARY_LABEL),
@@ -88,6 +85,14 @@ def split_examples(rows: DataFrame, label: str, seed: int, unique_key: str | Non
     return Examples(cut_lineage(labelled), n_rows)
 
 
+def partitions_per_fit(spark: SparkSession, n_rows: int, fits_at_once: int = 1) -> int:
+    """Enough partitions to use a fit's share of the cores, within the limits on their size."""
+    cores = math.ceil(spark.sparkContext.defaultParallelism / fits_at_once)
+    most = math.ceil(n_rows / _FEWEST_ROWS_PER_PARTITION)
+    fewest = math.ceil(n_rows / _MOST_ROWS_PER_PARTITION)
+    return max(fewest, min(cores, most))
+
+
 def fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
     """Fit a pipeline. Copying sheds the training summary, which would travel with every task."""
     return pipeline.fit(rows).copy()

@@ -5,14 +5,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerward.session import small_table
-from ledgerward.workspace import scratch_folder
+from ledgerward.workspace import temporary_folder
 
 
 @dataclass(frozen=True)
@@ -33,27 +33,9 @@ class Nodes:
     positives: np.ndarray
 
     @classmethod
-    def of(cls, spark: SparkSession, model) -> "Nodes":
-        """Read the nodes from the saved form of a model, the only public way to their counts."""
-        path = scratch_folder(spark, "tree-nodes")
-        model.write().save(path)
-        saved = spark.read.parquet(f"{path}/data")
-        if "treeID" in saved.columns:
-            saved = saved.select("treeID", "nodeData.*")
-        else:
-            saved = saved.withColumn("treeID", F.lit(0))
-        table = saved.select(
-            "treeID",
-            "id",
-            "leftChild",
-            "rightChild",
-            "split.featureIndex",
-            F.get("split.leftCategoriesOrThreshold", 0),
-            "prediction",
-            F.get("impurityStats", 0),
-            F.get("impurityStats", 1),
-        ).toArrow()
-        in_order = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    def of(cls, spark: SparkSession, model: Model) -> "Nodes":
+        """The nodes of a fitted tree, forest or boosted ensemble."""
+        in_order = _saved_nodes(spark, model).sort_by([("treeID", "ascending"), ("id", "ascending")])
         _, place, left, right, *attributes = (column.to_numpy() for column in in_order.columns)
         own_root = np.arange(len(place)) - place
         children = (np.where(child < 0, -1, child + own_root) for child in (left, right))
@@ -146,3 +128,25 @@ def score_sub_ensembles(
     prepared = PipelineModel(preparation).transform(rows)
     arrays = prepared.select(vector_to_array("features").alias("features"), "label")
     return arrays.mapInArrow(score_batches, "setting int, label double, score double")
+
+
+def _saved_nodes(spark: SparkSession, model: Model) -> pa.Table:
+    """Save the model and read its node table, which is the only public way to the class counts."""
+    with temporary_folder(spark, "tree-nodes") as folder:
+        model.save(f"{folder}/model")
+        saved = spark.read.parquet(f"{folder}/model/data")
+        if "treeID" in saved.columns:
+            saved = saved.select("treeID", "nodeData.*")
+        else:
+            saved = saved.withColumn("treeID", F.lit(0))
+        return saved.select(
+            "treeID",
+            "id",
+            "leftChild",
+            "rightChild",
+            "split.featureIndex",
+            F.get("split.leftCategoriesOrThreshold", 0),
+            "prediction",
+            F.get("impurityStats", 0),
+            F.get("impurityStats", 1),
+        ).toArrow()

@@ -6,18 +6,16 @@ generates code for, and `pyspark.ml` cannot leave out missing values pair by pai
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations_with_replacement, islice
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerward.operators.joins import lookup_join
-from ledgerward.operators.ordering import running_totals
-from ledgerward.workspace import Stored, store
+from ledgerward.operators.blocks import in_blocks
 
-_BATCHES_PER_BLOCK = 25
+_ROWS_PER_BLOCK = 250_000
 _SIDE_FIELDS = ("mean", "squares", "min", "max")
 _MOMENT_FIELDS = ["a", "b", "n", "products", *(f"{f}_{side}" for side in "ab" for f in _SIDE_FIELDS)]
 
@@ -50,24 +48,6 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _full_matrix(triangle, columns)
 
 
-def dense_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each value of the numeric columns by the number of distinct smaller values in it."""
-    ranked = rows.withColumns({name: F.col(name).cast("double") for name in columns})
-    cells = ranked.select(F.posexplode(F.array(*columns)).alias("position", "value"))
-    values = cells.where(F.isnotnull("value")).distinct().withColumn("n", F.lit(1))
-    counted = running_totals(values, ["position"], [F.asc("value")], ["n"])
-    ranks = store(counted.select("position", "value", (F.col("n_so_far") - 1).alias("_rank")))
-    sizes = dict(ranks.rows.groupBy("position").count().collect())
-    for position, name in enumerate(columns):
-        own = ranks.rows.where(F.col("position") == position)
-        n_rows = sizes.get(position, 0)
-        n_bytes = ranks.n_bytes * n_rows // max(ranks.n_rows, 1)
-        table = Stored(own.select(F.col("value").alias(name), "_rank"), n_rows, n_bytes)
-        ranked = lookup_join(ranked, table, [name], "left").drop(name)
-        ranked = ranked.withColumnRenamed("_rank", name)
-    return ranked.select(*rows.columns)
-
-
 def _full_matrix(triangle: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Mirror the upper triangle, and fill in the pairs that share no row."""
     size, cell, r = len(columns), F.col("id"), F.col("r")
@@ -91,8 +71,8 @@ def _block_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     The rows without a gap, usually nearly all, take one matrix product for all pairs together.
     """
-    while chunk := list(islice(batches, _BATCHES_PER_BLOCK)):
-        block = np.array([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
+    for table in in_blocks(batches, _ROWS_PER_BLOCK):
+        block = np.array([column.to_numpy() for column in table.columns])
         pairs = list(combinations_with_replacement(range(len(block)), 2))
         complete = np.isfinite(block).all(axis=0)
         found = _pair_moments(block[:, complete], list(range(len(block))), pairs)

@@ -1,25 +1,12 @@
-"""Graphs held as a vertex table and an edge table, and their connected components."""
+"""A property graph, held as a vertex table and an edge table."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerward.functions.rows import stack_rows
 from ledgerward.operators.joins import lookup_join
-from ledgerward.operators.ordering import fits_one_task
-from ledgerward.workspace import Stored, store
-
-# A pass removes at least a quarter of the linked vertices on average, so this is ample for any
-# graph whose vertices have 64-bit numbers.
-MAX_PASSES = 200
-
-
-class NotConverged(RuntimeError):
-    """The components were still changing when the allowed passes ran out."""
+from ledgerward.workspace import store
 
 
 @dataclass(frozen=True)
@@ -42,80 +29,3 @@ class Graph:
             prefixed = {name: f"{end}_{name}" for name in attributes}
             edges = joined.drop("vertex").withColumnsRenamed(prefixed)
         return edges
-
-
-def connected_components(edges: DataFrame, max_passes: int = MAX_PASSES) -> Stored:
-    """Map each `vertex` to the lowest vertex of its `component`, ignoring direction.
-
-    `src` and `dst` are whole numbers. A vertex that has no neighbour is left out, because it is a
-    component of its own; `with_component` fills those in.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every
-    vertex moves to the neighbour, or stays at itself, that has the lowest hash. The edges never
-    grow in number, a hub costs only a partial aggregate, and a chain of any length takes a
-    logarithmic number of passes. The passes end once the remainder is measured to fit one task.
-    """
-    remainder = store(_simplified(edges))
-    moves = []
-    while not fits_one_task(remainder):
-        if len(moves) == max_passes:
-            raise NotConverged(f"{remainder.n_rows} edges are left after {max_passes} passes")
-        moves.append(store(_lowest_neighbours(remainder.rows, seed=len(moves))))
-        moved = with_component(remainder.rows, moves[-1], "src", "src")
-        remainder = store(_simplified(with_component(moved, moves[-1], "dst", "dst")))
-
-    schema = "vertex bigint, component bigint"
-    labels = store(remainder.rows.coalesce(1).mapInArrow(_label_remainder, schema))
-    for move in reversed(moves):
-        labels = store(with_component(move.rows, labels, "component"))
-    return store(_named_by_lowest_vertex(labels.rows)) if moves else labels
-
-
-def with_component(
-    rows: DataFrame, labels: Stored, vertex: str, name: str = "component"
-) -> DataFrame:
-    """Set column `name` to the component of column `vertex`; an unlabelled vertex is its own."""
-    table = Stored(labels.rows.toDF("_vertex", "_component"), labels.n_rows, labels.n_bytes)
-    keyed = rows.withColumn("_vertex", F.col(vertex).cast("bigint"))
-    joined = lookup_join(keyed, table, ["_vertex"], "left")
-    return joined.withColumn(name, F.coalesce("_component", "_vertex")).drop("_vertex", "_component")
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, without loops."""
-    src, dst = F.col("src").cast("bigint"), F.col("dst").cast("bigint")
-    ends = [F.least(src, dst).alias("src"), F.greatest(src, dst).alias("dst")]
-    return edges.where(src != dst).select(*ends).distinct()
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each vertex, the one with the lowest hash among itself and its neighbours."""
-
-    def rank(name: str):
-        return F.xxhash64(F.lit(seed), name)
-
-    src, dst = F.col("src"), F.col("dst")
-    lower_end = F.when(rank("src") < rank("dst"), src).otherwise(dst)
-    offers = edges.select(stack_rows(["vertex", "offer"], [(src, lower_end), (dst, lower_end)]))
-    return offers.groupBy("vertex").agg(F.min_by("offer", rank("offer")).alias("component"))
-
-
-def _named_by_lowest_vertex(labels: DataFrame) -> DataFrame:
-    lowest = labels.groupBy("component").agg(F.min("vertex").alias("_lowest"))
-    named = lookup_join(labels, lowest, ["component"])
-    return named.select("vertex", F.col("_lowest").alias("component"))
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Components of a small edge list: hook each root under its lowest neighbour until none differ."""
-    parts = [np.array([batch["src"], batch["dst"]]) for batch in batches]
-    if not parts:
-        return
-    vertices, ends = np.unique(np.hstack(parts), return_inverse=True)
-    src, dst = ends.reshape(2, -1)
-    root = np.arange(len(vertices))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch([vertices, vertices[root]], names=["vertex", "component"])

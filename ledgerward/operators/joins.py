@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +16,22 @@ _PIECES_PER_PARTITION = 4
 
 
 def join_null_safe(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    nullable: Collection[str] | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join in which null matches null, as it does in a `groupBy`."""
+    """An inner or left equi-join in which null matches null, as it does in a `groupBy`.
+
+    If only some keys can be null on the right, name them in `nullable`; the others join faster.
+    """
     renamed = {name: f"_right_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    nullable = on if nullable is None else nullable
+    matches = [
+        F.col(name).eqNullSafe(F.col(other)) if name in nullable else F.col(name) == F.col(other)
+        for name, other in renamed.items()
+    ]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -32,15 +43,21 @@ def lookup_join(
     The table is stored and measured first. It is broadcast if it is no larger than
     `spark.ledgerward.broadcastBytes`; otherwise both sides are shuffled, with hot keys salted.
     """
-    table = store(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    spark, table = rows.sparkSession, store(table)
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if table.n_bytes <= limit:
-        return join_null_safe(rows, F.broadcast(table.rows), on, how)
-    return _salted_join(rows, table.rows, on, how)
+        return join_null_safe(rows, F.broadcast(table.rows), on, how, table.nullable)
+    salted_rows, salted_table = _salted(rows, table.rows, on)
+    # A hash join saves sorting both sides, but holds a partition of the table in memory.
+    strategy = "shuffle_hash" if table.n_bytes <= limit * shuffle_partitions(spark) else "merge"
+    joined = join_null_safe(
+        salted_rows, salted_table.hint(strategy), [*on, "_salt"], how, table.nullable
+    )
+    return joined.drop("_salt")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Spread each hot key's rows over several tasks, and repeat only that key's table row.
+def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Spread each hot key's rows over several values of `_salt`, and repeat its table row for each.
 
     The salt is a hash of the row, so a retried task sends every row where it went before.
     """
@@ -52,10 +69,10 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 
     one_salt = F.pmod(F.xxhash64(*rows.columns), F.col("_pieces"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    salted_rows = with_pieces(rows).select(*rows.columns, one_salt.alias("_salt"))
-    salted_table = with_pieces(table).select(*table.columns, every_salt.alias("_salt"))
-    joined = join_null_safe(salted_rows, salted_table.hint("merge"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    return (
+        with_pieces(rows).select(*rows.columns, one_salt.alias("_salt")),
+        with_pieces(table).select(*table.columns, every_salt.alias("_salt")),
+    )
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -11,6 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerward.operators.joins import lookup_join
+from ledgerward.session import shuffle_partitions
 from ledgerward.workspace import Stored, cut_lineage, store
 
 TASK_ROWS_SETTING = "spark.ledgerward.singleTaskRows"
@@ -18,6 +20,7 @@ DEFAULT_TASK_ROWS = 250_000
 
 # `monotonically_increasing_id` holds the partition above this bit, and the place in it below.
 _PARTITION_BIT = 33
+_FEW_VALUES = 32
 
 
 def fits_one_task(table: Stored) -> bool:
@@ -33,9 +36,14 @@ def with_row_index(
 
     The partitions of the result follow each other in that order, so writing it gives sorted files.
     """
-    # With the input partition as the last sort key, a hot value can span several ranges.
-    in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-    ranges = cut_lineage(in_order.drop("_origin").withColumn("_id", F.monotonically_increasing_id()))
+    # With the input partition as the last key, a hot value can span several ranges. Their number is
+    # fixed because copies compress so well that adaptive execution would merge those ranges again.
+    ranges = cut_lineage(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_origin")
+        .sortWithinPartitions(*order)
+        .select(*rows.columns, F.monotonically_increasing_id().alias("_id"))
+    )
     range_no = F.shiftright("_id", _PARTITION_BIT).cast("int")
     sizes = dict(ranges.groupBy(range_no).count().collect())
     starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=start)
@@ -50,6 +58,30 @@ def dense_index(rows: DataFrame, column: str, name: str, start: int = 0) -> Data
     return with_row_index(values, [column], name, start).select(column, name)
 
 
+def dense_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each value of the numeric columns by the number of distinct smaller values in it.
+
+    One pass ranks the distinct values of all columns. A column with few of them is then ranked by
+    an expression, and any other through `lookup_join`.
+    """
+    # Adding zero turns -0.0 into 0.0.
+    ranked = rows.withColumns({name: F.col(name).cast("double") + 0.0 for name in columns})
+    cells = ranked.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+    values = cells.where(F.isnotnull("value")).distinct().withColumn("n", F.lit(1))
+    counted = cut_lineage(running_totals(values, ["position"], [F.asc("value")], ["n"]))
+    lowest = counted.where(F.col("n_so_far") <= _FEW_VALUES + 1).collect()
+    for position, name in enumerate(columns):
+        listed = sorted(row.value for row in lowest if row.position == position)
+        if len(listed) <= _FEW_VALUES:
+            place = F.array_position(F.lit(listed).cast("array<double>"), F.col(name))
+        else:
+            own = counted.where(F.col("position") == position)
+            table = own.select(F.col("value").alias(name), "n_so_far")
+            ranked, place = lookup_join(ranked, table, [name], "left"), F.col("n_so_far")
+        ranked = ranked.withColumn(name, place - 1).select(*rows.columns)
+    return ranked
+
+
 def running_totals(
     rows: DataFrame | Stored, by: Sequence[str], order: Sequence[Column], amounts: Sequence[str]
 ) -> DataFrame:

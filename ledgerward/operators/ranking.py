@@ -11,14 +11,16 @@ def ascending(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
-def top_one(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each group under `order`.
+def top_one(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each group's row with the lowest `order` values, nulls last. Negate one to get the highest.
 
-    Spark applies the limit inside every input partition before it shuffles (a partial
-    `WindowGroupLimit`), so even a group that holds most of the table sends one row per partition.
+    This is an aggregate and not a window, so a group that holds most of the table still sends only
+    one row per task through the shuffle.
     """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    others = [name for name in rows.columns if name not in by]
+    rank = F.struct(*(part for value in order for part in (F.isnull(value), value)))
+    best = rows.groupBy(*by).agg(F.min_by(F.struct(*others), rank).alias("_best"))
+    return best.select(*by, "_best.*").select(*rows.columns)
 
 
 def top_with_ties(totals: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
@@ -57,5 +59,6 @@ def top_k(rows: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
 def most_common(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The most frequent value of `columns` with its count `n`, per group. The smallest wins ties."""
     counts = rows.groupBy(*by, *columns).agg(F.count("*").alias("n"))
-    order = [F.desc("n"), *ascending(*columns)]
-    return top_one(counts, by, order) if by else counts.orderBy(*order).limit(1)
+    if by:
+        return top_one(counts, by, [-F.col("n"), *columns])
+    return counts.orderBy(F.desc("n"), *ascending(*columns)).limit(1)

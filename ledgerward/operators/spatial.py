@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerward.operators.joins import join_null_safe, lookup_join
-from ledgerward.operators.ranking import ascending, top_one
+from ledgerward.operators.ranking import top_one
 from ledgerward.workspace import cut_lineage, store
 
 # Distances this close count as equal, so that rounding error does not pick the winner.
@@ -29,7 +29,7 @@ def far_pair(
         measured = candidates.withColumn("distance", distance)
         longest = measured.groupBy(*by).agg(F.max("distance").alias("_longest"))
         is_tied = F.col("distance") >= F.col("_longest") - TIE_DISTANCE
-        return top_one(lookup_join(measured, longest, by).where(is_tied), by, ascending(*identity))
+        return top_one(lookup_join(measured, longest, by).where(is_tied), by, identity)
 
     centres = points.groupBy(*by).agg(F.avg(x).alias("_from_x"), F.avg(y).alias("_from_y"))
     firsts = store(

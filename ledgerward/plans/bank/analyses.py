@@ -40,7 +40,7 @@ def churn_peak_age(customers: DataFrame) -> DataFrame:
     )
     rankings = [("count", F.col("n")), ("mean", F.col("mean_months"))]
     scored = per_age.select(stack_rows(["ranked_by", "score"], rankings), "*")
-    return top_one(scored, ["ranked_by"], [F.desc("score"), F.asc("customer_age")]).drop("score")
+    return top_one(scored, ["ranked_by"], [-F.col("score"), "customer_age"]).drop("score")
 
 
 def limit_by_age(customers: DataFrame, widths: Sequence[int]) -> DataFrame:

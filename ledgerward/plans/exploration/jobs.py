@@ -12,7 +12,7 @@ from ledgerward.workspace import scratch_folder
 
 
 def eda_full_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write every table of the exploration to one folder, and list what each one answers.
+    """Write every table of the exploration to one folder, and list which answers what.
 
     Without an output folder, the report goes to a new folder below the shared one.
     """
@@ -28,6 +28,14 @@ def patients_column_profile(
     return deliver_csv(result, output, "patients_column_profile")
 
 
+def patients_category_values(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """List the distinct values of each category, to find misspellings before they are coded."""
+    result = questions.category_values(load(spark, source, PATIENT_REGISTER))
+    return deliver_csv(result, output, "patients_category_values")
+
+
 def eda_category_counts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Break every category and flag down by outcome."""
     result = questions.category_counts(load(spark, source, PATIENT_REGISTER))

@@ -1,4 +1,4 @@
-"""The questions of the exploration. All but the first two take the `complete_patients`."""
+"""The questions of the exploration. All but the first three take the `complete_patients`."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,9 +7,10 @@ from ledgerward.functions.categories import Bands
 from ledgerward.functions.numbers import percent
 from ledgerward.functions.rows import stack_rows
 from ledgerward.operators.cleaning import encode_categories
-from ledgerward.operators.correlation import correlation_matrix, dense_ranks
+from ledgerward.operators.correlation import correlation_matrix
 from ledgerward.operators.counting import count_by, crosstab_shares, event_rates, pivot_counts
 from ledgerward.operators.distributions import density_curve, histogram
+from ledgerward.operators.ordering import dense_ranks
 from ledgerward.operators.ranking import most_common
 from ledgerward.operators.summaries import box_stats, describe, describe_columns
 from ledgerward.plans.patients.cleaning import fully_recorded, with_numeric_bmi
@@ -37,6 +38,17 @@ def column_profile(register: DataFrame) -> DataFrame:
     return profile.withColumnRenamed("n", "n_present").drop("q1", "median", "q3")
 
 
+def category_values(register: DataFrame) -> DataFrame:
+    """Every spelling of each category in the raw register, and whether the codebooks know it."""
+    spellings = [(name, F.col(name)) for name in CATEGORIES]
+    cells = register.select(stack_rows(["column_name", "category"], spellings)).dropna()
+    listed = [
+        F.when(F.col("column_name") == name, F.col("category").isin(*codes))
+        for name, codes in EXPLORATION_CODES.items()
+    ]
+    return count_by(cells, "column_name", "category").withColumn("has_code", F.coalesce(*listed))
+
+
 def category_counts(register: DataFrame) -> DataFrame:
     """Fully recorded patients per outcome and value of each category and flag.
 

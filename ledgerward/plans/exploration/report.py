@@ -1,8 +1,5 @@
 """The whole exploration as one folder of CSV tables."""
 
-from collections.abc import Callable
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from ledgerward.operators.cleaning import encode_categories
@@ -13,71 +10,84 @@ from ledgerward.session import map_concurrently, small_table
 from ledgerward.sources.delimited import read_export
 from ledgerward.sources.sinks import write_csv
 
-_SECTIONS_AT_ONCE = 6
-
-
-class Section(NamedTuple):
-    """One table of the report, made from the complete patients or else from the raw register."""
-
-    name: str
-    answers: str
-    build: Callable[[DataFrame], DataFrame]
-    from_register: bool = False
+_TABLES_AT_ONCE = 6
 
+_FROM_REGISTER = {
+    "column_profile": questions.column_profile,
+    "category_values": questions.category_values,
+    "category_counts": questions.category_counts,
+    "clean_patients": complete_patients,
+}
+_FROM_COMPLETE_PATIENTS = {
+    "rank_correlation": questions.rank_correlation,
+    "coded_patients": lambda patients: encode_categories(patients, EXPLORATION_CODES),
+    "scaled_measures": log_standardized,
+    "residence_pivot": questions.residence_pivot,
+    "glucose_histogram": questions.glucose_histogram,
+    "glucose_density": questions.glucose_density,
+    "age_box_by_work": questions.age_box_by_work,
+    "cohort_stroke_rates": questions.cohort_stroke_rates,
+    "bmi_histogram": questions.bmi_histogram,
+    "bmi_mode": questions.bmi_mode,
+    "minor_strokes": questions.minor_strokes,
+    "gender_crosstabs": questions.gender_crosstabs,
+    "stroke_case_shares": questions.stroke_case_shares,
+    "stroke_age_summary": questions.stroke_age_summary,
+    "strokes_by_age": questions.strokes_by_age,
+}
 
-SECTIONS = [
-    Section("rank_correlation", "Which attributes move together?", questions.rank_correlation),
-    Section("column_profile", "What is in the raw register?", questions.column_profile, True),
-    Section("category_counts", "How large is each category?", questions.category_counts, True),
-    Section("clean_patients", "Which patients does the report cover?", lambda patients: patients),
-    Section(
-        "coded_patients",
-        "What are their categories as numbers?",
-        lambda patients: encode_categories(patients, EXPLORATION_CODES),
-    ),
-    Section("scaled_measures", "What are their measures on one scale?", log_standardized),
-    Section("residence_pivot", "Does it matter where people live?", questions.residence_pivot),
-    Section("glucose_histogram", "How is glucose distributed?", questions.glucose_histogram),
-    Section("glucose_density", "What is that distribution smoothed?", questions.glucose_density),
-    Section("age_box_by_work", "At what age do strokes come in each job?", questions.age_box_by_work),
-    Section(
-        "cohort_stroke_rates",
-        "How likely is a stroke overall, and by hypertension, heart disease, diabetes, BMI, gender?",
-        questions.cohort_stroke_rates,
-    ),
-    Section("bmi_histogram", "How is BMI distributed in stroke patients?", questions.bmi_histogram),
-    Section("bmi_mode", "Which BMI is the most common among them?", questions.bmi_mode),
-    Section("minor_strokes", "Do minors have strokes?", questions.minor_strokes),
-    Section(
-        "gender_crosstabs",
-        "How do the genders differ in work, smoking, heart disease and stage of life?",
-        questions.gender_crosstabs,
-    ),
-    Section(
-        "stroke_case_shares",
-        "What work do stroke patients do, how many smoke, and of what gender and weight are those?",
-        questions.stroke_case_shares,
-    ),
-    Section("stroke_age_summary", "How do marriage and age relate?", questions.stroke_age_summary),
-    Section("strokes_by_age", "At which ages do strokes occur?", questions.strokes_by_age),
-]
+# What the report covers, each with the tables to look at: its groundwork, then its questions.
+GROUNDWORK = {
+    "Profile of the raw register": ["column_profile", "category_values", "category_counts"],
+    "Exports of the complete patients": ["clean_patients", "coded_patients", "scaled_measures"],
+    "Correlation of all attributes": ["rank_correlation"],
+}
+QUESTIONS = {
+    "Do town and country differ in strokes?": ["residence_pivot"],
+    "Does glucose differ between the outcomes?": ["glucose_histogram", "glucose_density"],
+    "Of which gender are the smokers who had a stroke?": ["stroke_case_shares"],
+    "How old are adult stroke patients in each type of work?": ["age_box_by_work"],
+    "How often do diabetic women have a stroke?": ["cohort_stroke_rates"],
+    "What is the stroke rate with hypertension?": ["cohort_stroke_rates"],
+    "What is the stroke rate with heart disease?": ["cohort_stroke_rates"],
+    "Which BMI is typical of stroke patients?": ["bmi_mode", "bmi_histogram"],
+    "Does the stroke rate rise with weight?": ["cohort_stroke_rates"],
+    "Do women and men have the same stroke rate?": ["cohort_stroke_rates"],
+    "Do minors have strokes?": ["minor_strokes"],
+    "How do the genders differ in work?": ["gender_crosstabs"],
+    "How do the genders differ in smoking?": ["gender_crosstabs"],
+    "How do the genders differ in heart disease?": ["gender_crosstabs"],
+    "How do the genders differ in stage of life?": ["gender_crosstabs"],
+    "What work do stroke patients do?": ["stroke_case_shares"],
+    "How does marriage relate to strokes and age?": ["stroke_age_summary"],
+    "At which ages do strokes occur?": ["strokes_by_age", "stroke_age_summary"],
+    "How many stroke patients smoke, or once did?": ["stroke_case_shares"],
+    "How many stroke patients are overweight smokers?": ["stroke_case_shares"],
+}
 
 
 def write_report(register: DataFrame, folder: str) -> DataFrame:
-    """Write every section, and a table of `contents`, which is also returned.
+    """Write every table, and the `contents`, which say where each topic is and are also returned.
 
-    The sections run side by side. Each scans the register itself: with its own filters pushed
+    The tables are made side by side. Each scans the register itself: with its own filters pushed
     into a columnar scan, that is cheaper than keeping a cleaned copy of a very large table.
     """
     spark, patients = register.sparkSession, complete_patients(register)
+    builders = {**_FROM_COMPLETE_PATIENTS, **_FROM_REGISTER}
 
-    def write_section(section: Section) -> tuple:
-        table = section.build(register if section.from_register else patients)
-        path = f"{folder}/{section.name}"
-        write_csv(table, path)
-        return section.name, section.answers, read_export(spark, path, table.schema).count()
+    def write_and_count(name: str) -> tuple[str, int]:
+        table = builders[name](register if name in _FROM_REGISTER else patients)
+        write_csv(table, f"{folder}/{name}")
+        return name, read_export(spark, f"{folder}/{name}", table.schema).count()
 
-    entries = map_concurrently(spark, write_section, SECTIONS, _SECTIONS_AT_ONCE)
-    contents = small_table(spark, entries, "table_name string, answers string, n_rows bigint")
+    n_rows = dict(map_concurrently(spark, write_and_count, builders, _TABLES_AT_ONCE))
+    numbers = {question: number for number, question in enumerate(QUESTIONS, start=1)}
+    entries = [
+        (numbers.get(topic), topic, name, n_rows[name])
+        for topic, names in {**GROUNDWORK, **QUESTIONS}.items()
+        for name in names
+    ]
+    schema = "question_no int, topic string, table_name string, n_rows bigint"
+    contents = small_table(spark, entries, schema)
     write_csv(contents, f"{folder}/contents", single_file=True)
     return contents

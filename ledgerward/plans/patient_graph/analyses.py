@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerward.functions.rows import stack_rows
-from ledgerward.operators.graphs import Graph, connected_components, with_component
+from ledgerward.operators.components import connected_components, with_component
+from ledgerward.operators.graphs import Graph
 from ledgerward.operators.joins import lookup_join
 from ledgerward.operators.ordering import with_row_index
 from ledgerward.plans.patients.codebooks import MODEL_CODES
@@ -43,19 +44,15 @@ def edge_listing(examinations: DataFrame, vertices: DataFrame) -> DataFrame:
 
     A patient without edges gets one row of weight 0, so that no patient is missing.
     """
-    weights = (
-        _links(examinations)
-        .groupBy(F.col("id").alias("patient_id"), "stroke")
-        .agg(F.count("*").alias("weight"))
-    )
 
     def numbers(kind: str, key: Column, end: str) -> DataFrame:
         return vertices.where(F.col("kind") == kind).select(key, F.col("vertex").alias(end))
 
     patients = numbers(PATIENT, F.col("vertex_key").alias("patient_id"), "src")
     outcomes = numbers(OUTCOME, F.col("vertex_key").try_cast("int").alias("stroke"), "dst")
-    listing = patients.join(lookup_join(weights, outcomes, ["stroke"]), "patient_id", "left")
-    return listing.select("patient_id", "stroke", F.zeroifnull("weight").alias("weight"), "src", "dst")
+    edges = lookup_join(_weighted_edges(examinations), outcomes, ["stroke"])
+    listing = patients.join(edges, "patient_id", "left").fillna(0, "weight")
+    return listing.select("patient_id", "stroke", "weight", "src", "dst")
 
 
 def build_graph(examinations: DataFrame) -> tuple[Graph, DataFrame]:
@@ -100,14 +97,18 @@ def component_sizes(examinations: DataFrame) -> DataFrame:
     return sizes.select("component_size", "n_components", *totals).orderBy("component_size")
 
 
-def cohort_in_degrees(examinations: DataFrame, k: int) -> DataFrame:
-    """The `k` outcomes to which the most patients of the cohort are linked.
+def cohort_edges(examinations: DataFrame) -> DataFrame:
+    """The weighted edges of the subgraph that has all outcomes but only the cohort's patients.
 
     Any one examination puts a patient in the cohort, even one that makes no link.
     """
-    cohort = examinations.where(is_young_hypertensive()).select("id").distinct()
-    edges = _links(examinations).distinct().join(cohort, "id", "left_semi")
-    degrees = edges.groupBy("stroke").agg(F.count("*").alias("in_degree"))
+    members = examinations.where(is_young_hypertensive()).select(F.col("id").alias("patient_id"))
+    return _weighted_edges(examinations).join(members.distinct(), "patient_id", "left_semi")
+
+
+def cohort_in_degrees(examinations: DataFrame, k: int) -> DataFrame:
+    """The `k` outcomes to which the most patients of the cohort are linked."""
+    degrees = cohort_edges(examinations).groupBy("stroke").agg(F.count("*").alias("in_degree"))
     return degrees.orderBy(F.desc("in_degree"), "stroke").limit(k)
 
 
@@ -115,8 +116,10 @@ def _linked_outcome() -> Column:
     return F.when(smoking_is_known(), F.col("stroke"))
 
 
-def _links(examinations: DataFrame) -> DataFrame:
-    return examinations.where(smoking_is_known() & F.isnotnull("stroke")).select("id", "stroke")
+def _weighted_edges(examinations: DataFrame) -> DataFrame:
+    linking = examinations.where(smoking_is_known() & F.isnotnull("stroke"))
+    per_edge = linking.groupBy(F.col("id").alias("patient_id"), "stroke")
+    return per_edge.agg(F.count("*").alias("weight"))
 
 
 def _cluster_members(examinations: DataFrame) -> DataFrame:

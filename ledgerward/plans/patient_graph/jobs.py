@@ -50,6 +50,14 @@ def patient_graph_component_sizes(
     return deliver_csv(result, output, "patient_graph_component_sizes")
 
 
+def patient_graph_cohort_edges(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Cut the graph down to the hypertensive patients under 60, and list the edges that remain."""
+    result = analyses.cohort_edges(load(spark, source, CODED_PATIENTS))
+    return deliver_csv(result, output, "patient_graph_cohort_edges")
+
+
 def patient_graph_cohort_degrees(
     spark: SparkSession, source: str, output: str | None = None, *, k: int = 5
 ) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerward.functions.numbers import is_finite
+from ledgerward.functions.times import latest_first
+from ledgerward.operators.components import bipartite_components
 from ledgerward.operators.counting import count_by, estimate_distinct
-from ledgerward.operators.graphs import connected_components, with_component
 from ledgerward.operators.joins import join_null_safe, lookup_join
 from ledgerward.operators.ordering import dense_index
-from ledgerward.operators.ranking import ascending, first_per_key, top_one
+from ledgerward.operators.ranking import first_per_key, top_one
 from ledgerward.operators.spatial import far_pair
 from ledgerward.plans.sales.purchases import tidy_sales
-from ledgerward.workspace import cut_lineage, store
 
 _RESIDENT = ["country", "name", "city"]
 _PLACE = ["country", "city"]
@@ -23,7 +23,7 @@ _PLACE = ["country", "city"]
 def latest_per_country(sales: DataFrame, time_column: str) -> DataFrame:
     """The latest valid time in a column for each country, and the name on that purchase."""
     timed = tidy_sales(sales, "country", "name", time_column).dropna(subset=time_column)
-    return top_one(timed, ["country"], [F.desc(time_column), *ascending("name")])
+    return top_one(timed, ["country"], [latest_first(F.col(time_column)), "name"])
 
 
 def purchases_per_account(sales: DataFrame) -> DataFrame:
@@ -129,20 +129,13 @@ def country_report(sales: DataFrame) -> DataFrame:
 def name_city_components(sales: DataFrame) -> DataFrame:
     """For each name, its component in the graph that links names to the places they bought from.
 
-    A vertex is numbered by its first sale, which saves numbering the texts. A name and a place
-    get the same number only if that sale links them, so the components are unaffected, and a
-    component's lowest vertex is its first sale.
+    A component is named by its first sale, and comes with its numbers of names and places.
     """
-    links = tidy_sales(sales, "name", *_PLACE, "sale_id").dropna()
-    links = cut_lineage(links.groupBy("name", *_PLACE).agg(F.min("sale_id").alias("sale_id")))
-    names = store(links.groupBy("name").agg(F.min("sale_id").alias("src")))
-    places = store(links.groupBy(*_PLACE).agg(F.min("sale_id").alias("dst")))
-    labels = connected_components(lookup_join(lookup_join(links, names, ["name"]), places, _PLACE))
-
-    members = names.rows.select("name", "src").union(places.rows.select(F.lit(None), "dst"))
-    members = with_component(members, labels, "src")
+    place = F.concat_ws(":", F.length("country"), "country", "city")
+    links = tidy_sales(sales, "sale_id", "name", *_PLACE).dropna().withColumn("place", place)
+    members = bipartite_components(links, "name", "place", "sale_id")
     sizes = members.groupBy("component").agg(
-        F.count("name").alias("n_names"), F.count_if(F.isnull("name")).alias("n_places")
+        F.count("name").alias("n_names"), F.count("place").alias("n_places")
     )
-    labelled_names = members.where(F.isnotnull("name")).select("name", "component")
-    return lookup_join(labelled_names, sizes, ["component"])
+    names = members.where(F.isnotnull("name")).select("name", "component")
+    return lookup_join(names, sizes, ["component"])

@@ -64,6 +64,15 @@ def sales_mean_by_state_payment(
     return deliver_key_values(result, output, "sales_mean_by_state_payment", keys)
 
 
+def sales_mean_by_country_payment(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Average the prices per country and payment type."""
+    keys = ["country", "payment_type"]
+    result = revenue.mean_price_by(load(spark, source, CARD_SALES), *keys)
+    return deliver_key_values(result, output, "sales_mean_by_country_payment", keys)
+
+
 def sales_top_payment_by_state(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -85,6 +94,12 @@ def sales_cheapest_payment(spark: SparkSession, source: str, output: str | None
     return deliver_key_values(result, output, "sales_cheapest_payment", ["country"])
 
 
+def sales_revenue_by_day(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Add up the revenue per day of the month and country."""
+    result = revenue.revenue_by_day(load(spark, source, CARD_SALES))
+    return deliver_key_values(result, output, "sales_revenue_by_day", ["day", "country"])
+
+
 def sales_top_country_by_day(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -126,12 +141,12 @@ def sales_sorted_export(
 ) -> DataFrame:
     """Put all purchases in time order, late arrivals included, and number them.
 
-    The exported CSV files hold the rows in that order when taken by name.
+    The export replaces an earlier one. Its files hold the rows in that order when taken by name.
     """
     result = revenue.in_time_order(load(spark, source, CARD_SALES))
     if output:
         files = result.coalesce(1).sortWithinPartitions("row_index") if single_file else result
-        write_csv(files, f"{output}/sales_sorted_export")
+        write_csv(files, f"{output}/sales_sorted_export", mode="overwrite")
     return result
 
 

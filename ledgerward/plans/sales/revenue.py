@@ -50,21 +50,24 @@ def top_payment_by_state(sales: DataFrame) -> DataFrame:
 
 def top_city(sales: DataFrame) -> DataFrame:
     """The city with the highest revenue in each country."""
-    order = [F.desc("revenue"), *ascending("city")]
-    return top_one(revenue_by(sales, "country", "city"), ["country"], order)
+    return top_one(revenue_by(sales, "country", "city"), ["country"], [-F.col("revenue"), "city"])
 
 
 def cheapest_payment(sales: DataFrame) -> DataFrame:
     """The payment type with the lowest mean price in each country."""
     means = mean_price_by(sales, "country", "payment_type")
-    return top_one(means, ["country"], ascending("mean_price", "payment_type"))
+    return top_one(means, ["country"], ["mean_price", "payment_type"])
 
 
-def top_country_by_day(sales: DataFrame) -> DataFrame:
-    """The country with the highest revenue on each day of the month, over all months."""
+def revenue_by_day(sales: DataFrame) -> DataFrame:
+    """Revenue per day of the month and country, over all months."""
     dated = priced_sales(sales, "transaction_date", "country").dropna(subset="transaction_date")
-    daily = _sum_prices(dated, F.dayofmonth("transaction_date").alias("day"), "country")
-    return top_one(daily, ["day"], [F.desc("revenue"), *ascending("country")])
+    return _sum_prices(dated, F.dayofmonth("transaction_date").alias("day"), "country")
+
+
+def top_country_by_day(sales: DataFrame) -> DataFrame:
+    """The country with the highest revenue on each day of the month."""
+    return top_one(revenue_by_day(sales), ["day"], [-F.col("revenue"), "country"])
 
 
 def evening_revenue(sales: DataFrame, from_hour: int) -> DataFrame:

@@ -83,5 +83,5 @@ def features_one_hot(
     result = patients.select("id", "stroke", encoder.slots().alias("features"))
     if output:
         write_table(result, f"{output}/features_one_hot")
-        encoder.write().overwrite().save(f"{output}/features_one_hot_model")
+        encoder.save(f"{output}/features_one_hot_model")
     return result

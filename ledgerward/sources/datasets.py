@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerward.sources.delimited import read_delimited
+from ledgerward.sources.delimited import read_delimited, usual_width
 from ledgerward.workspace import path_exists
 
 CATALOG_PREFIX = "table:"
@@ -17,11 +17,13 @@ class Dataset:
     """A named table with its column types, in the order in which CSV files hold them.
 
     `sequence` names a column that CSV files lack, and that is numbered in reading order instead.
+    CSV files may also lack the last `n_optional` columns.
     """
 
     name: str
     types: Mapping[str, str]
     sequence: str | None = None
+    n_optional: int = 0
 
     @property
     def columns(self) -> list[str]:
@@ -92,6 +94,7 @@ BANK_CUSTOMERS = Dataset(
         "legacy_score_1": "double",
         "legacy_score_2": "double",
     },
+    n_optional=2,
 )
 
 PATIENT_REGISTER = Dataset(
@@ -215,6 +218,10 @@ def open_table(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    # Columns go by position, so the files of another dataset would be read without complaint.
+    width, expected = usual_width(spark, path), len(dataset.csv_types)
+    if width and not expected - dataset.n_optional <= width <= expected:
+        raise ValueError(f"{path} has {width} fields per line, but {dataset.name} has {expected}")
     rows = read_delimited(spark, path, dataset.csv_types)
     if dataset.sequence:
         rows = rows.withColumn(dataset.sequence, F.monotonically_increasing_id())

@@ -1,12 +1,14 @@
 """Reading CSV: by position with declared types, as an exact export, or with inferred types."""
 
 from collections.abc import Mapping
+from statistics import mode
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerward.functions.numbers import parse_whole_part
+from ledgerward.functions.text import split_csv
 from ledgerward.session import small_table
 
 # RFC 4180 quoting: a quote inside a quoted field is doubled.
@@ -18,7 +20,8 @@ _INTEGER_LITERAL = r"\A[-+]?\d++\z"
 _NUMBER_LITERAL = r"\A[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?\z"
 
 # With a null marker that no text holds, an empty field is null and a quoted empty field is not.
-_UNUSED_TEXT = "￿"
+_UNUSED_TEXT = "\uffff"
+_LINES_TO_SNIFF = 100
 
 
 def read_delimited(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
@@ -29,12 +32,19 @@ def read_delimited(spark: SparkSession, path: str, types: Mapping[str, str]) ->
     does not parse is null, and integer columns drop a fraction, as in `54.0`.
     """
     text_schema = ", ".join(f"{name} string" for name in types)
-    fields = spark.read.schema(text_schema).options(**CSV_DIALECT).csv(path)
+    fields = spark.read.schema(text_schema).options(**CSV_DIALECT).csv(path, nullValue=_UNUSED_TEXT)
     marker = next(name for name in list(types)[1:] if types[name] != "string")
     records = fields.where(~F.lower(F.trim(marker)).eqNullSafe(marker))
     return records.select(*(_typed(F.col(name), kind).alias(name) for name, kind in types.items()))
 
 
+def usual_width(spark: SparkSession, path: str) -> int | None:
+    """The commonest number of fields in the first lines of CSV files, or None if there are none."""
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    widths = lines.select(F.size(split_csv(F.col("value")))).take(_LINES_TO_SNIFF)
+    return mode(width for (width,) in widths) if widths else None
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as `line_id`, `file_name` and `line`. Ids are unique and ascend in a file."""
     return spark.read.text(path).select(
@@ -92,7 +102,7 @@ def infer_kinds(fields: DataFrame) -> DataFrame:
     return header.join(found, "ordinal", "left").select(
         F.col("name").alias("column_name"),
         "ordinal",
-        F.coalesce(F.lit(list(KIND_TYPES))[F.col("width")], F.lit("text")).alias("kind"),
+        F.coalesce(F.get(F.lit(list(KIND_TYPES)), "width"), F.lit("text")).alias("kind"),
         F.zeroifnull("n_null").alias("n_null"),
         F.zeroifnull("n_present").alias("n_present"),
     )

@@ -1,8 +1,9 @@
 """Reading multi-line JSON documents into strictly typed records.
 
 Spark's JSON reader is lenient: it turns numbers into text, keeps the first records of a file that
-was cut short, and ignores what follows a document. Parsing each value as a variant keeps its JSON
-type, so that all of this can be checked without leaving the JVM.
+was cut short, and ignores what follows a document. Here every value is parsed as text, after JSON
+strings have been marked so that `"5"` still differs from `5`. That allows strict checks
+without leaving the JVM.
 """
 
 from collections.abc import Mapping
@@ -19,6 +20,7 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 _END_KEY = "ledgerward_end_of_body"
+_MARKING_STEPS = [(r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', '" ')]
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,13 +42,15 @@ def parse_documents(documents: DataFrame, types: Mapping[str, str]) -> DataFrame
     """
     kept = [name for name in documents.columns if name != "body"]
     parsed = documents.select(*kept, computed_once(_parse(F.col("body"), types)).alias("_parsed"))
-    malformed = ~_is_well_formed(F.col("_parsed"))
-    records = F.when(malformed, F.array(F.lit(None))).otherwise(F.get("_parsed.bodies", 0))
-    rows = parsed.select(
-        *kept, malformed.alias("malformed"), F.posexplode(records).alias("record_no", "_record")
-    )
-    values = [f"{_strictly_typed(name, kind)} AS {name}" for name, kind in types.items()]
-    return rows.selectExpr(*kept, "record_no", "malformed", *values)
+    checked = parsed.withColumn("malformed", ~_is_well_formed(F.col("_parsed")))
+    placeholder = F.array(F.lit(None))
+    records = F.when(F.col("malformed"), placeholder).otherwise(F.get("_parsed.bodies", 0))
+    rows = checked.select(*kept, "malformed", F.posexplode(records).alias("record_no", "_record"))
+    values = [
+        _strictly_typed(F.col("_record")[f" {name}"], kind).alias(name)
+        for name, kind in types.items()
+    ]
+    return rows.select(*kept, "record_no", "malformed", *values)
 
 
 def malformed_documents(documents: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -64,11 +68,11 @@ def _parse(body: Column, types: Mapping[str, str]) -> Column:
     is_lone = body.rlike(r"\A\s*\{")
     wrapped = F.concat(
         F.when(is_lone, '{"lone":true,"bodies":[[').otherwise('{"lone":false,"bodies":['),
-        body,
+        _mark_strings(body),
         F.when(is_lone, "]").otherwise(""),
         F.lit(f',[{{"{_END_KEY}":true}}]]}}'),
     )
-    record = ", ".join([*(f"{name}: variant" for name in types), f"{_END_KEY}: boolean"])
+    record = ", ".join([*(f"` {name}`: string" for name in types), f"{_END_KEY}: boolean"])
     schema = f"lone boolean, bodies array<array<struct<{record}>>>, error string"
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
@@ -84,14 +88,20 @@ def _is_well_formed(parsed: Column) -> Column:
     return checks.eqNullSafe(True)
 
 
-def _strictly_typed(name: str, kind: str) -> str:
-    """SQL for one field of `_record` as `kind`, or null if its JSON type does not fit."""
-    value = f"_record.{name}"
-    json_type = f"schema_of_variant({value})"
-    fits = {
-        "string": f"{json_type} = 'STRING'",
-        "int": f"{json_type} = 'BIGINT'",
-        "bigint": f"{json_type} = 'BIGINT'",
-        "double": f"substring_index({json_type}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')",
-    }[kind]
-    return f"CASE WHEN {fits} THEN try_cast({value} AS {kind}) END"
+def _mark_strings(body: Column) -> Column:
+    """Put a space at the start of every JSON string, keys included.
+
+    Once escaped backslashes and quotes are spelt as code points, every quote left delimits a
+    string. A space after an opening quote joins the string; after a closing one it means nothing.
+    """
+    for text, replacement in _MARKING_STEPS:
+        body = F.replace(body, F.lit(text), F.lit(replacement))
+    return body
+
+
+def _strictly_typed(value: Column, kind: str) -> Column:
+    """A marked value as `kind`, or null if its JSON type does not fit."""
+    is_string = value.startswith(" ")
+    if kind == "string":
+        return F.when(is_string, F.substr(value, F.lit(2)))
+    return F.when(~is_string, value.try_cast(kind))

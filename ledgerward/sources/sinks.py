@@ -1,4 +1,7 @@
-"""Writing results. Jobs write below their output folder, one subfolder per result."""
+"""Writing results. Jobs write below their output folder, one subfolder per result.
+
+A write fails if its folder exists already, unless the caller asks for another save mode.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,13 +13,12 @@ from ledgerward.sources.delimited import CSV_DIALECT
 
 # Spark's CSV writer trims values unless it is told not to.
 _EXACT_CSV = {**CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_LINE_ESCAPES = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
+_FIELD_ESCAPES = {"\\": r"\\", ",": r"\,", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
+_NULL_FIELD = r"\N"
 _TABLES_AT_ONCE = 4
 
 
-def write_csv(
-    rows: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False
-) -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "error", single_file: bool = False) -> None:
     """Write CSV with a header; `read_export` gives the same values back.
 
     `single_file` sends all rows through one task, so it suits only small results.
@@ -25,33 +27,35 @@ def write_csv(
     rows.write.mode(mode).options(**_EXACT_CSV).csv(path, header=True)
 
 
-def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+def write_csv_tables(tables: Mapping[str, DataFrame], folder: str, mode: str = "error") -> None:
     """Write several tables as CSV, each to the subfolder of its name."""
-    spark = next(iter(tables.values())).sparkSession
-    map_concurrently(
-        spark, lambda name: write_csv(tables[name], f"{folder}/{name}"), tables, _TABLES_AT_ONCE
-    )
+
+    def write(name: str) -> None:
+        write_csv(tables[name], f"{folder}/{name}", mode)
+
+    map_concurrently(next(iter(tables.values())).sparkSession, write, tables, _TABLES_AT_ONCE)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Write one JSON object per row."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    rows.write.json(path, ignoreNullFields=False)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a typed Parquet table."""
-    rows.write.mode("overwrite").parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by)
 
 
 def write_key_values(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Write `key<TAB>value` lines, sorted by key.
+    r"""Write `key<TAB>value` lines, sorted by key.
 
-    Each side is a CSV record: the key columns, then all the others. Tabs and line breaks in a
-    value are escaped with a backslash, so a line always has exactly one tab.
+    The key columns come before the tab and all others after it, with commas between. Null is
+    `\N`. Commas, tabs and line breaks inside a value are escaped with a backslash.
     """
     values = [name for name in rows.columns if name not in keys]
-    line = F.concat_ws("\t", _one_line_record(keys), _one_line_record(values))
-    rows.orderBy(*keys).select(line).write.mode("overwrite").text(path)
+    sides = [F.concat_ws(",", *map(_escaped_field, names)) for names in (keys, values)]
+    line = F.concat_ws("\t", *sides)
+    rows.orderBy(*keys).select(line).write.text(path)
 
 
 def deliver_key_values(
@@ -70,8 +74,8 @@ def deliver_csv(result: DataFrame, output: str | None, name: str) -> DataFrame:
     return result
 
 
-def _one_line_record(columns: Sequence[str]) -> Column:
-    text = F.to_csv(F.struct(*columns), _EXACT_CSV)
-    for character, escape in _LINE_ESCAPES.items():
+def _escaped_field(name: str) -> Column:
+    text = F.col(name).cast("string")
+    for character, escape in _FIELD_ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(escape))
-    return text
+    return F.coalesce(text, F.lit(_NULL_FIELD))

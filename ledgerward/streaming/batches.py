@@ -35,8 +35,8 @@ def run_stream(
 
 
 def append_csv(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Add a batch to a CSV folder, as a subfolder of its own."""
-    write_csv(rows, f"{folder}/batch={batch_id}")
+    """Add a batch to a CSV folder, as a subfolder of its own that a repeat replaces."""
+    write_csv(rows, f"{folder}/batch={batch_id}", mode="overwrite")
 
 
 def read_appended_numbers(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -73,8 +73,7 @@ def upsert(
         if path_exists(spark, table):
             stored = spark.read.parquet(table).where(F.col(partition).isin(touched))
             updates = combine(updates.unionByName(stored))
-        journalled = updates.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
-        journalled.option("partitionOverwriteMode", "static").parquet(journal, mode="overwrite")
+        _write_journal(updates, journal, batch_id)
     _replace_partitions(spark.read.parquet(entry), table, partition)
 
 
@@ -86,6 +85,11 @@ def read_upserted(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table).select(*nothing.columns)
 
 
+def _write_journal(rows: DataFrame, journal: str, batch_id: int) -> None:
+    writer = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
+    writer.option("partitionOverwriteMode", "static").parquet(journal, mode="overwrite")
+
+
 def _replace_partitions(rows: DataFrame, table: str, partition: str) -> None:
     writer = rows.hint("rebalance", partition).write.partitionBy(partition)
     writer.option("partitionOverwriteMode", "dynamic").parquet(table, mode="overwrite")

@@ -1,9 +1,11 @@
 """Opening feeds as streams of `line_id`, `received_at`, `sent_at` and `line`."""
 
+from functools import reduce
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerward.sources.datasets import PATIENT_FEED, is_data_folder
 from ledgerward.streaming.records import format_records
@@ -13,37 +15,36 @@ SOCKET_PREFIX = "socket://"
 _LINE_COLUMNS = ["line_id", "received_at", "sent_at", "line"]
 
 
-def open_feeds(spark: SparkSession, source: str, second: str | None = None) -> DataFrame:
-    """Merge the feeds into one stream.
-
-    `source` and `second` are addresses for `open_feed`. `source` may also be a data folder with
-    the receiver's log of both feeds, from which the file feed and the database feed are then read.
-    """
-    if is_data_folder(spark, source, PATIENT_FEED):
-        log = f"{source}/{PATIENT_FEED.name}.parquet"
-        from_file = F.col("feed") == "file"
-        merged = _open_log(spark, log).where(from_file).union(_open_log(spark, log).where(~from_file))
-        first = merged.select(*_LINE_COLUMNS)
-    else:
-        first = open_feed(spark, source)
-    return first.union(open_feed(spark, second)) if second else first
-
-
-def open_feed(spark: SparkSession, address: str) -> DataFrame:
-    """Open one feed. The address is one of:
+def open_feeds(
+    spark: SparkSession, source: str, second: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
+    """Open one or two feeds as separate sources, and merge them. A feed's address is one of:
 
+    - a folder in which text files arrive;
     - a path ending in `.parquet`: a receiver's log, with its own line ids and times;
-    - any other path: a folder in which text files arrive;
+    - a data folder with the log of both feeds, `patient_feed.parquet`;
     - `socket://host:port`: a TCP line feed. It cannot be replayed, so lines in flight at a stop
       are lost, and it has no line ids.
+
+    `batch_bytes` cuts a backlog of files into micro-batches of about that size.
     """
-    if address.startswith(SOCKET_PREFIX):
-        lines = _open_socket(spark, address)
-    elif address.rstrip("/").endswith(".parquet"):
-        lines = _open_log(spark, address)
-    else:
-        lines = _open_text_files(spark, address)
-    return lines.select(*(F.col(name).cast(PATIENT_FEED.types[name]) for name in _LINE_COLUMNS))
+
+    def reader() -> DataStreamReader:
+        return spark.readStream.options(**({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}))
+
+    def sources_at(address: str) -> list[DataFrame]:
+        if address.startswith(SOCKET_PREFIX):
+            return [_open_socket(spark.readStream, address)]
+        if address.rstrip("/").endswith(".parquet"):
+            return [_open_log(reader(), address)]
+        if is_data_folder(spark, address, PATIENT_FEED):
+            log, from_file = f"{address}/{PATIENT_FEED.name}.parquet", F.col("feed") == "file"
+            return [_open_log(reader(), log).where(own) for own in (from_file, ~from_file)]
+        return [_open_text_files(reader(), address)]
+
+    columns = [F.col(name).cast(PATIENT_FEED.types[name]) for name in _LINE_COLUMNS]
+    feeds = sources_at(source) + (sources_at(second) if second else [])
+    return reduce(DataFrame.union, [feed.select(*columns) for feed in feeds])
 
 
 def write_feed_files(patients: DataFrame, folder: str, rows_per_file: int) -> None:
@@ -58,18 +59,18 @@ def write_feed_files(patients: DataFrame, folder: str, rows_per_file: int) -> No
         writer.option("maxRecordsPerFile", rows_per_file).text(folder)
 
 
-def _open_log(spark: SparkSession, path: str) -> DataFrame:
+def _open_log(reader: DataStreamReader, path: str) -> DataFrame:
     # A file source wants a folder. Written as a glob, the path may be a single file too.
     folder, separator, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(PATIENT_FEED.schema).parquet(f"{folder}{separator}{{{name}}}")
+    return reader.schema(PATIENT_FEED.schema).parquet(f"{folder}{separator}{{{name}}}")
 
 
-def _open_text_files(spark: SparkSession, folder: str) -> DataFrame:
+def _open_text_files(reader: DataStreamReader, folder: str) -> DataFrame:
     """A line's id is a hash of its file plus its place there, so a replay gives the same ids.
 
     To know that place, each file is read whole: feed files are small and many.
     """
-    files = spark.readStream.text(folder, wholetext=True)
+    files = reader.text(folder, wholetext=True)
     lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
     numbered = files.select(
         F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2).alias("first_id"),
@@ -80,9 +81,9 @@ def _open_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.withColumn("line_id", F.col("first_id") + F.col("place"))
 
 
-def _open_socket(spark: SparkSession, address: str) -> DataFrame:
+def _open_socket(reader: DataStreamReader, address: str) -> DataFrame:
     server = urlsplit(address)
-    reader = spark.readStream.format("socket")
-    received = reader.options(host=server.hostname, port=server.port, includeTimestamp=True).load()
+    options = {"host": server.hostname, "port": server.port, "includeTimestamp": True}
+    received = reader.format("socket").options(**options).load()
     unknown = {"line_id": F.lit(None), "sent_at": F.lit(None)}
     return received.toDF("line", "received_at").withColumns(unknown)

@@ -106,7 +106,7 @@ def _per_patient(links: DataFrame) -> DataFrame:
 
 
 def _most_complete(reports: DataFrame) -> DataFrame:
-    return top_one(reports, ["second"], [F.desc("n_records")])
+    return top_one(reports, ["second"], [-F.col("n_records")])
 
 
 def _minute() -> Column:

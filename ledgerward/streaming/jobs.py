@@ -1,9 +1,10 @@
 """Entry points of the stream jobs.
 
-`source` and `second_feed` are the feeds, as `open_feeds` takes them. A job keeps its results and
-its checkpoint in `<output>/<job>`, and running it again with the same output resumes it. Without
-an output folder it starts afresh below the shared one. With `follow` it runs until it is stopped;
-otherwise it handles what has arrived, and returns all its results so far.
+A feed, `source` or `second_feed`, is a folder of text files, a receiver's Parquet log, a data folder
+that holds one, or `socket://host:port`. A job keeps its results and its checkpoint in
+`<output>/<job>`, and running it again with the same output resumes it. Without an output folder it
+starts afresh below the shared one. With `follow` it runs until it is stopped; otherwise it handles
+what has arrived, and returns all its results so far.
 """
 
 from functools import partial
@@ -13,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerward.plans.models.publishing import saved_forest
 from ledgerward.sources.datasets import CODED_PATIENTS, load
 from ledgerward.streaming.batches import read_appended_numbers, read_upserted, run_stream
-from ledgerward.streaming.feeds import open_feed, open_feeds, write_feed_files
+from ledgerward.streaming.feeds import open_feeds, write_feed_files
 from ledgerward.streaming.graph_stats import TOTALS_SCHEMA, report_batch
 from ledgerward.streaming.latest import LATEST_SCHEMA, upsert_latest
 from ledgerward.streaming.records import parse_records
 from ledgerward.streaming.scoring import ARCHIVE_SCHEMA, PREDICTION_SCHEMA, archive_batch, score_batch
 from ledgerward.workspace import scratch_folder
 
+# Scoring holds each micro-batch on the executors, so it takes a backlog in pieces of this size.
+_SCORING_BATCH_BYTES = 64 * 1024**3
+
 
 def stream_archive_records(
     spark: SparkSession,
@@ -42,14 +46,18 @@ def stream_score_patients(
     second_feed: str | None = None,
     model: str | None = None,
     follow: bool = False,
+    preview: int = 0,
 ) -> DataFrame:
     """Predict a stroke for each arriving record with the model saved in the folder `model`.
 
-    Keeps `archive`, `predictions`, and a `quarantine` of the lines that lack a value.
+    Keeps `archive`, `predictions`, and a `quarantine` of the lines that lack a value. `preview`
+    prints that many predictions of each batch.
     """
     folder = _job_folder(spark, output, "stream_score_patients")
-    handle = partial(score_batch, folder=folder, model=saved_forest(spark, model, source))
-    run_stream(parse_records(open_feeds(spark, source, second_feed)), handle, folder, follow)
+    forest = saved_forest(spark, model, source)
+    lines = open_feeds(spark, source, second_feed, _SCORING_BATCH_BYTES)
+    handle = partial(score_batch, folder=folder, model=forest, preview=preview)
+    run_stream(parse_records(lines), handle, folder, follow)
     predictions = read_appended_numbers(spark, f"{folder}/predictions", PREDICTION_SCHEMA)
     return predictions.select("line_id", "id", "probability", "prediction")
 
@@ -101,7 +109,7 @@ def patients_feed_backfill(
     """
     folder = _job_folder(spark, output, "patients_feed_backfill")
     write_feed_files(load(spark, source, CODED_PATIENTS), f"{folder}/feed", rows_per_file)
-    return _archive(open_feed(spark, f"{folder}/feed"), folder, follow=False).drop("line_id")
+    return _archive(open_feeds(spark, f"{folder}/feed"), folder, follow=False).drop("line_id")
 
 
 def _archive(lines: DataFrame, folder: str, follow: bool) -> DataFrame:

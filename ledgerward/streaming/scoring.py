@@ -1,38 +1,49 @@
 """Archiving and scoring micro-batches of parsed feed records."""
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerward.ml.training import score
+from ledgerward.session import map_concurrently
 from ledgerward.sources.datasets import as_schema
 from ledgerward.streaming.batches import append_csv
 from ledgerward.streaming.records import RECORD_TYPES
 from ledgerward.workspace import cached
 
-ARCHIVE_SCHEMA = as_schema({"line_id": "bigint", **RECORD_TYPES})
+_ARCHIVE_TYPES = {"line_id": "bigint", **RECORD_TYPES}
+ARCHIVE_SCHEMA = as_schema(_ARCHIVE_TYPES)
 PREDICTION_SCHEMA = "id bigint, prediction int, probability double, line_id bigint"
 
+log = logging.getLogger(__name__)
+
 
 def archive_batch(records: DataFrame, batch_id: int, folder: str) -> None:
     """Append every record, complete or not, to `archive`."""
     if not records.isEmpty():
-        _archive(records, batch_id, folder)
+        append_csv(records.select(*_ARCHIVE_TYPES), f"{folder}/archive", batch_id)
 
 
-def score_batch(records: DataFrame, batch_id: int, folder: str, model: PipelineModel) -> None:
+def score_batch(
+    records: DataFrame, batch_id: int, folder: str, model: PipelineModel, preview: int = 0
+) -> None:
     """Append all records to `archive`, scores to `predictions` and bad lines to `quarantine`."""
     with cached(records):
-        present = {accepted for (accepted,) in records.select("accepted").distinct().collect()}
-        if present:
-            _archive(records, batch_id, folder)
-        if True in present:
-            scored = score(model, records.where("accepted")).withColumnRenamed("score", "probability")
-            predictions = scored.select("id", "prediction", "probability", "line_id")
-            append_csv(predictions, f"{folder}/predictions", batch_id)
-        if False in present:
-            rejected = records.where("NOT accepted").select("line_id", "line")
-            append_csv(rejected, f"{folder}/quarantine", batch_id)
-
-
-def _archive(records: DataFrame, batch_id: int, folder: str) -> None:
-    append_csv(records.select("line_id", *RECORD_TYPES), f"{folder}/archive", batch_id)
+        counts = dict(records.groupBy("accepted").count().collect())
+        n_accepted, n_rejected = counts.get(True, 0), counts.get(False, 0)
+        scored = score(model, records.where("accepted")).withColumnRenamed("score", "probability")
+        predictions = scored.select("id", "prediction", "probability", "line_id")
+        sinks = [
+            ("predictions", n_accepted, predictions),
+            ("archive", n_accepted + n_rejected, records.select(*_ARCHIVE_TYPES)),
+            ("quarantine", n_rejected, records.where(~F.col("accepted")).select("line_id", "line")),
+        ]
+        due = {f"{folder}/{name}": rows for name, n_rows, rows in sinks if n_rows}
+        map_concurrently(
+            records.sparkSession, lambda path: append_csv(due[path], path, batch_id), due, len(sinks)
+        )
+        if preview and n_accepted:
+            predictions.show(preview)
+    log.info("batch %d: %d lines scored, %d quarantined", batch_id, n_accepted, n_rejected)

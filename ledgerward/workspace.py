@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
@@ -31,10 +31,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed again after a block of code."""
+    folder = scratch_folder(spark, purpose)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob matches anything, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
+    file_system, path = _locate(spark, pattern)
+    return bool(file_system.globStatus(path))
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -54,11 +66,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @dataclass(frozen=True)
 class Stored:
-    """A checkpointed table with its measured size, by which operators choose their strategy."""
+    """A checkpointed table with what operators need to choose their strategy.
+
+    That is its measured size, and the `nullable` columns: those in which a null does occur.
+    """
 
     rows: DataFrame
     n_rows: int
     n_bytes: int
+    nullable: frozenset[str]
+
+    def renamed(self, *names: str) -> "Stored":
+        """The same table with other column names."""
+        new_names = dict(zip(self.rows.columns, names, strict=True))
+        nullable = frozenset(map(new_names.get, self.nullable))
+        return replace(self, rows=self.rows.toDF(*names), nullable=nullable)
 
 
 def store(rows: DataFrame | Stored) -> Stored:
@@ -72,8 +94,15 @@ def store(rows: DataFrame | Stored) -> Stored:
     checkpointed = cut_lineage(rows)
     lengths = [_variable_length(field) for field in rows.schema]
     row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(lengths)), *filter(None, lengths)])
-    ((n_rows, n_bytes),) = checkpointed.selectExpr("count(*)", f"sum({row_bytes})").collect()
-    return Stored(checkpointed, n_rows, n_bytes or 0)
+    measures = ["count(*)", f"sum({row_bytes})", *(f"count(`{name}`)" for name in rows.columns)]
+    ((n_rows, n_bytes, *filled),) = checkpointed.selectExpr(*measures).collect()
+    nullable = frozenset(name for name, n in zip(rows.columns, filled, strict=True) if n < n_rows)
+    return Stored(checkpointed, n_rows, n_bytes or 0, nullable)
+
+
+def _locate(spark: SparkSession, text: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(text)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def _variable_length(field: StructField) -> str | None:
