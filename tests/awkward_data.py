@@ -18,7 +18,7 @@ from tests.helpers import write_dataset
 
 FILES_PER_TABLE = 3
 NOT_FINITE = [math.nan, math.inf, -math.inf]
-ODD_TEXT = ["", " ", "a,b", 'say "hi"', "a-b", "é", "é", "～", "\U00020bb7", "\tx"]
+ODD_TEXT = ["", " ", "a,b", 'say "hi"', "a-b", "\u00e9", "e\u0301", "\uff5e", "\U00020bb7", "\tx"]
 TIMES = ["12/4/22 8:05", "12/04/22 08:05", "1/4/23 17:59", "1/31/23 18:00", " 2/29/24 23:59 "]
 ODD_TIMES = [
     "3/12/23 2:30",
@@ -32,7 +32,7 @@ ODD_TIMES = [
     "1/1/23  1:00",
     "1/1/23 1:5",
     "1/1/23 1:00\t",
-    "١/1/23 1:00",
+    "\u0661/1/23 1:00",
     "",
 ]
 

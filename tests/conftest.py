@@ -1,9 +1,12 @@
 import os
+from types import SimpleNamespace
 
 import pytest
 
 from ledgerward.operators.joins import BROADCAST_SETTING
 from ledgerward.operators.ordering import TASK_ROWS_SETTING
+from ledgerward.plans.models.jobs import stroke_model_publish
+from ledgerward.plans.models.publishing import MODEL_FOLDER
 from ledgerward.session import build_session
 from tests.awkward_data import write_awkward_tables
 from tests.helpers import session_settings
@@ -39,6 +42,14 @@ def empty_data(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("empty"), n_rows=0)
 
 
+@pytest.fixture(scope="session")
+def published(spark, sample_data, tmp_path_factory) -> SimpleNamespace:
+    """One run of the publishing job: its `output` folder, the `model` there, and its `scores`."""
+    output = tmp_path_factory.mktemp("published")
+    scores = stroke_model_publish(spark, sample_data, str(output)).toPandas()
+    return SimpleNamespace(output=output, model=f"{output}/{MODEL_FOLDER}", scores=scores)
+
+
 @pytest.fixture
 def large_table_paths(spark):
     """Make small tables take the strategies meant for tables too large to broadcast or gather."""

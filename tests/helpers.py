@@ -51,9 +51,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result, sql: str, data_folder: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_folder: str) -> None:
     """Compare column names, column types and rows with a query's."""
-    actual, expected = result.toArrow(), run_sql(sql, data_folder)
+    expected = run_sql(sql, data_folder)
     assert expected.num_rows > 0, "an empty result proves nothing"
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]

@@ -1,5 +1,7 @@
 """Every job that has an SQL definition gives exactly its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerward.cli import all_jobs
@@ -40,21 +42,31 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("name", defined_results())
-def test_on_sample_data(spark, sample_data, name):
-    assert_matches_sql(JOBS[name](spark, sample_data), sql_definition(name), sample_data)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """A finished future for the result of each selected test. Small jobs run best side by side."""
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    folders = {case["data"]: request.getfixturevalue(case["data"]) for case in cases}
 
+    def run(name, data):
+        return JOBS[name](spark, folders[data]).toArrow()
 
-@pytest.mark.parametrize("name", defined_results())
-def test_on_awkward_data(spark, awkward_data, name):
-    assert_matches_sql(JOBS[name](spark, awkward_data), sql_definition(name), awkward_data)
+    with ThreadPoolExecutor(6) as pool:
+        return {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_large_table_strategies(spark, awkward_data, large_table_paths, name):
-    assert_matches_sql(JOBS[name](spark, awkward_data), sql_definition(name), awkward_data)
+@pytest.mark.parametrize("name", defined_results())
+@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
+def test_job_matches_definition(request, results, name, data):
+    assert_matches_sql(results[name, data].result(), sql_definition(name), request.getfixturevalue(data))
 
 
 @pytest.mark.parametrize("name", defined_results())
-def test_on_empty_tables(spark, empty_data, name):
-    assert len(JOBS[name](spark, empty_data).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("data", ["empty_data"])
+def test_job_accepts_empty_tables(results, name, data):
+    assert results[name, data].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_large_table_strategies_match_definition(spark, awkward_data, large_table_paths, name):
+    assert_matches_sql(JOBS[name](spark, awkward_data).toArrow(), sql_definition(name), awkward_data)
