@@ -1,18 +1,22 @@
 """Putting values into categories: codebooks, labelled bands and equal-width buckets."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def encode(category: Column, codes: Mapping[str, int]) -> Column:
+def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
+    """The value of the first case whose condition holds, or null."""
+    first, *others = cases
+    return reduce(lambda chain, case: chain.when(*case), others, F.when(*first))
+
+
+def encode(category: Column, codes: Mapping) -> Column:
     """The code of a category. Text compares exactly, and anything not listed gives null."""
-    cases = F
-    for text, code in codes.items():
-        cases = cases.when(category == text, code)
-    return cases
+    return first_match((category == listed, code) for listed, code in codes.items())
 
 
 @dataclass(frozen=True)
@@ -32,10 +36,8 @@ class Bands:
 
     def label(self, number: Column) -> Column:
         """The label of the band in which `number` lies, or null."""
-        cases = F if self.above is None else F.when(number <= self.above, None)
-        for label, limit in self.up_to.items():
-            cases = cases.when(number <= limit, label)
-        return cases
+        too_low = [] if self.above is None else [(number <= self.above, None)]
+        return first_match(too_low + [(number <= limit, label) for label, limit in self.up_to.items()])
 
 
 def bucket_start(whole_number: Column, width: Column | int) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerward.functions.numbers import is_finite
@@ -23,7 +23,7 @@ def class_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A rate whose divisor is 0 is null.
     """
 
-    def tallies(label: int):
+    def tallies(label: int) -> Column:
         actual, predicted = F.col("label") == label, F.col("prediction") == label
         return F.struct(
             F.lit(label).alias("label"),

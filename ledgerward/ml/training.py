@@ -7,13 +7,13 @@ from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerward.ml.evaluation import CLASSES, class_metrics, confusion_matrix, curve_areas
 from ledgerward.operators.counting import count_by
 from ledgerward.operators.sampling import choose_side, with_draw
-from ledgerward.session import map_concurrently, small_table
+from ledgerward.session import as_schema, map_concurrently, small_table
 from ledgerward.workspace import cut_lineage
 
 TRAIN_AND_TEST = {"train": 0.8, "test": 0.2}
@@ -26,6 +26,11 @@ _MOST_ROWS_PER_PARTITION = 2_000_000
 # Declaring both classes keeps a model binary even if its training side happens to lack one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "vals": [str(label) for label in CLASSES]}}
 
+_COMPARED = {
+    **dict.fromkeys(["tp", "fp", "fn", "tn"], "bigint"),
+    **dict.fromkeys(["accuracy", "roc_area", "pr_area"], "double"),
+}
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -74,9 +79,10 @@ def split_examples(rows: DataFrame, label: str, seed: int, unique_key: str | Non
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("there are no usable rows to train on")
-    arranged = with_draw(rows, seed, unique_key).repartition(
-        partitions_per_fit(rows.sparkSession, n_rows), "draw"
-    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    most = math.ceil(n_rows / _FEWEST_ROWS_PER_PARTITION)
+    fewest = math.ceil(n_rows / _MOST_ROWS_PER_PARTITION)
+    arranged = with_draw(rows, seed, unique_key).repartition(max(fewest, min(cores, most)), "draw")
     labelled = arranged.sortWithinPartitions("draw").select(
         "*",
         F.col(label).cast("double").alias("label", metadata=_BINARY_LABEL),
@@ -85,14 +91,6 @@ def split_examples(rows: DataFrame, label: str, seed: int, unique_key: str | Non
     return Examples(cut_lineage(labelled), n_rows)
 
 
-def partitions_per_fit(spark: SparkSession, n_rows: int, fits_at_once: int = 1) -> int:
-    """Enough partitions to use a fit's share of the cores, within the limits on their size."""
-    cores = math.ceil(spark.sparkContext.defaultParallelism / fits_at_once)
-    most = math.ceil(n_rows / _FEWEST_ROWS_PER_PARTITION)
-    fewest = math.ceil(n_rows / _MOST_ROWS_PER_PARTITION)
-    return max(fewest, min(cores, most))
-
-
 def fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
     """Fit a pipeline. Copying sheds the training summary, which would travel with every task."""
     return pipeline.fit(rows).copy()
@@ -134,12 +132,7 @@ def compare(pipelines: Mapping[str, Pipeline], examples: Examples) -> DataFrame:
     counts = class_metrics(tested, ["model"]).where(F.col("label") == 1)
     results = counts.join(curve_areas(tested, ["model"]), "model").orderBy("model").collect()
     best = max(results, key=lambda row: row.roc_area or 0, default=None)
-    return small_table(
-        spark,
-        [
-            (r.model, examples.n_rows, r.tp, r.fp, r.fn, r.tn, r.accuracy, r.roc_area, r.pr_area, r is best)
-            for r in results
-        ],
-        "model string, n_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
-        "accuracy double, roc_area double, pr_area double, is_best boolean",
-    )
+    rows = [
+        (row.model, examples.n_rows, *(row[name] for name in _COMPARED), row is best) for row in results
+    ]
+    return small_table(spark, rows, f"model string, n_rows bigint, {as_schema(_COMPARED)}, is_best boolean")

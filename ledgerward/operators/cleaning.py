@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerward.functions.categories import encode
 from ledgerward.functions.numbers import is_finite
+from ledgerward.operators.joins import attach_scalars
 
 # A mean is cut to this many decimals before it is used as a filler. That removes the noise left by
 # the order of summation, which could otherwise tip a later rounding either way.
@@ -66,15 +67,15 @@ def standardize(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         F.struct(
             F.avg(name).alias("mean"),
             F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias("std"),
-        ).alias(name)
+        ).alias(f"_{name}_moments")
         for name in columns
     ]
-    with_moments = rows.withColumn("_moments", rows.agg(F.struct(*per_column)).scalar())
+    with_moments = attach_scalars(rows, rows.agg(*per_column))
 
     def z_score(name: str) -> Column:
-        moments = F.col("_moments")[name]
+        moments = F.col(f"_{name}_moments")
         scaled = F.try_divide(F.col(name) - moments["mean"], moments["std"])
         return F.when(F.isnotnull(name), F.coalesce(scaled, F.lit(0.0)))
 
-    z_scores = {new_name: z_score(name) for name, new_name in columns.items()}
-    return with_moments.withColumns(z_scores).drop("_moments")
+    z_scores = [z_score(name).alias(new_name) for name, new_name in columns.items()]
+    return with_moments.select(*rows.columns, *z_scores)

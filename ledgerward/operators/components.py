@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerward.functions.rows import stack_rows
@@ -61,7 +61,8 @@ def bipartite_components(links: DataFrame, left: str, right: str, link_id: str)
     The values are thus shuffled once, and never have to be numbered.
     """
     links = links.select(left, right, F.col(link_id).cast("bigint").alias("src"))
-    members = links.mapInArrow(_fragment_members, links.schema.toNullable())
+    # Sorting makes a retried task cut the same blocks, whatever order its rows arrive in.
+    members = links.sortWithinPartitions("src").mapInArrow(_fragment_members, links.schema.toNullable())
     first_fragment = F.min("src").over(Window.partitionBy(left, right))
     shared = cut_lineage(members.withColumn("dst", first_fragment))
     vertices = shared.where(F.col("src") == F.col("dst"))
@@ -88,7 +89,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """For each vertex, the one with the lowest hash among itself and its neighbours."""
 
-    def rank(name: str):
+    def rank(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
     src, dst = F.col("src"), F.col("dst")

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerward.functions.numbers import is_finite
@@ -99,5 +99,5 @@ def _finite_values(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame
     return values.where(is_finite(F.col("value")))
 
 
-def _steps(count: int):
+def _steps(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

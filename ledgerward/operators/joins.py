@@ -35,6 +35,12 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def attach_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table to every row, as a scalar subquery and without a join."""
+    scalars = one_row.select(F.struct("*")).scalar()
+    return rows.withColumn("_scalars", scalars).select(*rows.columns, "_scalars.*")
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame | Stored, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -44,6 +50,8 @@ def lookup_join(
     `spark.ledgerward.broadcastBytes`; otherwise both sides are shuffled, with hot keys salted.
     """
     spark, table = rows.sparkSession, store(table)
+    if not on:
+        return attach_scalars(rows if table.n_rows or how == "left" else rows.limit(0), table.rows)
     limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if table.n_bytes <= limit:
         return join_null_safe(rows, F.broadcast(table.rows), on, how, table.nullable)

@@ -8,7 +8,7 @@ read twice.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerward.operators.joins import lookup_join
@@ -20,6 +20,8 @@ DEFAULT_TASK_ROWS = 250_000
 
 # `monotonically_increasing_id` holds the partition above this bit, and the place in it below.
 _PARTITION_BIT = 33
+# Spark pads the numbers in file names to five digits; more ranges would not sort by name.
+_MOST_RANGES = 100_000
 _FEW_VALUES = 32
 
 
@@ -38,9 +40,10 @@ def with_row_index(
     """
     # With the input partition as the last key, a hot value can span several ranges. Their number is
     # fixed because copies compress so well that adaptive execution would merge those ranges again.
+    n_ranges = min(shuffle_partitions(rows.sparkSession), _MOST_RANGES)
     ranges = cut_lineage(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_origin")
+        .repartitionByRange(n_ranges, *order, "_origin")
         .sortWithinPartitions(*order)
         .select(*rows.columns, F.monotonically_increasing_id().alias("_id"))
     )
@@ -128,6 +131,6 @@ def _sum_within(
     )
 
 
-def _up_to_current_row(by: Sequence[str], order: Sequence[Column]):
+def _up_to_current_row(by: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     ordered = Window.partitionBy(*by).orderBy(*order)
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

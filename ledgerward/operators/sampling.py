@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerward.functions.categories import encode, first_match
 from ledgerward.session import shuffle_partitions
 
 _DRAW_BITS = 53
@@ -58,10 +59,8 @@ def choose_side(draw: Column, weights: Mapping[str, float]) -> Column:
     total = sum(weights.values())
     if total <= 0 or min(weights.values()) < 0:
         raise ValueError(f"weights must not be negative, nor all 0: {dict(weights)}")
-    cases = F
-    for side, reached in zip(weights, accumulate(weights.values()), strict=True):
-        cases = cases.when(draw < reached / total, side)
-    return cases.otherwise(list(weights)[-1])
+    limits = zip(weights, accumulate(weights.values()), strict=True)
+    return first_match((draw < limit / total, side) for side, limit in limits).otherwise(list(weights)[-1])
 
 
 def split_rows(rows: DataFrame, weights: Mapping[str, float], seed: int) -> DataFrame:
@@ -73,6 +72,6 @@ def sample_by_class(rows: DataFrame, column: str, fractions: Mapping, seed: int)
     """Draw each row with the chance given for its class. Other classes are never drawn."""
     if not fractions or not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError(f"give each class a fraction from 0 to 1: {dict(fractions)}")
-    chance = F.coalesce(*(F.when(F.col(column) == key, p) for key, p in fractions.items()))
+    chance = encode(F.col(column), fractions)
     eligible = rows.where(F.col(column).isin(*fractions))
     return with_draw(eligible, seed).where(F.col("draw") < chance).drop("draw")

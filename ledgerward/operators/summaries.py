@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ledgerward.functions.numbers import finite_or_null
+from ledgerward.functions.rows import stack_rows
 from ledgerward.operators.counting import count_by
 from ledgerward.operators.joins import lookup_join
 from ledgerward.operators.ordering import running_totals
@@ -24,15 +25,9 @@ STATISTICS = ["mean", "std", "minimum", *QUARTILES, "maximum"]
 _WHISKER_REACH = 1.5
 
 
-def value_counts(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """The number of rows `n` for each finite `value` of a numeric column in each group."""
-    values = rows.select(*by, finite_or_null(F.col(column)).alias("value"))
-    return count_by(values.where(F.isnotnull("value")), *by, "value")
-
-
 def describe(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and quartiles of a column per group."""
-    return _summarize(value_counts(rows, column, by), by)
+    return _summarize(_value_counts(rows, column, by), by)
 
 
 def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -42,14 +37,15 @@ def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     different ones among those. The statistics are null for text columns.
     """
     numeric = [isinstance(rows.schema[name].dataType, NumericType) for name in columns]
+    no_value, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
     cells = [
-        f"named_struct('value', double(`{name}`), 'text', string(null))"
-        if is_number
-        else f"named_struct('value', double(null), 'text', string(`{name}`))"
-        for name, is_number in zip(columns, numeric, strict=True)
+        (position, F.col(name).cast("double"), no_text)
+        if numeric[position]
+        else (position, no_value, F.col(name).cast("string"))
+        for position, name in enumerate(columns)
     ]
-    long = rows.selectExpr(f"posexplode(array({', '.join(cells)})) AS (position, cell)")
-    counts = count_by(long, "position", finite_or_null(F.col("cell.value")).alias("value"), "cell.text")
+    long = rows.select(stack_rows(["position", "value", "text"], cells))
+    counts = count_by(long, "position", finite_or_null(F.col("value")).alias("value"), "text")
     # A zero count for every column keeps it in the result when the table is empty.
     zeros = [(position, None, None, 0) for position in range(len(columns))]
     counts = counts.union(small_table(rows.sparkSession, zeros, "p int, v double, t string, n long"))
@@ -62,7 +58,7 @@ def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         }
     )
     tallies = [F.sum("n_missing").alias("n_missing"), F.count_if(present).alias("n_distinct")]
-    summary = _summarize(split, ["position"], order=["value", "text"], extra=tallies)
+    summary = _summarize(_with_mass(split), ["position"], order=["value", "text"], extra=tallies)
     kinds = ["number" if is_number else "text" for is_number in numeric]
     return summary.select(
         F.lit(list(columns))[F.col("position")].alias("column_name"),
@@ -76,7 +72,7 @@ def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def box_stats(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Box-plot figures per group: quartiles, the ends of the whiskers and the outlier count."""
-    counts = store(_with_mass(value_counts(rows, column, by)))
+    counts = store(_value_counts(rows, column, by))
     boxes = _summarize(counts, by).select(*by, *QUARTILES)
     value, reach = F.col("value"), (F.col("q3") - F.col("q1")) * _WHISKER_REACH
     inside = value.between(F.col("q1") - reach, F.col("q3") + reach)
@@ -118,7 +114,13 @@ def estimate_quartiles(
     )
 
 
+def _value_counts(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    values = rows.select(*by, finite_or_null(F.col(column)).alias("value"))
+    return _with_mass(count_by(values.where(F.isnotnull("value")), *by, "value"))
+
+
 def _with_mass(counts: DataFrame) -> DataFrame:
+    """Add what each value contributes to its group's sum."""
     return counts.withColumn("mass", F.col("value") * F.col("n"))
 
 
@@ -128,9 +130,7 @@ def _summarize(
     order: Sequence[str] = ("value",),
     extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """Reduce counts of values to `n`, the `STATISTICS` and any extra aggregates per group."""
-    if isinstance(counts, DataFrame):
-        counts = _with_mass(counts)
+    """Reduce rows of `value`, `n` and `mass` to `n`, the `STATISTICS` and any extra aggregates per group."""
     ranked = running_totals(counts, by, [F.asc(name) for name in order], ["n", "mass"])
     value, n = F.col("value"), F.sum("n")
     deviation = value - F.try_divide("mass_total", "n_total")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerward.functions.categories import Bands
+from ledgerward.functions.categories import Bands, first_match
 from ledgerward.functions.numbers import percent
 from ledgerward.functions.rows import stack_rows
 from ledgerward.operators.cleaning import encode_categories
@@ -42,11 +42,11 @@ def category_values(register: DataFrame) -> DataFrame:
     """Every spelling of each category in the raw register, and whether the codebooks know it."""
     spellings = [(name, F.col(name)) for name in CATEGORIES]
     cells = register.select(stack_rows(["column_name", "category"], spellings)).dropna()
-    listed = [
-        F.when(F.col("column_name") == name, F.col("category").isin(*codes))
+    has_code = first_match(
+        (F.col("column_name") == name, F.col("category").isin(*codes))
         for name, codes in EXPLORATION_CODES.items()
-    ]
-    return count_by(cells, "column_name", "category").withColumn("has_code", F.coalesce(*listed))
+    )
+    return count_by(cells, "column_name", "category").withColumn("has_code", has_code)
 
 
 def category_counts(register: DataFrame) -> DataFrame:

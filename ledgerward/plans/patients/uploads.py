@@ -12,7 +12,7 @@ from ledgerward.sources.datasets import (
     PATIENT_UPLOADS,
     load,
 )
-from ledgerward.sources.json_documents import malformed_documents, parse_documents, read_documents
+from ledgerward.sources.json_documents import parse_documents, read_documents
 
 HALVES = {"demographic": PATIENT_DEMOGRAPHICS, "health": PATIENT_HEALTH}
 _RECORD_TYPES = {**PATIENT_DEMOGRAPHICS.types, **PATIENT_HEALTH.types}
@@ -45,8 +45,3 @@ def half_records(uploads: DataFrame, half: str, columns: Sequence[str] | None =
     types = {name: HALVES[half].types[name] for name in columns or HALVES[half].columns}
     records = parse_documents(uploads.where(F.col("half") == half).select("body"), types)
     return records.where(~F.col("malformed")).select(*types)
-
-
-def malformed_uploads(uploads: DataFrame) -> DataFrame:
-    """The files that could not be read, with their text."""
-    return malformed_documents(uploads, _RECORD_TYPES)

@@ -54,11 +54,18 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return checked.select(*lines.columns, "problem", *kept)
 
 
-def accepted_sales(checked: DataFrame) -> DataFrame:
-    """The good lines as a sales table that the analyses can read."""
-    return checked.where(F.isnull("problem")).select(F.col("line_id").alias("sale_id"), *FIELDS)
+def with_status(checked: DataFrame) -> DataFrame:
+    """Checked lines as sales rows whose `status` is `accepted` or `rejected`.
 
-
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The bad lines, with what is needed to find and mend them."""
-    return checked.where(F.isnotnull("problem")).select("line_id", "file_name", "line", "problem")
+    Only a rejected one keeps its raw `line`. Writing this partitioned by status gives the typed
+    table and the quarantine in a single pass.
+    """
+    rejected = F.isnotnull("problem")
+    return checked.select(
+        F.col("line_id").alias("sale_id"),
+        *FIELDS,
+        "file_name",
+        F.when(rejected, F.col("line")).alias("line"),
+        "problem",
+        F.when(rejected, "rejected").otherwise("accepted").alias("status"),
+    )

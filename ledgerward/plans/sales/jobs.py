@@ -13,8 +13,9 @@ from ledgerward.sources.sinks import deliver_csv, deliver_key_values, write_csv,
 def sales_csv_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Check a raw sales export line by line, and type the lines that fit the schema.
 
-    `source` is a folder of CSV files or a table of their lines. Good lines are written to
-    `accepted_sales`, which the other sales jobs can read, and bad ones to `rejected_sales_lines`.
+    `source` is a folder of CSV files or a table of their lines. Good lines are written to the
+    table `sales_csv_ingest/status=accepted`, which the other sales jobs can read. Bad ones are
+    quarantined in `status=rejected`, with their file name, raw text and problem.
     """
     if is_table(spark, source, SALES_EXPORT_LINES):
         lines = load(spark, source, SALES_EXPORT_LINES)
@@ -22,8 +23,7 @@ def sales_csv_ingest(spark: SparkSession, source: str, output: str | None = None
         lines = read_lines(spark, source)
     checked = ingest.check_lines(lines)
     if output:
-        write_table(ingest.accepted_sales(checked), f"{output}/accepted_sales")
-        write_table(ingest.rejected_lines(checked), f"{output}/rejected_sales_lines")
+        write_table(ingest.with_status(checked), f"{output}/sales_csv_ingest", partition_by="status")
     return checked.select("line_id", "problem", *ingest.FIELDS)
 
 

@@ -1,6 +1,6 @@
 """The tidy form of the sales table, on which the analyses work."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerward.functions.rows import computed_once
@@ -18,7 +18,7 @@ def tidy_sales(sales: DataFrame, *columns: str) -> DataFrame:
     """
     types = dict(sales.dtypes)
 
-    def tidied(name: str):
+    def tidied(name: str) -> Column:
         if types[name] != "string":
             return F.col(name)
         if name in TIME_COLUMNS:

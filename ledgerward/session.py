@@ -26,6 +26,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def as_schema(types: Mapping[str, str]) -> str:
+    """Column types by name, as the schema text that Spark takes."""
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Make a DataFrame of a few local rows. It goes through Arrow, so reading it needs no Python."""
     fields = StructType.fromDDL(schema)

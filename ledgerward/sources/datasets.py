@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerward.session import as_schema
 from ledgerward.sources.delimited import read_delimited, usual_width
 from ledgerward.workspace import path_exists
 
@@ -38,11 +39,6 @@ class Dataset:
         return {name: kind for name, kind in self.types.items() if name != self.sequence}
 
 
-def as_schema(types: Mapping[str, str]) -> str:
-    """Column types as the schema text that Spark's readers take."""
-    return ", ".join(f"{name} {kind}" for name, kind in types.items())
-
-
 CARD_SALES = Dataset(
     "card_sales",
     {

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from ledgerward.functions.numbers import parse_whole_part
 from ledgerward.functions.text import split_csv
-from ledgerward.session import small_table
+from ledgerward.session import as_schema, small_table
 
 # RFC 4180 quoting: a quote inside a quoted field is doubled.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
@@ -31,7 +31,7 @@ def read_delimited(spark: SparkSession, path: str, types: Mapping[str, str]) ->
     a header if the first numeric column after the leading one holds its own name. A number that
     does not parse is null, and integer columns drop a fraction, as in `54.0`.
     """
-    text_schema = ", ".join(f"{name} string" for name in types)
+    text_schema = as_schema(dict.fromkeys(types, "string"))
     fields = spark.read.schema(text_schema).options(**CSV_DIALECT).csv(path, nullValue=_UNUSED_TEXT)
     marker = next(name for name in list(types)[1:] if types[name] != "string")
     records = fields.where(~F.lower(F.trim(marker)).eqNullSafe(marker))

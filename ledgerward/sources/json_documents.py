@@ -6,7 +6,7 @@ strings have been marked so that `"5"` still differs from `5`. That allows stric
 without leaving the JVM.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,13 +53,13 @@ def parse_documents(documents: DataFrame, types: Mapping[str, str]) -> DataFrame
     return rows.select(*kept, "record_no", "malformed", *values)
 
 
-def malformed_documents(documents: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def malformed_documents(documents: DataFrame) -> DataFrame:
     """The rows, with their text, whose `body` `parse_documents` marks as malformed."""
-    parsed = documents.withColumn("_parsed", computed_once(_parse(F.col("body"), types)))
+    parsed = documents.withColumn("_parsed", computed_once(_parse(F.col("body"), keys=())))
     return parsed.where(~_is_well_formed(F.col("_parsed"))).drop("_parsed")
 
 
-def _parse(body: Column, types: Mapping[str, str]) -> Column:
+def _parse(body: Column, keys: Iterable[str]) -> Column:
     """Parse the body as the first of two array elements. The second marks where the body ends.
 
     Anything after the document then either breaks the syntax or displaces the marker. A lone
@@ -72,7 +72,7 @@ def _parse(body: Column, types: Mapping[str, str]) -> Column:
         F.when(is_lone, "]").otherwise(""),
         F.lit(f',[{{"{_END_KEY}":true}}]]}}'),
     )
-    record = ", ".join([*(f"` {name}`: string" for name in types), f"{_END_KEY}: boolean"])
+    record = ", ".join([*(f"` {name}`: string" for name in keys), f"{_END_KEY}: boolean"])
     schema = f"lone boolean, bodies array<array<struct<{record}>>>, error string"
     return F.from_json(wrapped, schema, _STRICT_JSON)
 

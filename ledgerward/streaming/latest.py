@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerward.sources.datasets import as_schema
+from ledgerward.session import as_schema
 from ledgerward.streaming.batches import upsert
 from ledgerward.streaming.records import RECORD_TYPES
 from ledgerward.workspace import cached

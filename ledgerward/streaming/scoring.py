@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerward.ml.training import score
-from ledgerward.session import map_concurrently
-from ledgerward.sources.datasets import as_schema
+from ledgerward.session import as_schema, map_concurrently
 from ledgerward.streaming.batches import append_csv
 from ledgerward.streaming.records import RECORD_TYPES
 from ledgerward.workspace import cached

@@ -17,6 +17,9 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving exposes any time that is not kept zoneless.

@@ -113,9 +113,10 @@ class TestSales:
 
     def test_ingest_quarantines_bad_lines_and_feeds_the_analyses(self, spark, sales_folder, tmp_path):
         assert sales.sales_csv_ingest(spark, sales_folder, str(tmp_path)).count() == 4
-        rejected = spark.read.parquet(f"{tmp_path}/rejected_sales_lines").drop("line_id")
+        folder = f"{tmp_path}/sales_csv_ingest"
+        rejected = spark.read.parquet(f"{folder}/status=rejected").select("file_name", "line", "problem")
         assert tuples(rejected) == [("january.csv", SALES_CSV.splitlines()[-1], "price")]
-        hours = sales.sales_count_by_hour(spark, f"{tmp_path}/accepted_sales")
+        hours = sales.sales_count_by_hour(spark, f"{folder}/status=accepted")
         assert_same_rows(hours, [(17, 1), (18, 1), (23, 1)])
 
     def test_sorted_export_is_in_order_and_replaces_the_last(self, spark, awkward_data, tmp_path):

@@ -160,7 +160,7 @@ class TestTuning:
             return roc_area(scored.label, scored.score)
 
         expected = [np.mean([area(setting, fold) for fold in folds]) for setting in grid.settings]
-        tuned = tuning.tune(grid, examples, folds, fits_at_once=4)
+        tuned = tuning.tune(grid, examples, folds)
         assert tuned.held_out_areas == pytest.approx(expected)
         assert tuned.best_setting == grid.settings[np.argmax(expected)]
         assert tuned.best.model.stages[-1].getMaxDepth() == tuned.best_setting["max_depth"]
@@ -168,7 +168,7 @@ class TestTuning:
     def test_the_test_side_has_no_say(self, examples):
         spoilt = examples.rows.withColumn("a", F.when(F.col("side") == "train", F.col("a")))
         areas = [
-            tuning.tune(self.GRIDS[0], rows, tuning.holdout(0.25), 2).held_out_areas
+            tuning.tune(self.GRIDS[0], rows, tuning.holdout(0.25)).held_out_areas
             for rows in (examples, training.Examples(spoilt, examples.n_rows))
         ]
         assert areas[0] == areas[1]

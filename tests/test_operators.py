@@ -162,6 +162,14 @@ class TestSummaries:
         bars = histogram(column_of(spark, [3.0, 3.0]), "x", ["group"], 2)
         assert_same_rows(bars, [("all", 0, 2.5, 3.0, 0, 0.0), ("all", 1, 3.0, 3.5, 2, 2.0)])
 
+    def test_whole_tables_need_no_group(self, spark):
+        rows = column_of(spark, [1.0, 2.0, 3.0, 10.0])
+        for operator in (summaries.describe, summaries.box_stats):
+            assert_same_rows(operator(rows, "x", []), operator(rows, "x", ["group"]).drop("group"))
+        for operator in (histogram, density_curve):
+            assert_same_rows(operator(rows, "x", [], 3), operator(rows, "x", ["group"], 3).drop("group"))
+        assert density_curve(rows.limit(1), "x", [], 3).collect() == []
+
     def test_density_is_exact_where_kernels_do_not_reach(self, spark):
         values = np.array([0.0] * 1500 + [1.0] * 1500 + [500.0])
         curve = density_curve(column_of(spark, values), "x", ["group"], 300).orderBy("x").collect()

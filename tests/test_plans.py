@@ -59,5 +59,9 @@ def test_filters_do_not_repeat_the_parsing(plan_of, name, expensive, times):
     assert plan_of(name).count(f"{expensive}(") == times
 
 
+def test_all_moments_come_from_one_more_scan(plan_of):
+    assert plan_of("patients_log_standardize").count("- Subquery ") == 1
+
+
 def test_cross_tables_share_one_scan(plan_of):
     assert plan_of("eda_gender_crosstabs").count("FileScan") == 1

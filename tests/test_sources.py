@@ -112,7 +112,7 @@ class TestJson:
         documents = self.documents(spark, [*broken, "[]"])
         expected = [(file, 0, True, None, None, None) for file in range(len(broken))]
         assert tuples(parse_documents(documents, JSON_TYPES)) == expected
-        assert tuples(malformed_documents(documents, JSON_TYPES)) == list(enumerate(broken))
+        assert tuples(malformed_documents(documents)) == list(enumerate(broken))
 
     def test_every_file_is_read_even_an_empty_one(self, spark, tmp_path):
         (tmp_path / "with space \u00e9.json").write_text("[\n]")
