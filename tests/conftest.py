@@ -1,15 +1,15 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
 
-from ledgerward.operators.joins import BROADCAST_SETTING
-from ledgerward.operators.ordering import TASK_ROWS_SETTING
+from ledgerward.cli import all_jobs
 from ledgerward.plans.models.jobs import stroke_model_publish
 from ledgerward.plans.models.publishing import MODEL_FOLDER
 from ledgerward.session import build_session
 from tests.awkward_data import write_awkward_tables
-from tests.helpers import session_settings
+from tests.helpers import LARGE_TABLE_SETTINGS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +17,6 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -53,15 +51,40 @@ def published(spark, sample_data, tmp_path_factory) -> SimpleNamespace:
     return SimpleNamespace(output=output, model=f"{output}/{MODEL_FOLDER}", scores=scores)
 
 
+@pytest.fixture(scope="module")
+def job_runs(request, spark, tmp_path_factory) -> dict:
+    """Run the jobs of a module's selected `run` tests side by side, which is much faster."""
+
+    def start(name, data, with_output=False, settings=None):
+        session, source = spark.newSession(), request.getfixturevalue(data)
+        output = tmp_path_factory.mktemp(name) if with_output else None
+        for key, value in (settings or {}).items():
+            session.conf.set(key, value)
+
+        def finish():
+            result = all_jobs()[name](session, source, output and str(output))
+            folder = output and output / name
+            return SimpleNamespace(source=source, result=result, table=result.toArrow(), folder=folder)
+
+        return pool.submit(finish)
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        return {test: start(**test.callspec.params) for test in tests if "run" in test.fixturenames}
+
+
+@pytest.fixture
+def run(request, job_runs, name, data) -> SimpleNamespace:
+    """Job `name` on the folder fixture `data`: its `source`, `result`, Arrow `table` and `folder`.
+
+    A test may also have the parameters `with_output` and `settings`.
+    """
+    return job_runs[request.node].result()
+
+
 @pytest.fixture
 def large_table_paths(spark):
-    """Make small tables take the strategies meant for tables too large to broadcast or gather."""
-    settings = {
-        BROADCAST_SETTING: "0",
-        TASK_ROWS_SETTING: "5",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_TABLE_SETTINGS):
         yield
 
 

@@ -9,6 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from ledgerward.operators.joins import BROADCAST_SETTING
+from ledgerward.operators.ordering import TASK_ROWS_SETTING
+
+# With these, small tables take the strategies meant for tables too large to broadcast or gather.
+LARGE_TABLE_SETTINGS = {
+    BROADCAST_SETTING: "0",
+    TASK_ROWS_SETTING: "5",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -1,14 +1,9 @@
 """Every job that has an SQL definition gives exactly its result."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from ledgerward.cli import all_jobs
 from ledgerward.definitions import defined_results, sql_definition
-from tests.helpers import assert_matches_sql
-
-JOBS = all_jobs()
+from tests.helpers import LARGE_TABLE_SETTINGS, assert_matches_sql
 
 # The jobs that choose a strategy by the measured size of an intermediate table.
 SIZE_DEPENDENT = [
@@ -42,31 +37,19 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """A finished future for the result of each selected test. Small jobs run best side by side."""
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    folders = {case["data"]: request.getfixturevalue(case["data"]) for case in cases}
-
-    def run(name, data):
-        return JOBS[name](spark, folders[data]).toArrow()
-
-    with ThreadPoolExecutor(6) as pool:
-        return {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
-
-
 @pytest.mark.parametrize("name", defined_results())
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
-def test_job_matches_definition(request, results, name, data):
-    assert_matches_sql(results[name, data].result(), sql_definition(name), request.getfixturevalue(data))
+def test_job_matches_definition(run, name):
+    assert_matches_sql(run.table, sql_definition(name), run.source)
 
 
-@pytest.mark.parametrize("name", defined_results())
-@pytest.mark.parametrize("data", ["empty_data"])
-def test_job_accepts_empty_tables(results, name, data):
-    assert results[name, data].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+@pytest.mark.parametrize(("data", "settings"), [("awkward_data", LARGE_TABLE_SETTINGS)])
+def test_large_table_strategies_match_definition(run, name, settings):
+    assert_matches_sql(run.table, sql_definition(name), run.source)
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_large_table_strategies_match_definition(spark, awkward_data, large_table_paths, name):
-    assert_matches_sql(JOBS[name](spark, awkward_data).toArrow(), sql_definition(name), awkward_data)
+@pytest.mark.parametrize("name", defined_results())
+@pytest.mark.parametrize("data", ["empty_data"])
+def test_job_accepts_empty_tables(run, name):
+    assert run.table.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -10,7 +10,6 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerward.cli import all_jobs
 from ledgerward.definitions import sql_definition
 from ledgerward.plans.adhoc import jobs as adhoc
 from ledgerward.plans.bank import jobs as bank
@@ -80,19 +79,19 @@ def sales_folder(tmp_path) -> str:
 
 
 @pytest.mark.parametrize("name", KEY_VALUE_JOBS)
-def test_result_is_written_as_one_key_value_line_per_row(spark, awkward_data, tmp_path, name):
-    result = all_jobs()[name](spark, awkward_data, str(tmp_path))
-    lines = [line.replace("\\,", "") for line in lines_in(tmp_path / name)]
-    assert len(lines) == run_sql(sql_definition(name), awkward_data).num_rows
-    assert {(line.count("\t"), line.count(",")) for line in lines} == {(1, len(result.columns) - 2)}
+@pytest.mark.parametrize(("data", "with_output"), [("awkward_data", True)])
+def test_result_is_written_as_one_key_value_line_per_row(run, name, with_output):
+    lines = [line.replace("\\,", "") for line in lines_in(run.folder)]
+    assert len(lines) == run_sql(sql_definition(name), run.source).num_rows
+    assert {(line.count("\t"), line.count(",")) for line in lines} == {(1, run.table.num_columns - 2)}
     assert len({line.split("\t")[0] for line in lines}) == len(lines)
 
 
 @pytest.mark.parametrize("name", CSV_JOBS)
-def test_csv_export_reads_back_unchanged(spark, awkward_data, tmp_path, name):
-    result = all_jobs()[name](spark, awkward_data, str(tmp_path))
-    assert lines_in(tmp_path / name)[0] == ",".join(result.columns)
-    assert_same_rows(read_export(spark, f"{tmp_path}/{name}", result.schema), result)
+@pytest.mark.parametrize(("data", "with_output"), [("awkward_data", True)])
+def test_csv_export_reads_back_unchanged(spark, run, with_output):
+    assert lines_in(run.folder)[0] == ",".join(run.result.columns)
+    assert_same_rows(read_export(spark, str(run.folder), run.result.schema), run.table)
 
 
 class TestSales:
