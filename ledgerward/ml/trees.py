@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from ledgerward.session import small_table
 from ledgerward.workspace import temporary_folder
 
+_RULE_SCHEMA = (
+    "node_path string, feature string, threshold double, "
+    "n bigint, n_positive bigint, prediction int, rule string"
+)
+
 
 @dataclass(frozen=True)
 class Nodes:
@@ -81,20 +86,24 @@ def tree_rules(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """One row per node of a pipeline's decision tree, with the training rows that reach it.
 
     `node_path` is `T` for the root, and a child adds `L` or `R`. Rows go left if `feature` is at
-    most `threshold`; both are null for a leaf.
+    most `threshold`; both are null for a leaf. `rule` spells out the way to the node, as a
+    condition that can be read, or used in SQL.
     """
     names, nodes = model.stages[0].getInputCols(), Nodes.of(spark, model.stages[-1])
-    rules, pending = [], [("T", 0)]
-    while pending:
-        path, node = pending.pop()
-        split = (None, None)
-        if nodes.left[node] >= 0:
-            split = (names[nodes.feature[node]], nodes.threshold[node])
-            pending += [(f"{path}R", nodes.right[node]), (f"{path}L", nodes.left[node])]
+
+    def subtree(node: int, path: str, conditions: list[str]) -> Iterator[tuple]:
         negatives, positives = int(nodes.negatives[node]), int(nodes.positives[node])
-        rules.append((path, *split, negatives + positives, positives, int(positives > negatives)))
-    schema = "node_path string, feature string, threshold double, n long, n_positive long, prediction int"
-    return small_table(spark, rules, schema)
+        counts = negatives + positives, positives, int(positives > negatives)
+        rule = " AND ".join(conditions) or "true"
+        if nodes.left[node] < 0:
+            yield path, None, None, *counts, rule
+            return
+        feature, threshold = names[nodes.feature[node]], float(nodes.threshold[node])
+        yield path, feature, threshold, *counts, rule
+        yield from subtree(nodes.left[node], f"{path}L", [*conditions, f"{feature} <= {threshold}"])
+        yield from subtree(nodes.right[node], f"{path}R", [*conditions, f"{feature} > {threshold}"])
+
+    return small_table(spark, subtree(0, "T", []), _RULE_SCHEMA)
 
 
 def score_sub_ensembles(

@@ -98,20 +98,15 @@ def estimate_quartiles(
     """
     if not 0 < rank_error < 1:
         raise ValueError(f"rank_error must lie between 0 and 1, not {rank_error}")
-    cells = F.posexplode(F.array(*columns).cast("array<double>")).alias("position", "value")
-    value = finite_or_null(F.col("value"))
-    sketch = F.percentile_approx(value, list(QUARTILES.values()), int(2 / rank_error))
-    estimates = (
-        rows.select(*by, cells)
-        .groupBy(*by, "position")
-        .agg(F.count(value).alias("n"), sketch.alias("quartiles"))
-    )
-    return estimates.select(
-        *by,
-        F.lit(list(columns))[F.col("position")].alias("column_name"),
-        "n",
-        *(F.get("quartiles", position).alias(name) for position, name in enumerate(QUARTILES)),
-    )
+
+    def estimate(name: str) -> Column:
+        value = finite_or_null(F.col(name))
+        sketch = F.percentile_approx(value, list(QUARTILES.values()), int(2 / rank_error))
+        quartiles = [F.get(sketch, place).alias(label) for place, label in enumerate(QUARTILES)]
+        return F.struct(F.lit(name).alias("column_name"), F.count(value).alias("n"), *quartiles)
+
+    estimates = rows.groupBy(*by).agg(F.array(*map(estimate, columns)).alias("_estimates"))
+    return estimates.select(*by, F.inline("_estimates"))
 
 
 def _value_counts(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:

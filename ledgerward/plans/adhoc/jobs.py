@@ -3,12 +3,14 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerward.plans.stroke.analyses import SMOKING_SHARE_STATEMENTS
 from ledgerward.sources.datasets import CATALOG_PREFIX, is_csv, open_table
-from ledgerward.sources.delimited import infer_kinds, read_csv
+from ledgerward.sources.delimited import apply_kinds, infer_kinds, read_csv
 from ledgerward.sources.named_sql import run_statements
-from ledgerward.sources.sinks import deliver_csv
+from ledgerward.sources.sinks import deliver_csv, write_table
+from ledgerward.workspace import cut_lineage
 
 _PATIENT_HALVES = {
     "patient_demographics": "patient_demographics.parquet",
@@ -42,10 +44,20 @@ def csv_column_types(
     *,
     null_text: str = "",
     multi_line: bool = True,
+    as_text: bool = False,
 ) -> DataFrame:
-    """Work out the column types of CSV files that have a header, and count their empty fields."""
+    """Work out the column types of CSV files that have a header, and count their empty fields.
+
+    Also writes the rows with those types as the table `csv_rows`. `as_text` keeps all of them text.
+    """
     fields = read_csv(spark, source, infer=False, null_text=null_text, multi_line=multi_line)
-    return deliver_csv(infer_kinds(fields), output, "csv_column_types")
+    kinds = infer_kinds(fields)
+    if as_text:
+        kinds = kinds.withColumn("kind", F.lit("text"))
+    if output:
+        kinds = cut_lineage(kinds)
+        write_table(apply_kinds(fields, kinds), f"{output}/csv_rows")
+    return deliver_csv(kinds, output, "csv_column_types")
 
 
 def _open(spark: SparkSession, folder: str, location: str) -> DataFrame:

@@ -35,19 +35,19 @@ def check_lines(lines: DataFrame) -> DataFrame:
     `problem` is null for a good line. Otherwise it is the first of `fields` (not twelve of them),
     `price`, `time` and `coordinate` that applies, and all fields are null. An empty field is valid.
     """
-    split = lines.where(F.trim("line") != "").withColumn(
-        "_fields", computed_once(split_csv(F.col("line")))
+    fields = F.transform(split_csv(F.col("line")), lambda field: tidy(unquote(field)))
+    texts = {name: F.get("_fields", place) for place, name in enumerate(FIELDS)}
+    records = (
+        lines.where(F.trim("line") != "")
+        .withColumn("_fields", computed_once(fields))
+        .where(~texts["price"].eqNullSafe(_PRICE_HEADING))
     )
-    texts = split.withColumns(
-        {f"_{name}": tidy(unquote(F.get("_fields", place))) for place, name in enumerate(FIELDS)}
-    )
-    records = texts.where(~F.col("_price").eqNullSafe(_PRICE_HEADING))
 
-    values = {name: F.col(f"_{name}") for name in FIELDS}
+    values = dict(texts)
     problem = F.when(F.size("_fields") != len(FIELDS), "fields")
     for label, (parse, names) in _CHECKS.items():
-        values.update({name: parse(values[name]) for name in names})
-        failures = [F.isnotnull(f"_{name}") & F.isnull(name) for name in names]
+        values.update({name: parse(texts[name]) for name in names})
+        failures = [F.isnotnull(texts[name]) & F.isnull(name) for name in names]
         problem = problem.when(reduce(operator.or_, failures), label)
     checked = records.withColumns(values).withColumn("problem", problem)
     kept = [F.when(F.isnull("problem"), F.col(name)).alias(name) for name in FIELDS]

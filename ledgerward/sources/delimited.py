@@ -74,10 +74,13 @@ def read_csv(
     """
     reader = spark.read.options(**CSV_DIALECT, emptyValue=null_text)
     fields = reader.csv(path, header=True, multiLine=multi_line, nullValue=null_text)
-    if not infer:
-        return fields
-    kinds = dict(infer_kinds(fields).select("column_name", "kind").collect())
-    return fields.select(*(_column(name).cast(KIND_TYPES[kinds[name]]) for name in fields.columns))
+    return apply_kinds(fields, infer_kinds(fields)) if infer else fields
+
+
+def apply_kinds(fields: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Give text columns the types that `infer_kinds` has found for them."""
+    types = {row.column_name: KIND_TYPES[row.kind] for row in kinds.collect()}
+    return fields.select(*(_column(name).cast(types[name]) for name in fields.columns))
 
 
 def infer_kinds(fields: DataFrame) -> DataFrame:

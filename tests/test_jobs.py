@@ -289,5 +289,13 @@ def test_own_sql_runs_over_a_csv_of_unknown_shape(spark, sales_folder):
         spark, sales_folder, tables={"bought": "january.csv"}, statements=statements
     )
     assert tuples(names) == [("Ana",), ("Cy",)]
-    kinds = dict(adhoc.csv_column_types(spark, sales_folder).select("column_name", "kind").collect())
-    assert (kinds["Price"], kinds["Latitude"]) == ("text", "decimal")
+
+
+@pytest.mark.parametrize(
+    ("as_text", "kind", "stored_as"), [(False, "decimal", "double"), (True, "text", "string")]
+)
+def test_csv_types_are_reported_and_applied(spark, sales_folder, tmp_path, as_text, kind, stored_as):
+    report = adhoc.csv_column_types(spark, sales_folder, str(tmp_path), as_text=as_text)
+    kinds = dict(report.select("column_name", "kind").collect())
+    assert (kinds["Price"], kinds["Latitude"]) == ("text", kind)
+    assert dict(spark.read.parquet(f"{tmp_path}/csv_rows").dtypes)["Latitude"] == stored_as

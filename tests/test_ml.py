@@ -8,7 +8,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerward.ml import classifiers, evaluation, features, training, tuning
-from ledgerward.ml.trees import score_sub_ensembles
+from ledgerward.ml.trees import score_sub_ensembles, tree_rules
 from ledgerward.session import small_table
 from tests.helpers import assert_same_rows, roc_area, tuples
 
@@ -103,6 +103,13 @@ class TestTraining:
         assert tuples(reloaded) == tuples(training.score(fitted, unlabelled))
 
 
+def test_each_rule_selects_the_rows_of_its_node(spark, examples):
+    model = training.train(pipeline_of(classifiers.decision_tree(max_depth=4)), examples).model
+    nodes = tree_rules(spark, model).collect()
+    selected = examples.side("train").agg(*(F.count_if(F.expr(node.rule)) for node in nodes))
+    assert len(nodes) > 3 and list(selected.first()) == [node.n for node in nodes]
+
+
 class TestSubEnsembles:
     @staticmethod
     def assert_cut_equals_fit(examples, large, cut, small):
