@@ -64,8 +64,8 @@ def dense_index(rows: DataFrame, column: str, name: str, start: int = 0) -> Data
 def dense_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each value of the numeric columns by the number of distinct smaller values in it.
 
-    One pass ranks the distinct values of all columns. A column with few of them is then ranked by
-    an expression, and any other through `lookup_join`.
+    Values compare as doubles. One pass ranks the distinct values of all columns. A column with few
+    of them is then ranked by an expression, and any other through `lookup_join`.
     """
     # Adding zero turns -0.0 into 0.0.
     ranked = rows.withColumns({name: F.col(name).cast("double") + 0.0 for name in columns})

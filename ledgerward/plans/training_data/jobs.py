@@ -62,7 +62,8 @@ def features_assemble(spark: SparkSession, source: str, output: str | None = Non
     """
     coded = load(spark, source, CODED_PATIENTS)
     invalid = coded.where(~is_complete(coded))
-    log.info("%d rows with missing values are set aside", invalid.count())
+    n_invalid = invalid.count()
+    log.log(logging.WARNING if n_invalid else logging.INFO, "%d rows lack a value", n_invalid)
     assembled = assembler(FEATURES).transform(index_label(coded.where(is_complete(coded)), "stroke"))
     result = assembled.select("id", "stroke", "label", vector_to_array("features").alias("features"))
     if output:

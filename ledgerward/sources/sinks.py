@@ -5,11 +5,15 @@ A write fails if its folder exists already, unless the caller asks for another s
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerward.session import map_concurrently
 from ledgerward.sources.delimited import CSV_DIALECT
+from ledgerward.workspace import path_exists
+
+# Some clusters turn the `_SUCCESS` file off, so a write that relies on it asks for it.
+MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # Spark's CSV writer trims values unless it is told not to.
 _EXACT_CSV = {**CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -74,6 +78,11 @@ def deliver_csv(result: DataFrame, output: str | None, name: str) -> DataFrame:
     return result
 
 
+def was_completed(spark: SparkSession, path: str) -> bool:
+    """Whether a write with the options `MARK_COMPLETION` has run to its end."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def _escaped_field(name: str) -> Column:
     text = F.col(name).cast("string")
     for character, escape in _FIELD_ESCAPES.items():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerward.session import small_table
 from ledgerward.sources.delimited import CSV_DIALECT
-from ledgerward.sources.sinks import write_csv
+from ledgerward.sources.sinks import MARK_COMPLETION, was_completed, write_csv
 from ledgerward.workspace import path_exists
 
 TRIGGER_INTERVAL = "1 second"
@@ -57,17 +57,19 @@ def upsert(
 ) -> None:
     """Merge a batch into a partitioned Parquet table, rewriting only the partitions it touches.
 
-    `combine` reduces old and new rows together to the current ones. Replacing partitions is not
-    atomic, so the merged rows go to a journal first. A repeated batch finds its journal complete
-    and only copies it again; it never merges with a table that it has already changed.
+    `updates` has one row per key, and `combine` reduces old and new rows together to one again.
+    Replacing partitions is not atomic, so the merged rows go to a journal first. A repeated batch
+    finds its journal complete and only copies it again; it never merges with a table that it has
+    already changed.
     """
     spark, journal = updates.sparkSession, f"{table}_journal"
     entry = f"{journal}/batch={batch_id}"
-    if not (path_exists(spark, entry) and path_exists(spark, f"{journal}/_SUCCESS")):
+    if not (path_exists(spark, entry) and was_completed(spark, journal)):
         touched = [value for (value,) in updates.select(partition).distinct().collect()]
         if not touched:
             return
         if batch_id == 0:
+            # The first batch has nothing to merge with, so repeating it is safe as it is.
             _replace_partitions(updates, table, partition)
             return
         if path_exists(spark, table):
@@ -87,7 +89,7 @@ def read_upserted(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 def _write_journal(rows: DataFrame, journal: str, batch_id: int) -> None:
     writer = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
-    writer.option("partitionOverwriteMode", "static").parquet(journal, mode="overwrite")
+    writer.options(partitionOverwriteMode="static", **MARK_COMPLETION).parquet(journal, mode="overwrite")
 
 
 def _replace_partitions(rows: DataFrame, table: str, partition: str) -> None:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgerward.sources.datasets import PATIENT_FEED, is_data_folder
+from ledgerward.sources.sinks import MARK_COMPLETION, was_completed
 from ledgerward.streaming.records import format_records
-from ledgerward.workspace import path_exists
 
 SOCKET_PREFIX = "socket://"
 _LINE_COLUMNS = ["line_id", "received_at", "sent_at", "line"]
@@ -54,9 +54,9 @@ def write_feed_files(patients: DataFrame, folder: str, rows_per_file: int) -> No
     """
     if rows_per_file < 1:
         raise ValueError(f"rows_per_file must be positive, not {rows_per_file}")
-    if not path_exists(patients.sparkSession, f"{folder}/_SUCCESS"):
+    if not was_completed(patients.sparkSession, folder):
         writer = format_records(patients).write.mode("overwrite")
-        writer.option("maxRecordsPerFile", rows_per_file).text(folder)
+        writer.options(maxRecordsPerFile=rows_per_file, **MARK_COMPLETION).text(folder)
 
 
 def _open_log(reader: DataStreamReader, path: str) -> DataFrame:

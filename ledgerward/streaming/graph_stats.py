@@ -31,9 +31,7 @@ def report_batch(records: DataFrame, batch_id: int, folder: str, model: Pipeline
         spans = links.groupBy(_minute()).agg(F.min("second"), F.max("second")).collect()
         if not spans:
             return
-        placed = links.select("*", _minute(), F.lit(batch_id).alias("batch")).hint("rebalance", "minute")
-        writer = placed.write.partitionBy("minute", "batch").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{folder}/links", mode="overwrite")
+        _store_links(links, f"{folder}/links", batch_id)
 
     minutes, firsts, lasts = zip(*spans, strict=True)
     reader = spark.read.schema(links.schema).option("recursiveFileLookup", True)
@@ -100,6 +98,13 @@ def graph_reports(links: DataFrame) -> DataFrame:
     )
 
 
+def _store_links(links: DataFrame, table: str, batch_id: int) -> None:
+    """Ranges of seconds and ids spread a busy second over tasks, yet give each task few minutes."""
+    placed = links.repartitionByRange("second", "id").select("*", _minute(), F.lit(batch_id).alias("batch"))
+    writer = placed.write.partitionBy("minute", "batch").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(table, mode="overwrite")
+
+
 def _per_patient(links: DataFrame) -> DataFrame:
     flags = [F.bool_or(name).alias(name) for name in _FLAGS]
     return links.groupBy("second", "id").agg(F.sum("n_records").alias("n_records"), *flags)

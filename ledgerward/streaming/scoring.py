@@ -15,6 +15,7 @@ from ledgerward.workspace import cached
 _ARCHIVE_TYPES = {"line_id": "bigint", **RECORD_TYPES}
 ARCHIVE_SCHEMA = as_schema(_ARCHIVE_TYPES)
 PREDICTION_SCHEMA = "id bigint, prediction int, probability double, line_id bigint"
+_FEWEST_ROWS_PER_TASK = 20_000
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +33,14 @@ def score_batch(
     with cached(records):
         counts = dict(records.groupBy("accepted").count().collect())
         n_accepted, n_rejected = counts.get(True, 0), counts.get(False, 0)
-        scored = score(model, records.where("accepted")).withColumnRenamed("score", "probability")
+        # Every task unpacks the model and writes its own files, so a small batch gets few tasks.
+        batch = records.coalesce(1 + (n_accepted + n_rejected) // _FEWEST_ROWS_PER_TASK)
+        scored = score(model, batch.where("accepted")).withColumnRenamed("score", "probability")
         predictions = scored.select("id", "prediction", "probability", "line_id")
         sinks = [
             ("predictions", n_accepted, predictions),
-            ("archive", n_accepted + n_rejected, records.select(*_ARCHIVE_TYPES)),
-            ("quarantine", n_rejected, records.where(~F.col("accepted")).select("line_id", "line")),
+            ("archive", n_accepted + n_rejected, batch.select(*_ARCHIVE_TYPES)),
+            ("quarantine", n_rejected, batch.where(~F.col("accepted")).select("line_id", "line")),
         ]
         due = {f"{folder}/{name}": rows for name, n_rows, rows in sinks if n_rows}
         map_concurrently(

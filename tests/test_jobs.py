@@ -17,6 +17,7 @@ from ledgerward.plans.exploration import jobs as exploration
 from ledgerward.plans.patient_graph import jobs as patient_graph
 from ledgerward.plans.patients import jobs as patients
 from ledgerward.plans.sales import jobs as sales
+from ledgerward.plans.sales.purchases import TIME_COLUMNS, tidy_sales
 from ledgerward.plans.stroke import jobs as stroke
 from ledgerward.plans.training_data import jobs as training_data
 from ledgerward.sources import datasets
@@ -104,6 +105,12 @@ class TestSales:
         firsts = sales.sales_first_per_customer(spark, sales_folder).select("name", "price")
         assert_same_rows(firsts, [("Ana", 100), ("Bo, Jr.", 300), ("Cy", None)])
 
+    def test_all_columns_can_be_tidied_together_and_again(self, spark, sales_folder):
+        columns = datasets.CARD_SALES.columns
+        tidy = tidy_sales(load(spark, sales_folder, datasets.CARD_SALES), *columns)
+        assert [name for name, kind in tidy.dtypes if kind == "timestamp_ntz"] == list(TIME_COLUMNS)
+        assert_same_rows(tidy_sales(tidy, *columns), tidy)
+
     def test_parameters(self, spark, sales_folder):
         assert sales.sales_evening_revenue(spark, sales_folder).first().revenue == 500
         assert sales.sales_evening_revenue(spark, sales_folder, from_hour=19).first().revenue == 300

@@ -90,21 +90,43 @@ def test_latest_records_survive_a_crash(spark, interrupted, awkward_data, tmp_pa
     assert stored.count() == table.count()
 
 
-def test_upsert_leaves_other_buckets_alone_and_refuses_a_new_layout(spark, tmp_path):
-    def deliver(name, ids, **options):
-        (tmp_path / "in").mkdir(exist_ok=True)
-        (tmp_path / "in" / name).write_text("".join(f"{n}{GOOD_LINE}\n" for n in ids))
-        return jobs.stream_latest_patient_record(spark, f"{tmp_path}/in", str(tmp_path), **options)
-
-    def files():
-        return set(tmp_path.glob("*/patients/*/*.parquet"))
-
-    deliver("first.txt", range(200))
-    before = files()
-    assert sorted(row.n_lines for row in deliver("second.txt", [5]).collect()) == [1] * 199 + [2]
-    assert len(before - files()) == 1
-    with pytest.raises(StreamingQueryException, match="bucket_of_3"):
-        deliver("third.txt", [5], buckets=3)
+class TestUpsert:
+    @pytest.fixture
+    def deliver(self, spark, tmp_path):
+        """Add a feed file with a line for each patient, run the job, and give the line counts."""
+        (tmp_path / "in").mkdir()
+
+        def run(name, patients, **options) -> list[int]:
+            (tmp_path / "in" / name).write_text("".join(f"{n}{GOOD_LINE}\n" for n in patients))
+            table = jobs.stream_latest_patient_record(spark, f"{tmp_path}/in", str(tmp_path), **options)
+            return sorted(row.n_lines for row in table.collect())
+
+        return run
+
+    @staticmethod
+    def table_files(output) -> set[Path]:
+        return set(output.glob("*/patients/*/*.parquet"))
+
+    def test_other_buckets_are_left_alone_and_a_new_layout_is_refused(self, deliver, tmp_path):
+        deliver("first.txt", range(200))
+        before = self.table_files(tmp_path)
+        assert deliver("second.txt", [5]) == [1] * 199 + [2]
+        assert len(before - self.table_files(tmp_path)) == 1
+        with pytest.raises(StreamingQueryException, match="bucket_of_3"):
+            deliver("third.txt", [5], buckets=3)
+
+    def test_the_journal_restores_a_half_replaced_bucket(self, deliver, tmp_path, monkeypatch):
+        def lose_the_old_files(*arguments):
+            for path in self.table_files(tmp_path):
+                path.unlink()
+            raise RuntimeError("simulated crash")
+
+        deliver("first.txt", range(50), buckets=1)
+        with monkeypatch.context() as patch:
+            patch.setattr(batches, "_replace_partitions", lose_the_old_files)
+            with pytest.raises(StreamingQueryException, match="simulated crash"):
+                deliver("second.txt", [5], buckets=1)
+        assert deliver("third.txt", [6], buckets=1) == [1] * 48 + [2, 2]
 
 
 def test_scoring_survives_a_crash(spark, interrupted, published, batch_scored, tmp_path):
