@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import get_args, get_origin
 
 from pyspark.errors import AnalysisException
@@ -37,21 +37,21 @@ _JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable]:
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable]:
     """Every job by name: the public functions of the `jobs` modules."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword parameters."""
     parser = argparse.ArgumentParser(prog="ledgerward", description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -72,14 +72,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    """Run the job of `modules` that the arguments name."""
+    options = vars(build_parser(modules).parse_args(arguments))
     name, show = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgerward").setLevel(logging.INFO)
     try:
-        result = all_jobs()[name](build_session(f"ledgerward {name}"), **options)
+        result = all_jobs(modules)[name](build_session(f"ledgerward {name}"), **options)
     except (AnalysisException, FileNotFoundError, ValueError) as mistake:
         raise SystemExit(f"ledgerward {name}: {_explain(mistake)}") from mistake
     if show is None:

@@ -49,6 +49,12 @@ def path_exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def qualified_path(spark: SparkSession, text: str) -> str:
+    """A path with the scheme and the folder that Spark would take it to mean."""
+    file_system, path = _locate(spark, text)
+    return file_system.makeQualified(path).toString()
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, which fixes their partitions and their order."""
     shared_folder(rows.sparkSession)
