@@ -22,11 +22,16 @@ from ledgerward.operators.joins import lookup_join
 
 # The grammar's closed word classes, in English, German, French and Spanish.
 CUE_WORDS = {
-    Symbol.VIOLENCE: "kill murder stab shoot strangle hurt töten umbringen erschießen tuer égorger matar matarte",
-    Symbol.INTENT: "will i'll we'll gonna going should werde werden vais allons voy vamos",
-    Symbol.TARGET: "you you're your yourself yourselves du dich dir euch tu toi vous tú eres usted",
-    Symbol.NEGATION: "not no never isn't aren't wasn't don't won't wouldn't nicht kein keine nie pas jamais nunca",
-    Symbol.REPORT: "said says wrote called calls quoted claimed sagte schrieb nannte dit écrit traité dijo llamó",
+    Symbol.VIOLENCE: """kill murder stab shoot strangle hurt
+        töten umbringen erschießen tuer égorger matar matarte""",
+    Symbol.INTENT: """will i'll we'll gonna going should
+        werde werden vais allons voy vamos""",
+    Symbol.TARGET: """you you're your yourself yourselves
+        du dich dir euch tu toi vous tú eres usted""",
+    Symbol.NEGATION: """not no never isn't aren't wasn't don't won't wouldn't
+        nicht kein keine nie pas jamais nunca""",
+    Symbol.REPORT: """said says wrote called calls quoted claimed
+        sagte schrieb nannte dit écrit traité dijo llamó""",
 }
 # Log-odds before any fitting: of a matched clause, per unit of its strongest term, and of each arc.
 PRIOR_WEIGHTS = {
@@ -45,11 +50,13 @@ PRIOR_WEIGHTS = {
 _WORD_BYTES = rb"[0-9A-Za-z'\x80-\xFF]"
 _CLAUSE_ENDS = rb"[.!?;\n]"
 # Marks outside ASCII that would otherwise stick to a word.
-_WIDE_MARKS = "[ ¡¿«»‘“”„–—…]"
+_WIDE_MARKS = "[\u00a0¡¿«»‘“”„–—…]"
 # A term is a word, or its first letters followed by a star.
 _STEM_LETTERS = range(4, 9)
 _TALLY_BYTES = 1 << 22
 _FIT_STEPS = 300
+# A term in so many toxic documents is there by more than chance, even if few of them need it.
+_CONVINCING_DOCUMENTS = 10
 
 
 @dataclass(frozen=True)
@@ -86,8 +93,8 @@ def fit_toxicity(
         n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
         if not 0 < n_toxic < n_all:
             return ToxicityModel({})
-        candidates = _candidate_terms(examples, n_toxic / n_all, min_documents, min_precision).limit(max_terms).toArrow()
-        model = _credited_terms(examples, candidates, n_toxic, n_all)
+        candidates = _candidate_terms(examples, min_documents, max(min_precision, n_toxic / n_all))
+        model = _credited_terms(examples, candidates.limit(max_terms).toArrow(), min_documents, n_all)
         return replace(model, weights=_fit_weights(examples, model, max_clauses))
 
 
@@ -133,7 +140,8 @@ class _Words:
         self.texts = Texts(pc.utf8_lower(plain))
         self.spans = self.texts.words(_WORD_BYTES)
         edges = np.append(np.column_stack(self.spans[:2]), len(self.texts.raw))
-        pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.texts.raw))
+        buffers = pa.py_buffer(edges), pa.py_buffer(self.texts.raw)
+        pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, *buffers)
         encoded = pieces.take(np.arange(0, len(pieces), 2)).dictionary_encode()
         self.codes = encoded.indices.to_numpy()
         self.distinct = pc.ascii_trim(encoded.dictionary, "'").cast(pa.string())
@@ -154,16 +162,14 @@ class _Words:
         return best[self.codes]
 
 
-def _candidate_terms(examples: DataFrame, toxic_share: float, min_documents: int, min_precision: float) -> DataFrame:
-    """Terms with `n_toxic` and `n_clean` documents, in order of their log-likelihood ratio."""
-    counts = examples.mapInArrow(_tally_terms, "term string, n_toxic bigint, n_clean bigint").groupBy("term")
-    counts = counts.agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
+def _candidate_terms(examples: DataFrame, min_documents: int, min_precision: float) -> DataFrame:
+    """Terms with `n_toxic` and `n_clean` documents, by falling `strength`: their smoothed log-odds."""
+    tallies = examples.mapInArrow(_tally_terms, "term string, n_toxic bigint, n_clean bigint")
+    counts = tallies.groupBy("term").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
-    precision = n_toxic / (n_toxic + n_clean)
-    against = F.when(n_clean > 0, n_clean * F.log((1 - precision) / (1 - toxic_share))).otherwise(0.0)
-    evidence = n_toxic * F.log(precision / toxic_share) + against
-    likely = counts.where((n_toxic >= min_documents) & (precision >= max(min_precision, toxic_share)))
-    return likely.orderBy(evidence.desc(), F.col("term").endswith("*"), F.length("term").desc(), "term")
+    likely = counts.where((n_toxic >= min_documents) & (n_toxic >= min_precision * (n_toxic + n_clean)))
+    rated = likely.withColumn("strength", F.log((n_toxic + 1) / (n_clean + 1)))
+    return rated.orderBy(F.desc("strength"), F.col("term").endswith("*"), F.length("term").desc(), "term")
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,11 +182,12 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             uses = term_of[words.codes] * chunk.num_rows + text_of_word
             uses = np.sort(uses[uses >= 0])
             term, text = np.divmod(uses[run_starts(uses)], chunk.num_rows)
-            n_clean, n_toxic = np.bincount(2 * term + is_toxic[text], minlength=2 * len(encoded.dictionary)).reshape(-1, 2).T
+            cells = np.bincount(2 * term + is_toxic[text], minlength=2 * len(encoded.dictionary))
+            n_clean, n_toxic = cells.reshape(-1, 2).T
             yield pa.record_batch({"term": encoded.dictionary, "n_toxic": n_toxic, "n_clean": n_clean})
 
 
-def _credited_terms(examples: DataFrame, candidates: pa.Table, n_toxic: int, n_all: int) -> ToxicityModel:
+def _credited_terms(examples: DataFrame, candidates: pa.Table, least: int, n_all: int) -> ToxicityModel:
     """Credit each toxic document to its best candidate, and keep the terms that do more good than harm.
 
     That removes the harmless words which merely occur beside insults, as in many copies of one text.
@@ -193,12 +200,15 @@ def _credited_terms(examples: DataFrame, candidates: pa.Table, n_toxic: int, n_a
             np.minimum.at(best, owners(words.spans.bounds), words.best_terms(ranked))
             yield pa.record_batch({"place": best})
 
-    credits = dict(examples.where("toxic").mapInArrow(best_of_each, "place bigint").groupBy("place").count().collect())
-    terms = enumerate(candidates.to_pylist())
-    kept = {place: term for place, term in terms if credits.get(place, 0) > term["n_clean"]}
-    insults = {term["term"]: float(np.log((term["n_toxic"] + 1) / (term["n_clean"] + 1))) for term in kept.values()}
-    n_explained = sum(credits[place] for place in kept)
-    return ToxicityModel(insults, base_rate=(n_toxic - n_explained + 0.5) / (n_all - n_explained + 1))
+    best_terms = examples.where("toxic").mapInArrow(best_of_each, "place bigint")
+    credits, insults, n_explained = dict(best_terms.groupBy("place").count().collect()), {}, 0
+    for place, term in enumerate(candidates.to_pylist()):
+        credit = credits.get(place, 0)
+        if credit > term["n_clean"] and (credit >= least or term["n_toxic"] >= _CONVINCING_DOCUMENTS):
+            insults[term["term"]] = term["strength"]
+            n_explained += credit
+    n_unexplained = sum(credits.values()) - n_explained
+    return ToxicityModel(insults, base_rate=(n_unexplained + 0.5) / (n_all - n_explained + 1))
 
 
 def _matched_clauses(words: _Words, model: ToxicityModel, machine: Machine) -> tuple[np.ndarray, ...]:
@@ -221,7 +231,8 @@ def _matched_clauses(words: _Words, model: ToxicityModel, machine: Machine) -> t
 
     arcs = machine.run(np.insert(symbols[chosen], firsts, Symbol.BREAK))
     paths = np.add.reduceat(arcs, firsts + np.arange(len(firsts)), dtype=np.float64)
-    columns = {"clause": np.ones(len(firsts)), "strength": np.maximum.reduceat(strengths[best[chosen]], firsts)}
+    strongest = np.maximum.reduceat(strengths[best[chosen]], firsts)
+    columns = {"clause": np.ones(len(firsts)), "strength": strongest}
     columns.update(zip(FEATURES, paths.T, strict=True))
     spans = np.column_stack([words.spans.starts[chosen[firsts]], words.spans.ends[chosen[lasts]]])
     text = np.searchsorted(words.spans.bounds, chosen[firsts], "right") - 1
@@ -245,7 +256,8 @@ def _fit_weights(examples: DataFrame, model: ToxicityModel, max_clauses: int) ->
     schema = ", ".join(["draw bigint", "toxic boolean", *(f"{name} double" for name in PRIOR_WEIGHTS)])
     sample = examples.mapInArrow(clauses, schema).orderBy("draw", *PRIOR_WEIGHTS).limit(max_clauses).toArrow()
     features = np.column_stack([sample[name].to_numpy() for name in PRIOR_WEIGHTS])
-    is_toxic, (_, text) = sample["toxic"].to_numpy(), np.unique(sample["draw"].to_numpy(), return_inverse=True)
+    _, text = np.unique(sample["draw"].to_numpy(), return_inverse=True)
+    is_toxic = sample["toxic"].to_numpy()
     weights = prior = np.array(list(PRIOR_WEIGHTS.values()))
     step_sizes = np.linalg.inv(features.T @ features / 4 + np.eye(len(prior)))
     for _ in range(_FIT_STEPS):
