@@ -29,8 +29,10 @@ _URL_MARKS = "!#$%&'()*+,/:;=?@[]"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 31
 _GZIP_LEVEL = 3
-# The records in so many bytes of one file are read by the same task.
-_TASK_BYTES = 1 << 24
+# Reading a gap of this size is cheaper than another request. A read and a task have these limits.
+_GAP_BYTES = 1 << 16
+_READ_BYTES = 1 << 22
+_TASK_BYTES = 1 << 25
 
 _INDEX = pa.schema(
     {
@@ -96,26 +98,30 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
 
 
-def read_records(
-    spark: SparkSession, folder: str, wanted: Column | str = "true", max_gap: int = 1 << 16, max_read: int = 1 << 22
-) -> DataFrame:
-    """Fetch the records whose index rows are `wanted`, and nothing else of the archive.
+def read_records(spark: SparkSession, folder: str, wanted: Column | str = "true") -> DataFrame:
+    """Fetch the records whose index rows are `wanted`, with one read for those that lie close together.
 
-    Records that lie at most `max_gap` bytes apart are fetched in one read of up to `max_read`. All
-    columns come from the records: `page_id`, `target_uri`, `record_type`, `payload_digest`,
+    All columns come from the records: `page_id`, `target_uri`, `record_type`, `payload_digest`,
     `refers_to`, `payload_bytes` and `payload`. A revisit has no payload, but states its size and the
     page that holds it. A record that does not match its length or its digest is an error.
     """
-    folder = qualified_path(spark, folder)
-    places = read_index(spark, folder).where(wanted).select("file", "offset", "length")
-    # Adaptive execution would size the tasks by the index rows, not by the bytes that they stand for.
-    n_bytes = places.agg(F.sum("length")).first()[0] or 0
-    n_tasks = max(-(-n_bytes // _TASK_BYTES), spark.sparkContext.defaultParallelism)
-    dealt = places.repartition(n_tasks, "file", F.floor(F.col("offset") / max_read)).sortWithinPartitions("file", "offset")
-    return dealt.mapInArrow(lambda batches: _read_ranges(batches, folder, max_gap, max_read), from_arrow_schema(_RECORDS))
+    return _fetch(read_index(spark, folder).where(wanted), folder)
 
 
-def coalesce_ranges(places: Iterable[Mapping], max_gap: int, max_read: int) -> Iterator[list[Mapping]]:
+def read_pages(spark: SparkSession, folder: str, wanted: Column | str = "true") -> DataFrame:
+    """The `page_id`, `url` and `html` of the index rows that are `wanted`, with revisits followed."""
+    index = read_index(spark, folder)
+    holder = F.struct("payload_digest", F.coalesce("refers_to", "page_id").alias("id")).alias("holder")
+    pages = index.where(wanted).select("page_id", "url", holder)
+    responses = index.where(F.isnull("refers_to")).select("*", holder).join(pages, "holder", "left_semi")
+    payloads = _fetch(responses.dropDuplicates(["holder"]), folder).select(holder, "payload")
+    html = F.col("payload").cast("string").alias("html")
+    return pages.join(payloads, "holder").select("page_id", "url", html)
+
+
+def coalesce_ranges(
+    places: Iterable[Mapping], max_gap: int = _GAP_BYTES, max_read: int = _READ_BYTES
+) -> Iterator[list[Mapping]]:
     """Gather index rows, sorted by `file` and `offset`, into the groups that one read fetches."""
     group = []
     for place in places:
@@ -131,6 +137,17 @@ def coalesce_ranges(places: Iterable[Mapping], max_gap: int, max_read: int) -> I
         yield group
 
 
+def _fetch(entries: DataFrame, folder: str) -> DataFrame:
+    spark, places = entries.sparkSession, entries.select("file", "offset", "length")
+    folder = qualified_path(spark, folder)
+    # Adaptive execution would size the tasks by the index rows, not by the bytes that they stand for.
+    n_bytes = places.agg(F.sum("length")).first()[0] or 0
+    n_tasks = max(-(-n_bytes // _TASK_BYTES), spark.sparkContext.defaultParallelism)
+    dealt = places.repartition(n_tasks, "file", F.floor(F.col("offset") / _READ_BYTES))
+    in_order = dealt.sortWithinPartitions("file", "offset")
+    return in_order.mapInArrow(lambda batches: _read_ranges(batches, folder), from_arrow_schema(_RECORDS))
+
+
 def _end_of(place: Mapping) -> int:
     return place["offset"] + place["length"]
 
@@ -139,18 +156,20 @@ def _records_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     scheme, _, rest = folder.partition(":")
     if scheme == "file":
         return pyarrow.fs.LocalFileSystem(), f"{rest}/records"
-    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}/records")
+    scheme = "s3" if scheme == "s3a" else scheme
+    return pyarrow.fs.FileSystem.from_uri(f"{scheme}:{quote(rest, '/:@')}/records")
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], folder: str, date: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    batches: Iterator[pa.RecordBatch], folder: str, date: str, file_bytes: int
+) -> Iterator[pa.RecordBatch]:
     store, path = _records_folder(folder)
     store.create_dir(path)
     pages = chain.from_iterable(chunk.to_pylist() for chunk in in_chunks(batches))
     for first in pages:
         name, entries = f"{uuid.uuid4().hex}.warc.gz", []
-        about = {"WARC-Type": "warcinfo", "WARC-Record-ID": _record_id(name), "WARC-Date": date, "WARC-Filename": name}
         with store.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20) as file:
-            offset = file.write(_member({**about, "Content-Type": "application/warc-fields"}, b"format: WARC/1.1\r\n"))
+            offset = file.write(_file_record(name, date))
             for page in chain([first], pages):
                 page["record_type"] = "response" if page["refers_to"] is None else "revisit"
                 length = file.write(_page_record(page, page.pop("text"), date))
@@ -161,6 +180,17 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder: str, date: str, file
         yield pa.RecordBatch.from_pylist(entries, _INDEX)
 
 
+def _file_record(name: str, date: str) -> bytes:
+    fields = {
+        "WARC-Type": "warcinfo",
+        "WARC-Record-ID": _record_id(name),
+        "WARC-Date": date,
+        "WARC-Filename": name,
+        "Content-Type": "application/warc-fields",
+    }
+    return _member(fields, b"format: WARC/1.1\r\n")
+
+
 def _page_record(page: Mapping, payload: bytes, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
     fields = {
@@ -191,34 +221,35 @@ def _member(fields: Mapping[str, object], block: bytes) -> bytes:
     return packer.compress(head + _BLANK_LINE + block + _BLANK_LINE) + packer.flush()
 
 
-def _read_ranges(batches: Iterator[pa.RecordBatch], folder: str, max_gap: int, max_read: int) -> Iterator[pa.RecordBatch]:
+def _read_ranges(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     store, path = _records_folder(folder)
-    for group in coalesce_ranges(chain.from_iterable(batch.to_pylist() for batch in batches), max_gap, max_read):
+    for group in coalesce_ranges(chain.from_iterable(batch.to_pylist() for batch in batches)):
         start, records = group[0]["offset"], []
         with store.open_input_file(f"{path}/{group[0]['file']}") as file:
             data = file.read_at(_end_of(group[-1]) - start, start)
         for place in group:
             try:
-                records.append(_parse(zlib.decompress(data[place["offset"] - start : _end_of(place) - start], _GZIP)))
+                records.append(_parse(data[place["offset"] - start : _end_of(place) - start]))
             except (zlib.error, KeyError, ValueError) as fault:
-                raise ValueError(f"damaged record at byte {place['offset']} of {place['file']}: {fault}") from fault
+                raise ValueError(f"damaged record at byte {place['offset']} of {place['file']}") from fault
         yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
 
-def _parse(record: bytes) -> dict:
-    fields, rest = _split_head(record)
+def _parse(member: bytes) -> dict:
+    fields, rest = _split_head(zlib.decompress(member, _GZIP))
     http, body = _split_head(rest[: int(fields["Content-Length"])])
     digest, is_revisit = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "revisit"
-    if not is_revisit and (len(body), hashlib.sha1(body).hexdigest()) != (int(http["Content-Length"]), digest):
+    n_bytes = int(http["Content-Length"])
+    if not is_revisit and (len(body), hashlib.sha1(body).hexdigest()) != (n_bytes, digest):
         raise ValueError("the payload does not match its length and digest")
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
+    ids = {name: int(value) for name, value in fields.items() if name.endswith("Page-ID")}
     return {
-        "page_id": page_id,
+        "page_id": ids.get("Page-ID"),
         "target_uri": fields["WARC-Target-URI"],
         "record_type": fields["WARC-Type"],
         "payload_digest": digest,
-        "refers_to": refers_to,
-        "payload_bytes": int(http["Content-Length"]),
+        "refers_to": ids.get("Refers-To-Page-ID"),
+        "payload_bytes": n_bytes,
         "payload": None if is_revisit else body,
     }
 
