@@ -20,6 +20,7 @@ from ledgerward.llm.tables import materialize, packed, utf8_bytes
 from ledgerward.llm.texts import ALPHANUMERIC, Spans, Texts, in_chunks, merge_ranges, window_hashes
 from ledgerward.operators.ordering import running_totals
 
+_AUTOMATON_BYTES = 1 << 20
 _FINDINGS = {
     "n_words": "0L",
     "n_hit": "0L",
@@ -28,7 +29,9 @@ _FINDINGS = {
 }
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, automaton_bytes: int = 1 << 21) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, items: DataFrame, window: int = 10, automaton_bytes: int = _AUTOMATON_BYTES
+) -> DataFrame:
     """For each row of `doc_id` and `text`: `doc_id`, `n_words`, `n_hit`, `spans` and `item_ids`.
 
     `items` has `item_id` and `text`. The spans are the UTF-8 byte ranges of the matches; the ids are
@@ -43,7 +46,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, auto
 
 
 def decontaminate(
-    docs: DataFrame, items: DataFrame, window: int = 10, max_coverage: float = 0.2, automaton_bytes: int = 1 << 21
+    docs: DataFrame,
+    items: DataFrame,
+    window: int = 10,
+    max_coverage: float = 0.2,
+    automaton_bytes: int = _AUTOMATON_BYTES,
 ) -> DataFrame:
     """Cut the spans of `find_contamination` out of `text`, leaving a line break for each.
 
@@ -52,10 +59,11 @@ def decontaminate(
     """
     rows = docs.select(packed(docs), utf8_bytes("text"))
     rows = rows.withColumn("row", F.col("row").withField("text", F.when(F.isnotnull("row.text"), "")))
-    kept = _scan(rows, items, window, automaton_bytes).where(F.col("n_hit") <= max_coverage * F.col("n_words"))
-    starts, ends = F.array_prepend(F.col("spans.end"), 0), F.array_append(F.col("spans.start"), F.length("text"))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.col("text").substr(start + 1, end - start).cast("string"))
-    cleaned = F.when(F.isnotnull("row.text"), F.array_join(pieces, "\n"))
+    scanned = _scan(rows, items, window, automaton_bytes)
+    kept = scanned.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
+    starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("text"))
+    pieces = F.zip_with(starts, ends, lambda start, end: F.col("text").substr(start + 1, end - start))
+    cleaned = F.when(F.isnotnull("row.text"), F.array_join(pieces.cast("array<string>"), "\n"))
     return kept.select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")
 
 
@@ -112,12 +120,13 @@ class _Matcher:
             item_ids = [set(row) for row in chunk["item_ids"].to_pylist()]
             for row, first, after in self._stretches(texts, words):
                 starts, ends = ((edges[first:after] - texts.bounds[row]).tolist() for edges in words[:2])
-                found = list(self._occurrences(_spell(texts, words, first, after)))
-                spans[row] += [(starts[last - self.window_words[state] + 1], ends[last]) for last, state in found]
-                item_ids[row].update(*(self.windows[state] for state in {state for _, state in found}))
+                for last, state in self._occurrences(_spell(texts, words, first, after)):
+                    spans[row].append((starts[last - self.window_words[state] + 1], ends[last]))
+                    item_ids[row] |= self.windows[state]
             spans, n_hit = list(map(merge_ranges, spans)), np.zeros(chunk.num_rows, np.int64)
             for row in np.flatnonzero(list(map(len, spans))):
-                n_hit[row] = np.diff(np.searchsorted(words.starts, texts.bounds[row] + np.array(spans[row]))).sum()
+                edges = texts.bounds[row] + np.array(spans[row])
+                n_hit[row] = np.diff(np.searchsorted(words.starts, edges)).sum()
             findings = (np.diff(words.bounds), n_hit, spans, [sorted(ids - {None}) for ids in item_ids])
             for name, values in zip(_FINDINGS, findings, strict=True):
                 place = chunk.schema.get_field_index(name)

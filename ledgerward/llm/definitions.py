@@ -4,16 +4,23 @@ They are written to be obvious rather than fast, and the tests hold the jobs to
 """
 
 _LOWER_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_SPACED_WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+')"
+_PLAIN_WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
-NEAR_DUPLICATE_CLASSES_SQL = rf"""
+
+def _phrases(words: str, most: int) -> str:
+    """Each `phrase` of `n` consecutive words, and its `place`, for rows with a list `w` and an `n`."""
+    lists = (f"CASE WHEN n > {i} THEN w[{i + 1}:len(w) - n + {i + 1}] END" for i in range(most))
+    shifted = ", ".join(f"unnest({each})" for each in lists)
+    places = "unnest(range(len(w) - n + 1)) AS place"
+    return f"SELECT * EXCLUDE w, {places}, concat_ws(' ', {shifted}) AS phrase FROM {words} WHERE n > 0"
+
+
+NEAR_DUPLICATE_CLASSES_SQL = f"""
 WITH RECURSIVE
-words AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS w FROM documents),
-shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 3, 1) + 1)]) AS shingle
-    FROM words WHERE len(w) > 0
-),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+words AS (SELECT doc_id, {_SPACED_WORDS} AS w, least(len(w), 4) AS n FROM documents),
+shingles AS (SELECT DISTINCT doc_id, phrase AS shingle FROM ({_phrases("words", 4)})),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 overlap AS (
     SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS common
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
@@ -41,28 +48,19 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
 FROM records
 """
 
-BENCHMARK_OVERLAP_SQL = rf"""
-WITH items AS (
-    SELECT item_id::VARCHAR AS item_id,
-        regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
-    FROM benchmark
-),
-docs AS (
-    SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w FROM documents
-),
-windows AS (
-    SELECT item_id, n, unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS phrase
-    FROM (SELECT *, least(len(w), 10) AS n FROM items WHERE len(w) > 0)
-),
-phrases AS (
-    SELECT doc_id, n, unnest(range(1, len(w) - n + 2)) AS place,
-        unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS phrase
-    FROM docs JOIN (SELECT DISTINCT n FROM windows) ON n <= len(w)
+BENCHMARK_OVERLAP_SQL = f"""
+WITH
+items AS (SELECT item_id::VARCHAR AS item_id, {_PLAIN_WORDS} AS w, least(len(w), 10) AS n FROM benchmark),
+docs AS (SELECT doc_id, {_PLAIN_WORDS} AS w FROM documents),
+windows AS ({_phrases("items", 10)}),
+phrases AS ({_phrases("docs JOIN (SELECT DISTINCT n FROM items) ON n <= len(w)", 10)}),
+hit_words AS (
+    SELECT doc_id, item_id, phrases.place + unnest(range(n)) AS word
+    FROM phrases JOIN windows USING (n, phrase)
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id))) AS ids
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + n)) AS word FROM phrases JOIN windows USING (n, phrase))
-    GROUP BY doc_id
+    FROM hit_words GROUP BY doc_id
 )
 SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
     sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, n_hit IS NOT NULL AS contaminated

@@ -42,12 +42,16 @@ def near_duplicate_classes(
     return _deliver(classes, output, "near_duplicate_classes")
 
 
-def toxicity_scores(spark: SparkSession, source: str, output: str | None = None, *, folds: int = 5) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession, source: str, output: str | None = None, *, folds: int = 5
+) -> DataFrame:
     """Score every document for toxicity, holding one of the folds out of the learning."""
     docs = read_table(spark, source, "documents")
     model = fit_toxicity(docs, read_table(spark, source, "labels").where(~_held_out(folds)))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    scores = score_toxicity(docs, model).select("doc_id", _held_out(folds), "score", predicted, "n_clauses", "worst_clause")
+    scores = score_toxicity(docs, model).select(
+        "doc_id", _held_out(folds), "score", predicted, "n_clauses", "worst_clause"
+    )
     return _deliver(scores, output, "toxicity_scores")
 
 
@@ -68,8 +72,8 @@ def repeated_passages(
     spark: SparkSession, source: str, output: str | None = None, *, min_length: int = 400
 ) -> DataFrame:
     """Cut the long repeated strings out of all documents, and report what each one lost."""
-    cut = _deliver(remove_repeats(read_table(spark, source, "documents"), min_length), output, "repeated_passages")
-    return cut.select(
+    cut = remove_repeats(read_table(spark, source, "documents"), min_length)
+    return _deliver(cut, output, "repeated_passages").select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -90,10 +94,13 @@ def warc_round_trip(spark: SparkSession, source: str, output: str | None = None)
     """Store the pages in the indexed WARC `archive`, and list the records that are read back from it."""
     folder = f"{output}/archive" if output else scratch_folder(spark, "archive")
     write_archive(read_table(spark, source, "pages"), folder)
-    return read_records(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = read_records(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def benchmark_overlap(spark: SparkSession, source: str, output: str | None = None, *, window: int = 10) -> DataFrame:
+def benchmark_overlap(
+    spark: SparkSession, source: str, output: str | None = None, *, window: int = 10
+) -> DataFrame:
     """Report how much of each document is benchmark text, and from which items."""
     docs, items = (read_table(spark, source, name) for name in ("documents", "benchmark"))
     return _deliver(find_contamination(docs, items, window), output, "benchmark_overlap").select(
@@ -138,11 +145,17 @@ def shard_assignment(
     size = F.length(utf8_bytes("text")).cast("bigint") + _RECORD_OVERHEAD_BYTES
     measures = {"size": size, "text_crc32": F.crc32(utf8_bytes("text"))}
     measured = docs.withColumns(measures)
-    sharded = shuffle_into_shards(measured if output else measured.select("doc_id", *measures), n_shards, seed=seed)
+    rows = measured if output else measured.select("doc_id", *measures)
+    sharded = shuffle_into_shards(rows, n_shards, seed=seed)
     if output:
         write_shards(sharded, f"{output}/shards")
     return sharded.select(
-        "doc_id", *measures, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id",
+        *measures,
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -73,7 +73,7 @@ def fit_suffix_tree(
     and to the unknown word; other states subtract `discount` and pass the rest on to their suffix.
     """
     if not 0 < discount < min_count or min_share <= 0 or pseudo_count <= 0:
-        raise ValueError("min_share, pseudo_count and discount must be positive, and discount below min_count")
+        raise ValueError("all settings must be positive, and discount must be below min_count")
     texts = docs.select(utf8_bytes("text"))
     vocabulary = materialize(_count(texts, lambda tokens, bounds: tokens))
     n_words, n_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -102,10 +102,12 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """
     levels, id_type = tree.levels, docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_tokens bigint, base double, score double, depth bigint, rare array<bigint>"
-    walked = docs.select("doc_id", utf8_bytes("text")).mapInArrow(lambda batches: _walk(batches, levels), schema)
+    texts = docs.select("doc_id", utf8_bytes("text"))
+    walked = texts.mapInArrow(lambda batches: _walk(batches, levels), schema)
     with scratch_tables(docs.sparkSession, "language-model") as keep:
         partial = keep(walked.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
-        seen = partial.select("row", F.explode("rare").alias("key")).join(tree.vocabulary.hint("shuffle_hash"), "key")
+        rare_words = partial.select("row", F.explode("rare").alias("key"))
+        seen = rare_words.join(tree.vocabulary.hint("shuffle_hash"), "key")
         gains = seen.groupBy("row").agg(
             F.count("*").alias("n_seen"), F.sum(F.log10(F.col("n") / tree.pseudo_count + 1)).alias("gain")
         )
@@ -184,7 +186,9 @@ def _extensions(levels: Sequence[Level], tokens: np.ndarray, bounds: np.ndarray)
     return _longer(levels[-1], found, bounds)[2]
 
 
-def _test_contexts(shorter: Level, keys: pd.Index, counts: np.ndarray, discount: float, price: float) -> Level:
+def _test_contexts(
+    shorter: Level, keys: pd.Index, counts: np.ndarray, discount: float, price: float
+) -> Level:
     """Smooth each context's distribution, and retain it if it gains `price` for each listed word."""
     context, suffix = np.divmod(keys.to_numpy(), len(shorter.keys))
 

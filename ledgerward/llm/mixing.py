@@ -13,7 +13,7 @@ from ledgerward.llm.tables import document_key, materialize, scratch_tables, utf
 from ledgerward.llm.texts import Texts, in_chunks
 from ledgerward.operators.joins import lookup_join
 from ledgerward.operators.ordering import running_totals
-from ledgerward.workspace import store
+from ledgerward.workspace import Stored, store
 
 _HALVINGS = 50
 
@@ -91,26 +91,32 @@ def _bisect(holds: Callable[[float], bool], safe: float, wished: float) -> float
 
 def _draws(docs: DataFrame, mixture: Mixture) -> DataFrame:
     texts, seed = docs.select(_key().alias("key"), utf8_bytes("text")), F.lit(mixture.seed)
-    counted = texts.mapInArrow(_count_tokens, f"key {texts.schema['key'].dataType.simpleString()}, n_tokens bigint")
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, n_tokens bigint"
     with scratch_tables(docs.sparkSession, "mixing") as keep:
-        sized = keep(counted.distinct()).withColumn("source", F.col("key.source"))
+        sized = keep(texts.mapInArrow(_count_tokens, schema).distinct()).select("*", "key.source")
         sources = store(_weighted_sources(sized, mixture))
         block_no = F.pmod(F.xxhash64(seed, "key"), F.ceil(F.col("size") / mixture.block_tokens))
-        members = lookup_join(sized, sources, ["source"]).select("key", "n_tokens", F.struct("source", block_no.alias("no")).alias("block"))
-
-        blocks = members.groupBy("block").agg(F.sum("n_tokens").alias("tokens")).withColumn("source", F.col("block.source"))
-        epochs = F.sequence(F.lit(0), (F.ceil(F.col("budget") / F.col("size")) - 1).cast("int"))
-        readings = lookup_join(blocks, sources, ["source"]).withColumn("epoch", F.explode(epochs))
-        order = [F.asc("epoch"), F.xxhash64(seed, "epoch", "block").asc(), F.asc("block")]
-        spent = running_totals(readings, ["source"], order, ["tokens"])
-        started = spent.withColumn("before", F.col("tokens_so_far") - F.col("tokens")).where(F.col("before") < F.col("budget"))
+        block = F.struct("source", block_no.alias("no")).alias("block")
+        members = lookup_join(sized, sources, ["source"]).select("key", "n_tokens", block)
 
         in_block = Window.partitionBy("block", "epoch").orderBy(F.xxhash64(seed, "epoch", "key"), "key")
         middle = F.col("before") + F.sum("n_tokens").over(in_block) - F.col("n_tokens") / 2
-        drawn = members.join(started, "block").withColumn("position", middle / F.col("budget")).where(F.col("position") < 1)
+        read = members.join(_block_readings(members, sources, seed), "block")
+        drawn = read.withColumn("position", middle / F.col("budget")).where(F.col("position") < 1)
         return materialize(drawn.select("key", "n_tokens", "epoch", "position", "weight", "exponent"))
 
 
+def _block_readings(members: DataFrame, sources: Stored, seed: Column) -> DataFrame:
+    """Each `block` and `epoch` that begins within its source's budget, with the tokens `before` it."""
+    blocks = members.groupBy("block").agg(F.sum("n_tokens").alias("tokens")).select("*", "block.source")
+    epochs = F.sequence(F.lit(0), (F.ceil(F.col("budget") / F.col("size")) - 1).cast("int"))
+    readings = lookup_join(blocks, sources, ["source"]).withColumn("epoch", F.explode(epochs))
+    order = [F.asc("epoch"), F.xxhash64(seed, "epoch", "block").asc(), F.asc("block")]
+    spent = running_totals(readings, ["source"], order, ["tokens"])
+    before = F.col("tokens_so_far") - F.col("tokens")
+    return spent.withColumn("before", before).where(before < F.col("budget"))
+
+
 def _weighted_sources(sized: DataFrame, mixture: Mixture) -> DataFrame:
     """Each source's `size` and `budget` in tokens, and its `weight` with the `exponent`."""
     sources = sized.groupBy("source").agg(F.sum("n_tokens").alias("size"))
@@ -125,4 +131,5 @@ def _weighted_sources(sized: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
-        yield pa.record_batch({"key": chunk["key"], "n_tokens": np.diff(Texts(chunk["text"]).words().bounds) + 1})
+        n_words = np.diff(Texts(chunk["text"]).words().bounds)
+        yield pa.record_batch({"key": chunk["key"], "n_tokens": n_words + 1})

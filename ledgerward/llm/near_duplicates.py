@@ -103,7 +103,8 @@ def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity, keep: Mate
     tile_side = _BLOCKS_PER_TILE * similarity.block_documents
     wanted = near_blocks(buckets, points.drop("n_shingles"), similarity.layout, tile_side)
     visits = keep(wanted.join(points.select("id", "component", "n_shingles"), "id"))
-    seats = _seat_visitors(visits, points, similarity).join(candidates.select("id", "signature", "text"), "id")
+    contents = candidates.select("id", "signature", "text")
+    seats = _seat_visitors(visits, points, similarity).join(contents, "id")
     return inner.union(_confirm(seats, similarity))
 
 
@@ -116,7 +117,8 @@ def _in_blocks(
     homes = keep(homes.join(sets.drop("digest"), "id"))
     parts = split_groups(homes, "home", _load(similarity), _BLOCK_SHINGLES, F.col("id"))
     is_guest = F.pmod(F.hash("id"), F.lit(_GUEST_EVERY)) == 0
-    second_part = F.when(is_guest, F.pmod(F.xxhash64("id", "home"), F.col("n_parts"))).otherwise(F.col("part"))
+    other_part = F.pmod(F.xxhash64("id", "home"), F.col("n_parts"))
+    second_part = F.when(is_guest, other_part).otherwise(F.col("part"))
     blocks = parts.select(
         "id",
         "n_shingles",
@@ -204,7 +206,9 @@ def _shingle_sets(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.nd
     return _select_with_firsts(shingles, bounds, shingles != np.roll(shingles, 1))
 
 
-def _select_with_firsts(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _select_with_firsts(
+    values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Keep the chosen values and the first of each group; gives them with their new bounds."""
     chosen[bounds[bounds < len(values)]] = True
     kept = np.flatnonzero(chosen)

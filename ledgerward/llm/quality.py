@@ -80,18 +80,22 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     schema = texts.drop("text").withColumns(dict.fromkeys(_COUNTS, F.lit(None).cast("bigint"))).schema
     floors = [*(floor for _, _, floor in _SHARES), _LOG_WORD_LENGTH_FLOOR]
     n_words = F.col("n_words")
-    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+    base_failed = (n_words < rules.min_words) | is_repetitive
 
     with scratch_tables(docs.sparkSession, "quality") as keep:
-        counted = texts.mapInArrow(_measure, schema).withColumn("word_chars", F.col("word_bytes") - F.col("n_continuations"))
+        word_chars = F.col("word_bytes") - F.col("n_continuations")
+        counted = texts.mapInArrow(_measure, schema).withColumn("word_chars", word_chars)
         measured = keep(counted.withColumns({"base_failed": base_failed, "point": _point()}))
         either_group = F.explode(F.array("own_group", "language_group")).alias("group")
         points = keep(measured.where(~F.col("base_failed")).select(either_group, "point").distinct())
-        estimates = fit_groups(points, Concentration(floors, rules.support)).where(F.col("n_points") >= rules.min_group)
+        estimates = fit_groups(points, Concentration(floors, rules.support))
+        estimates = estimates.where(F.col("n_points") >= rules.min_group)
 
         fitted = estimates.select(F.col("group").alias("own_group"), "group")
         grouped = lookup_join(measured, fitted, ["own_group"], "left")
-        judged = lookup_join(grouped.withColumn("group", F.coalesce("group", "language_group")), estimates, ["group"], "left")
+        grouped = grouped.withColumn("group", F.coalesce("group", "language_group"))
+        judged = lookup_join(grouped, estimates, ["group"], "left")
         limit = chi_square_quantile(1 - rules.tail, len(floors)) ** 0.5
         is_outlier = F.coalesce(F.col("distance") > limit, F.lit(False))
         return materialize(

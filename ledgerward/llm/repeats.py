@@ -89,7 +89,8 @@ def _repeats(texts: DataFrame, routing: _Routing, keep: Materialize) -> DataFram
     passages = keep(_passages(texts, routing, keep))
     fitting, found = passages, []
     if len(routing.anchor_lengths) > 1:
-        sizes = passages.select("home", "digest", "n_bytes").distinct().groupBy("home").agg(F.sum("n_bytes").alias("n"))
+        distinct = passages.select("home", "digest", "n_bytes").distinct()
+        sizes = distinct.groupBy("home").agg(F.sum("n_bytes").alias("n"))
         crowded = keep(sizes.where(F.col("n") > routing.shard_bytes).select("home"))
         if not crowded.isEmpty():
             fitting = passages.join(crowded, "home", "left_anti")
@@ -97,10 +98,11 @@ def _repeats(texts: DataFrame, routing: _Routing, keep: Materialize) -> DataFram
             rest = keep(_folded(passages.join(crowded, "home", "left_semi")).drop("home"))
             found.append(_repeats(rest, finer, keep))
     shards = _folded(fitting).repartition("home").sortWithinPartitions("home")
-    ranges = shards.mapInArrow(lambda batches: _mark(batches, routing.min_length), "key binary, start int, end int")
+    schema = "key binary, start int, end int"
+    ranges = shards.mapInArrow(lambda batches: _mark(batches, routing.min_length), schema)
     for more in found:
         ranges = ranges.union(more)
-    placed = passages.select("key", "offset", "digest").join(ranges.withColumnRenamed("key", "digest"), "digest")
+    placed = passages.select("key", "offset", "digest").join(ranges.toDF("digest", "start", "end"), "digest")
     return placed.select("key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
 
 
@@ -124,9 +126,11 @@ def _passages(texts: DataFrame, routing: _Routing, keep: Materialize) -> DataFra
 
     # Runs that follow each other without a gap have the same number of other windows before them.
     in_order = Window.partitionBy("key", "home").orderBy("first")
-    chained = shared.repartition("key").distinct().withColumn("gaps", F.col("first") + F.col("n_windows") - F.sum("n_windows").over(in_order))
+    gaps = F.col("first") + F.col("n_windows") - F.sum("n_windows").over(in_order)
+    chained = shared.repartition("key").distinct().withColumn("gaps", gaps)
     chains = chained.groupBy("key", "home", "gaps", stretch_no).agg(
-        F.min("first").alias("offset"), (F.sum("n_windows") + routing.min_length - 1).cast("int").alias("n_bytes")
+        F.min("first").alias("offset"),
+        (F.sum("n_windows") + routing.min_length - 1).cast("int").alias("n_bytes"),
     )
     wanted = chains.groupBy("key").agg(F.collect_list(F.struct("home", "offset", "n_bytes")).alias("pieces"))
     pieces = lookup_join(texts, wanted, ["key"]).select("key", "copies", "text", F.inline("pieces"))
@@ -142,7 +146,8 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterat
         n_windows = np.maximum(np.diff(texts.bounds) - routing.min_length, 0)
         if not n_windows.any():
             continue
-        changes, anchors = _anchor_changes(np.frombuffer(texts.raw, np.uint8), routing.anchor_lengths[0], choices)
+        data = np.frombuffer(texts.raw, np.uint8)
+        changes, anchors = _anchor_changes(data, routing.anchor_lengths[0], choices)
         stretches = bounds_of(-(-n_windows // routing.stretch))
         stretch_starts = texts.bounds[owners(stretches)] + routing.stretch * places(stretches)
         text_ends = texts.bounds[:-1] + n_windows
@@ -211,7 +216,8 @@ def _mark(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.Rec
         starts, ends = edges[::2], edges[1::2] + min_length - 1
         passage = np.searchsorted(bounds, starts, "right") - 1
         start, end = ((edge - bounds[passage]).astype(np.int32) for edge in (starts, ends))
-        yield pa.record_batch({"key": shard["key"].combine_chunks().take(passage), "start": start, "end": end})
+        keys = shard["key"].combine_chunks().take(passage)
+        yield pa.record_batch({"key": keys, "start": start, "end": end})
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

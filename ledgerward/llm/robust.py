@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from ledgerward.llm.tables import split_groups
 from ledgerward.operators.joins import lookup_join
-from ledgerward.workspace import store
+from ledgerward.workspace import Stored, store
 
 # Squared distances are binned on a log scale, in steps of this fraction, to find the nearest points.
 _BIN_WIDTH = 0.02
-_ESTIMATE = "group bigint, n_points double, centre array<double>, whitener array<double>, log_det double, gain double"
+_ESTIMATE = (
+    "group bigint, n_points double, centre array<double>, whitener array<double>, log_det double, gain double"
+)
 
 
 @dataclass(frozen=True)
@@ -56,8 +58,9 @@ def fit_groups(points: DataFrame, fit: Concentration) -> DataFrame:
         F.expr(f"array({', '.join(f'sum(moments[{i}])' for i in range(n_moments))}) AS moments"),
     )
 
-    def estimated(rings: DataFrame):
-        return store(rings.groupBy("group").applyInArrow(lambda table: _estimate_group(table, fit), _ESTIMATE))
+    def estimated(rings: DataFrame) -> Stored:
+        groups = rings.groupBy("group")
+        return store(groups.applyInArrow(lambda table: _estimate_group(table, fit), _ESTIMATE))
 
     estimates = estimated(pooled.withColumns({"ring": F.lit(0), "log_det": F.lit(math.inf)}))
     terms = ["1D", *(f"point[{i}]" for i in range(len(fit.floors)))]
@@ -105,7 +108,8 @@ def _solve(moments: np.ndarray, fit: Concentration) -> tuple[np.ndarray, np.ndar
     # Trimming shrinks the covariance of normal data by this factor.
     reach = chi_square_quantile(fit.support, size)
     shrinkage = _cube_root_law(size + 2).cdf((reach / (size + 2)) ** (1 / 3)) / fit.support
-    factor = np.linalg.cholesky((products - np.outer(centre, centre)) / shrinkage + np.diag(np.square(fit.floors)))
+    covariance = (products - np.outer(centre, centre)) / shrinkage
+    factor = np.linalg.cholesky(covariance + np.diag(np.square(fit.floors)))
     return centre, np.linalg.inv(factor), 2 * np.log(np.diag(factor)).sum()
 
 
@@ -125,7 +129,8 @@ def _concentrate_part(part: pa.Table, fit: Concentration) -> pa.Table:
                 break
             before, distances = log_det, np.square((points - centre) @ whitener.T).sum(axis=1)
         reached.append((log_det, moments.tolist()))
-    return pa.table({"group": part["group"][:1], "n_points": [float(len(points))], "moments": [min(reached)[1]]})
+    _, best = min(reached)
+    return pa.table({"group": part["group"][:1], "n_points": [float(len(points))], "moments": [best]})
 
 
 def _estimate_group(rings: pa.Table, fit: Concentration) -> pa.Table:
@@ -137,7 +142,7 @@ def _estimate_group(rings: pa.Table, fit: Concentration) -> pa.Table:
     centre, whitener, log_det = _solve(shares @ moments, fit)
     estimate = {"n_points": n_points, "centre": centre, "whitener": whitener.ravel(), "log_det": log_det}
     gain = rings["log_det"][0].as_py() - log_det
-    return pa.table({"group": rings["group"][:1], **{name: [value] for name, value in estimate.items()}, "gain": [gain]})
+    return pa.Table.from_pylist([{"group": rings["group"][0].as_py(), **estimate, "gain": gain}])
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

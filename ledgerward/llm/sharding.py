@@ -45,7 +45,8 @@ def shuffle_into_shards(
     # Rows are numbered in a fixed order first, so that equal rows get different random keys.
     in_part = Window.partitionBy("part")
     numbered = parts.withColumn("number", F.row_number().over(in_part.orderBy(_content_hash(parts))))
-    permuted = numbered.withColumn("rank", F.row_number().over(in_part.orderBy(F.xxhash64(salt, "part", "number"), "number")) - 1)
+    at_random = in_part.orderBy(F.xxhash64(salt, "part", "number"), "number")
+    permuted = numbered.withColumn("rank", F.row_number().over(at_random) - 1)
     n_pieces = math.ceil(n_parts / n_shards)
     routed = _route(permuted.join(F.broadcast(cuts), "part"), n_shards, n_pieces, salt)
 
@@ -106,8 +107,9 @@ def _all_ranks(cuts: DataFrame) -> DataFrame:
     """A row for each `rank` of each part, made from the matrix instead of from the data."""
     last = F.element_at("cuts", -1) - 1
     firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ARRAY)))
-    arrays = cuts.where(last >= 0).withColumn("first", firsts).repartition(shuffle_partitions(cuts.sparkSession))
-    return arrays.withColumn("rank", F.explode(F.sequence("first", F.least(last, F.col("first") + _RANKS_PER_ARRAY - 1))))
+    arrays = cuts.where(last >= 0).withColumn("first", firsts)
+    ranks = F.sequence("first", F.least(last, F.col("first") + _RANKS_PER_ARRAY - 1))
+    return arrays.repartition(shuffle_partitions(cuts.sparkSession)).withColumn("rank", F.explode(ranks))
 
 
 def _route(ranked: DataFrame, n_shards: int, n_pieces: int, salt: Column) -> DataFrame:
@@ -115,6 +117,7 @@ def _route(ranked: DataFrame, n_shards: int, n_pieces: int, salt: Column) -> Dat
     routed = ranked.withColumn("shard", F.lit(0))
     for bit in reversed(range(n_shards.bit_length())):
         further = F.col("shard") + (1 << bit)
-        routed = routed.withColumn("shard", F.when(F.get("cuts", further - 1) <= F.col("rank"), further).otherwise(F.col("shard")))
+        is_past = F.get("cuts", further - 1) <= F.col("rank")
+        routed = routed.withColumn("shard", F.when(is_past, further).otherwise(F.col("shard")))
     draw = F.xxhash64(salt, "shard", "part", F.col("rank").cast("bigint"))
     return routed.drop("cuts").withColumns({"draw": draw, "piece": F.pmod(draw, F.lit(n_pieces))})

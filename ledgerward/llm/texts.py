@@ -68,7 +68,8 @@ class Texts:
         long = np.flatnonzero(lengths > 8)
         bounds = bounds_of((lengths[long] - 1) // 8)
         span, skipped = long[owners(bounds)], 8 * (places(bounds) + 1)
-        hashes[long] += np.add.reduceat(mix(load(spans.starts[span] + skipped, lengths[span] - skipped)), bounds[:-1])
+        further = mix(load(spans.starts[span] + skipped, lengths[span] - skipped))
+        hashes[long] += np.add.reduceat(further, bounds[:-1])
         return hashes
 
     def _spans(self, starts: np.ndarray, ends: np.ndarray) -> Spans:

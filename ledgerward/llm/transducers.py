@@ -12,7 +12,7 @@ from itertools import accumulate
 
 import numpy as np
 
-FEATURES = ("insult", "more_insults", "violence", "intent", "aimed_insult", "aimed_threat", "negated", "reported")
+FEATURES = "insult more_insults violence intent aimed_insult aimed_threat negated reported".split()
 # A negation, an intention, a target or an attack bears on so many following words.
 _SCOPE = 4
 
@@ -79,8 +79,14 @@ class Machine:
 
 def clause_grammar() -> Transducer:
     """Negation and reported speech disarm attacks; what is left is weighed, and then its target."""
-    parts = [(0, _negation), (False, _reported_speech), (False, _insult), (0, _threat), ((Symbol.WORD, 0), _target)]
-    return reduce(Transducer.compose, (Transducer(start, arc) for start, arc in parts))
+    cascade = [
+        Transducer(0, _negation),
+        Transducer(False, _reported_speech),
+        Transducer(False, _insult),
+        Transducer(0, _threat),
+        Transducer((Symbol.WORD, 0), _target),
+    ]
+    return reduce(Transducer.compose, cascade)
 
 
 def _is_attack(symbol: Symbol) -> bool:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerward.llm.tables import materialize, scratch_tables
+from ledgerward.llm.tables import scratch_tables
 from ledgerward.workspace import cut_lineage
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -32,7 +32,11 @@ class TemplateTree:
 
 
 def fit_templates(
-    labelled: DataFrame, min_support: int = 10, min_z: float = 3.0, smoothing: float = 10.0, max_depth: int = 8
+    labelled: DataFrame,
+    min_support: int = 10,
+    min_z: float = 3.0,
+    smoothing: float = 10.0,
+    max_depth: int = 8,
 ) -> TemplateTree:
     """Learn from rows of `url` and the boolean `is_junk`. A row with a null label is ignored.
 
@@ -57,13 +61,16 @@ def fit_templates(
             return (F.col("n_junk") + smoothing * prior) / (F.col("n_labelled") + smoothing)
 
         overall = F.lit(n_junk / n_labelled if n_labelled else 0.0)
-        hosts = cut_lineage(shapes.groupBy("host").agg(*_sums()).select("host", smoothed(overall).alias("host_share")))
+        totals = shapes.groupBy("host").agg(*_sums())
+        hosts = cut_lineage(totals.select("host", smoothed(overall).alias("host_share")))
         leaves = shapes.groupBy("host", "template").agg(*_sums()).join(hosts, "host")
         templates = leaves.select("template", *_COUNTS, smoothed(F.col("host_share")).alias("junk_share"))
         return TemplateTree(branches, cut_lineage(templates), hosts)
 
 
-def judge_urls(pages: DataFrame, tree: TemplateTree, rules: Mapping[str, str], max_junk_share: float = 0.6) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, tree: TemplateTree, rules: Mapping[str, str], max_junk_share: float = 0.6
+) -> DataFrame:
     """For each row of `page_id` and `url`: `host`, `path`, `rule`, `verdict`, `template`, `junk_share`.
 
     `rules` maps a host with the start of a path, such as `example.com/en/`, to `allow` or `block`. A
@@ -80,16 +87,18 @@ def judge_urls(pages: DataFrame, tree: TemplateTree, rules: Mapping[str, str], m
         fits_host = F.concat(F.lit("."), "host").endswith(f".{host}")
         rule = F.when(fits_host & F.col("path").startswith(slash + path), name).otherwise(rule)
 
-    rows = pages.select("page_id", *_host_and_path()).withColumns({"shape": _shape(), "template": F.col("host")})
-    shapes = rows.select("host", "shape", "template").distinct()
+    rows = pages.select("page_id", *_host_and_path()).withColumn("shape", _shape())
+    shapes = rows.select("host", "shape").distinct().withColumn("template", F.col("host"))
     for level, branches in enumerate(tree.branches):
         shapes = _descend(shapes.withColumn("segment", _segment(level, len(tree.branches))), branches)
     rated = shapes.join(tree.templates, "template", "left").join(tree.hosts, "host", "left")
-    rated = rated.select("host", "shape", "template", F.coalesce("junk_share", "host_share").alias("junk_share"))
+    junk_share = F.coalesce("junk_share", "host_share").alias("junk_share")
+    rated = rated.select("host", "shape", "template", junk_share)
 
     blocking = [name for name, verdict in rules.items() if verdict == "block"]
-    is_blocked = F.when(F.isnull("rule"), F.col("junk_share") > max_junk_share).otherwise(F.col("rule").isin(blocking))
-    judged = rows.drop("template").join(rated, ["host", "shape"], "left").withColumn("rule", rule)
+    is_impure = F.col("junk_share") > max_junk_share
+    is_blocked = F.when(F.isnull("rule"), is_impure).otherwise(F.col("rule").isin(blocking))
+    judged = rows.join(rated, ["host", "shape"], "left").withColumn("rule", rule)
     verdict = F.when(is_blocked, "block").otherwise("allow").alias("verdict")
     return judged.select("page_id", "host", "path", "rule", verdict, "template", "junk_share")
 
