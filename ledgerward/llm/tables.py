@@ -1,14 +1,14 @@
 """DataFrame steps that the corpus operators share."""
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerward.operators.joins import lookup_join
-from ledgerward.workspace import scratch_folder, temporary_folder
+from ledgerward.workspace import cut_lineage, scratch_folder, temporary_folder
 
 Materialize = Callable[[DataFrame], DataFrame]
 
@@ -46,14 +46,22 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Materialize]:
         yield lambda rows: materialize(rows, folder)
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate that has one row for each key.
+
+    Storing the aggregate gives it a shuffle of its own, without which adaptive execution could not
+    split a hot key of `rows` over several tasks.
+    """
+    return rows.join(cut_lineage(totals), on, how)
+
+
 def split_groups(rows: DataFrame, by: str, weight: Column, part_weight: int, spread: Column) -> DataFrame:
     """Cut each group into `n_parts` of about `part_weight` at most, and add each row's `part`.
 
-    The part is a hash of `spread`, so a retried task agrees with the lost one. The totals are
-    partial aggregates, and adaptive execution splits a hot group in the join.
+    The part is a hash of `spread`, so a retried task agrees with the lost one.
     """
     n_parts = F.greatest(F.ceil(F.sum(weight) / part_weight), F.lit(1))
-    sized = rows.join(rows.groupBy(by).agg(n_parts.alias("n_parts")), by)
+    sized = lookup_join(rows, rows.groupBy(by).agg(n_parts.alias("n_parts")), [by])
     return sized.withColumn("part", F.pmod(F.xxhash64(spread), F.col("n_parts")))
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerward.llm.tables import scratch_tables
+from ledgerward.llm.tables import join_totals, scratch_tables
 from ledgerward.workspace import cut_lineage
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -98,7 +98,7 @@ def judge_urls(
     blocking = [name for name, verdict in rules.items() if verdict == "block"]
     is_impure = F.col("junk_share") > max_junk_share
     is_blocked = F.when(F.isnull("rule"), is_impure).otherwise(F.col("rule").isin(blocking))
-    judged = rows.join(rated, ["host", "shape"], "left").withColumn("rule", rule)
+    judged = join_totals(rows, rated, ["host", "shape"]).withColumn("rule", rule)
     verdict = F.when(is_blocked, "block").otherwise("allow").alias("verdict")
     return judged.select("page_id", "host", "path", "rule", verdict, "template", "junk_share")
 
@@ -139,7 +139,7 @@ def _distinct_branches(stepping: DataFrame, min_support: int, min_z: float) -> D
     n_own, pooled = F.col("n_labelled"), F.col("n_all_junk") / F.col("n_all")
     variance = n_own * pooled * (1 - pooled) * (1 - n_own / F.col("n_all"))
     z_score = F.try_divide(F.abs(F.col("n_junk") - n_own * pooled), F.sqrt(variance))
-    supported = children.where(n_own >= min_support).join(parents, "template")
+    supported = join_totals(children.where(n_own >= min_support), parents, "template")
     return supported.where(z_score >= min_z).select("template", "segment", F.col("segment").alias("literal"))
 
 
