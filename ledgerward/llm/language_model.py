@@ -107,7 +107,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     with scratch_tables(docs.sparkSession, "language-model") as keep:
         partial = keep(walked.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
         rare_words = partial.select("row", F.explode("rare").alias("key"))
-        seen = rare_words.join(tree.vocabulary.hint("shuffle_hash"), "key")
+        seen = rare_words.join(tree.vocabulary, "key")
         gains = seen.groupBy("row").agg(
             F.count("*").alias("n_seen"), F.sum(F.log10(F.col("n") / tree.pseudo_count + 1)).alias("gain")
         )
