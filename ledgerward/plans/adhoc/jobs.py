@@ -43,14 +43,13 @@ def csv_column_types(
     output: str | None = None,
     *,
     null_text: str = "",
-    multi_line: bool = True,
     as_text: bool = False,
 ) -> DataFrame:
     """Work out the column types of CSV files that have a header, and count their empty fields.
 
     Also writes the rows with those types as the table `csv_rows`. `as_text` keeps all of them text.
     """
-    fields = read_csv(spark, source, infer=False, null_text=null_text, multi_line=multi_line)
+    fields = read_csv(spark, source, infer=False, null_text=null_text)
     kinds = infer_kinds(fields)
     if as_text:
         kinds = kinds.withColumn("kind", F.lit("text"))

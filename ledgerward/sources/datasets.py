@@ -4,10 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerward.session import as_schema
-from ledgerward.sources.delimited import read_delimited, usual_width
+from ledgerward.sources.delimited import number_in_file_order, read_delimited
 from ledgerward.workspace import path_exists
 
 CATALOG_PREFIX = "table:"
@@ -17,7 +16,7 @@ CATALOG_PREFIX = "table:"
 class Dataset:
     """A named table with its column types, in the order in which CSV files hold them.
 
-    `sequence` names a column that CSV files lack, and that is numbered in reading order instead.
+    `sequence` names a column that CSV files lack, and that is numbered in file order instead.
     CSV files may also lack the last `n_optional` columns.
     """
 
@@ -59,6 +58,9 @@ CARD_SALES = Dataset(
     sequence="sale_id",
 )
 
+# Numbering CSV records takes a pass of its own, which the analyses that need no order can save.
+UNNUMBERED_SALES = Dataset(CARD_SALES.name, CARD_SALES.csv_types)
+
 SALES_EXPORT_LINES = Dataset(
     "card_sales_csv", {"line_id": "bigint", "file_name": "string", "line": "string"}
 )
@@ -183,6 +185,11 @@ def is_table(spark: SparkSession, source: str, dataset: Dataset) -> bool:
     return is_data_folder(spark, source, dataset) or path_exists(spark, f"{source}/*.parquet")
 
 
+def is_parquet(spark: SparkSession, source: str, dataset: Dataset) -> bool:
+    """Whether `load` reads the dataset straight from Parquet files."""
+    return not source.startswith(CATALOG_PREFIX) and not _csv_path(spark, source, dataset)
+
+
 def load(spark: SparkSession, source: str, dataset: Dataset) -> DataFrame:
     """Open a dataset. `source` is one of:
 
@@ -191,13 +198,11 @@ def load(spark: SparkSession, source: str, dataset: Dataset) -> DataFrame:
     - a Parquet file or a folder of them;
     - `table:<name>` for a table or view in the catalog.
     """
-    if not source.startswith(CATALOG_PREFIX):
-        if is_data_folder(spark, source, dataset):
-            return spark.read.schema(dataset.schema).parquet(f"{source}/{dataset.name}.parquet")
-        if path_exists(spark, f"{source}/{dataset.name}.csv"):
-            return _read_csv(spark, f"{source}/{dataset.name}.csv", dataset)
-        if is_csv(spark, source):
-            return _read_csv(spark, source, dataset)
+    if not source.startswith(CATALOG_PREFIX) and is_data_folder(spark, source, dataset):
+        return spark.read.schema(dataset.schema).parquet(f"{source}/{dataset.name}.parquet")
+    if path := _csv_path(spark, source, dataset):
+        rows = read_delimited(spark, path, dataset.csv_types, dataset.n_optional)
+        return number_in_file_order(rows, dataset.sequence) if dataset.sequence else rows
     return open_table(spark, source)
 
 
@@ -213,12 +218,10 @@ def open_table(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(source)
 
 
-def _read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    # Columns go by position, so the files of another dataset would be read without complaint.
-    width, expected = usual_width(spark, path), len(dataset.csv_types)
-    if width and not expected - dataset.n_optional <= width <= expected:
-        raise ValueError(f"{path} has {width} fields per line, but {dataset.name} has {expected}")
-    rows = read_delimited(spark, path, dataset.csv_types)
-    if dataset.sequence:
-        rows = rows.withColumn(dataset.sequence, F.monotonically_increasing_id())
-    return rows.select(*dataset.columns)
+def _csv_path(spark: SparkSession, source: str, dataset: Dataset) -> str | None:
+    """Where a source has the dataset as CSV files, if it does."""
+    if source.startswith(CATALOG_PREFIX) or is_data_folder(spark, source, dataset):
+        return None
+    if path_exists(spark, f"{source}/{dataset.name}.csv"):
+        return f"{source}/{dataset.name}.csv"
+    return source if is_csv(spark, source) else None

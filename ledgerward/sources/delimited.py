@@ -1,7 +1,6 @@
 """Reading CSV: by position with declared types, as an exact export, or with inferred types."""
 
-from collections.abc import Mapping
-from statistics import mode
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,12 @@ from pyspark.sql.types import StructType
 
 from ledgerward.functions.numbers import parse_whole_part
 from ledgerward.functions.text import split_csv
+from ledgerward.operators.joins import lookup_join
+from ledgerward.operators.ordering import running_totals
 from ledgerward.session import as_schema, small_table
+from ledgerward.workspace import cut_lineage
+
+LINE_BREAKS_SETTING = "spark.ledgerward.csvLineBreaks"
 
 # RFC 4180 quoting: a quote inside a quoted field is doubled.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
@@ -21,37 +25,56 @@ _NUMBER_LITERAL = r"\A[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?\z"
 
 # With a null marker that no text holds, an empty field is null and a quoted empty field is not.
 _UNUSED_TEXT = "\uffff"
-_LINES_TO_SNIFF = 100
 
 
-def read_delimited(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Read one record per line into typed columns, by position.
+def read_delimited(
+    spark: SparkSession, path: str, types: Mapping[str, str], n_optional: int = 0
+) -> DataFrame:
+    """Read records into typed columns, by position. The last `n_optional` fields may be absent.
+
+    Any other number of fields fails the read and names the file, wherever the record stands. Header
+    lines are dropped, so files may have one, none or several. A line is a header if the first
+    numeric column after the leading one holds its own name. A number that does not parse is null,
+    and integer columns drop a fraction, as in `54.0`.
 
-    Header lines are dropped wherever they stand, so files may have one, none or several. A line is
-    a header if the first numeric column after the leading one holds its own name. A number that
-    does not parse is null, and integer columns drop a fraction, as in `54.0`.
+    Quoted fields may hold line breaks, so each file is read by one task. If none does, turn
+    `spark.ledgerward.csvLineBreaks` off to split large files; a record cut by one then fails.
     """
-    text_schema = as_schema(dict.fromkeys(types, "string"))
-    fields = spark.read.schema(text_schema).options(**CSV_DIALECT).csv(path, nullValue=_UNUSED_TEXT)
+    text_schema = as_schema(dict.fromkeys([*types, "_misfit"], "string"))
+    # Spark compares a record's width with the schema only if it does not prune columns.
+    reader = spark.read.schema(text_schema).options(**CSV_DIALECT, columnPruning=False)
+    fields = reader.csv(
+        path, nullValue=_UNUSED_TEXT, multiLine=_has_line_breaks(spark), columnNameOfCorruptRecord="_misfit"
+    )
     marker = next(name for name in list(types)[1:] if types[name] != "string")
-    records = fields.where(~F.lower(F.trim(marker)).eqNullSafe(marker))
+    fault = _record_fault(list(types), n_optional)
+    refusal = F.raise_error(F.concat("_metadata.file_path", F.lit(" has a record with "), fault))
+    is_data = ~F.lower(F.trim(marker)).eqNullSafe(marker)
+    records = fields.where(
+        F.when(F.col("_misfit").rlike(r"\A\s*\z"), False).when(F.isnull(fault), is_data).otherwise(refusal)
+    )
     return records.select(*(_typed(F.col(name), kind).alias(name) for name, kind in types.items()))
 
 
-def usual_width(spark: SparkSession, path: str) -> int | None:
-    """The commonest number of fields in the first lines of CSV files, or None if there are none."""
-    lines = spark.read.text(path).where(F.trim("value") != "")
-    widths = lines.select(F.size(split_csv(F.col("value")))).take(_LINES_TO_SNIFF)
-    return mode(width for (width,) in widths) if widths else None
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as `line_id`, `file_name` and `line`, numbered in file order."""
+    lines = spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
+    return number_in_file_order(lines, "line_id")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as `line_id`, `file_name` and `line`. Ids are unique and ascend in a file."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line"),
-    )
+def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows that come straight from files from 0, by file name and then by place in the file.
+
+    Spark reads the largest files first. So the rows are stored as they were read, and each block of
+    a file is then shifted to where it belongs, without a shuffle.
+    """
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    placed = cut_lineage(rows.withColumns({"_block": block, "_place": F.monotonically_increasing_id()}))
+    blocks = placed.groupBy("_block").agg(F.count("*").alias("n"), F.max("_place").alias("last"))
+    counted = running_totals(blocks, [], [F.asc("_block")], ["n"])
+    shifts = counted.select("_block", (F.col("n_so_far") - 1 - F.col("last")).alias("_shift"))
+    shifted = lookup_join(placed, shifts, ["_block"])
+    return shifted.select((F.col("_place") + F.col("_shift")).alias(name), *rows.columns)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -60,20 +83,13 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return reader.csv(path, header=True, multiLine=True, nullValue=_UNUSED_TEXT)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    infer: bool = True,
-    null_text: str = "",
-    multi_line: bool = True,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, infer: bool = True, null_text: str = "") -> DataFrame:
     """Read CSV that has a header but no declared schema; with `infer` off, every column is text.
 
-    Empty fields and `null_text` are null. Turn `multi_line` off if no field holds a line break:
-    Spark can then split a large file over several tasks.
+    Empty fields and `null_text` are null. Line breaks are treated as in `read_delimited`.
     """
     reader = spark.read.options(**CSV_DIALECT, emptyValue=null_text)
-    fields = reader.csv(path, header=True, multiLine=multi_line, nullValue=null_text)
+    fields = reader.csv(path, header=True, multiLine=_has_line_breaks(spark), nullValue=null_text)
     return apply_kinds(fields, infer_kinds(fields)) if infer else fields
 
 
@@ -111,6 +127,20 @@ def infer_kinds(fields: DataFrame) -> DataFrame:
     )
 
 
+def _has_line_breaks(spark: SparkSession) -> bool:
+    return spark.conf.get(LINE_BREAKS_SETTING, "true").lower() == "true"
+
+
+def _record_fault(names: Sequence[str], n_optional: int) -> Column:
+    """What is wrong with a record, or null. `_misfit` is its text if it has not one field for each name."""
+    width = F.size(split_csv(F.col("_misfit")))
+    fits = width.between(len(names) - n_optional, len(names))
+    # A quote left open in the last field swallows the following records without changing the width.
+    swallows = F.col(names[-1]).rlike(rf"\n(?:[^,\n]*+,){{{len(names) - n_optional - 1}}}")
+    miscount = F.format_string(f"%d fields instead of {len(names)}", width)
+    return F.when(F.isnotnull("_misfit") & ~fits, miscount).when(swallows, "an unclosed quote")
+
+
 def _typed(text: Column, kind: str) -> Column:
     return parse_whole_part(text, kind) if kind in ("int", "bigint") else text.try_cast(kind)
 

@@ -5,16 +5,17 @@ import math
 import uuid
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import functions as F
 
 from ledgerward.session import small_table
 from ledgerward.sources import sinks
 from ledgerward.sources.database import LOGIN_VARIABLES, read_database_table
-from ledgerward.sources.datasets import PATIENT_HEALTH, load
-from ledgerward.sources.delimited import infer_kinds, read_csv, read_export
+from ledgerward.sources.datasets import CARD_SALES, PATIENT_HEALTH, load
+from ledgerward.sources.delimited import LINE_BREAKS_SETTING, infer_kinds, read_csv, read_export, read_lines
 from ledgerward.sources.json_documents import malformed_documents, parse_documents, read_documents
 from ledgerward.sources.named_sql import run_statements
-from tests.helpers import assert_same_rows, lines_in, tuples
+from tests.helpers import assert_same_rows, lines_in, session_settings, tuples
 
 JSON_TYPES = {"n": "int", "x": "double", "t": "string"}
 
@@ -69,7 +70,7 @@ class TestCsv:
 def test_a_dataset_loads_alike_from_every_kind_of_source(spark, tmp_path):
     header = "ID,Hypertension,heart_disease,glucose,bmi,smoking,stroke\n"
     csv_file = tmp_path / "patient_health.csv"
-    csv_file.write_text(f'9007199254740993,1.0,0,90.5,N/A,"a,b",1\n{header}2,,1\n')
+    csv_file.write_text(f'9007199254740993,1.0,0,90.5,N/A,"a,b",1\n{header}2,,1,,,,\n')
     expected = [(9007199254740993, 1, 0, 90.5, None, "a,b", 1), (2, None, 1, *[None] * 4)]
     table = small_table(spark, expected, PATIENT_HEALTH.schema)
     table.write.parquet(f"{tmp_path}/stored")
@@ -78,10 +79,46 @@ def test_a_dataset_loads_alike_from_every_kind_of_source(spark, tmp_path):
         assert_same_rows(load(spark, str(source), PATIENT_HEALTH), expected)
 
 
-def test_files_of_another_dataset_are_refused(spark, tmp_path):
-    (tmp_path / "other.csv").write_text("id,gender,age\n1,Male,50\n")
-    with pytest.raises(ValueError, match="3 fields per line, but patient_health has 7"):
-        load(spark, str(tmp_path), PATIENT_HEALTH)
+class TestCsvRecords:
+    GOOD = "1,0,0,90.5,20.0,smokes,1\n"
+
+    @pytest.mark.parametrize("place", [0, 150, 299], ids=["top", "middle", "bottom"])
+    @pytest.mark.parametrize(
+        ("line", "fault"),
+        [
+            ("1,0,0,13,000,20.0,smokes,1\n", "8 fields instead of 7"),
+            ("id,gender,age\n", "3 fields instead of 7"),
+            ('1,0,0,90.5,20.0,smokes,"1\n', "an unclosed quote"),
+        ],
+    )
+    def test_a_bad_record_fails_wherever_it_stands(self, spark, tmp_path, place, line, fault):
+        (tmp_path / "health.csv").write_text(self.GOOD * place + line + self.GOOD * (300 - place))
+        with pytest.raises(SparkRuntimeException, match=f"health.csv has a record with {fault}"):
+            load(spark, str(tmp_path), PATIENT_HEALTH).select("id").count()
+
+    def test_blank_lines_are_skipped(self, spark, tmp_path):
+        (tmp_path / "health.csv").write_text(f"\n{self.GOOD}\n  \n{self.GOOD}\n")
+        assert load(spark, str(tmp_path), PATIENT_HEALTH).count() == 2
+
+    def test_line_breaks_load_from_an_export_unless_files_are_to_be_split(self, spark, tmp_path):
+        texts = ["a\nb", "a\r\nb", "\n", "", None, ' "x", ']
+        rows = [(number, 0, 0, 1.5, None, text, 1) for number, text in enumerate(texts)]
+        sinks.write_csv(small_table(spark, rows, PATIENT_HEALTH.schema), f"{tmp_path}/out")
+        assert_same_rows(load(spark, f"{tmp_path}/out", PATIENT_HEALTH), rows)
+        with session_settings(spark, {LINE_BREAKS_SETTING: "false"}):
+            with pytest.raises(SparkRuntimeException, match="fields instead of 7"):
+                load(spark, f"{tmp_path}/out", PATIENT_HEALTH).count()
+
+    @pytest.mark.parametrize("line_breaks", ["true", "false"])
+    def test_records_are_numbered_by_file_name_whatever_the_sizes(self, spark, tmp_path, line_breaks):
+        lines = [f"1/2/09 6:17,Quill,{price},Visa,Ana,Lyon,IDF,France,,,1.0,2.0" for price in range(400)]
+        for name, part in {"01": lines[:2], "02": lines[2:350], "03": lines[350:]}.items():
+            (tmp_path / f"{name}.csv").write_text("\n".join(part))
+        settings = {LINE_BREAKS_SETTING: line_breaks, "spark.sql.files.maxPartitionBytes": "4k"}
+        with session_settings(spark, settings):
+            numbered = load(spark, str(tmp_path), CARD_SALES).select("sale_id", "price")
+            assert_same_rows(numbered, list(enumerate(range(400))))
+            assert_same_rows(read_lines(spark, str(tmp_path)).drop("file_name"), list(enumerate(lines)))
 
 
 class TestJson:
@@ -151,10 +188,19 @@ class TestDatabase:
         rows = small_table(spark, zip(ids), "id bigint")
         rows.coalesce(1).write.jdbc(url, "people")
         for connections in (1, 3):
-            assert_same_rows(read_database_table(spark, url, "people", "ID", connections), rows)
+            assert_same_rows(read_database_table(spark, url, "people", ["ID"], connections), rows)
+
+    @pytest.mark.parametrize("odd_ids", [[2**60], [7] * 400, [None] * 400], ids=["outlying", "hot", "null"])
+    def test_no_connection_reads_more_than_twice_its_share(self, spark, url, odd_ids):
+        ids = [*range(800), *odd_ids]
+        records = [(number, place / 7 if place % 50 else None) for place, number in enumerate(ids)]
+        small_table(spark, records, "id bigint, level double").coalesce(1).write.jdbc(url, "people")
+        people = read_database_table(spark, url, "people", ["id", "level"], 8)
+        assert_same_rows(people, records)
+        assert max(n for _, n in people.groupBy(F.spark_partition_id()).count().collect()) <= len(records) / 4
 
     def test_login_comes_from_the_environment(self, spark, url, monkeypatch):
         spark.range(40).write.jdbc(url, "people", properties={"user": "nurse"})
         monkeypatch.setenv(LOGIN_VARIABLES["user"], "nurse")
-        people = read_database_table(spark, url, "people", "id", 4)
+        people = read_database_table(spark, url, "people", ["id"], 4)
         assert (people.count(), people.rdd.getNumPartitions()) == (40, 4)
