@@ -46,23 +46,19 @@ def class_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def threshold_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct finite `score`, with the `positives` and `negatives` that have it.
-
-    Their running totals, `_so_far` and `_total`, go from the highest score down.
-    """
+def score_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct finite `score`, with the `positives` and `negatives` that have it."""
     usable = scored.where(is_finite(F.col("score")) & F.col("label").isin(*CLASSES))
-    per_score = usable.groupBy(*by, "score").agg(
+    return usable.groupBy(*by, "score").agg(
         F.count_if(F.col("label") == 1).alias("positives"),
         F.count_if(F.col("label") == 0).alias("negatives"),
     )
-    return running_totals(per_score, by, [F.desc("score")], ["positives", "negatives"])
 
 
 def curve_points(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ROC and precision-recall curves: what each score would achieve as the `threshold`."""
     tp, fp = F.col("positives_so_far"), F.col("negatives_so_far")
-    return threshold_counts(scored, by).select(
+    return _from_the_top(score_counts(scored, by), by).select(
         *by,
         F.col("score").alias("threshold"),
         tp.alias("tp"),
@@ -76,9 +72,16 @@ def curve_points(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def curve_areas(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact `roc_area` and `pr_area` of `score` per group; null if a class is absent.
 
-    A threshold's trapezoid follows from its own running totals, so no row needs its neighbour.
     Spark's evaluator would bin the scores, and would need a job for every group.
     """
+    return areas_from_counts(score_counts(scored, by), by)
+
+
+def areas_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`curve_areas`, from the result of `score_counts`.
+
+    A threshold's trapezoid follows from its own running totals, so no row needs its neighbour.
+    """
     positives, negatives = F.col("positives").cast("double"), F.col("negatives").cast("double")
     tp, fp = F.col("positives_so_far"), F.col("negatives_so_far")
     precision = tp / (tp + fp)
@@ -89,7 +92,7 @@ def curve_areas(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     n_positive, n_negative = F.sum("positives"), F.sum("negatives")
     has_both = (n_positive > 0) & (n_negative > 0)
     return (
-        threshold_counts(scored, by)
+        _from_the_top(counts, by)
         .groupBy(*by)
         .agg(
             F.zeroifnull(n_positive).alias("n_positive"),
@@ -98,3 +101,7 @@ def curve_areas(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.when(has_both, F.sum(pr_strip) / n_positive).alias("pr_area"),
         )
     )
+
+
+def _from_the_top(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return running_totals(counts, by, [F.desc("score")], ["positives", "negatives"])

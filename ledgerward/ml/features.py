@@ -1,17 +1,24 @@
-"""Feature vectors and label indexes."""
+"""Feature vectors and label indexes. The levels of a category stay a table, however many there are."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Every level widens every vector, so a column with more levels than this is not a category.
-MAX_LEVELS = 10_000
+from ledgerward.operators.joins import lookup_join
+from ledgerward.operators.ordering import running_totals
+from ledgerward.workspace import Stored, store
 
 
 def assembler(columns: Sequence[str], invalid: str = "error") -> VectorAssembler:
@@ -19,17 +26,16 @@ def assembler(columns: Sequence[str], invalid: str = "error") -> VectorAssembler
     return VectorAssembler(inputCols=list(columns), outputCol="features", handleInvalid=invalid)
 
 
-def learn_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
-    """The distinct values of columns of one type, most frequent first, then smallest first."""
+def rank_levels(rows: DataFrame, columns: Sequence[str], by_frequency: bool = True) -> DataFrame:
+    """Each distinct `level` of columns of one type, with its column's `position` and its `rank` there.
+
+    Ranks count from 0: the most frequent first and then the smallest, or by value alone.
+    """
     cells = rows.select(F.posexplode(F.array(*columns)).alias("position", "level")).dropna()
-    counts = cells.groupBy("position", "level").count()
-    found = counts.orderBy(F.desc("count"), "level").limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(columns)} have more than {MAX_LEVELS} levels in all")
-    levels = {name: [] for name in columns}
-    for row in found:
-        levels[columns[row.position]].append(row.level)
-    return levels
+    counts = cells.groupBy("position", "level").count().withColumn("n", F.lit(1))
+    order = [F.desc("count"), F.asc("level")] if by_frequency else [F.asc("level")]
+    ranked = running_totals(counts, ["position"], order, ["n"])
+    return ranked.select("position", "level", (F.col("n_so_far") - 1).cast("int").alias("rank"))
 
 
 def index_label(rows: DataFrame, column: str, by_frequency: bool = True) -> DataFrame:
@@ -37,10 +43,8 @@ def index_label(rows: DataFrame, column: str, by_frequency: bool = True) -> Data
 
     By frequency, the labels swap when the majority does, so the training jobs do not use this.
     """
-    levels = learn_levels(rows, [column])[column]
-    listed = F.lit(levels if by_frequency else sorted(levels))
-    typed = listed.cast(f"array<{rows.schema[column].dataType.simpleString()}>")
-    return rows.withColumn("label", (F.array_position(typed, F.col(column)) - 1).cast("int"))
+    labels = rank_levels(rows, [column], by_frequency).select("level", "rank").toDF(column, "label")
+    return lookup_join(rows, labels, [column], "left")
 
 
 class _OneHotParams(DefaultParamsReadable, DefaultParamsWritable):
@@ -51,7 +55,7 @@ class _OneHotParams(DefaultParamsReadable, DefaultParamsWritable):
 class OneHotFeatures(Estimator, _OneHotParams):
     """Learns the levels of the text columns among `columns`, to encode them in place.
 
-    `RFormula` does much the same, but fails on a column with one level or an empty one.
+    `RFormula` does much the same, but collects the levels, and fails on a column with only one.
     """
 
     def __init__(self, columns: Sequence[str] = (), interaction: Sequence[str] = ()):
@@ -60,38 +64,73 @@ class OneHotFeatures(Estimator, _OneHotParams):
 
     def _fit(self, dataset: DataFrame) -> "OneHotModel":
         columns, types = self.getOrDefault(self.columns), dict(dataset.dtypes)
-        levels = learn_levels(dataset, [name for name in columns if types[name] == "string"])
-        return OneHotModel(columns, self.getOrDefault(self.interaction), levels)
+        categories = [name for name in columns if types[name] == "string"]
+        levels = store(rank_levels(dataset, categories))
+        sizes = dict(levels.rows.groupBy("position").count().collect())
+        n_levels = [(name, sizes.get(position, 0)) for position, name in enumerate(categories)]
+        return self._copyValues(OneHotModel(levels))._set(n_levels=n_levels)
 
 
 class OneHotModel(Model, _OneHotParams):
-    """Builds `features` from learned levels, for any rows. It can be saved in a pipeline.
+    """Builds `features` from the table of learned `levels`, for any rows. It can be saved in a pipeline.
 
     A number takes one slot, and a category one for each level but its last. An unseen level
     encodes like the last. The interaction adds one slot per level, holding the number or 0.
     """
 
-    levels = Param(Params._dummy(), "levels", "the levels of each text column")
+    n_levels = Param(Params._dummy(), "n_levels", "each text column with the number of its levels")
 
-    def __init__(
-        self, columns: Sequence[str] = (), interaction: Sequence[str] = (), levels: dict | None = None
-    ):
+    def __init__(self, levels: Stored | None = None):
         super().__init__()
-        self._set(columns=list(columns), interaction=list(interaction), levels=levels or {})
-
-    def slots(self) -> Column:
-        """The features as a plain array of doubles."""
-        levels, interaction = self.getOrDefault(self.levels), self.getOrDefault(self.interaction)
-        slots = []
-        for name in self.getOrDefault(self.columns):
-            if name in levels:
-                slots += [F.col(name).eqNullSafe(level) for level in levels[name][:-1]]
-            else:
-                slots.append(F.col(name))
-        if interaction:
-            category, number = map(F.col, interaction)
-            slots += [F.when(category == level, number).otherwise(0) for level in levels[interaction[0]]]
-        return F.array(*(slot.cast("double") for slot in slots))
+        self.levels = levels
+
+    def with_slots(self, rows: DataFrame) -> DataFrame:
+        """Add `features` as a plain array of doubles."""
+        n_levels, ranked = dict(self.getOrDefault(self.n_levels)), rows
+        for position, name in enumerate(n_levels):
+            own = self.levels.rows.where(F.col("position") == position).drop("position")
+            table = replace(self.levels, rows=own).renamed(name, f"_{name}_rank")
+            ranked = lookup_join(ranked, table, [name], "left")
+
+        slots = [
+            _one_hot(name, n_levels[name] - 1, F.lit(1)) if name in n_levels else _as_slot(F.col(name))
+            for name in self.getOrDefault(self.columns)
+        ]
+        if interaction := self.getOrDefault(self.interaction):
+            category, number = interaction
+            slots.append(_one_hot(category, n_levels[category], F.col(number)))
+        return ranked.select(*rows.columns, F.concat(*slots).alias("features"))
+
+    def write(self) -> DefaultParamsWriter:
+        return _LevelsWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _LevelsReader(cls)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("features", array_to_vector(self.slots()))
+        return self.with_slots(dataset).withColumn("features", array_to_vector("features"))
+
+
+class _LevelsWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.levels.rows.write.parquet(f"{path}/levels")
+
+
+class _LevelsReader(DefaultParamsReader):
+    def load(self, path: str) -> OneHotModel:
+        model = super().load(path)
+        model.levels = store(self.sparkSession.read.parquet(f"{path}/levels"))
+        return model
+
+
+def _one_hot(category: str, width: int, value: Column) -> Column:
+    """`width` zeros, with the value at the rank of the row's level if that lies among them."""
+    rank, zero = F.col(f"_{category}_rank"), F.lit(0.0)
+    placed = F.concat(F.array_repeat(zero, rank), _as_slot(value), F.array_repeat(zero, width - 1 - rank))
+    return F.when(rank < width, placed).otherwise(F.array_repeat(zero, width))
+
+
+def _as_slot(value: Column) -> Column:
+    return F.array(value.cast("double"))

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerward.ml.evaluation import CLASSES, class_metrics, confusion_matrix, curve_areas
@@ -18,9 +18,7 @@ from ledgerward.workspace import cut_lineage
 
 TRAIN_AND_TEST = {"train": 0.8, "test": 0.2}
 
-# Fitting passes over the examples hundreds of times, and every partition then sends its own
-# statistics, so partitions should be neither tiny nor too large for a task's memory.
-_FEWEST_ROWS_PER_PARTITION = 10_000
+_ROWS_FOR_ONE_PARTITION = 10_000
 _MOST_ROWS_PER_PARTITION = 2_000_000
 
 # Declaring both classes keeps a model binary even if its training side happens to lack one.
@@ -69,20 +67,29 @@ class Experiment:
             "curve_areas": curve_areas(tested),
         }
 
+    def metrics_by_side(self) -> DataFrame:
+        """For each side and class: `n_label` rows on both sides, `class_metrics`, and the curve areas."""
+        scored = cut_lineage(self.scored().select("side", "label", "score", "prediction"))
+        # A row without a label counts nowhere, but keeps a side in the result if it has no others.
+        sides = small_table(scored.sparkSession, zip(TRAIN_AND_TEST), "side string")
+        metrics = class_metrics(scored.unionByName(sides, allowMissingColumns=True), ["side"])
+        n_label = F.sum(F.col("tp") + F.col("fn")).over(Window.partitionBy("label")).alias("n_label")
+        both = metrics.join(curve_areas(scored, ["side"]), "side", "left")
+        return both.select("side", "label", n_label, *metrics.columns[2:], "roc_area", "pr_area")
 
-def split_examples(rows: DataFrame, label: str, seed: int, unique_key: str | None = None) -> Examples:
+
+def split_examples(
+    rows: DataFrame, label: str, seed: int, unique_key: str | None = None, partitions: int | None = None
+) -> Examples:
     """Split rows 80/20 at random; column `label` must hold 0 or 1.
 
-    The rows are placed and sorted by their draw. Forests sample by position, so this makes the
-    model independent of the input's layout, and the same after a lost partition is recomputed.
+    Forests sample by partition and position, so the rows are placed in `partitions` and sorted by
+    their draw. The model then depends on neither the input's layout nor the cluster.
     """
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("there are no usable rows to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    most = math.ceil(n_rows / _FEWEST_ROWS_PER_PARTITION)
-    fewest = math.ceil(n_rows / _MOST_ROWS_PER_PARTITION)
-    arranged = with_draw(rows, seed, unique_key).repartition(max(fewest, min(cores, most)), "draw")
+    arranged = with_draw(rows, seed, unique_key).repartition(partitions or _partitions_for(n_rows), "draw")
     labelled = arranged.sortWithinPartitions("draw").select(
         "*",
         F.col(label).cast("double").alias("label", metadata=_BINARY_LABEL),
@@ -136,3 +143,8 @@ def compare(pipelines: Mapping[str, Pipeline], examples: Examples) -> DataFrame:
         (row.model, examples.n_rows, *(row[name] for name in _COMPARED), row is best) for row in results
     ]
     return small_table(spark, rows, f"model string, n_rows bigint, {as_schema(_COMPARED)}, is_best boolean")
+
+
+def _partitions_for(n_rows: int) -> int:
+    """In every step of a fit each partition sends its own statistics, so their number grows slowly."""
+    return math.ceil(max(math.sqrt(n_rows / _ROWS_FOR_ONE_PARTITION), n_rows / _MOST_ROWS_PER_PARTITION))

@@ -1,15 +1,9 @@
-"""Looking inside fitted trees: their rules, and the smaller models that an ensemble contains."""
+"""A fitted decision tree as a table of readable rules."""
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ledgerward.session import small_table
 from ledgerward.workspace import temporary_folder
@@ -20,68 +14,6 @@ _RULE_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class Nodes:
-    """All nodes of a tree model as parallel arrays. A leaf has `left` and `right` of -1.
-
-    `negatives` and `positives` are the training rows of each class that reached the node; they
-    mean nothing in boosted trees, whose `prediction` is a step of the margin.
-    """
-
-    roots: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    prediction: np.ndarray
-    negatives: np.ndarray
-    positives: np.ndarray
-
-    @classmethod
-    def of(cls, spark: SparkSession, model: Model) -> "Nodes":
-        """The nodes of a fitted tree, forest or boosted ensemble."""
-        in_order = _saved_nodes(spark, model).sort_by([("treeID", "ascending"), ("id", "ascending")])
-        _, place, left, right, *attributes = (column.to_numpy() for column in in_order.columns)
-        own_root = np.arange(len(place)) - place
-        children = (np.where(child < 0, -1, child + own_root) for child in (left, right))
-        return cls(np.flatnonzero(place == 0), *children, *attributes)
-
-    def inner_levels(self) -> list[np.ndarray]:
-        """The nodes that have children, depth by depth from the roots."""
-        levels, nodes = [], self.roots
-        while len(inner := nodes[self.left[nodes] >= 0]):
-            levels.append(inner)
-            nodes = np.concatenate([self.left[inner], self.right[inner]])
-        return levels
-
-    def leaves(self, features: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches in each tree, as a matrix of rows by trees."""
-        reached = np.tile(self.roots, len(features))
-        moving = np.arange(len(reached))
-        while len(moving := moving[self.left[reached[moving]] >= 0]):
-            node = reached[moving]
-            goes_left = features[moving // len(self.roots), self.feature[node]] <= self.threshold[node]
-            reached[moving] = np.where(goes_left, self.left[node], self.right[node])
-        return reached.reshape(len(features), -1)
-
-    def probabilities(self, max_depth: int | None) -> np.ndarray:
-        """For each leaf, the probability of class 1 that its rows get with the trees cut at a depth.
-
-        Spark merges sibling leaves that predict the same class, so the cut does that too.
-        """
-        levels = self.inner_levels()
-        is_end = np.ones(len(self.left), dtype=bool)
-        for inner in reversed(levels[:max_depth]):
-            left, right = self.left[inner], self.right[inner]
-            agree = self.prediction[left] == self.prediction[right]
-            is_end[inner] = is_end[left] & is_end[right] & agree
-        share = self.positives / (self.negatives + self.positives)
-        for inner in levels:
-            ended = inner[is_end[inner]]
-            share[self.left[ended]] = share[self.right[ended]] = share[ended]
-        return share
-
-
 def tree_rules(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """One row per node of a pipeline's decision tree, with the training rows that reach it.
 
@@ -89,73 +21,25 @@ def tree_rules(spark: SparkSession, model: PipelineModel) -> DataFrame:
     most `threshold`; both are null for a leaf. `rule` spells out the way to the node, as a
     condition that can be read, or used in SQL.
     """
-    names, nodes = model.stages[0].getInputCols(), Nodes.of(spark, model.stages[-1])
+    names, nodes = model.stages[0].getInputCols(), _saved_nodes(spark, model.stages[-1])
 
-    def subtree(node: int, path: str, conditions: list[str]) -> Iterator[tuple]:
-        negatives, positives = int(nodes.negatives[node]), int(nodes.positives[node])
+    def subtree(node: Row, path: str, conditions: list[str]) -> Iterator[tuple]:
+        negatives, positives = map(int, node.impurityStats)
         counts = negatives + positives, positives, int(positives > negatives)
         rule = " AND ".join(conditions) or "true"
-        if nodes.left[node] < 0:
+        if node.leftChild < 0:
             yield path, None, None, *counts, rule
             return
-        feature, threshold = names[nodes.feature[node]], float(nodes.threshold[node])
+        feature, (threshold,) = names[node.split.featureIndex], node.split.leftCategoriesOrThreshold
         yield path, feature, threshold, *counts, rule
-        yield from subtree(nodes.left[node], f"{path}L", [*conditions, f"{feature} <= {threshold}"])
-        yield from subtree(nodes.right[node], f"{path}R", [*conditions, f"{feature} > {threshold}"])
-
-    return small_table(spark, subtree(0, "T", []), _RULE_SCHEMA)
-
-
-def score_sub_ensembles(
-    model: PipelineModel, rows: DataFrame, cuts: Mapping[int, Mapping[str, int]]
-) -> DataFrame:
-    """Score rows by smaller ensembles within a fitted one: `setting`, `label` and `score`.
-
-    `cuts` gives each setting its `n_trees` and, for a forest, optionally its `max_depth`. Boosting
-    adds one tree at a time, so its first trees are the shorter model. A forest's trees are
-    independent and grow greedily from the top, so some of them, cut at a depth, are such a forest.
-    """
-    *preparation, ensemble = model.stages
-    nodes = Nodes.of(rows.sparkSession, ensemble)
-    boosted = isinstance(ensemble, GBTClassificationModel)
-    weights = np.array(ensemble.treeWeights)
-    depths = {cut.get("max_depth") for cut in cuts.values()}
-    if boosted and depths != {None}:
-        raise ValueError("boosted trees depend on each other, so they cannot be cut in depth")
-    values = {depth: nodes.prediction if boosted else nodes.probabilities(depth) for depth in depths}
-
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaves = nodes.leaves(batch["features"].flatten().to_numpy().reshape(len(batch), -1))
-            sums = {depth: (value[leaves] * weights).cumsum(axis=1) for depth, value in values.items()}
-            for setting, cut in cuts.items():
-                total = sums[cut.get("max_depth")][:, cut["n_trees"] - 1]
-                probability = 1 / (1 + np.exp(-2 * total)) if boosted else total / cut["n_trees"]
-                columns = [np.full(len(batch), setting, dtype=np.int32), batch["label"], probability]
-                yield pa.record_batch(columns, names=["setting", "label", "score"])
+        yield from subtree(nodes[node.leftChild], f"{path}L", [*conditions, f"{feature} <= {threshold}"])
+        yield from subtree(nodes[node.rightChild], f"{path}R", [*conditions, f"{feature} > {threshold}"])
 
-    prepared = PipelineModel(preparation).transform(rows)
-    arrays = prepared.select(vector_to_array("features").alias("features"), "label")
-    return arrays.mapInArrow(score_batches, "setting int, label double, score double")
+    return small_table(spark, subtree(nodes[0], "T", []), _RULE_SCHEMA)
 
 
-def _saved_nodes(spark: SparkSession, model: Model) -> pa.Table:
-    """Save the model and read its node table, which is the only public way to the class counts."""
+def _saved_nodes(spark: SparkSession, tree: Model) -> dict[int, Row]:
+    """The nodes by id, of which the depth bounds the number. Only a saved tree shows their class counts."""
     with temporary_folder(spark, "tree-nodes") as folder:
-        model.save(f"{folder}/model")
-        saved = spark.read.parquet(f"{folder}/model/data")
-        if "treeID" in saved.columns:
-            saved = saved.select("treeID", "nodeData.*")
-        else:
-            saved = saved.withColumn("treeID", F.lit(0))
-        return saved.select(
-            "treeID",
-            "id",
-            "leftChild",
-            "rightChild",
-            "split.featureIndex",
-            F.get("split.leftCategoriesOrThreshold", 0),
-            "prediction",
-            F.get("impurityStats", 0),
-            F.get("impurityStats", 1),
-        ).toArrow()
+        tree.save(f"{folder}/model")
+        return {node.id: node for node in spark.read.parquet(f"{folder}/model/data").collect()}

@@ -1,8 +1,8 @@
 """Random splits and samples that depend on the data and the seed alone.
 
-`randomSplit` and `sampleBy` draw by position in a partition, so another file layout or cluster size
-changes their result. Here the draw is a hash of the row, which also makes a retried task agree with
-the attempt that was lost.
+`randomSplit` and `sampleBy` draw by position in a partition, so another cluster size changes their
+result. Here the draw is a hash of the row, or of its place in its file, which also makes a retried
+task agree with the attempt that was lost.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,12 +24,17 @@ def uniform_draw(columns: Sequence[Column | str], seed: int) -> Column:
     return F.shiftrightunsigned(bits, 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
 
 
-def with_draw(rows: DataFrame, seed: int, unique_key: str | None = None) -> DataFrame:
+def place_in_parquet() -> Column:
+    """A unique key for rows that come straight from Parquet files, wherever those are moved."""
+    return F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+
+
+def with_draw(rows: DataFrame, seed: int, unique_key: Column | str | None = None) -> DataFrame:
     """Add `draw`, uniform in [0, 1) and independent for every row, even for copies of one row.
 
     With a `unique_key` this needs no shuffle. Without one, the copies are numbered first.
     """
-    if unique_key:
+    if unique_key is not None:
         return rows.withColumn("draw", uniform_draw([unique_key], seed))
     # The hash skips nulls, so rows that differ only in where their nulls are need telling apart.
     identity = [*rows.columns, *map(F.isnull, rows.columns), "copy_no"]
@@ -63,15 +68,20 @@ def choose_side(draw: Column, weights: Mapping[str, float]) -> Column:
     return first_match((draw < limit / total, side) for side, limit in limits).otherwise(list(weights)[-1])
 
 
-def split_rows(rows: DataFrame, weights: Mapping[str, float], seed: int) -> DataFrame:
+def split_rows(
+    rows: DataFrame, weights: Mapping[str, float], seed: int, unique_key: Column | None = None
+) -> DataFrame:
     """Add `side`, one of the names in `weights`, drawn for each row with that weight."""
-    return with_draw(rows, seed).withColumn("side", choose_side(F.col("draw"), weights)).drop("draw")
+    drawn = with_draw(rows, seed, unique_key)
+    return drawn.withColumn("side", choose_side(F.col("draw"), weights)).drop("draw")
 
 
-def sample_by_class(rows: DataFrame, column: str, fractions: Mapping, seed: int) -> DataFrame:
+def sample_by_class(
+    rows: DataFrame, column: str, fractions: Mapping, seed: int, unique_key: Column | None = None
+) -> DataFrame:
     """Draw each row with the chance given for its class. Other classes are never drawn."""
     if not fractions or not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError(f"give each class a fraction from 0 to 1: {dict(fractions)}")
     chance = encode(F.col(column), fractions)
     eligible = rows.where(F.col(column).isin(*fractions))
-    return with_draw(eligible, seed).where(F.col("draw") < chance).drop("draw")
+    return with_draw(eligible, seed, unique_key).where(F.col("draw") < chance).drop("draw")

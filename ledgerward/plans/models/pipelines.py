@@ -1,4 +1,4 @@
-"""What the stroke classifiers learn from, how they are put together, and what tuning tries."""
+"""What the stroke classifiers learn from, and how they are put together."""
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.sql import DataFrame
@@ -8,7 +8,6 @@ from ledgerward.ml.classifiers import boosted_trees, linear_svm, random_forest
 from ledgerward.ml.evaluation import CLASSES
 from ledgerward.ml.features import OneHotFeatures, assembler
 from ledgerward.ml.training import Examples, split_examples
-from ledgerward.ml.tuning import Grid
 from ledgerward.operators.cleaning import drop_missing
 from ledgerward.plans.patients.cleaning import of_common_gender, randomly_filled_patients
 from ledgerward.plans.patients.codebooks import FEATURES
@@ -25,17 +24,17 @@ def usable_examinations(coded: DataFrame) -> DataFrame:
     return drop_missing(coded).where(F.col("stroke").isin(*CLASSES))
 
 
-def coded_examples(coded: DataFrame, seed: int) -> Examples:
+def coded_examples(coded: DataFrame, seed: int, partitions: int | None = None) -> Examples:
     """The usable examinations, split for training and testing."""
-    return split_examples(usable_examinations(coded), "stroke", seed)
+    return split_examples(usable_examinations(coded), "stroke", seed, partitions=partitions)
 
 
-def register_examples(register: DataFrame, seed: int) -> Examples:
+def register_examples(register: DataFrame, seed: int, partitions: int | None = None) -> Examples:
     """Register rows with text categories and BMI filled in, split for training and testing."""
     labelled = of_common_gender(register).where(F.col("stroke").isin(*CLASSES))
     filled = randomly_filled_patients(drop_missing(labelled, ignoring=["bmi"]), seed)
     # With fewer than two recorded values there is nothing to draw from, nor to learn from BMI.
-    return split_examples(filled.drop("bmi_filled").fillna(0.0, "bmi"), "stroke", seed, "id")
+    return split_examples(filled.drop("bmi_filled").fillna(0.0, "bmi"), "stroke", seed, "id", partitions)
 
 
 def on_coded_features(classifier: Estimator) -> Pipeline:
@@ -58,30 +57,6 @@ def forest(**setting) -> Pipeline:
     return on_coded_features(random_forest(**setting))
 
 
-def published_forest() -> Pipeline:
-    """The forest that scores patients in production."""
-    return forest(max_depth=10, n_trees=70)
-
-
 def one_hot_boosted(interaction: bool = False, **setting) -> Pipeline:
     """Boosted trees over the register's attributes."""
     return Pipeline(stages=[one_hot_attributes(interaction), boosted_trees(**setting)])
-
-
-# The settings that tuning tries for each classifier.
-SVM_GRID = Grid(svm, {"max_iter": [5, 10, 12, 15, 17, 20], "reg_param": [0.1, 0.01]})
-FOREST_GRID = Grid(
-    forest,
-    {"max_depth": [10, 20, 25, 30], "n_trees": [50, 60, 70, 80]},
-    nested=["max_depth", "n_trees"],
-)
-BOOSTED_GRID = Grid(
-    one_hot_boosted,
-    {
-        "interaction": [False, True],
-        "max_depth": [2, 5, 10],
-        "max_bins": [10, 20, 40],
-        "n_trees": [5, 10, 20],
-    },
-    nested=["n_trees"],
-)

@@ -1,22 +1,24 @@
 """Entry points that prepare training data.
 
 Unless a job says otherwise, `source` is the coded patients as CSV, as a table or in a data folder.
+Parquet files are split and sampled by each row's place in them, which needs no shuffle. With
+`by_content`, as for other sources, the draw follows the values and so survives rewriting the files.
 """
 
 import logging
 from collections.abc import Mapping
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerward.ml.features import assembler, index_label
 from ledgerward.ml.training import TRAIN_AND_TEST
 from ledgerward.operators.cleaning import is_complete
-from ledgerward.operators.sampling import sample_by_class, split_rows
+from ledgerward.operators.sampling import place_in_parquet, sample_by_class, split_rows
 from ledgerward.plans.models.pipelines import SPLIT_SEED, one_hot_attributes
 from ledgerward.plans.patients.cleaning import complete_patients
 from ledgerward.plans.patients.codebooks import FEATURES
-from ledgerward.sources.datasets import CODED_PATIENTS, PATIENT_REGISTER, load
+from ledgerward.sources.datasets import CODED_PATIENTS, PATIENT_REGISTER, is_parquet, load
 from ledgerward.sources.sinks import deliver_csv, write_table
 
 _HALF_OF_EACH_OUTCOME = {0: 0.5, 1: 0.5}
@@ -31,12 +33,14 @@ def split_train_test(
     *,
     weights: Mapping[str, float] = TRAIN_AND_TEST,
     seed: int = SPLIT_SEED,
+    by_content: bool = False,
 ) -> DataFrame:
-    """Deal the rows out to weighted sides; the same rows and seed always give the same split.
+    """Deal the rows out to weighted sides; the same input and seed always give the same split.
 
     Writes each side with all its columns to `split_train_test/side=<name>`.
     """
-    split = split_rows(load(spark, source, CODED_PATIENTS), weights, seed)
+    coded = load(spark, source, CODED_PATIENTS)
+    split = split_rows(coded, weights, seed, _row_key(spark, source, by_content))
     if output:
         write_table(split, f"{output}/split_train_test", partition_by="side")
     return split.select("id", "stroke", "side")
@@ -49,9 +53,11 @@ def sample_stratified(
     *,
     fractions: Mapping[int, float] = _HALF_OF_EACH_OUTCOME,
     seed: int = 1000,
+    by_content: bool = False,
 ) -> DataFrame:
     """Sample each outcome at its own rate, for instance to balance the classes."""
-    sample = sample_by_class(load(spark, source, CODED_PATIENTS), "stroke", fractions, seed)
+    coded = load(spark, source, CODED_PATIENTS)
+    sample = sample_by_class(coded, "stroke", fractions, seed, _row_key(spark, source, by_content))
     return deliver_csv(sample, output, "sample_stratified")
 
 
@@ -81,8 +87,12 @@ def features_one_hot(
     """
     patients = complete_patients(load(spark, source, PATIENT_REGISTER))
     encoder = one_hot_attributes(interaction).fit(patients)
-    result = patients.select("id", "stroke", encoder.slots().alias("features"))
+    result = encoder.with_slots(patients).select("id", "stroke", "features")
     if output:
         write_table(result, f"{output}/features_one_hot")
         encoder.save(f"{output}/features_one_hot_model")
     return result
+
+
+def _row_key(spark: SparkSession, source: str, by_content: bool) -> Column | None:
+    return place_in_parquet() if not by_content and is_parquet(spark, source, CODED_PATIENTS) else None

@@ -1,4 +1,8 @@
-"""Features, metrics, sub-ensembles and tuning, against hand-computed cases and plain MLlib."""
+"""Features, metrics, training and tuning, against hand-computed cases and plain MLlib."""
+
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,10 +12,12 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerward.ml import classifiers, evaluation, features, training, tuning
-from ledgerward.ml.trees import score_sub_ensembles, tree_rules
+from ledgerward.ml.trees import tree_rules
 from ledgerward.session import small_table
 from tests.helpers import assert_same_rows, roc_area, tuples
 
+ROOT = Path(__file__).resolve().parents[1]
+
 
 def pipeline_of(classifier) -> Pipeline:
     return Pipeline(stages=[features.assembler(["a", "b", "c"]), classifier])
@@ -36,9 +42,14 @@ class TestFeatures:
         assert dict(features.index_label(rows, "outcome").collect()) == {11: 0, 9: 1, 10: 2}
         assert dict(features.index_label(rows, "outcome", False).collect()) == {9: 0, 10: 1, 11: 2}
 
-    def test_a_column_of_identifiers_is_no_category(self, spark):
-        with pytest.raises(ValueError, match="levels"):
-            features.learn_levels(spark.range(features.MAX_LEVELS + 1), ["id"])
+    def test_very_many_levels_stay_a_table(self, spark, either_path):
+        rows = spark.range(12_000).select("id", F.format_string("%05d", "id").alias("code"))
+        model = features.OneHotFeatures(["code"]).fit(rows)
+        assert model.getOrDefault(model.n_levels) == [("code", 12_000)]
+        vectors = model.transform(rows.where("id IN (0, 11000, 11999)")).orderBy("id").collect()
+        found = [(row.features.size, np.flatnonzero(row.features).tolist()) for row in vectors]
+        assert found == [(11_999, [0]), (11_999, [11_000]), (11_999, [])]
+        assert features.index_label(rows, "code").where("label = id").count() == 12_000
 
     def test_saved_levels_apply_to_other_rows(self, spark, tmp_path):
         schema = "job string, x int, constant string"
@@ -81,6 +92,12 @@ class TestTraining:
         shuffled = training.split_examples(points.repartition(5), "outcome", seed=1)
         assert_same_rows(*(training.train(pipeline, rows).scored() for rows in (examples, shuffled)))
 
+    def test_forest_does_not_depend_on_the_number_of_cores(self):
+        command = [sys.executable, "-m", "tests.forest_fingerprint"]
+        runs = [subprocess.Popen([*command, cores], cwd=ROOT, stdout=subprocess.PIPE) for cores in "24"]
+        on_two, on_four = (run.communicate(timeout=600)[0] for run in runs)
+        assert on_two == on_four and on_two.startswith(b"50000 ")
+
     def test_one_class_still_gives_probabilities(self, points):
         negatives = training.split_examples(points.where("outcome = 0"), "outcome", seed=1)
         experiment = training.train(pipeline_of(classifiers.decision_tree()), negatives)
@@ -110,45 +127,19 @@ def test_each_rule_selects_the_rows_of_its_node(spark, examples):
     assert len(nodes) > 3 and list(selected.first()) == [node.n for node in nodes]
 
 
-class TestSubEnsembles:
-    @staticmethod
-    def assert_cut_equals_fit(examples, large, cut, small):
-        model = training.train(pipeline_of(large), examples).model
-        scores = score_sub_ensembles(model, examples.rows, {0: cut}).drop("setting")
-        expected = training.train(pipeline_of(small), examples).scored().select("label", "score")
-        assert_same_rows(scores, expected)
-
-    def test_first_boosted_trees_are_the_shorter_model(self, examples):
-        large, small = (classifiers.boosted_trees(max_depth=3, n_trees=n) for n in (6, 3))
-        self.assert_cut_equals_fit(examples, large, {"n_trees": 3}, small)
-
-    @pytest.mark.parametrize("depth", [2, 5, 12])
-    def test_a_cut_forest_is_the_shallower_forest(self, examples, depth):
-        # With all features on offer, no random draw depends on how many nodes were grown before.
-        large, small = (
-            classifiers.random_forest(max_depth, n_trees=4).setFeatureSubsetStrategy("all")
-            for max_depth in (12, depth)
-        )
-        self.assert_cut_equals_fit(examples, large, {"n_trees": 4, "max_depth": depth}, small)
-
-    def test_part_of_a_forest_averages_its_trees(self, examples):
-        model = training.train(pipeline_of(classifiers.random_forest(4, 5)), examples).model
-        first_two = model.stages[-1].trees[:2]
-        rows = examples.side("test").distinct().orderBy("draw").limit(40)
-        expected = [
-            (0, row.label, float(np.mean([t.predictProbability(row.features)[1] for t in first_two])))
-            for row in model.transform(rows).collect()
-        ]
-        assert_same_rows(score_sub_ensembles(model, rows, {0: {"n_trees": 2}}), expected)
-
-
 class TestTuning:
     GRIDS = [
         tuning.Grid(lambda **s: pipeline_of(classifiers.decision_tree(**s)), {"max_depth": [1, 3]}),
         tuning.Grid(
-            lambda **s: pipeline_of(classifiers.boosted_trees(**s)),
-            {"max_depth": [1, 2], "n_trees": [1, 3]},
-            nested=["n_trees"],
+            lambda width, **s: Pipeline(
+                stages=[features.assembler(["a", "b", "c"][:width]), classifiers.boosted_trees(**s)]
+            ),
+            {"width": [1, 3], "max_depth": [2], "n_trees": [1, 3]},
+            feature_settings=["width"],
+        ),
+        tuning.Grid(
+            lambda **s: pipeline_of(classifiers.random_forest(**s)),
+            {"max_depth": [10], "n_trees": [50, 60, 80]},
         ),
     ]
 
@@ -157,7 +148,7 @@ class TestTuning:
         assert sum(sizes) == examples.side("train").count()
         assert sizes == pytest.approx([sum(sizes) / 3] * 3, rel=0.15)
 
-    @pytest.mark.parametrize("grid", GRIDS, ids=["plain", "nested"])
+    @pytest.mark.parametrize("grid", GRIDS, ids=["tree", "boosted", "forest"])
     def test_areas_equal_those_of_fitting_every_setting(self, examples, grid):
         folds, rows = tuning.k_folds(2), examples.side("train")
 
