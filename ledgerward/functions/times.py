@@ -31,6 +31,11 @@ def second_start(second: Column) -> Column:
     return F.timestamp_add("SECOND", second, _epoch())
 
 
+def utc_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant. Unlike a local one, it is never set back."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
 def latest_first(time: Column) -> Column:
     """A value that is the lower the later the time is."""
     return _epoch() - time

@@ -7,30 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ledgerward.functions.times import utc_clock
 from ledgerward.sources.datasets import PATIENT_FEED, is_data_folder
 from ledgerward.sources.sinks import MARK_COMPLETION, was_completed
 from ledgerward.streaming.records import format_records
 
 SOCKET_PREFIX = "socket://"
+# A batch is what a failure repeats and what scoring holds on the executors.
+BATCH_BYTES = 16 * 1024**3
 _LINE_COLUMNS = ["line_id", "received_at", "sent_at", "line"]
 
 
 def open_feeds(
-    spark: SparkSession, source: str, second: str | None = None, batch_bytes: int | None = None
+    spark: SparkSession, source: str, second: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Open one or two feeds as separate sources, and merge them. A feed's address is one of:
 
-    - a folder in which text files arrive;
+    - a folder in which text files arrive. Their lines count as sent when the file was last changed;
     - a path ending in `.parquet`: a receiver's log, with its own line ids and times;
     - a data folder with the log of both feeds, `patient_feed.parquet`;
     - `socket://host:port`: a TCP line feed. It cannot be replayed, so lines in flight at a stop
-      are lost, and it has no line ids.
+      are lost. Its lines count as sent when they arrive, and have no ids.
 
     `batch_bytes` cuts a backlog of files into micro-batches of about that size.
     """
 
     def reader() -> DataStreamReader:
-        return spark.readStream.options(**({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}))
+        return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
 
     def sources_at(address: str) -> list[DataFrame]:
         if address.startswith(SOCKET_PREFIX):
@@ -75,7 +78,7 @@ def _open_text_files(reader: DataStreamReader, folder: str) -> DataFrame:
     numbered = files.select(
         F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2).alias("first_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.lit(None).alias("sent_at"),
+        utc_clock(F.col("_metadata.file_modification_time")).alias("sent_at"),
         F.posexplode(lines).alias("place", "line"),
     )
     return numbered.withColumn("line_id", F.col("first_id") + F.col("place"))
@@ -85,5 +88,5 @@ def _open_socket(reader: DataStreamReader, address: str) -> DataFrame:
     server = urlsplit(address)
     options = {"host": server.hostname, "port": server.port, "includeTimestamp": True}
     received = reader.format("socket").options(**options).load()
-    unknown = {"line_id": F.lit(None), "sent_at": F.lit(None)}
-    return received.toDF("line", "received_at").withColumns(unknown)
+    order = {"line_id": F.lit(None), "sent_at": utc_clock(F.col("received_at"))}
+    return received.toDF("line", "received_at").withColumns(order)

@@ -14,31 +14,39 @@ from ledgerward.ml.evaluation import CLASSES
 from ledgerward.ml.training import score
 from ledgerward.operators.ranking import top_one
 from ledgerward.plans.patient_graph.analyses import is_young_hypertensive, smoking_is_known
-from ledgerward.streaming.batches import upsert
+from ledgerward.session import as_schema
+from ledgerward.streaming.tiered import TieredTable
 from ledgerward.workspace import cached
 
-TOTALS_SCHEMA = (
-    "batch_start timestamp_ntz, n_records bigint, n_patients bigint, n_isolated bigint, "
-    "n_cohort bigint, n_vertices bigint, n_edges bigint, n_components bigint, top_in_degree bigint"
+DETAILS = {
+    "component_sizes": "array<struct<component_size: bigint, n_components: bigint>>",
+    "cohort_in_degrees": "array<struct<prediction: int, in_degree: bigint>>",
+}
+_REPORT_SCHEMA = (
+    "batch_start timestamp_ntz, n_records bigint, n_patients bigint, n_isolated bigint, n_cohort bigint, "
+    f"n_vertices bigint, n_edges bigint, n_components bigint, top_in_degree bigint, {as_schema(DETAILS)}"
 )
 _FLAGS = ["in_cohort", *(f"links_{outcome}" for outcome in CLASSES)]
+_LINK_SCHEMA = f"second bigint, id bigint, n_records bigint, {as_schema(dict.fromkeys(_FLAGS, 'boolean'))}"
+
+
+def report_table(folder: str) -> TieredTable:
+    """The table `reports` in a job's folder, with the `graph_reports` of every second so far."""
+    return TieredTable(f"{folder}/reports", _REPORT_SCHEMA, _most_complete)
 
 
 def report_batch(records: DataFrame, batch_id: int, folder: str, model: PipelineModel) -> None:
     """Score a batch, add it to `links`, and bring its seconds up to date in `reports`."""
-    spark = records.sparkSession
+    # Ranges of seconds and ids spread a busy second over tasks, yet give each file few seconds.
+    all_links = TieredTable(f"{folder}/links", _LINK_SCHEMA, _per_patient, order=["second", "id"])
     with cached(patient_links(score(model, records.where("accepted")))) as links:
-        spans = links.groupBy(_minute()).agg(F.min("second"), F.max("second")).collect()
-        if not spans:
+        first, last = links.agg(F.min("second"), F.max("second")).first()
+        if first is None:
             return
-        _store_links(links, f"{folder}/links", batch_id)
-
-    minutes, firsts, lasts = zip(*spans, strict=True)
-    reader = spark.read.schema(links.schema).option("recursiveFileLookup", True)
-    stored = reader.parquet(*(f"{folder}/links/minute={minute}" for minute in minutes))
-    touched = _per_patient(stored.where(F.col("second").between(min(firsts), max(lasts))))
-    with cached(graph_reports(touched).select("*", _minute())) as reports:
-        upsert(reports, f"{folder}/reports", batch_id, "minute", _most_complete)
+        all_links.upsert(links, batch_id)
+        in_span = all_links.read(records.sparkSession).where(F.col("second").between(first, last))
+        touched = in_span.join(links.select("second").distinct(), "second", "left_semi")
+        report_table(folder).upsert(graph_reports(touched), batch_id)
 
 
 def patient_links(scored: DataFrame) -> DataFrame:
@@ -80,10 +88,9 @@ def graph_reports(links: DataFrame) -> DataFrame:
         bar(F.lit(1).cast("bigint"), n_isolated),
     )
     in_degrees = F.transform(
-        "in_degrees", lambda n, outcome: F.struct(outcome.alias("outcome"), n.alias("in_degree"))
+        "in_degrees", lambda n, outcome: F.struct(outcome.alias("prediction"), n.alias("in_degree"))
     )
     return counts.select(
-        "second",
         second_start(F.col("second")).alias("batch_start"),
         "n_records",
         "n_patients",
@@ -98,21 +105,10 @@ def graph_reports(links: DataFrame) -> DataFrame:
     )
 
 
-def _store_links(links: DataFrame, table: str, batch_id: int) -> None:
-    """Ranges of seconds and ids spread a busy second over tasks, yet give each task few minutes."""
-    placed = links.repartitionByRange("second", "id").select("*", _minute(), F.lit(batch_id).alias("batch"))
-    writer = placed.write.partitionBy("minute", "batch").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table, mode="overwrite")
-
-
 def _per_patient(links: DataFrame) -> DataFrame:
     flags = [F.bool_or(name).alias(name) for name in _FLAGS]
     return links.groupBy("second", "id").agg(F.sum("n_records").alias("n_records"), *flags)
 
 
 def _most_complete(reports: DataFrame) -> DataFrame:
-    return top_one(reports, ["second"], [-F.col("n_records")])
-
-
-def _minute() -> Column:
-    return F.floor(F.col("second") / 60).alias("minute")
+    return top_one(reports, ["batch_start"], [-F.col("n_records")])

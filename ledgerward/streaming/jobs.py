@@ -4,26 +4,27 @@ A feed, `source` or `second_feed`, is a folder of text files, a receiver's Parqu
 that holds one, or `socket://host:port`. A job keeps its results and its checkpoint in
 `<output>/<job>`, and running it again with the same output resumes it. Without an output folder it
 starts afresh below the shared one. With `follow` it runs until it is stopped; otherwise it handles
-what has arrived, and returns all its results so far.
+what has arrived, in batches of about `batch_bytes`, and returns all its results so far.
+
+The three graph jobs are views of one stream, which they all keep in `<output>/stream_graph_stats`.
 """
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerward.plans.models.publishing import saved_forest
+from ledgerward.plans.models.publishing import saved_model
 from ledgerward.sources.datasets import CODED_PATIENTS, load
-from ledgerward.streaming.batches import read_appended_numbers, read_upserted, run_stream
-from ledgerward.streaming.feeds import open_feeds, write_feed_files
-from ledgerward.streaming.graph_stats import TOTALS_SCHEMA, report_batch
-from ledgerward.streaming.latest import LATEST_SCHEMA, upsert_latest
+from ledgerward.streaming.batches import read_appended_numbers, run_stream
+from ledgerward.streaming.feeds import BATCH_BYTES, open_feeds, write_feed_files
+from ledgerward.streaming.graph_stats import DETAILS, report_batch, report_table
+from ledgerward.streaming.latest import patient_table, upsert_latest
 from ledgerward.streaming.records import parse_records
 from ledgerward.streaming.scoring import ARCHIVE_SCHEMA, PREDICTION_SCHEMA, archive_batch, score_batch
 from ledgerward.workspace import scratch_folder
 
-# Scoring holds each micro-batch on the executors, so it takes a backlog in pieces of this size.
-_SCORING_BATCH_BYTES = 64 * 1024**3
-
 
 def stream_archive_records(
     spark: SparkSession,
@@ -31,11 +32,12 @@ def stream_archive_records(
     output: str | None = None,
     *,
     second_feed: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     follow: bool = False,
 ) -> DataFrame:
     """Keep a typed CSV `archive` of every line that the feeds deliver."""
     folder = _job_folder(spark, output, "stream_archive_records")
-    return _archive(open_feeds(spark, source, second_feed), folder, follow)
+    return _archive(open_feeds(spark, source, second_feed, batch_bytes), folder, follow)
 
 
 def stream_score_patients(
@@ -45,6 +47,7 @@ def stream_score_patients(
     *,
     second_feed: str | None = None,
     model: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     follow: bool = False,
     preview: int = 0,
 ) -> DataFrame:
@@ -54,8 +57,8 @@ def stream_score_patients(
     prints that many predictions of each batch.
     """
     folder = _job_folder(spark, output, "stream_score_patients")
-    forest = saved_forest(spark, model, source)
-    lines = open_feeds(spark, source, second_feed, _SCORING_BATCH_BYTES)
+    forest = saved_model(spark, model, source)
+    lines = open_feeds(spark, source, second_feed, batch_bytes)
     handle = partial(score_batch, folder=folder, model=forest, preview=preview)
     run_stream(parse_records(lines), handle, folder, follow)
     predictions = read_appended_numbers(spark, f"{folder}/predictions", PREDICTION_SCHEMA)
@@ -69,39 +72,71 @@ def stream_graph_stats(
     *,
     second_feed: str | None = None,
     model: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     follow: bool = False,
 ) -> DataFrame:
-    """Describe, second by second, the graph of arriving patients and their predicted outcomes.
+    """Describe, second by second, the graph of arriving patients and their predicted outcomes."""
+    lines = open_feeds(spark, source, second_feed, batch_bytes)
+    reports = _graph_reports(lines, saved_model(spark, model, source), output, follow)
+    return reports.drop(*DETAILS)
 
-    The table `reports` also holds each second's component sizes and cohort in-degrees.
-    """
-    folder = _job_folder(spark, output, "stream_graph_stats")
-    handle = partial(report_batch, folder=folder, model=saved_forest(spark, model, source))
-    run_stream(parse_records(open_feeds(spark, source, second_feed)), handle, folder, follow)
-    return read_upserted(spark, f"{folder}/reports", TOTALS_SCHEMA)
 
+def stream_graph_component_sizes(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    second_feed: str | None = None,
+    model: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    follow: bool = False,
+) -> DataFrame:
+    """Count the components of each second's graph by size, smallest first."""
+    lines = open_feeds(spark, source, second_feed, batch_bytes)
+    reports = _graph_reports(lines, saved_model(spark, model, source), output, follow)
+    return reports.select("batch_start", F.inline("component_sizes")).orderBy("batch_start", "component_size")
 
-def stream_latest_patient_record(
+
+def stream_graph_cohort_degrees(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     *,
     second_feed: str | None = None,
-    buckets: int = 16,
+    model: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep the table `patients` at each patient's newest record, despite resent and late lines.
+    """Rank each second's predicted outcomes by the hypertensive patients under 60 linked to them."""
+    lines = open_feeds(spark, source, second_feed, batch_bytes)
+    reports = _graph_reports(lines, saved_model(spark, model, source), output, follow)
+    degrees = reports.select("batch_start", F.inline("cohort_in_degrees"))
+    return degrees.orderBy("batch_start", F.desc("in_degree"), "prediction")
 
-    A batch rewrites the buckets that it touches, so choose many more `buckets` for a large table.
-    """
+
+def stream_latest_patient_record(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    second_feed: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    follow: bool = False,
+) -> DataFrame:
+    """Keep the table `patients` at each patient's newest record, despite resent and late lines."""
     folder = _job_folder(spark, output, "stream_latest_patient_record")
-    handle = partial(upsert_latest, table=f"{folder}/patients", buckets=buckets)
-    run_stream(parse_records(open_feeds(spark, source, second_feed)), handle, folder, follow)
-    return read_upserted(spark, f"{folder}/patients", LATEST_SCHEMA)
+    lines = open_feeds(spark, source, second_feed, batch_bytes)
+    run_stream(parse_records(lines), partial(upsert_latest, folder=folder), folder, follow)
+    return patient_table(folder).read(spark)
 
 
 def patients_feed_backfill(
-    spark: SparkSession, source: str, output: str | None = None, *, rows_per_file: int = 1000
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    rows_per_file: int = 1000,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Replay the coded patients in `source` as a feed, and archive what a stream reads from it.
 
@@ -109,7 +144,8 @@ def patients_feed_backfill(
     """
     folder = _job_folder(spark, output, "patients_feed_backfill")
     write_feed_files(load(spark, source, CODED_PATIENTS), f"{folder}/feed", rows_per_file)
-    return _archive(open_feeds(spark, f"{folder}/feed"), folder, follow=False).drop("line_id")
+    lines = open_feeds(spark, f"{folder}/feed", batch_bytes=batch_bytes)
+    return _archive(lines, folder, follow=False).drop("line_id")
 
 
 def _archive(lines: DataFrame, folder: str, follow: bool) -> DataFrame:
@@ -117,5 +153,11 @@ def _archive(lines: DataFrame, folder: str, follow: bool) -> DataFrame:
     return read_appended_numbers(lines.sparkSession, f"{folder}/archive", ARCHIVE_SCHEMA)
 
 
+def _graph_reports(lines: DataFrame, model: PipelineModel, output: str | None, follow: bool) -> DataFrame:
+    folder = _job_folder(lines.sparkSession, output, "stream_graph_stats")
+    run_stream(parse_records(lines), partial(report_batch, folder=folder, model=model), folder, follow)
+    return report_table(folder).read(lines.sparkSession)
+
+
 def _job_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return f"{output or scratch_folder(spark, 'stream')}/{job}"

@@ -4,30 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerward.session import as_schema
-from ledgerward.streaming.batches import upsert
 from ledgerward.streaming.records import RECORD_TYPES
-from ledgerward.workspace import cached
+from ledgerward.streaming.tiered import TieredTable
 
 _VERSION_TYPES = {**RECORD_TYPES, "line_id": "bigint", "sent_at": "timestamp_ntz"}
-LATEST_SCHEMA = as_schema({**_VERSION_TYPES, "n_lines": "bigint"})
 
 
-def upsert_latest(records: DataFrame, batch_id: int, table: str, buckets: int) -> None:
-    """Merge a batch's accepted records into the table, which is cut into buckets by patient.
+def patient_table(folder: str) -> TieredTable:
+    """The table `patients` in a job's folder: each one's latest record, and the count of their lines."""
+    return TieredTable(f"{folder}/patients", as_schema({**_VERSION_TYPES, "n_lines": "bigint"}), _newest)
 
-    The latest record is the one sent last, and among those the one with the highest line id; an
-    unknown sending time is the oldest. That maximum does not depend on the order of arrival, so no
-    watermark is needed and no line is ever too late.
+
+def upsert_latest(records: DataFrame, batch_id: int, folder: str) -> None:
+    """Merge a batch's accepted records into the table."""
+    patient_table(folder).upsert(_newest(records.where("accepted").withColumn("n_lines", F.lit(1))), batch_id)
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    """The version sent last, and among those the one with the highest line id; no time is the oldest.
+
+    That maximum does not depend on the order of arrival, so no line is ever too late.
     """
-    # With the count in the column's name, resuming with another count fails instead of duplicating.
-    bucket = f"bucket_of_{buckets}"
-
-    def newest(versions: DataFrame) -> DataFrame:
-        fields = [name for name in _VERSION_TYPES if name != "id"]
-        latest = F.max_by(F.struct(*fields), F.struct("sent_at", "line_id"))
-        merged = versions.groupBy("id").agg(latest.alias("latest"), F.sum("n_lines").alias("n_lines"))
-        own_bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).alias(bucket)
-        return merged.select("id", "latest.*", "n_lines", own_bucket)
-
-    with cached(newest(records.where("accepted").withColumn("n_lines", F.lit(1)))) as updates:
-        upsert(updates, table, batch_id, bucket, newest)
+    fields = [name for name in _VERSION_TYPES if name != "id"]
+    latest = F.max_by(F.struct(*fields), F.struct("sent_at", "line_id"))
+    merged = versions.groupBy("id").agg(latest.alias("latest"), F.sum("n_lines").alias("n_lines"))
+    return merged.select("id", "latest.*", "n_lines")

@@ -49,6 +49,18 @@ def path_exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that match a glob."""
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(path) or []]
+
+
+def create_marker(spark: SparkSession, text: str) -> None:
+    """Create an empty file."""
+    file_system, path = _locate(spark, text)
+    file_system.createNewFile(path)
+
+
 def qualified_path(spark: SparkSession, text: str) -> str:
     """A path with the scheme and the folder that Spark would take it to mean."""
     file_system, path = _locate(spark, text)

@@ -3,6 +3,7 @@
 The feed lines here, broken ones included, are made up for the tests.
 """
 
+import os
 import time
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -18,10 +19,10 @@ from ledgerward.ml.training import score
 from ledgerward.session import small_table
 from ledgerward.sources.datasets import PATIENT_FEED, load
 from ledgerward.sources.delimited import read_export
-from ledgerward.streaming import batches, graph_stats, jobs, latest, scoring
+from ledgerward.streaming import graph_stats, jobs, latest, scoring, tiered
 from ledgerward.streaming.feeds import open_feeds
 from ledgerward.streaming.records import parse_records
-from tests.helpers import assert_same_rows, components_of, run_sql, write_dataset
+from tests.helpers import assert_same_rows, components_of, run_sql, tuples, write_dataset
 
 GOOD_LINE = "7,1,64,4,1,0,1,3,0,181.5,31.2,2"
 
@@ -80,25 +81,22 @@ def test_archive_survives_a_crash(interrupted, awkward_data):
     assert_same_rows(archive, run_sql(sql_definition("stream_archive_records"), awkward_data))
 
 
-@pytest.mark.parametrize(
-    ("module", "step"), [(batches, "_write_journal"), (latest, "upsert")], ids=["journal", "table"]
-)
-def test_latest_records_survive_a_crash(spark, interrupted, awkward_data, tmp_path, module, step):
-    table = interrupted(jobs.stream_latest_patient_record, module, step, buckets=4)
+def test_latest_records_survive_a_crash(spark, interrupted, awkward_data, tmp_path):
+    table = interrupted(jobs.stream_latest_patient_record, tiered, "create_marker")
     assert_same_rows(table, run_sql(sql_definition("stream_latest_patient_record"), awkward_data))
-    stored = spark.read.parquet(f"{tmp_path}/stream_latest_patient_record/patients")
-    assert stored.count() == table.count()
+    assert_same_rows(latest.patient_table(f"{tmp_path}/stream_latest_patient_record").read(spark), table)
 
 
 class TestUpsert:
     @pytest.fixture
-    def deliver(self, spark, tmp_path):
+    def deliver(self, spark, tmp_path, monkeypatch):
         """Add a feed file with a line for each patient, run the job, and give the line counts."""
+        monkeypatch.setattr(tiered, "RUNS_PER_TIER", 2)
         (tmp_path / "in").mkdir()
 
-        def run(name, patients, **options) -> list[int]:
+        def run(name, patients) -> list[int]:
             (tmp_path / "in" / name).write_text("".join(f"{n}{GOOD_LINE}\n" for n in patients))
-            table = jobs.stream_latest_patient_record(spark, f"{tmp_path}/in", str(tmp_path), **options)
+            table = jobs.stream_latest_patient_record(spark, f"{tmp_path}/in", str(tmp_path))
             return sorted(row.n_lines for row in table.collect())
 
         return run
@@ -107,26 +105,43 @@ class TestUpsert:
     def table_files(output) -> set[Path]:
         return set(output.glob("*/patients/*/*.parquet"))
 
-    def test_other_buckets_are_left_alone_and_a_new_layout_is_refused(self, deliver, tmp_path):
-        deliver("first.txt", range(200))
+    def test_a_small_batch_writes_only_its_own_rows(self, deliver, tmp_path):
+        deliver("first.txt", range(2000))
         before = self.table_files(tmp_path)
-        assert deliver("second.txt", [5]) == [1] * 199 + [2]
-        assert len(before - self.table_files(tmp_path)) == 1
-        with pytest.raises(StreamingQueryException, match="bucket_of_3"):
-            deliver("third.txt", [5], buckets=3)
-
-    def test_the_journal_restores_a_half_replaced_bucket(self, deliver, tmp_path, monkeypatch):
-        def lose_the_old_files(*arguments):
-            for path in self.table_files(tmp_path):
-                path.unlink()
+        assert deliver("second.txt", range(100)) == [1] * 1900 + [2] * 100
+        assert before <= self.table_files(tmp_path)
+        assert sum(pq.read_metadata(path).num_rows for path in self.table_files(tmp_path) - before) == 100
+
+    def test_a_half_written_merge_is_done_again(self, deliver, tmp_path, monkeypatch):
+        def lose_the_new_files(*arguments):
+            for path in self.table_files(tmp_path) - before:
+                path.write_bytes(b"")
             raise RuntimeError("simulated crash")
 
-        deliver("first.txt", range(50), buckets=1)
+        deliver("first.txt", range(50))
+        deliver("second.txt", [4])
+        before = self.table_files(tmp_path)
         with monkeypatch.context() as patch:
-            patch.setattr(batches, "_replace_partitions", lose_the_old_files)
+            patch.setattr(tiered, "create_marker", lose_the_new_files)
             with pytest.raises(StreamingQueryException, match="simulated crash"):
-                deliver("second.txt", [5], buckets=1)
-        assert deliver("third.txt", [6], buckets=1) == [1] * 48 + [2, 2]
+                deliver("third.txt", [5])
+        assert deliver("fourth.txt", [6]) == [1] * 47 + [2] * 3
+
+    def test_the_last_text_file_wins_and_old_runs_are_merged(self, spark, deliver, tmp_path):
+        for age in range(50, 60):
+            path = tmp_path / "in" / f"{age * 7 % 10}.txt"
+            path.write_text("\n".join(GOOD_LINE.replace("64", str(value)) for value in (1, age)))
+            os.utime(path, (1.7e9 + age, 1.7e9 + age))
+        table = jobs.stream_latest_patient_record(spark, f"{tmp_path}/in", str(tmp_path), batch_bytes=1)
+        assert [(row.age, row.n_lines) for row in table.collect()] == [(59, 20)]
+        assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]*"))) == 10
+        assert len(list(tmp_path.glob("*/patients/run-*"))) == 5
+
+    def test_a_stream_that_lost_its_checkpoint_is_refused(self, spark, tmp_path):
+        table = tiered.TieredTable(str(tmp_path), "id bigint", lambda rows: rows.distinct())
+        table.upsert(spark.range(1), batch_id=3)
+        with pytest.raises(ValueError, match="at batch 3"):
+            table.upsert(spark.range(1), batch_id=0)
 
 
 def test_scoring_survives_a_crash(spark, interrupted, published, batch_scored, tmp_path):
@@ -138,12 +153,20 @@ def test_scoring_survives_a_crash(spark, interrupted, published, batch_scored, t
     assert quarantine.count() == 900 - len(batch_scored)
 
 
-def test_each_second_is_reported_once_and_whole(spark, interrupted, published, batch_scored, tmp_path):
-    totals = interrupted(jobs.stream_graph_stats, graph_stats, "upsert", model=published.model)
-    expected = brute_force_reports(batch_scored)
+def test_each_second_is_reported_once_and_whole(
+    spark, interrupted, published, batch_scored, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tiered, "RUNS_PER_TIER", 1)
+    totals = interrupted(jobs.stream_graph_stats, tiered, "create_marker", model=published.model)
+    expected = sorted(brute_force_reports(batch_scored))
     assert_same_rows(totals, [row[:-2] for row in expected])
-    stored = spark.read.parquet(f"{tmp_path}/stream_graph_stats/reports")
-    assert_same_rows(stored.drop("second", "minute"), expected)
+
+    sizes, degrees = (
+        tuples(job(spark, f"{tmp_path}/in", str(tmp_path), model=published.model))
+        for job in (jobs.stream_graph_component_sizes, jobs.stream_graph_cohort_degrees)
+    )
+    assert sizes == [(row[0], *bar) for row in expected for bar in row[-2]]
+    assert degrees == [(row[0], *bar) for row in expected for bar in sorted(row[-1], key=lambda bar: -bar[1])]
 
 
 def test_reports_of_graphs_whose_outcomes_stay_apart(spark):
@@ -154,7 +177,7 @@ def test_reports_of_graphs_whose_outcomes_stay_apart(spark):
         "*", "make_timestamp_ntz(2023, 1, 1, 0, 0, at) AS received_at", "id % 2 AS hypertension", "59 AS age"
     )
     reports = graph_stats.graph_reports(graph_stats.patient_links(scored))
-    assert_same_rows(reports.drop("second"), brute_force_reports(scored.collect()))
+    assert_same_rows(reports, brute_force_reports(scored.collect()))
 
 
 def test_two_text_feeds_are_merged_and_scored(spark, published, tmp_path, capsys):
