@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgerward.functions.rows import stack_rows
 from ledgerward.operators.components import connected_components, with_component
-from ledgerward.operators.graphs import Graph
 from ledgerward.operators.joins import lookup_join
 from ledgerward.operators.ordering import with_row_index
 from ledgerward.plans.patients.codebooks import MODEL_CODES
@@ -55,12 +54,17 @@ def edge_listing(examinations: DataFrame, vertices: DataFrame) -> DataFrame:
     return listing.select("patient_id", "stroke", "weight", "src", "dst")
 
 
-def build_graph(examinations: DataFrame) -> tuple[Graph, DataFrame]:
-    """The graph, and its `edge_listing`."""
-    vertices = numbered_vertices(examinations)
-    listing = edge_listing(examinations, vertices)
-    edges = listing.where(F.isnotnull("dst")).select("src", "dst", "weight")
-    return Graph(vertices, edges), listing
+def triplets(listing: DataFrame) -> DataFrame:
+    """The edges of an `edge_listing`, each with the kind and key of both its ends."""
+    return listing.where(F.isnotnull("dst")).select(
+        "src",
+        "dst",
+        "weight",
+        F.lit(PATIENT).alias("src_kind"),
+        F.col("patient_id").alias("src_vertex_key"),
+        F.lit(OUTCOME).alias("dst_kind"),
+        F.col("stroke").cast("bigint").alias("dst_vertex_key"),
+    )
 
 
 def components(examinations: DataFrame) -> DataFrame:

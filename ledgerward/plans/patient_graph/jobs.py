@@ -12,10 +12,10 @@ def patient_graph_build(spark: SparkSession, source: str, output: str | None = N
 
     Writes the graph as the tables `graph_vertices` and `graph_edges`.
     """
-    graph, listing = analyses.build_graph(load(spark, source, CODED_PATIENTS))
+    vertices, listing = _graph(spark, source)
     if output:
-        write_table(graph.vertices, f"{output}/graph_vertices")
-        write_table(graph.edges, f"{output}/graph_edges")
+        write_table(vertices, f"{output}/graph_vertices")
+        write_table(analyses.triplets(listing).select("src", "dst", "weight"), f"{output}/graph_edges")
     return listing
 
 
@@ -23,15 +23,15 @@ def patient_graph_vertices(
     spark: SparkSession, source: str, output: str | None = None, *, vertex: int | None = None
 ) -> DataFrame:
     """Tell which patient or outcome each vertex number stands for, or look up a single one."""
-    graph, _ = analyses.build_graph(load(spark, source, CODED_PATIENTS))
-    result = graph.vertices if vertex is None else graph.vertex(vertex)
+    vertices = analyses.numbered_vertices(load(spark, source, CODED_PATIENTS))
+    result = vertices if vertex is None else vertices.where(vertices.vertex == vertex)
     return deliver_csv(result, output, "patient_graph_vertices")
 
 
 def patient_graph_triplets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List every edge with the kind and key of both its ends."""
-    graph, _ = analyses.build_graph(load(spark, source, CODED_PATIENTS))
-    return deliver_csv(graph.triplets(), output, "patient_graph_triplets")
+    _, listing = _graph(spark, source)
+    return deliver_csv(analyses.triplets(listing), output, "patient_graph_triplets")
 
 
 def patient_graph_components(
@@ -64,3 +64,9 @@ def patient_graph_cohort_degrees(
     """Rank the outcomes by how many hypertensive patients under 60 are linked to them."""
     result = analyses.cohort_in_degrees(load(spark, source, CODED_PATIENTS), k)
     return deliver_csv(result, output, "patient_graph_cohort_degrees")
+
+
+def _graph(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    examinations = load(spark, source, CODED_PATIENTS)
+    vertices = analyses.numbered_vertices(examinations)
+    return vertices, analyses.edge_listing(examinations, vertices)

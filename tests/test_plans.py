@@ -25,6 +25,8 @@ def plan_of(spark, sample_data):
         ("patient_json_ingest", 0),
         ("patients_clean_drop", 0),
         ("sales_top_purchases", 0),
+        ("split_train_test", 0),
+        ("sample_stratified", 0),
         ("sales_latest_login", 1),
         ("sales_first_per_customer", 1),
         ("sales_approx_distinct", 1),
@@ -65,3 +67,7 @@ def test_all_moments_come_from_one_more_scan(plan_of):
 
 def test_cross_tables_share_one_scan(plan_of):
     assert plan_of("eda_gender_crosstabs").count("FileScan") == 1
+
+
+def test_triplets_need_no_more_joins_than_the_edge_listing(plan_of):
+    assert plan_of("patient_graph_triplets").count("Join") <= plan_of("patient_graph_build").count("Join")
