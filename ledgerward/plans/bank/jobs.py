@@ -7,8 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerward.operators.correlation import correlation_matrix
 from ledgerward.operators.summaries import STATISTICS, describe_columns, estimate_quartiles
 from ledgerward.plans.bank import analyses, preparation
+from ledgerward.plans.studies import run_study
+from ledgerward.session import map_concurrently
 from ledgerward.sources.datasets import BANK_CUSTOMERS, load
 from ledgerward.sources.sinks import deliver_csv, deliver_key_values
+from ledgerward.workspace import scratch_folder
+
+_BAND_WIDTHS = (5, 10)
+
+
+def bank_full_report(
+    spark: SparkSession, source: str, output: str | None = None, *, widths: Sequence[int] = _BAND_WIDTHS
+) -> DataFrame:
+    """Profile, clean, code and export the customers, and answer the six questions from that export.
+
+    The report has a subfolder for each step. Without an output folder it lies below the shared one.
+    """
+    folder = f"{output or scratch_folder(spark, 'report')}/bank_full_report"
+    groundwork = [bank_describe, bank_clean, bank_encode]
+    map_concurrently(spark, lambda job: job(spark, source, folder), groundwork, len(groundwork))
+    questions = {
+        bank_top_card_by_gender: {},
+        bank_top_income_by_education: {},
+        bank_churn_peak_age: {},
+        bank_top_profile: {},
+        bank_limit_by_age: {"widths": widths},
+        bank_age_by_utilization: {},
+    }
+    return run_study(spark, questions, f"{folder}/bank_clean", folder)
 
 
 def bank_clean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -76,7 +102,7 @@ def bank_churn_peak_age(spark: SparkSession, source: str, output: str | None = N
 
 
 def bank_limit_by_age(
-    spark: SparkSession, source: str, output: str | None = None, *, widths: Sequence[int] = (5, 10)
+    spark: SparkSession, source: str, output: str | None = None, *, widths: Sequence[int] = _BAND_WIDTHS
 ) -> DataFrame:
     """Average the credit limits per age band, once for each band width."""
     result = analyses.limit_by_age(_known_customers(spark, source), widths)

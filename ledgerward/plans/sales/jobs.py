@@ -5,9 +5,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerward.plans.sales import customers, ingest, revenue
-from ledgerward.sources.datasets import CARD_SALES, SALES_EXPORT_LINES, is_table, load
+from ledgerward.plans.studies import run_study
+from ledgerward.sources.datasets import CARD_SALES, SALES_EXPORT_LINES, UNNUMBERED_SALES, is_table, load
 from ledgerward.sources.delimited import read_lines
 from ledgerward.sources.sinks import deliver_csv, deliver_key_values, write_csv, write_table
+from ledgerward.workspace import path_exists, scratch_folder
+
+_NEEDLES = ("united", "aust")
+
+
+def sales_full_report(
+    spark: SparkSession, source: str, output: str | None = None, *, needles: Sequence[str] = _NEEDLES
+) -> DataFrame:
+    """Take in a raw sales export, and answer the seventeen classic questions from its good lines.
+
+    `source` is as for `sales_csv_ingest`. The report folder has the typed and the quarantined
+    `lines`, and a subfolder for each analysis. Without an output folder it lies below the shared one.
+    """
+    folder = f"{output or scratch_folder(spark, 'report')}/sales_full_report"
+    lines, accepted = ingest.with_status(_checked_lines(spark, source)), f"{folder}/lines/status=accepted"
+    write_table(lines, f"{folder}/lines", partition_by="status")
+    if not path_exists(spark, accepted):
+        write_table(lines.drop("status").limit(0), accepted)
+    analyses = [
+        sales_count_by_payment,
+        sales_top_payment_by_state,
+        sales_mid_payments,
+        sales_newest_account,
+        sales_top_city,
+        sales_repeat_customers,
+        sales_multi_country_names,
+        sales_country_most_cities,
+        sales_latest_login,
+        sales_farthest_customers,
+        sales_revenue_by_payment,
+        sales_top_country_by_day,
+        sales_mean_by_state_payment,
+        sales_evening_revenue,
+        sales_cheapest_payment,
+        sales_count_by_hour,
+    ]
+    jobs = {**dict.fromkeys(analyses, {}), sales_country_search: {"needles": needles}}
+    return run_study(spark, jobs, accepted, folder)
 
 
 def sales_csv_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -17,11 +56,7 @@ def sales_csv_ingest(spark: SparkSession, source: str, output: str | None = None
     table `sales_csv_ingest/status=accepted`, which the other sales jobs can read. Bad ones are
     quarantined in `status=rejected`, with their file name, raw text and problem.
     """
-    if is_table(spark, source, SALES_EXPORT_LINES):
-        lines = load(spark, source, SALES_EXPORT_LINES)
-    else:
-        lines = read_lines(spark, source)
-    checked = ingest.check_lines(lines)
+    checked = _checked_lines(spark, source)
     if output:
         write_table(ingest.with_status(checked), f"{output}/sales_csv_ingest", partition_by="status")
     return checked.select("line_id", "problem", *ingest.FIELDS)
@@ -29,20 +64,20 @@ def sales_csv_ingest(spark: SparkSession, source: str, output: str | None = None
 
 def sales_count_by_payment(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count the purchases per payment type, state and country."""
-    result = revenue.count_by_payment(load(spark, source, CARD_SALES))
+    result = revenue.count_by_payment(load(spark, source, UNNUMBERED_SALES))
     keys = ["payment_type", "state", "country"]
     return deliver_key_values(result, output, "sales_count_by_payment", keys)
 
 
 def sales_count_by_hour(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count the purchases in each hour of the day."""
-    result = revenue.count_by_hour(load(spark, source, CARD_SALES))
+    result = revenue.count_by_hour(load(spark, source, UNNUMBERED_SALES))
     return deliver_key_values(result, output, "sales_count_by_hour", ["hour"])
 
 
 def sales_mid_payments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List the payment types of middling popularity in each country."""
-    result = revenue.mid_payments(load(spark, source, CARD_SALES))
+    result = revenue.mid_payments(load(spark, source, UNNUMBERED_SALES))
     return deliver_key_values(result, output, "sales_mid_payments", ["country", "payment_type"])
 
 
@@ -51,7 +86,7 @@ def sales_revenue_by_payment(
 ) -> DataFrame:
     """Add up the revenue per country and payment type."""
     keys = ["country", "payment_type"]
-    result = revenue.revenue_by(load(spark, source, CARD_SALES), *keys)
+    result = revenue.revenue_by(load(spark, source, UNNUMBERED_SALES), *keys)
     return deliver_key_values(result, output, "sales_revenue_by_payment", keys)
 
 
@@ -60,7 +95,7 @@ def sales_mean_by_state_payment(
 ) -> DataFrame:
     """Average the prices per state and payment type."""
     keys = ["state", "payment_type"]
-    result = revenue.mean_price_by(load(spark, source, CARD_SALES), *keys)
+    result = revenue.mean_price_by(load(spark, source, UNNUMBERED_SALES), *keys)
     return deliver_key_values(result, output, "sales_mean_by_state_payment", keys)
 
 
@@ -69,7 +104,7 @@ def sales_mean_by_country_payment(
 ) -> DataFrame:
     """Average the prices per country and payment type."""
     keys = ["country", "payment_type"]
-    result = revenue.mean_price_by(load(spark, source, CARD_SALES), *keys)
+    result = revenue.mean_price_by(load(spark, source, UNNUMBERED_SALES), *keys)
     return deliver_key_values(result, output, "sales_mean_by_country_payment", keys)
 
 
@@ -77,26 +112,26 @@ def sales_top_payment_by_state(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Name the payment types that earn the most in each state, with all ties."""
-    result = revenue.top_payment_by_state(load(spark, source, CARD_SALES))
+    result = revenue.top_payment_by_state(load(spark, source, UNNUMBERED_SALES))
     keys = ["state", "payment_type"]
     return deliver_key_values(result, output, "sales_top_payment_by_state", keys)
 
 
 def sales_top_city(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Name the city that earns the most in each country."""
-    result = revenue.top_city(load(spark, source, CARD_SALES))
+    result = revenue.top_city(load(spark, source, UNNUMBERED_SALES))
     return deliver_key_values(result, output, "sales_top_city", ["country"])
 
 
 def sales_cheapest_payment(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Name the payment type whose purchases are cheapest on average in each country."""
-    result = revenue.cheapest_payment(load(spark, source, CARD_SALES))
+    result = revenue.cheapest_payment(load(spark, source, UNNUMBERED_SALES))
     return deliver_key_values(result, output, "sales_cheapest_payment", ["country"])
 
 
 def sales_revenue_by_day(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Add up the revenue per day of the month and country."""
-    result = revenue.revenue_by_day(load(spark, source, CARD_SALES))
+    result = revenue.revenue_by_day(load(spark, source, UNNUMBERED_SALES))
     return deliver_key_values(result, output, "sales_revenue_by_day", ["day", "country"])
 
 
@@ -104,7 +139,7 @@ def sales_top_country_by_day(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Name the country that earns the most on each day of the month."""
-    result = revenue.top_country_by_day(load(spark, source, CARD_SALES))
+    result = revenue.top_country_by_day(load(spark, source, UNNUMBERED_SALES))
     return deliver_key_values(result, output, "sales_top_country_by_day", ["day"])
 
 
@@ -112,7 +147,7 @@ def sales_evening_revenue(
     spark: SparkSession, source: str, output: str | None = None, *, from_hour: int = 18
 ) -> DataFrame:
     """Add up the evening's revenue per country and product."""
-    result = revenue.evening_revenue(load(spark, source, CARD_SALES), from_hour)
+    result = revenue.evening_revenue(load(spark, source, UNNUMBERED_SALES), from_hour)
     return deliver_key_values(result, output, "sales_evening_revenue", ["country", "product"])
 
 
@@ -121,10 +156,10 @@ def sales_country_search(
     source: str,
     output: str | None = None,
     *,
-    needles: Sequence[str] = ("united", "aust"),
+    needles: Sequence[str] = _NEEDLES,
 ) -> DataFrame:
     """Search the countries by part of their name, in any letter case, and give their revenue."""
-    result = revenue.country_search(load(spark, source, CARD_SALES), needles)
+    result = revenue.country_search(load(spark, source, UNNUMBERED_SALES), needles)
     return deliver_key_values(result, output, "sales_country_search", ["needle", "country"])
 
 
@@ -152,19 +187,19 @@ def sales_sorted_export(
 
 def sales_newest_account(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Name the customer with the youngest account in each country."""
-    result = customers.latest_per_country(load(spark, source, CARD_SALES), "account_created")
+    result = customers.latest_per_country(load(spark, source, UNNUMBERED_SALES), "account_created")
     return deliver_key_values(result, output, "sales_newest_account", ["country"])
 
 
 def sales_latest_login(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Name the customer with the most recent login in each country."""
-    result = customers.latest_per_country(load(spark, source, CARD_SALES), "last_login")
+    result = customers.latest_per_country(load(spark, source, UNNUMBERED_SALES), "last_login")
     return deliver_key_values(result, output, "sales_latest_login", ["country"])
 
 
 def sales_repeat_customers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List the accounts that have made several purchases."""
-    result = customers.repeat_customers(load(spark, source, CARD_SALES))
+    result = customers.repeat_customers(load(spark, source, UNNUMBERED_SALES))
     keys = ["name", "country", "account_created"]
     return deliver_key_values(result, output, "sales_repeat_customers", keys)
 
@@ -173,7 +208,7 @@ def sales_multi_country_names(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """List the names that buy from several countries."""
-    result = customers.multi_country_names(load(spark, source, CARD_SALES))
+    result = customers.multi_country_names(load(spark, source, UNNUMBERED_SALES))
     return deliver_key_values(result, output, "sales_multi_country_names", ["name"])
 
 
@@ -181,7 +216,7 @@ def sales_country_most_cities(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Name the country with buyers in the most cities."""
-    result = customers.country_most_cities(load(spark, source, CARD_SALES))
+    result = customers.country_most_cities(load(spark, source, UNNUMBERED_SALES))
     return deliver_key_values(result, output, "sales_country_most_cities", ["country"])
 
 
@@ -205,19 +240,19 @@ def sales_name_dictionary(
     spark: SparkSession, source: str, output: str | None = None, *, offset: int = 0
 ) -> DataFrame:
     """Number the distinct buyer names consecutively."""
-    result = customers.name_dictionary(load(spark, source, CARD_SALES), offset)
+    result = customers.name_dictionary(load(spark, source, UNNUMBERED_SALES), offset)
     return deliver_csv(result, output, "sales_name_dictionary")
 
 
 def sales_approx_distinct(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Estimate how many cities and names each country has, without shuffling them."""
-    result = customers.approx_distinct(load(spark, source, CARD_SALES))
+    result = customers.approx_distinct(load(spark, source, UNNUMBERED_SALES))
     return deliver_csv(result, output, "sales_approx_distinct")
 
 
 def sales_country_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Summarize each country's sales and customers in one row."""
-    result = customers.country_report(load(spark, source, CARD_SALES))
+    result = customers.country_report(load(spark, source, UNNUMBERED_SALES))
     return deliver_csv(result, output, "sales_country_report")
 
 
@@ -227,3 +262,9 @@ def sales_name_city_components(
     """Group the buyer names that are connected through the places they bought from."""
     result = customers.name_city_components(load(spark, source, CARD_SALES))
     return deliver_csv(result, output, "sales_name_city_components")
+
+
+def _checked_lines(spark: SparkSession, source: str) -> DataFrame:
+    if is_table(spark, source, SALES_EXPORT_LINES):
+        return ingest.check_lines(load(spark, source, SALES_EXPORT_LINES))
+    return ingest.check_lines(read_lines(spark, source))

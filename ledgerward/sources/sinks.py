@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerward.session import map_concurrently
 from ledgerward.sources.delimited import CSV_DIALECT
-from ledgerward.workspace import path_exists
+from ledgerward.workspace import cut_lineage, path_exists
 
 # Some clusters turn the `_SUCCESS` file off, so a write that relies on it asks for it.
 MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -67,6 +67,8 @@ def deliver_key_values(
 ) -> DataFrame:
     """Return a job's result, after writing it to `<output>/<name>` if there is an output folder."""
     if output:
+        # Sorting reads its input twice, and the caller may read it once more.
+        result = cut_lineage(result)
         write_key_values(result, f"{output}/{name}", keys)
     return result
 

@@ -5,8 +5,12 @@ The sales lines and patient files here are made up for the tests.
 
 import json
 import logging
+import re
 import statistics
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +65,12 @@ KEY_VALUE_JOBS = [
     "stroke_age_by_work",
     "stroke_by_residence",
 ]
+STUDY_COLUMNS = {
+    "bank_full_report": "text_1 text_2 text_3 int_1 int_2 int_3 int_4",
+    "sales_full_report": "text_1 text_2 text_3 text_4 text_5 int_1 int_2 float_1 time_1",
+}
+CONTROLS = {"t": "\t", "n": "\n", "r": "\r"}
+SLOT_KINDS = {"str": "text", "int": "int", "dou": "float", "tim": "time"}
 CSV_JOBS = [
     "bank_clean",
     "bank_encode",
@@ -79,15 +89,47 @@ def sales_folder(tmp_path) -> str:
     return str(folder)
 
 
+def read_key_values(folder, schema: pa.Schema) -> list[tuple]:
+    """Parse the lines of a text export back into typed rows."""
+
+    def value(field: str, kind: pa.DataType):
+        text = re.sub(r"\\(.)", lambda escape: CONTROLS.get(escape[1], escape[1]), field)
+        return None if field == r"\N" else pa.scalar(text).cast(kind).as_py()
+
+    rows = [re.findall(r"((?:\\.|[^\\,\t])*)[,\t]", f"{line},") for line in lines_in(folder)]
+    return [tuple(value(*pair) for pair in zip(fields, schema.types, strict=True)) for fields in rows]
+
+
 @pytest.mark.parametrize("name", KEY_VALUE_JOBS)
 @pytest.mark.parametrize(("data", "with_output"), [("awkward_data", True)])
 def test_result_is_written_as_one_key_value_line_per_row(run, name, with_output):
-    lines = [line.replace("\\,", "") for line in lines_in(run.folder)]
-    assert len(lines) == run_sql(sql_definition(name), run.source).num_rows
-    assert {(line.count("\t"), line.count(",")) for line in lines} == {(1, run.table.num_columns - 2)}
+    expected, lines = run_sql(sql_definition(name), run.source), lines_in(run.folder)
+    assert_same_rows(read_key_values(run.folder, expected.schema), expected)
+    assert {line.count("\t") for line in lines} == {1}
     assert len({line.split("\t")[0] for line in lines}) == len(lines)
 
 
+@pytest.mark.parametrize("name", STUDY_COLUMNS)
+@pytest.mark.parametrize(("data", "with_output"), [("awkward_data", True), ("empty_data", True)])
+def test_a_study_stacks_and_writes_the_results_of_its_analyses(run, name, with_output, tmp_path):
+    source, analyses = run.source, [job for job in KEY_VALUE_JOBS if job[:4] == name[:4]]
+    if name == "sales_full_report":
+        lines, source = sql_definition("sales_csv_ingest"), str(tmp_path)
+        times = ", ".join(f"strftime({time}, '%m/%d/%y %H:%M') AS {time}" for time in TIME_COLUMNS)
+        good = f"SELECT line_id AS sale_id, * REPLACE ({times}) FROM ({lines}) WHERE problem IS NULL"
+        pq.write_table(run_sql(good, run.source), tmp_path / "card_sales.parquet")
+    assert run.table.column_names == ["analysis", *STUDY_COLUMNS[name].split()]
+    assert set(run.table["analysis"].to_pylist()) <= set(analyses)
+    for analysis in analyses:
+        expected = run_sql(sql_definition(analysis), source)
+        kinds = [SLOT_KINDS[str(kind)[:3]] for kind in expected.schema.types]
+        slots = [f"{kind}_{kinds[: place + 1].count(kind)}" for place, kind in enumerate(kinds)]
+        stacked = run.table.filter(pc.field("analysis") == analysis)
+        assert_same_rows(stacked.select(slots), expected)
+        assert all(unused.null_count == len(unused) for unused in stacked.drop_columns(slots).columns[1:])
+        assert_same_rows(read_key_values(run.folder / analysis, expected.schema), expected)
+
+
 @pytest.mark.parametrize("name", CSV_JOBS)
 @pytest.mark.parametrize(("data", "with_output"), [("awkward_data", True)])
 def test_csv_export_reads_back_unchanged(spark, run, with_output):
@@ -274,6 +316,16 @@ def test_split_delivers_every_row_once_with_all_columns(spark, sample_data, tmp_
     assert sides.where("side = 'test'").count() / sides.count() == pytest.approx(0.2, abs=0.02)
 
 
+@pytest.mark.parametrize("by_content", [False, True])
+def test_copies_of_one_row_are_split_and_sampled_independently(spark, tmp_path, by_content):
+    for part in range(2):
+        folder = write_dataset(tmp_path, datasets.CODED_PATIENTS, [{"id": 1, "stroke": 1}] * 5000, part)
+    split = training_data.split_train_test(spark, folder, by_content=by_content)
+    assert split.where("side = 'test'").count() == pytest.approx(2000, abs=150)
+    sample = training_data.sample_stratified(spark, folder, by_content=by_content)
+    assert sample.count() == pytest.approx(5000, abs=200)
+
+
 def test_sample_takes_half_of_each_outcome(spark, sample_data):
     sizes = dict(load(spark, sample_data, datasets.CODED_PATIENTS).groupBy("stroke").count().collect())
     drawn = dict(training_data.sample_stratified(spark, sample_data).groupBy("stroke").count().collect())
