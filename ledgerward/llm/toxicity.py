@@ -51,12 +51,12 @@ _WORD_BYTES = rb"[0-9A-Za-z'\x80-\xFF]"
 _CLAUSE_ENDS = rb"[.!?;\n]"
 # Marks outside ASCII that would otherwise stick to a word.
 _WIDE_MARKS = "[\u00a0¡¿«»‘“”„–—…]"
-# A term is a word, or its first letters followed by a star.
+# A term is a word, or its first letters with a star for the rest.
 _STEM_LETTERS = range(4, 9)
 _TALLY_BYTES = 1 << 22
 _FIT_STEPS = 300
-# A term in so many toxic documents is there by more than chance, even if few of them need it.
-_CONVINCING_DOCUMENTS = 10
+# A term is convincing if as many documents as its toxic ones are all toxic by chance this rarely.
+_CHANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -151,7 +151,7 @@ class _Words:
         yield np.arange(len(self.distinct)), self.distinct
         n_letters = pc.utf8_length(self.distinct).to_numpy()
         for length in _STEM_LETTERS:
-            long = np.flatnonzero(n_letters >= length)
+            long = np.flatnonzero(n_letters > length)
             yield long, pc.utf8_replace_slice(self.distinct.take(long), length, np.iinfo(np.int32).max, "*")
 
     def best_terms(self, ranked: pa.Array) -> np.ndarray:
@@ -188,27 +188,36 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _credited_terms(examples: DataFrame, candidates: pa.Table, least: int, n_all: int) -> ToxicityModel:
-    """Credit each toxic document to its best candidate, and keep the terms that do more good than harm.
+    """Credit each toxic document to its best candidate, and keep the terms that stand on their own.
 
-    That removes the harmless words which merely occur beside insults, as in many copies of one text.
+    A term's support is the documents credited to it; for a convincing one, all of its documents but
+    those of its main rival. That removes the harmless words that merely occur beside an insult,
+    as in many copies of one text.
     """
     ranked = candidates["term"].combine_chunks()
 
-    def best_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            words, best = _Words(chunk["text"]), np.full(chunk.num_rows, len(ranked))
-            np.minimum.at(best, owners(words.spans.bounds), words.best_terms(ranked))
-            yield pa.record_batch({"place": best})
-
-    best_terms = examples.where("toxic").mapInArrow(best_of_each, "place bigint")
-    credits, insults, n_explained = dict(best_terms.groupBy("place").count().collect()), {}, 0
-    for place, term in enumerate(candidates.to_pylist()):
-        credit = credits.get(place, 0)
-        if credit > term["n_clean"] and (credit >= least or term["n_toxic"] >= _CONVINCING_DOCUMENTS):
+            words = _Words(chunk["text"])
+            by_text = np.split(words.best_terms(ranked), words.spans.bounds[1:-1])
+            places = [np.union1d(each, [len(ranked)]) for each in by_text]
+            best = np.repeat([each[0] for each in places], list(map(len, places)))
+            yield pa.record_batch({"place": np.concatenate(places), "best": best})
+
+    pairs = examples.where("toxic").mapInArrow(uses, "place bigint, best bigint").groupBy("place", "best")
+    own = F.when(F.col("place") == F.col("best"), F.col("count")).otherwise(0)
+    beside_rival = F.sum("count") - F.max(F.col("count") - own)
+    tallies = pairs.count().groupBy("place").agg(F.sum(own), beside_rival).collect()
+    n_toxic = sum(n_credited for _, n_credited, _ in tallies)
+    terms, insults, n_explained = candidates.to_pylist(), {}, 0
+    # The last place stands for no term.
+    for place, n_credited, n_beside_rival in sorted(tallies)[:-1]:
+        term = terms[place]
+        support = n_beside_rival if (n_toxic / n_all) ** term["n_toxic"] < _CHANCE else n_credited
+        if support >= least and support > term["n_clean"]:
             insults[term["term"]] = term["strength"]
-            n_explained += credit
-    n_unexplained = sum(credits.values()) - n_explained
-    return ToxicityModel(insults, base_rate=(n_unexplained + 0.5) / (n_all - n_explained + 1))
+            n_explained += n_credited
+    return ToxicityModel(insults, base_rate=(n_toxic - n_explained + 0.5) / (n_all - n_explained + 1))
 
 
 def _matched_clauses(words: _Words, model: ToxicityModel, machine: Machine) -> tuple[np.ndarray, ...]:
