@@ -153,7 +153,7 @@ class TestTuning:
         folds, rows = tuning.k_folds(2), examples.side("train")
 
         def area(setting, held_out):
-            model = grid.pipeline(**setting).fit(rows.where(~held_out))
+            model = training.fit(grid.pipeline(**setting), rows.where(~held_out))
             scored = training.score(model, rows.where(held_out)).toPandas()
             return roc_area(scored.label, scored.score)
 
