@@ -2,8 +2,9 @@
 
 The tree is grown from the root, one path segment at a time. A branch stays literal only if enough
 labelled URLs pass through it and their share of junk differs significantly from that of its
-siblings. All other branches, the one-off segments among them, are merged into the wildcard `*`,
-and their subtrees with them. Everything here is a DataFrame expression.
+siblings. All other branches, the one-off segments among them, are merged into the wildcard `*`.
+Literal branches with about the same share are merged too, as in `{help,...}`. Merged branches share
+their subtree. Everything here is a DataFrame expression.
 """
 
 import string
@@ -19,6 +20,8 @@ from ledgerward.workspace import cut_lineage
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Parts of a path that are variable on sight: long hexadecimal ids, then numbers.
 _VARIABLE_PARTS = {r"\b(?=[a-fA-F-]{0,15}[0-9])[0-9a-fA-F-]{16,}+": "{id}", r"[0-9]+": "{n}"}
+# Shares of junk in the same one of so many equal bands count as about the same.
+_BANDS = 10
 _COUNTS = ("n_labelled", "n_junk")
 
 
@@ -42,7 +45,8 @@ def fit_templates(
 
     A branch needs `min_support` labels and a two-proportion z-score of `min_z`. A template's share of
     junk is smoothed by `smoothing` labels at its host's share, and that likewise at the overall one.
-    The segments from `max_depth` on are taken together as one. Repeated rows count again.
+    The segments from `max_depth` on are taken together as one. Repeated rows count again, and
+    a tree of no rows blocks nothing.
     """
     known = labelled.where(F.isnotnull("is_junk")).select(*_host_and_path(), "is_junk")
     counted = known.groupBy("host", _shape().alias("shape")).agg(
@@ -79,7 +83,8 @@ def judge_urls(
     unseen template has its host's share, and an unseen host is allowed.
 
     The host runs from the first `://` to `/`, `?` or `#`, with A-Z in lower case; the path goes on to
-    `?` or `#`. Both are empty if the URL is null or has no `://`. Ids may be null or repeat.
+    `?` or `#`. Both are empty if the URL is null or has no `://`. A URL may be of any length, and
+    ids may be null or repeat. No rows give no rows, and other columns are ignored.
     """
     rule = F.lit(None).cast("string")
     for name in reversed(sorted(rules, key=len, reverse=True)):
@@ -133,14 +138,19 @@ def _sums() -> list[Column]:
 
 
 def _distinct_branches(stepping: DataFrame, min_support: int, min_z: float) -> DataFrame:
-    """The pairs of `template` and next `segment` that differ from their siblings taken together."""
+    """The pairs of `template` and next `segment` that differ from their siblings, with their `literal`."""
     children = stepping.where(F.isnotnull("segment")).groupBy("template", "segment").agg(*_sums())
     parents = children.groupBy("template").agg(*_sums()).toDF("template", "n_all", "n_all_junk")
     n_own, pooled = F.col("n_labelled"), F.col("n_all_junk") / F.col("n_all")
     variance = n_own * pooled * (1 - pooled) * (1 - n_own / F.col("n_all"))
     z_score = F.try_divide(F.abs(F.col("n_junk") - n_own * pooled), F.sqrt(variance))
     supported = join_totals(children.where(n_own >= min_support), parents, "template")
-    return supported.where(z_score >= min_z).select("template", "segment", F.col("segment").alias("literal"))
+    band = F.least(F.floor(_BANDS * F.col("n_junk") / n_own), F.lit(_BANDS - 1)).alias("band")
+    distinct = cut_lineage(supported.where(z_score >= min_z).select("template", "segment", band))
+    first = F.min("segment")
+    name = F.when(F.count("*") == 1, first).otherwise(F.format_string("{%s,...}", first)).alias("literal")
+    alike = ["template", "band"]
+    return join_totals(distinct, distinct.groupBy(alike).agg(name), alike).drop("band")
 
 
 def _descend(stepping: DataFrame, branches: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def tree(spark):
 def test_templates_generalise_and_are_rejected_by_their_junk(spark, tree):
     cases = {
         "http://shop.test/tag/98765?x=1": ("shop.test/tag/*", "block"),
-        "http://shop.test/news/never-seen": ("shop.test/news/*", "allow"),
+        "http://shop.test/news/never-seen": ("shop.test/{help,...}/*", "allow"),
         "http://other.test/tag/5": ("other.test/*/*", "allow"),
         "http://blog.test/never-seen/print": ("blog.test/*/print", "block"),
         "http://blog.test/never-seen/view": ("blog.test/*/view", "allow"),
