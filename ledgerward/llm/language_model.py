@@ -95,7 +95,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     `score` is the log10 probability of the whole text, with each token predicted by the longest
     suffix of its history that is a state; `mean_depth` is the mean length of those. `base_score`
     uses the root alone. A null text is empty. Ids may be null or repeat, as each row is scored
-    by itself.
+    by itself. No rows give no rows, and other columns are ignored.
 
     A word that is too rare for the levels only ever gets its root probability times a factor. So
     the tasks add up everything else, and the counts of the rare words are joined in afterwards.

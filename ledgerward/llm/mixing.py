@@ -64,7 +64,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
     A document has one token for each word and one for its end, so null and empty texts have one,
     and a long text is drawn whole or not at all. Null is a source like any other. Ids may be null,
-    and rows that are equal in all three columns are one document.
+    and rows that are equal in all three columns are one document. No rows give no rows, and other
+    columns are ignored.
     """
     return _draws(docs, mixture).select("key.document.doc_id", "key.source", "*").drop("key")
 

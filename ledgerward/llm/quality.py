@@ -59,7 +59,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     is false for either reason. A null language or source is a group like any other. In a language
     that is too small to fit, the distance is null and only the limits count. Equal points count
     once in a fit, so copies cannot take over a group; they all get the same verdict. Ids may be
-    null or repeat, and texts of any length are measured whole.
+    null or repeat, and texts of any length are measured whole. No rows give no rows, and other
+    columns are ignored.
     """
     return _verdicts(docs, rules).drop("key")
 

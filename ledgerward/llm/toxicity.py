@@ -103,6 +103,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Only `text` is looked at, and all of it. A text that is null, empty or without a match gets the
     base rate and no clause. Ids may be null or repeat, as each row is scored by itself.
+    No rows give no rows, and other columns are ignored.
     """
     machine, id_type = clause_grammar().compile(), docs.schema["doc_id"].dataType.simpleString()
     weights = np.array([model.weights[name] for name in PRIOR_WEIGHTS])

@@ -72,7 +72,8 @@ def write_archive(
     and the others are `revisit` records without a body. Rows that tie for that id are all
     responses, and so is a row without an id. A null page is an empty payload. The index has the URL
     as it was given; the record has it percent-encoded, or `about:blank` for null. A file ends with
-    the record that takes it past `file_bytes`, however long that is.
+    the record that takes it past `file_bytes`, however long that is. No rows give an empty index,
+    and other columns are ignored.
     """
     spark = pages.sparkSession
     folder = qualified_path(spark, folder)
