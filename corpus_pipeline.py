@@ -1,8 +1,8 @@
 """From raw documents to shuffled training shards.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All but
-the last return the columns that they were given. The operators' docstrings say what becomes of
-nulls, repeated rows and the like.
+the last return the columns that they were given, whatever their names, and no rows for no rows.
+Texts of any length are read whole, and a null language or source is a group like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +19,42 @@ N_SHARDS = 40
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are short (null and empty ones too), repetitive, or outliers."""
+    """Drop the documents that are short, repetitive, or outliers.
+
+    Null and empty texts are short. Repeated rows stay or go together, and a null id is no reason.
+    """
     return drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that is linked by 80% of its five-word shingles."""
+    """Keep the lowest id of each group that is linked by 80% of its five-word shingles.
+
+    One of some repeated rows stays. Texts without words and rows without an id are in no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that quotes a benchmark item, since the text around it may give the answer."""
+    """Drop every document that quotes a benchmark item, since the text around it may give the answer.
+
+    Null and empty texts quote nothing. Each row is read by itself, whatever its id.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), max_coverage=0.0)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw four fifths of the tokens with evened-out weights; a small source's rows may come twice."""
+    """Draw four fifths of the tokens with evened-out weights; a small source's rows may come twice.
+
+    Null and empty texts count as one token. Repeated rows are drawn together, and ids may be null.
+    """
     return mix_sources(docs, MIXTURE)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle all rows uniformly, and add each one's `shard` and `slot`."""
+    """Shuffle all rows uniformly, and add each one's `shard` and `slot`.
+
+    Every row gets a place of its own, also a repeated one or one with nulls.
+    """
     return shuffle_into_shards(docs, N_SHARDS)
 
 
