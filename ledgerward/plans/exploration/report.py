@@ -11,6 +11,7 @@ from ledgerward.sources.delimited import read_export
 from ledgerward.sources.sinks import write_csv
 
 _TABLES_AT_ONCE = 6
+_ONE_ROW_PER_PATIENT = ("clean_patients", "coded_patients", "scaled_measures")
 
 _FROM_REGISTER = {
     "column_profile": questions.column_profile,
@@ -73,11 +74,13 @@ def write_report(register: DataFrame, folder: str) -> DataFrame:
     into a columnar scan, that is cheaper than keeping a cleaned copy of a very large table.
     """
     spark, patients = register.sparkSession, complete_patients(register)
-    builders = {**_FROM_COMPLETE_PATIENTS, **_FROM_REGISTER}
+    builders, n_patients = {**_FROM_COMPLETE_PATIENTS, **_FROM_REGISTER}, patients.count()
 
     def write_and_count(name: str) -> tuple[str, int]:
         table = builders[name](register if name in _FROM_REGISTER else patients)
         write_csv(table, f"{folder}/{name}")
+        if name in _ONE_ROW_PER_PATIENT:
+            return name, n_patients
         return name, read_export(spark, f"{folder}/{name}", table.schema).count()
 
     n_rows = dict(map_concurrently(spark, write_and_count, builders, _TABLES_AT_ONCE))
