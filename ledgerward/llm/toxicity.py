@@ -74,13 +74,15 @@ def fit_toxicity(
     min_documents: int = 3,
     min_precision: float = 0.7,
     max_terms: int = 20_000,
-    max_clauses: int = 200_000,
+    sample_documents: int = 100_000,
+    sample_clauses: int = 500_000,
 ) -> ToxicityModel:
     """Learn from the `text` of the documents for whose `doc_id` the labels give `toxic` (0 or 1).
 
     Terms are counted over all labelled documents. One is a candidate if `min_documents` toxic ones
     have it, and these are `min_precision` of all that do; the model holds the `max_terms` best at
-    most. The grammar's weights are fitted on a sample of documents with `max_clauses` matches.
+    most. Only the grammar's ten weights are fitted on a sample: about `sample_documents` of the
+    labelled documents, and of their matched clauses no more than `sample_clauses`.
 
     Null ids and labels are ignored, and an id with both labels is toxic. Without both toxic and
     clean documents, no insult is learned and the weights stay as they are.
@@ -95,7 +97,8 @@ def fit_toxicity(
             return ToxicityModel({})
         candidates = _candidate_terms(examples, min_documents, max(min_precision, n_toxic / n_all))
         model = _credited_terms(examples, candidates.limit(max_terms).toArrow(), min_documents, n_all)
-        return replace(model, weights=_fit_weights(examples, model, max_clauses))
+        sample = examples.where(F.pmod("draw", F.lit(n_all)) < sample_documents)
+        return replace(model, weights=_fit_weights(sample, model, sample_clauses))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
