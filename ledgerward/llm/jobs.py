@@ -122,9 +122,10 @@ def source_mixture(
     max_epochs: float = Mixture.max_epochs,
     budget: float = Mixture.budget,
     seed: int = 0,
+    tokenizer: str | None = None,
 ) -> DataFrame:
     """List the documents to read, and in which order, for a more even mix of the sources."""
-    mixture = Mixture(min_entropy, max_epochs, budget, seed=seed)
+    mixture = Mixture(min_entropy, max_epochs, budget, seed=seed, tokenizer=tokenizer)
     return _deliver(plan_mixture(read_table(spark, source, "documents"), mixture), output, "source_mixture")
 
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ class Mixture:
     The exponent is the largest, up to 1, at which the weights have `min_entropy` as a fraction of
     that of equal weights. It is raised again as far as is needed for no source to be read more than
     `max_epochs` times. A source is permuted in blocks of about `block_tokens`.
+
+    Tokens are words, unless `tokenizer` is the local path of a file of the `tokenizers` package.
     """
 
     min_entropy: float = 0.98
@@ -32,6 +35,7 @@ class Mixture:
     budget: float = 1.0
     block_tokens: int = 1 << 16
     seed: int = 0
+    tokenizer: str | None = None
 
     def __post_init__(self):
         if not 0 < self.budget <= self.max_epochs:
@@ -62,7 +66,7 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     within half a document. `position` is the fraction of that budget spent so far; sorting by it
     interleaves the sources at their weights. The result depends on the rows and the seed alone.
 
-    A document has one token for each word and one for its end, so null and empty texts have one,
+    A document has one more token for its end, so null and empty texts have one,
     and a long text is drawn whole or not at all. Null is a source like any other. Ids may be null,
     and rows that are equal in all three columns are one document. No rows give no rows, and other
     columns are ignored.
@@ -93,8 +97,9 @@ def _bisect(holds: Callable[[float], bool], safe: float, wished: float) -> float
 def _draws(docs: DataFrame, mixture: Mixture) -> DataFrame:
     texts, seed = docs.select(_key().alias("key"), utf8_bytes("text")), F.lit(mixture.seed)
     schema = f"key {texts.schema['key'].dataType.simpleString()}, n_tokens bigint"
+    count_tokens = _token_counter(mixture.tokenizer)
     with scratch_tables(docs.sparkSession, "mixing") as keep:
-        sized = keep(texts.mapInArrow(_count_tokens, schema).distinct()).select("*", "key.source")
+        sized = keep(texts.mapInArrow(count_tokens, schema).distinct()).select("*", "key.source")
         sources = store(_weighted_sources(sized, mixture))
         block_no = F.pmod(F.xxhash64(seed, "key"), F.ceil(F.col("size") / mixture.block_tokens))
         block = F.struct("source", block_no.alias("no")).alias("block")
@@ -130,7 +135,23 @@ def _weighted_sources(sized: DataFrame, mixture: Mixture) -> DataFrame:
     return sources.withColumns({"weight": weight, "budget": budget, "exponent": F.lit(exponent)})
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches):
-        n_words = np.diff(Texts(chunk["text"]).words().bounds)
-        yield pa.record_batch({"key": chunk["key"], "n_tokens": n_words + 1})
+def _token_counter(tokenizer_path: str | None) -> Callable:
+    """The function for `mapInArrow`. It carries the tokenizer's file, so executors need no copy of it."""
+    definition = tokenizer_path and Path(tokenizer_path).read_text(encoding="utf-8")
+
+    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if definition:
+            from tokenizers import Tokenizer
+
+            tokenizer = Tokenizer.from_str(definition)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        for chunk in in_chunks(batches):
+            if definition:
+                texts = (text.decode(errors="replace") for text in chunk["text"].to_pylist())
+                counts = np.array([len(tokenizer.encode(text, add_special_tokens=False)) for text in texts])
+            else:
+                counts = np.diff(Texts(chunk["text"]).words().bounds)
+            yield pa.record_batch({"key": chunk["key"], "n_tokens": counts + 1})
+
+    return count_tokens

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer, models
 
 from ledgerward.llm.mixing import Mixture, mix_sources, plan_mixture, solve_exponent
 from tests.helpers import assert_same_rows
@@ -58,3 +59,12 @@ def test_two_whole_epochs_hold_every_odd_document_twice(spark):
     plan = plan_mixture(documents(spark, odd_rows()), Mixture(min_entropy=0, budget=2)).collect()
     expected = {(doc_id, source, len(words_of(text)) + 1): 2 for doc_id, text, _, source in odd_rows()}
     assert Counter(row[:3] for row in plan) == expected
+
+
+def test_a_tokenizer_counts_whole_texts(spark, tmp_path):
+    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2}, [("a", "b")]))
+    tokenizer.enable_truncation(2)
+    tokenizer.save(f"{tmp_path}/tokenizer.json")
+    mixture = Mixture(tokenizer=f"{tmp_path}/tokenizer.json")
+    plan = plan_mixture(documents(spark, numbered(["ababba", None])), mixture)
+    assert_same_rows(plan.select("doc_id", "n_tokens"), [(0, 5), (1, 1)])
