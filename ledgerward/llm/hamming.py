@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerward.llm.tables import Materialize, join_totals
 from ledgerward.llm.texts import as_lists
 
 _ROWS_AT_ONCE = 32
@@ -80,15 +81,22 @@ class SignatureLayout:
         return (1 << self.symbol_bits) - 1
 
 
-def shared_buckets(signed: DataFrame, layout: SignatureLayout) -> DataFrame:
-    """File each `id` by its `signature`; gives `bucket` and `id` for buckets with several entries."""
+def shared_buckets(signed: DataFrame, layout: SignatureLayout, keep: Materialize) -> DataFrame:
+    """File each `id` by its `signature`; gives `bucket` and `id` for buckets with several entries.
+
+    Signatures that agree in a whole chunk would meet once for every mask. So the buckets whose
+    commonest chunk is the same are merged.
+    """
     chunks = signed.select("id", F.posexplode("signature").alias("chunk_no", "chunk"))
     masked = chunks.withColumn("mask", F.explode(F.array(*map(F.lit, layout.masks()))))
-    bucket = F.xxhash64("chunk_no", "mask", F.col("chunk").bitwiseAND(F.col("mask")))
-    entries = masked.select(bucket.alias("bucket"), "id")
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    # Most buckets hold one entry, so hashing the shared ones is far cheaper than sorting all.
-    return entries.join(shared.hint("shuffle_hash"), "bucket", "left_semi")
+    key = F.xxhash64("chunk_no", "mask", F.col("chunk").bitwiseAND(F.col("mask"))).alias("key")
+    entries = masked.select(key, F.hash("chunk_no", "chunk").alias("whole"), "id")
+    repeated = entries.groupBy("key").count().where(F.col("count") > 1).select("key")
+    shared = keep(join_totals(entries, repeated, "key"))
+    variants = shared.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    commonest = F.max(F.struct("n", F.xxhash64("whole", "first").alias("name")))
+    names = variants.groupBy("key").agg(commonest["name"].alias("bucket"))
+    return join_totals(shared, names, "key").select("bucket", "id").distinct()
 
 
 def near_blocks(buckets: DataFrame, points: DataFrame, layout: SignatureLayout, tile_side: int) -> DataFrame:
@@ -100,8 +108,8 @@ def near_blocks(buckets: DataFrame, points: DataFrame, layout: SignatureLayout,
     Only the members outside a bucket's largest component look for partners. A bucket is compared
     in tiles of about `tile_side` members a side, and so may be of any size.
     """
-    members = buckets.join(points, "id")
-    unsettled = members.join(_unsettled_buckets(members, tile_side), "bucket")
+    grids = _unsettled_buckets(buckets.join(points, "id"), tile_side)
+    unsettled = join_totals(buckets, grids, "bucket").join(points, "id")
     is_stray = F.col("component") != F.col("main_component")
 
     def own(n_parts: str) -> Column:

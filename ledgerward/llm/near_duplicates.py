@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerward.llm.hamming import SignatureLayout, near_blocks, shared_buckets
 from ledgerward.llm.tables import (
     Materialize,
+    join_totals,
     materialize,
     scratch_tables,
     split_groups,
@@ -93,7 +94,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity, keep: Materialize) -> DataFrame:
     """Edges `src`, `dst` that connect the distinct sets just as all confirmed links would."""
-    buckets = keep(shared_buckets(sets, similarity.layout))
+    buckets = keep(shared_buckets(sets, similarity.layout, keep))
     candidates = keep(_in_blocks(texts, sets, buckets, similarity, keep))
 
     seats = candidates.withColumn("tile", F.explode(F.array_distinct(F.array("block", "second_block"))))
@@ -113,7 +114,7 @@ def _in_blocks(
 ) -> DataFrame:
     """The sets that share a bucket, with their text, grouped by the lowest id that they meet."""
     lowest = buckets.groupBy("bucket").agg(F.min("id").alias("home"))
-    homes = buckets.join(lowest, "bucket").groupBy("id").agg(F.min("home").alias("home"))
+    homes = join_totals(buckets, lowest, "bucket").groupBy("id").agg(F.min("home").alias("home"))
     homes = keep(homes.join(sets.drop("digest"), "id"))
     parts = split_groups(homes, "home", _load(similarity), _BLOCK_SHINGLES, F.col("id"))
     is_guest = F.pmod(F.hash("id"), F.lit(_GUEST_EVERY)) == 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerward.llm.hamming import SignatureLayout, near_blocks, shared_buckets
 from ledgerward.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_components
+from ledgerward.llm.tables import materialize
 from tests.helpers import assert_same_rows, components_of, tuples
 from tests.llm.corpora import CLASHING, documents, edited, numbered, odd_rows, prose, windows, words_of
 
@@ -54,7 +55,7 @@ def test_the_join_finds_exactly_the_pairs_within_the_radius(spark, layout):
     symbols = np.random.default_rng(0).integers(0, 2**layout.symbol_bits, (70, layout.n_symbols))
     signed = spark.createDataFrame(pa.table({"id": range(70), "signature": layout.pack(symbols)}))
     apart = signed.withColumns({"block": F.col("id"), "component": F.col("id")})
-    found = tuples(near_blocks(shared_buckets(signed, layout), apart, layout, tile_side=3))
+    found = tuples(near_blocks(shared_buckets(signed, layout, materialize), apart, layout, tile_side=3))
     pairs = combinations(range(70), 2)
     near = {(a, b) for a, b in pairs if (symbols[a] != symbols[b]).sum() <= layout.radius}
     assert len(near) > 20 and {tuple(sorted(pair)) for pair in found} == near
