@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerward.llm.suffix_automaton import SuffixAutomaton
-from ledgerward.llm.tables import materialize, packed, utf8_bytes
+from ledgerward.llm.tables import materialize, packed, utf8_bytes, without_spans
 from ledgerward.llm.texts import ALPHANUMERIC, Spans, Texts, in_chunks, merge_ranges, window_hashes
 from ledgerward.operators.ordering import running_totals
 
@@ -37,7 +37,8 @@ def find_contamination(
     `items` has `item_id` and `text`. The spans are the UTF-8 byte ranges of the matches; the ids are
     those of the items with an occurring window, as sorted strings. A null text has no words, on
     either side. An item without an id hits words but is not listed, and a repeated item counts
-    once. Document ids may be null or repeat, as each row is read by itself, and whole.
+    once. Document ids may be null or repeat, as each row is read by itself, and whole. No rows give
+    no rows, and other columns are ignored.
 
     One automaton holds `automaton_bytes` of items, and at most one item more. A larger benchmark
     takes several passes over the documents.
@@ -61,9 +62,7 @@ def decontaminate(
     rows = rows.withColumn("row", F.col("row").withField("text", F.when(F.isnotnull("row.text"), "")))
     scanned = _scan(rows, items, window, automaton_bytes)
     kept = scanned.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
-    starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("text"))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.col("text").substr(start + 1, end - start))
-    cleaned = F.when(F.isnotnull("row.text"), F.array_join(pieces.cast("array<string>"), "\n"))
+    cleaned = F.when(F.isnotnull("row.text"), without_spans("text", "spans", "\n"))
     return kept.select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")
 
 

@@ -9,32 +9,31 @@ always land in the same one:
    travels as one *passage*. Equal passages are folded into one, with a count.
 3. The passages of a home are indexed together, and their matching statistics mark the repeats.
 
-A home too large for one index, such as the surroundings of a very common notice, is dealt again
-with longer anchors. That ends when the anchor is the whole window. Hashes only route the text;
-matches are always found on the bytes.
+A home too large for one index, such as the surroundings of a very common notice, is indexed in
+parts. Each part passes one occurrence of each of its windows on, to be dealt again with longer
+anchors. That ends when the anchor is the whole window. Hashes only route the text; matches are
+always found on the bytes.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerward.llm.run_length_index import RunLengthIndex, as_symbols
-from ledgerward.llm.tables import Materialize, document_key, scratch_tables, utf8_bytes
-from ledgerward.llm.texts import (
-    Texts,
-    bounds_of,
-    in_chunks,
-    merge_ranges,
-    owners,
-    places,
-    run_starts,
-    without_ranges,
+from ledgerward.llm.tables import (
+    Materialize,
+    document_key,
+    join_totals,
+    scratch_tables,
+    utf8_bytes,
+    without_spans,
 )
+from ledgerward.llm.texts import Texts, bounds_of, in_chunks, owners, places, run_starts
 from ledgerward.operators.joins import lookup_join
 from ledgerward.workspace import store
 
@@ -44,7 +43,6 @@ _PACKED_BYTES = 1 << 16
 # An anchor with more occurrences than this is a home by itself.
 _CROWD = 60
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 @dataclass(frozen=True)
@@ -68,46 +66,60 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = 1
     (`start` and `end` in UTF-8 bytes) and the `kept` bytes, which may end inside a character.
     All occurrences go, also overlapping ones and those within one text; no match crosses texts.
     A null text is empty. Ids may be null or repeat, and a repeated row is a copy like any other.
-    A text of any length is cut into passages. `shard_bytes` bounds an index, not the result.
+    A text of any length is cut into passages. No rows give no rows, and other columns are ignored.
+    `shard_bytes` bounds an index, not the result.
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
     anchor_lengths = sorted({-(-min_length * eighths // 8) for eighths in (3, 7, 8)})
+    routing = _Routing(min_length, shard_bytes, anchor_lengths)
     texts = docs.select(document_key().alias("key"), utf8_bytes("text"))
     with scratch_tables(docs.sparkSession, "repeats") as keep:
-        singles = texts.withColumn("copies", F.lit(1).cast("bigint"))
-        found = _repeats(singles, _Routing(min_length, shard_bytes, anchor_lengths), keep)
-        marks = store(found.groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("ranges")))
-    marked = lookup_join(texts, marks, ["key"], "left").select("key.doc_id", "text", "ranges")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
-    return marked.mapInArrow(_cut, schema)
+        found = _repeats(texts, routing, keep)
+        marks = store(found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    spans = F.coalesce(F.sort_array("spans"), F.array())
+    marked = lookup_join(texts, marks, ["key"], "left").withColumn("spans", spans)
+    kept = without_spans("text", "spans", "").cast("binary").alias("kept")
+    return marked.select("key.doc_id", F.length("text").cast("bigint").alias("n_bytes"), "spans", kept)
 
 
 def _repeats(texts: DataFrame, routing: _Routing, keep: Materialize) -> DataFrame:
-    """The repeated ranges (`key`, `start`, `end`) of texts that each stand for some `copies`."""
+    """The maximal repeated ranges of each `text`, as its `key` with `start` and `end`."""
     passages = keep(_passages(texts, routing, keep))
-    fitting, found = passages, []
-    if len(routing.anchor_lengths) > 1:
-        distinct = passages.select("home", "digest", "n_bytes").distinct()
-        sizes = distinct.groupBy("home").agg(F.sum("n_bytes").alias("n"))
-        crowded = keep(sizes.where(F.col("n") > routing.shard_bytes).select("home"))
-        if not crowded.isEmpty():
-            fitting = passages.join(crowded, "home", "left_anti")
-            finer = _Routing(routing.min_length, routing.shard_bytes, routing.anchor_lengths[1:])
-            rest = keep(_folded(passages.join(crowded, "home", "left_semi")).drop("home"))
-            found.append(_repeats(rest, finer, keep))
-    shards = _folded(fitting).repartition("home").sortWithinPartitions("home")
-    schema = "key binary, start int, end int"
-    ranges = shards.mapInArrow(lambda batches: _mark(batches, routing.min_length), schema)
-    for more in found:
-        ranges = ranges.union(more)
-    placed = passages.select("key", "offset", "digest").join(ranges.toDF("digest", "start", "end"), "digest")
-    return placed.select("key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-
-
-def _folded(passages: DataFrame) -> DataFrame:
-    return passages.groupBy("home", F.col("digest").alias("key"), "text").agg(F.sum("copies").alias("copies"))
+    finer = replace(routing, anchor_lengths=routing.anchor_lengths[1:])
+    distinct = passages.select("home", "digest", "n_bytes").distinct()
+    sizes = distinct.groupBy("home").agg(F.ceil(F.sum("n_bytes") / routing.shard_bytes).alias("n_parts"))
+    crowded = store(sizes.where((F.col("n_parts") > 1) & F.lit(bool(finer.anchor_lengths))))
+
+    folded = passages.groupBy("home", "digest", "text").agg(F.count("*").alias("copies"))
+    shard = F.xxhash64("home", F.pmod(F.xxhash64("digest"), F.col("n_parts")))
+    shards = lookup_join(folded, crowded, ["home"], "left").withColumn("shard", shard)
+    in_order = shards.repartition("shard").sortWithinPartitions("shard")
+    schema = "digest binary, start int, end int, passed_on binary"
+    ranges = in_order.mapInArrow(lambda batches: _mark(batches, routing.min_length), schema)
+    if crowded.n_rows:
+        marked = keep(ranges)
+        rest = marked.where(F.isnotnull("passed_on")).select(F.struct("digest", "start"), "passed_on")
+        found = _repeats(rest.toDF("key", "text"), finer, keep)
+        across_parts = found.select("key.digest", *_from("key.start"))
+        within_parts = marked.where(F.isnull("passed_on")).drop("passed_on")
+        ranges = keep(_merged(within_parts.union(across_parts), "digest"))
+    placed = passages.select("key", "offset", "digest").join(ranges, "digest")
+    return _merged(placed.select("key", *_from("offset")), "key")
+
+
+def _from(offset: str) -> list[Column]:
+    return [(F.col(offset) + F.col(edge)).alias(edge) for edge in ("start", "end")]
+
+
+def _merged(ranges: DataFrame, by: str) -> DataFrame:
+    """Join each text's ranges that overlap or touch."""
+    in_order = Window.partitionBy(by).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = ranges.withColumn("opens", F.col("start") > reached)
+    numbered = flagged.withColumn("span_no", F.count_if("opens").over(in_order))
+    edges = F.min("start").alias("start"), F.max("end").alias("end")
+    return numbered.groupBy(by, "span_no").agg(*edges).drop("span_no")
 
 
 def _passages(texts: DataFrame, routing: _Routing, keep: Materialize) -> DataFrame:
@@ -122,7 +134,7 @@ def _passages(texts: DataFrame, routing: _Routing, keep: Materialize) -> DataFra
     )
     home = F.when(F.col("n") > _CROWD, F.col("anchor")).otherwise(F.col("stretch"))
     homes = anchors.where(F.col("n") > 1).select("anchor", home.alias("home"))
-    shared = runs.join(homes.hint("shuffle_hash"), "anchor").select("key", "home", "first", "n_windows")
+    shared = join_totals(runs, homes, "anchor").select("key", "home", "first", "n_windows")
 
     # Runs that follow each other without a gap have the same number of other windows before them.
     in_order = Window.partitionBy("key", "home").orderBy("first")
@@ -133,7 +145,7 @@ def _passages(texts: DataFrame, routing: _Routing, keep: Materialize) -> DataFra
         (F.sum("n_windows") + routing.min_length - 1).cast("int").alias("n_bytes"),
     )
     wanted = chains.groupBy("key").agg(F.collect_list(F.struct("home", "offset", "n_bytes")).alias("pieces"))
-    pieces = lookup_join(texts, wanted, ["key"]).select("key", "copies", "text", F.inline("pieces"))
+    pieces = lookup_join(texts, wanted, ["key"]).select("key", "text", F.inline("pieces"))
     cut = pieces.withColumn("text", F.col("text").substr(F.col("offset") + 1, F.col("n_bytes")))
     return cut.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
@@ -163,7 +175,7 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterat
                 "first": offset[runs].astype(np.int32),
                 "n_windows": np.add.reduceat(length, runs).astype(np.int32),
                 "anchor": anchor[runs].view(np.int64),
-                "n_seen": np.add.reduceat(chunk["copies"].to_numpy()[text], runs),
+                "n_seen": np.diff(runs, append=len(first)),
             }
         )
 
@@ -205,45 +217,46 @@ def _join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _mark(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
-    """Index each shard, and give the ranges of its passages that long matches cover."""
+    """Index each shard, and give the ranges of its passages that long matches cover.
+
+    For the parts of a crowded home, also give the ranges that are `passed_on`, with their text.
+    """
     for shard in _shards(batches):
-        symbols, bounds = as_symbols(shard["text"].to_pylist())
-        matched = RunLengthIndex.build(symbols).matching_statistics(symbols)
-        for folded in np.flatnonzero(shard["copies"].to_numpy() > 1):
-            start, end = bounds[folded], bounds[folded + 1]
-            matched[start:end] = np.arange(end - start)[::-1]
-        edges = np.flatnonzero(np.diff(matched >= min_length, prepend=False))
-        starts, ends = edges[::2], edges[1::2] + min_length - 1
-        passage = np.searchsorted(bounds, starts, "right") - 1
-        start, end = ((edge - bounds[passage]).astype(np.int32) for edge in (starts, ends))
-        keys = shard["key"].combine_chunks().take(passage)
-        yield pa.record_batch({"key": keys, "start": start, "end": end})
+        texts, digests = shard["text"].to_pylist(), shard["digest"].combine_chunks()
+        symbols, bounds = as_symbols(texts)
+        before, after = RunLengthIndex.build(symbols).matching_statistics(symbols)
+        is_window = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(symbols)) > min_length
+        is_folded = np.repeat(shard["copies"].to_numpy() > 1, np.diff(bounds))
+        is_crowded = np.repeat(shard["n_parts"].is_valid().to_numpy(), np.diff(bounds))
+        repeated = (np.maximum(before, after) >= min_length) | (is_window & is_folded)
+        first_of_its_kind = is_window & is_crowded & (before < min_length)
+
+        for windows, with_text in ((repeated, False), (first_of_its_kind, True)):
+            edges = np.flatnonzero(np.diff(windows, prepend=False))
+            passage = np.searchsorted(bounds, edges[::2], "right") - 1
+            starts, ends = edges[::2] - bounds[passage], edges[1::2] - bounds[passage] + min_length - 1
+            pieces = (texts[no][start:end] for no, start, end in zip(passage, starts, ends, strict=True))
+            yield pa.record_batch(
+                {
+                    "digest": digests.take(passage),
+                    "start": starts.astype(np.int32),
+                    "end": ends.astype(np.int32),
+                    "passed_on": pa.array(pieces if with_text else [None] * len(passage), pa.binary()),
+                }
+            )
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Gather passages that are sorted by home into tables of whole homes."""
-    held, n_held, last_home = [], 0, None
+    """Gather passages that are sorted by shard into tables of whole shards."""
+    held, n_held, last = [], 0, None
     for batch in batches:
-        homes, sizes = batch["home"].to_pylist(), pc.binary_length(batch["text"]).to_pylist()
+        shards, sizes = batch["shard"].to_pylist(), pc.binary_length(batch["text"]).to_pylist()
         first = 0
-        for row, (home, size) in enumerate(zip(homes, sizes, strict=True)):
-            if home != last_home and n_held >= _PACKED_BYTES:
+        for row, (shard, size) in enumerate(zip(shards, sizes, strict=True)):
+            if shard != last and n_held >= _PACKED_BYTES:
                 yield pa.Table.from_batches([*held, batch.slice(first, row - first)])
                 held, n_held, first = [], 0, row
-            n_held, last_home = n_held + size, home
+            n_held, last = n_held + size, shard
         held.append(batch.slice(first))
     if n_held:
         yield pa.Table.from_batches(held)
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches):
-        spans = [merge_ranges(ranges or []) for ranges in chunk["ranges"].to_pylist()]
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_bytes": pc.binary_length(chunk["text"]).cast(pa.int64()),
-                "spans": pa.array(spans, _SPANS),
-                "kept": pa.array(map(without_ranges, chunk["text"].to_pylist(), spans), pa.binary()),
-            }
-        )

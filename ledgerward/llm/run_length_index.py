@@ -35,20 +35,23 @@ class RunLengthIndex:
         ends = np.append(starts[1:], len(symbols))
         return cls(transform[starts], ends - starts, suffixes[starts], suffixes[ends - 1])
 
-    def matching_statistics(self, symbols: np.ndarray) -> np.ndarray:
-        """For each position, the length of the longest string there that also starts elsewhere.
+    def matching_statistics(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each position, the length of its match with the suffix sorted before it, and after it.
 
-        That match is with a neighbour in suffix order. Neighbours inside a run follow the same
-        symbol, so theirs is the match of the position before, less one. Only the sampled suffixes
-        that face each other across two runs are compared; one sweep along the text does the rest.
+        The greater one is the longest string there that also starts elsewhere. Neighbours inside a
+        run follow the same symbol, so theirs is the match of the position before, less one. Only the
+        sampled suffixes that face each other across two runs are compared; one sweep along the text
+        does the rest.
         """
         above, below = self.last_suffixes[:-1], self.first_suffixes[1:]
-        common = _common_lengths(symbols, above, below)
-        positions = np.arange(len(symbols))
-        match_ends = positions.copy()
-        match_ends[above] = above + common
-        match_ends[below] = np.maximum(match_ends[below], below + common)
-        return np.maximum.accumulate(match_ends) - positions
+        common, positions = _common_lengths(symbols, above, below), np.arange(len(symbols))
+
+        def sweep(samples: np.ndarray) -> np.ndarray:
+            match_ends = positions.copy()
+            match_ends[samples] += common
+            return np.maximum.accumulate(match_ends) - positions
+
+        return sweep(below), sweep(above)
 
 
 def as_symbols(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +63,7 @@ def as_symbols(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Sort the suffixes by prefix doubling. Each round sorts only those that are still tied."""
+    """Sort the suffixes by prefix doubling. Each pass sorts only those that are still tied."""
     n, bits = len(symbols), len(symbols).bit_length()
     padded = np.pad(symbols.astype(np.int64) + 1, (0, _FIRST_DEPTH))
     keys = np.zeros(n, np.int64)

@@ -23,6 +23,13 @@ def utf8_bytes(name: str) -> Column:
     return F.coalesce(F.col(name).cast("binary"), F.lit(b"")).alias(name)
 
 
+def without_spans(text: str, spans: str, filler: str) -> Column:
+    """Bytes as a string, with a filler for each of their sorted, separate spans of `start` and `end`."""
+    starts, ends = F.array_prepend(f"{spans}.end", 0), F.array_append(f"{spans}.start", F.length(text))
+    pieces = F.zip_with(starts, ends, lambda start, end: F.col(text).substr(start + 1, end - start))
+    return F.array_join(pieces.cast("array<string>"), filler)
+
+
 def document_key() -> Column:
     """Tells rows apart by `doc_id` and `text`. It is never null, and repeated rows share it."""
     return F.struct("doc_id", F.hash(utf8_bytes("text")).alias("text_hash"))

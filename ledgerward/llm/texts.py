@@ -143,9 +143,3 @@ def merge_ranges(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
         else:
             merged.append((start, end))
     return merged
-
-
-def without_ranges(text: bytes, ranges: Iterable[tuple[int, int]]) -> bytes:
-    """What is left of a text without some sorted, separate ranges."""
-    edges = [0, *(edge for pair in ranges for edge in pair), len(text)]
-    return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))

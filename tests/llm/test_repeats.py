@@ -49,7 +49,7 @@ def test_matching_statistics_are_the_longest_repeated_prefixes(texts):
     seen = Counter(t[a:b] for t in texts for a in range(len(t)) for b in range(a + 1, len(t) + 1))
     longest = [sum(seen[t[a:b]] > 1 for b in range(a, len(t) + 1)) for t in texts for a in range(len(t) + 1)]
     symbols, _ = as_symbols(texts)
-    assert RunLengthIndex.build(symbols).matching_statistics(symbols).tolist() == longest
+    assert np.maximum(*RunLengthIndex.build(symbols).matching_statistics(symbols)).tolist() == longest
 
 
 def test_copies_add_hardly_any_runs():
@@ -71,7 +71,7 @@ def test_odd_rows(spark):
 
 def test_crowded_homes_are_dealt_again_without_losing_a_match(spark):
     notice = prose(1, 12)
-    texts = [f"{prose(seed, 6)} {notice} {prose(-seed, 7)}" for seed in range(2, 200)]
+    texts = [f"{prose(seed, 6)} {notice} {prose(seed + 200, 7)}" for seed in range(2, 200)]
     rows = numbered([*texts, *(edited(notice, seed, 1) for seed in range(100)), *[prose(0, 30)] * 150])
     assert removed(spark, rows, 24, 200) == brute_force(rows, 24)
 

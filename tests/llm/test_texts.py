@@ -2,7 +2,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerward.llm.texts import Texts, in_chunks, merge_ranges, without_ranges
+from ledgerward.llm.texts import Texts, in_chunks, merge_ranges
 from tests.llm.corpora import words_of
 
 
@@ -29,6 +29,5 @@ def test_chunks_hold_every_row_once():
     assert len(chunks) > 2 and pa.Table.from_batches(chunks).to_pydict() == batch.to_pydict()
 
 
-def test_ranges_are_merged_and_cut_out():
-    ranges = merge_ranges([(6, 7), (1, 3), (3, 4), (2, 3)])
-    assert (ranges, without_ranges(b"01234567", ranges)) == ([(1, 4), (6, 7)], b"0457")
+def test_ranges_that_overlap_or_touch_are_merged():
+    assert merge_ranges([(6, 7), (1, 3), (3, 4), (2, 3)]) == [(1, 4), (6, 7)]
