@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,18 +100,18 @@ def shared_buckets(signed: DataFrame, layout: SignatureLayout, keep: Materialize
     return join_totals(shared, names, "key").select("bucket", "id").distinct()
 
 
-def near_blocks(buckets: DataFrame, points: DataFrame, layout: SignatureLayout, tile_side: int) -> DataFrame:
-    """Find all pairs within the radius whose ends differ in both `component` and `block`.
+def near_blocks(members: DataFrame, layout: SignatureLayout, tile_side: int) -> DataFrame:
+    """Find the pairs within the radius that are still undecided and have a stray at one end or both.
 
-    `points` gives these two and the `signature` for each `id`. A pair is reported as one end's `id`
-    and the other end's `block`, so that many neighbours make few rows.
-
-    Only the members outside a bucket's largest component look for partners. A bucket is compared
-    in tiles of about `tile_side` members a side, and so may be of any size.
+    `members` has `bucket`, `id`, `signature` and `is_stray`. A pair is undecided if its ends differ
+    in both `component` and `block`, and neither's `size` is above the other's `largest_partner`. It
+    is reported as a stray's `id` and the other end's `block`, so many neighbours make few rows.
+    A bucket is compared in tiles of about `tile_side` members a side, and so may be of any size.
     """
-    grids = _unsettled_buckets(buckets.join(points, "id"), tile_side)
-    unsettled = join_totals(buckets, grids, "bucket").join(points, "id")
-    is_stray = F.col("component") != F.col("main_component")
+    grids = members.groupBy("bucket").agg(
+        F.ceil(F.count_if("is_stray") / tile_side).alias("n_rows"),
+        F.ceil(F.count("*") / tile_side).alias("n_columns"),
+    )
 
     def own(n_parts: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(n_parts))
@@ -121,39 +122,23 @@ def near_blocks(buckets: DataFrame, points: DataFrame, layout: SignatureLayout,
     rows, columns = (F.sequence(F.lit(0), F.col(name) - 1) for name in ("n_rows", "n_columns"))
     as_partner = F.transform(rows, lambda row: seat(row, own("n_columns"), False))
     as_seeker = F.transform(columns, lambda column: seat(own("n_rows"), column, True))
-    seats = F.inline(F.when(is_stray, F.concat(as_partner, as_seeker)).otherwise(as_partner))
-    tiles = unsettled.select("bucket", *points.columns, is_stray.alias("is_stray"), seats)
-    compared = tiles.groupBy("bucket", "row", "column").applyInArrow(
-        lambda tile: _compare_tile(tile, layout), "id bigint, block bigint"
-    )
-    return compared.distinct()
-
-
-def _unsettled_buckets(members: DataFrame, tile_side: int) -> DataFrame:
-    """The buckets that span several components and blocks, with the shape of their grid of tiles."""
-    components = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high")
-    )
-    buckets = components.groupBy("bucket").agg(
-        F.max(F.struct("n", "component"))["component"].alias("main_component"),
-        F.ceil((F.sum("n") - F.max("n")) / tile_side).alias("n_rows"),
-        F.ceil(F.sum("n") / tile_side).alias("n_columns"),
-        (F.min("low") < F.max("high")).alias("spans_blocks"),
-    )
-    return buckets.where((F.col("n_rows") > 0) & F.col("spans_blocks"))
+    seats = F.inline(F.when(F.col("is_stray"), F.concat(as_partner, as_seeker)).otherwise(as_partner))
+    seated = join_totals(members, grids.where(F.col("n_rows") > 0), "bucket").select(*members.columns, seats)
+    tiles = seated.groupBy("bucket", "row", "column")
+    compared = tiles.applyInArrow(lambda tile: _compare_tile(tile, layout), "id bigint, blocks array<bigint>")
+    blocks = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks")
+    return compared.groupBy("id").agg(blocks).select("id", F.explode("blocks").alias("block"))
 
 
 def _compare_tile(tile: pa.Table, layout: SignatureLayout) -> pa.Table:
-    ids, components, blocks, is_stray, seeks = (
-        tile[name].to_numpy() for name in ("id", "component", "block", "is_stray", "seeks")
-    )
-    symbols = layout.unpack(tile["signature"])
-    near = layout.within_radius(symbols[seeks], symbols[~seeks])
-    near &= (components[seeks, None] != components[~seeks]) & (blocks[seeks, None] != blocks[~seeks])
-    near &= ~is_stray[~seeks] | (ids[seeks, None] < ids[~seeks])
-    seeker, partner = np.nonzero(near)
-    names, block_no = np.unique(blocks[~seeks], return_inverse=True)
-    reached = np.zeros((len(near), len(names)), bool)
-    reached[seeker, block_no[partner]] = True
-    seeker, block = np.nonzero(reached)
-    return pa.table({"id": ids[seeks][seeker], "block": names[block]})
+    seekers, partners = tile.filter(tile["seeks"]), tile.filter(pc.invert(tile["seeks"]))
+    names = ("id", "component", "block", "size", "largest_partner", "is_stray")
+    ours = {name: seekers[name].to_numpy()[:, None] for name in names}
+    theirs = {name: partners[name].to_numpy() for name in names}
+    near = layout.within_radius(layout.unpack(seekers["signature"]), layout.unpack(partners["signature"]))
+    near &= (ours["component"] != theirs["component"]) & (ours["block"] != theirs["block"])
+    near &= (ours["size"] <= theirs["largest_partner"]) & (theirs["size"] <= ours["largest_partner"])
+    near &= ~theirs["is_stray"] | (ours["id"] < theirs["id"])
+    found = np.flatnonzero(near.any(axis=1))
+    blocks = pa.array([np.unique(theirs["block"][near[row]]) for row in found], pa.list_(pa.int64()))
+    return pa.table({"id": seekers["id"].take(found), "blocks": blocks})

@@ -7,7 +7,8 @@ is never expanded into its pairs:
 1. Documents that share buckets are gathered in blocks of bounded size and compared there. The
    blocks of a large group overlap a little, which is enough to join its dense core.
 2. A document that still has a near signature in another block and another component visits that
-   block. After this, no pair within the signature radius is left undecided.
+   block, unless it has so many shingles of its own that it cannot reach the threshold. After this,
+   no pair within the signature radius is left undecided.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerward.llm.hamming import SignatureLayout, near_blocks, shared_buckets
@@ -31,7 +32,7 @@ from ledgerward.llm.tables import (
     utf8_bytes,
     with_decisions,
 )
-from ledgerward.llm.texts import Texts, in_chunks, mix, window_hashes
+from ledgerward.llm.texts import Texts, count_by_group, in_chunks, mix, owners, window_hashes
 from ledgerward.operators.components import connected_components
 from ledgerward.operators.joins import lookup_join
 
@@ -39,7 +40,7 @@ from ledgerward.operators.joins import lookup_join
 _GUEST_EVERY = 8
 _BLOCK_SHINGLES = 1 << 19
 # A signature is so much lighter than a text that a tile takes this many blocks' worth a side.
-_BLOCKS_PER_TILE = 8
+_BLOCKS_PER_TILE = 4
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,8 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     The component is the lowest id that links lead to, and the document with that id is kept. A
     text that is null or has no words links with nothing. Neither does a row without an id, which
     is kept under a null component. Rows that share an id pool their links. Texts of any length are
-    read whole; shingles are compared by 64-bit hashes.
+    read whole; shingles are compared by 64-bit hashes. No rows give no rows, and other columns are
+    ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), utf8_bytes("text"))
     schema = "id bigint, n_shingles bigint, digest binary, signature array<bigint>"
@@ -101,8 +103,8 @@ def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity, keep: Mate
     inner = keep(_confirm(seats.withColumns({"component": F.col("id"), "seeks": F.lit(True)}), similarity))
 
     points = keep(_with_components(candidates.select("id", "signature", "block", "n_shingles"), inner))
-    tile_side = _BLOCKS_PER_TILE * similarity.block_documents
-    wanted = near_blocks(buckets, points.drop("n_shingles"), similarity.layout, tile_side)
+    members = keep(_undecided_members(buckets, points, candidates, similarity, keep))
+    wanted = near_blocks(members, similarity.layout, _BLOCKS_PER_TILE * similarity.block_documents)
     visits = keep(wanted.join(points.select("id", "component", "n_shingles"), "id"))
     contents = candidates.select("id", "signature", "text")
     seats = _seat_visitors(visits, points, similarity).join(contents, "id")
@@ -127,7 +129,47 @@ def _in_blocks(
         F.xxhash64("home", "part").alias("block"),
         F.xxhash64("home", second_part).alias("second_block"),
     )
-    return lookup_join(texts, homes.select("id").distinct(), ["id"]).join(blocks, "id")
+    return lookup_join(texts, homes.select("id").distinct(), ["id"]).distinct().join(blocks, "id")
+
+
+def _undecided_members(
+    buckets: DataFrame, points: DataFrame, candidates: DataFrame, similarity: Similarity, keep: Materialize
+) -> DataFrame:
+    """The members of the buckets that span several blocks and components, for `near_blocks`.
+
+    A stray lies outside its bucket's largest component, and has a chance to link with some member.
+    """
+    components = buckets.join(points, "id").groupBy("bucket", "component").agg(
+        F.count("*").alias("n"),
+        F.min("block").alias("low"),
+        F.max("block").alias("high"),
+        F.min("n_shingles").alias("smallest"),
+    )
+    totals = components.groupBy("bucket").agg(
+        F.max(F.struct("n", "component"))["component"].alias("main_component"),
+        F.min("smallest").alias("smallest"),
+        ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_undecided"),
+    )
+    entries = keep(join_totals(buckets, totals.where("is_undecided"), "bucket"))
+    texts = candidates.select("id", "text").join(entries.select("id").distinct(), "id")
+    members = entries.join(_with_largest_partner(points, texts, similarity), "id")
+    has_a_chance = F.col("largest_partner") >= F.col("smallest")
+    is_stray = ((F.col("component") != F.col("main_component")) & has_a_chance).alias("is_stray")
+    size = F.col("n_shingles").alias("size")
+    carried = ["bucket", "id", "signature", "block", "component", "largest_partner"]
+    return members.select(*carried, size, is_stray)
+
+
+def _with_largest_partner(points: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Bound the size of each set's partners among `texts`: a shingle that no other has is in no overlap."""
+    shingles = texts.mapInArrow(lambda batches: _shingle_rows(batches, similarity), "id long, shingle long")
+    holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    own = holders.where(F.col("n") == 1).groupBy("id").agg(F.count("*").alias("n_own"))
+    # Should an id have several texts, their own shingles cannot be told apart, and none is counted.
+    n_own = F.when(F.count("*").over(Window.partitionBy("id")) == 1, F.col("n_own"))
+    size, percent = F.col("n_shingles"), similarity.min_percent
+    largest_partner = F.floor((size - F.zeroifnull(n_own)) * (100 + percent) / percent) - size
+    return points.join(own, "id", "left").withColumn("largest_partner", largest_partner)
 
 
 def _seat_visitors(visits: DataFrame, points: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,11 +206,11 @@ def _confirm_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         codes, distinct = pd.factorize(shingles)
         sizes = np.diff(bounds)
         for seeker, partners in zip(seekers, near, strict=True):
-            partners &= components != components[seeker]
+            partners &= (components != components[seeker]) & (sizes > 0)
             if partners.any():
-                held = np.zeros(len(distinct), np.int32)
-                held[codes[bounds[seeker] : bounds[seeker + 1]]] = 1
-                common = np.add.reduceat(held[codes], bounds[:-1], dtype=np.int64)
+                held = np.zeros(len(distinct), bool)
+                held[codes[bounds[seeker] : bounds[seeker + 1]]] = True
+                common = count_by_group(held[codes], bounds)
                 partners &= 100 * common >= similarity.min_percent * (sizes + sizes[seeker] - common)
                 for other in set(components[partners].tolist()):
                     links.append((components[seeker], other))
@@ -196,6 +238,12 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         )
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches):
+        shingles, bounds = _shingle_sets(chunk["text"], similarity.shingle_words)
+        yield pa.record_batch({"id": chunk["id"].take(owners(bounds)), "shingle": shingles.view(np.int64)})
+
+
 def _shingle_sets(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingle hashes of all texts, and the bounds between the texts."""
     texts = Texts(column, lower_ascii=True)

@@ -3,7 +3,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerward.llm.hamming import SignatureLayout, near_blocks, shared_buckets
 from ledgerward.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_components
@@ -22,7 +21,8 @@ def brute_force(rows, width: int) -> list[tuple]:
         (a, b) for (a, x), (b, y) in combinations(linkable, 2) if 180 * len(x & y) >= 80 * (len(x) + len(y))
     ]
     lowest = {doc_id: min(members) for doc_id, members in components_of(links).items()}
-    return [(i, len(shingles), lowest.get(i, i), lowest.get(i, i) == i) for i, shingles in sets]
+    labelled = [(i, len(shingles), lowest.get(i, i) if shingles else i) for i, shingles in sets]
+    return [(doc_id, size, component, component == doc_id) for doc_id, size, component in labelled]
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,7 @@ def rows() -> list[tuple]:
     just_linked_and_just_not = [" ".join(prose(3, 13).split()[:n]) for n in (13, 11, 9)]
     short = ["a b", "A\tB ", "b a", "a b c d", "a b c", "É", "é", "x x x x x x", "x x x x"]
     texts = [*around_the_threshold, *[page] * 60, *chain, *just_linked_and_just_not, *short]
-    return numbered(texts) + odd_rows()
+    return numbered(texts) + numbered([None, ""], first=4) + odd_rows()
 
 
 @pytest.mark.parametrize("block_documents", [2, 128], ids=["many blocks and tiles", "few blocks"])
@@ -54,8 +54,9 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
 def test_the_join_finds_exactly_the_pairs_within_the_radius(spark, layout):
     symbols = np.random.default_rng(0).integers(0, 2**layout.symbol_bits, (70, layout.n_symbols))
     signed = spark.createDataFrame(pa.table({"id": range(70), "signature": layout.pack(symbols)}))
-    apart = signed.withColumns({"block": F.col("id"), "component": F.col("id")})
-    found = tuples(near_blocks(shared_buckets(signed, layout, materialize), apart, layout, tile_side=3))
+    members = shared_buckets(signed, layout, materialize).join(signed, "id")
+    apart = ["id AS block", "id AS component", "true AS is_stray", "1 AS size", "1 AS largest_partner"]
+    found = tuples(near_blocks(members.selectExpr("*", *apart), layout, tile_side=3))
     pairs = combinations(range(70), 2)
     near = {(a, b) for a, b in pairs if (symbols[a] != symbols[b]).sum() <= layout.radius}
     assert len(near) > 20 and {tuple(sorted(pair)) for pair in found} == near
