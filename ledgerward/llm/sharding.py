@@ -29,9 +29,11 @@ def shuffle_into_shards(
 
     The shards' row counts are at most one apart, whatever the rows hold: null, empty and long texts
     count alike. The result depends on the rows and the seed alone, so a lost task is recomputed
-    exactly. A row's part is a hash of `key`, which may be null or repeat but should not have a hot
-    value. Repeated rows are placed independently. No rows give no rows. All columns are kept,
-    except that those named `shard` or `slot` are replaced.
+    exactly. The rows are counted first, and must be the same each time that they are read.
+
+    A row's part is a hash of `key`, which may be null or repeat but should not have a hot value.
+    Repeated rows are placed independently. No rows give no rows. All columns are kept, except that
+    those named `shard` or `slot` are replaced.
     """
     if not 0 < n_shards <= _MOST_CELLS:
         raise ValueError(f"n_shards must be between 1 and {_MOST_CELLS}")
