@@ -124,7 +124,8 @@ def near_blocks(members: DataFrame, layout: SignatureLayout, tile_side: int) ->
     as_seeker = F.transform(columns, lambda column: seat(own("n_rows"), column, True))
     seats = F.inline(F.when(F.col("is_stray"), F.concat(as_partner, as_seeker)).otherwise(as_partner))
     seated = join_totals(members, grids.where(F.col("n_rows") > 0), "bucket").select(*members.columns, seats)
-    tiles = seated.groupBy("bucket", "row", "column")
+    # With `bucket` among the keys, Spark would keep the join's partitioning and a bucket in one task.
+    tiles = seated.withColumn("tile", F.xxhash64("bucket", "row", "column")).groupBy("tile")
     compared = tiles.applyInArrow(lambda tile: _compare_tile(tile, layout), "id bigint, blocks array<bigint>")
     blocks = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks")
     return compared.groupBy("id").agg(blocks).select("id", F.explode("blocks").alias("block"))
