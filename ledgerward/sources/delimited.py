@@ -53,7 +53,9 @@ def read_delimited(
     records = fields.where(
         F.when(F.col("_misfit").rlike(r"\A\s*\z"), False).when(F.isnull(fault), is_data).otherwise(refusal)
     )
-    return records.select(*(_typed(F.col(name), kind).alias(name) for name, kind in types.items()))
+    # No filter is pushed below a generator, so a job's own cannot drop a bad record before the check.
+    checked = records.select(F.inline(F.array(F.struct(*types))))
+    return checked.select(*(_typed(F.col(name), kind).alias(name) for name, kind in types.items()))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -96,6 +96,11 @@ class TestCsvRecords:
         with pytest.raises(SparkRuntimeException, match=f"health.csv has a record with {fault}"):
             load(spark, str(tmp_path), PATIENT_HEALTH).select("id").count()
 
+    def test_a_filter_does_not_hide_a_bad_record(self, spark, tmp_path):
+        (tmp_path / "health.csv").write_text(f"{self.GOOD}1,0,0,13,000,20.0,smokes,1\n")
+        with pytest.raises(SparkRuntimeException, match="8 fields"):
+            load(spark, str(tmp_path), PATIENT_HEALTH).where("smoking_status = 'smokes'").count()
+
     def test_blank_lines_are_skipped(self, spark, tmp_path):
         (tmp_path / "health.csv").write_text(f"\n{self.GOOD}\n  \n{self.GOOD}\n")
         assert load(spark, str(tmp_path), PATIENT_HEALTH).count() == 2
