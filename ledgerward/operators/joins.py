@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerward.session import shuffle_partitions
@@ -69,10 +69,11 @@ def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataF
 
     The salt is a hash of the row, so a retried task sends every row where it went before.
     """
-    hot_keys = F.broadcast(_hot_keys(rows, on))
+    key_hash = _key_hash(rows, table, on)
+    hot_keys = F.broadcast(_hot_keys(rows, key_hash))
 
     def with_pieces(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left")
+        marked = side.withColumn("_key", key_hash).join(hot_keys, "_key", "left")
         return marked.withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
 
     one_salt = F.pmod(F.xxhash64(*rows.columns), F.col("_pieces"))
@@ -83,10 +84,16 @@ def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataF
     )
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def _key_hash(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key that agrees on both sides, also where one side has a narrower type."""
+    widest = rows.select(*on).union(table.select(*on)).schema
+    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in widest))
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """Hashes of the keys that fill more than one piece. There are fewer such keys than pieces."""
     all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(F.xxhash64(*on).alias("_key")).count()
+    counts = rows.groupBy(key_hash.alias("_key")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     pieces = counts.select("_key", F.ceil(share * all_pieces).alias("_pieces"))
     return cut_lineage(pieces.where(F.col("_pieces") > 1))

@@ -89,6 +89,11 @@ class TestJoins:
         assert strategy in physical_plan(joined)
         assert largest_partition_share(joined) < 0.3
 
+    def test_a_hot_key_matches_across_integer_widths(self, spark, large_table_paths):
+        rows = spark.range(600).select("id", (F.col("id") % 2).cast("int").alias("key"))
+        table = small_table(spark, [(0, "even"), (1, "odd")], "key bigint, name string")
+        assert joins.lookup_join(rows, table, ["key"]).count() == 600
+
     def test_long_text_counts_against_a_broadcast(self, spark):
         table = small_table(spark, [(1, "x" * 5000)], "id bigint, text string")
         with session_settings(spark, {joins.BROADCAST_SETTING: "1000"}):
