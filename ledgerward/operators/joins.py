@@ -13,6 +13,10 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A hot key is cut into pieces of this fraction of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
+# A Bloom filter is a table of 64-bit words. With the most keys, a third of the other keys still pass.
+_BYTES_PER_WORD, _FEWEST_WORDS = 32, 1024
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 24
+_BITS_PER_KEY = 3
 
 
 def join_null_safe(
@@ -52,7 +56,7 @@ def lookup_join(
     spark, table = rows.sparkSession, store(table)
     if not on:
         return attach_scalars(rows if table.n_rows or how == "left" else rows.limit(0), table.rows)
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = _broadcast_limit(rows)
     if table.n_bytes <= limit:
         return join_null_safe(rows, F.broadcast(table.rows), on, how, table.nullable)
     salted_rows, salted_table = _salted(rows, table.rows, on)
@@ -64,6 +68,46 @@ def lookup_join(
     return joined.drop("_salt")
 
 
+def sparse_lookup_join(
+    rows: DataFrame, table: DataFrame | Stored, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup_join` for wide rows of which many have no match.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast within the same
+    limit, and only the rows that pass it are shuffled. A left join reads `rows` a second time for
+    the others, so they must be the same each time. A table that would fill the filter gets none.
+    """
+    table, limit = store(table), _broadcast_limit(rows)
+    n_words = max(min(table.n_rows // _KEYS_PER_WORD, limit // _BYTES_PER_WORD), _FEWEST_WORDS)
+    if table.n_bytes <= limit or table.n_rows > _MOST_KEYS_PER_WORD * n_words:
+        return lookup_join(rows, table, on, how)
+    passed, unmatched = _screen(rows, table.rows, _key_hash(rows, table.rows, on), n_words)
+    joined = lookup_join(passed, table, on, how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how == "left" else joined
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _screen(rows: DataFrame, table: DataFrame, key_hash: Column, n_words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the table, and those whose key is certainly not.
+
+    The low bits of a key's hash choose the bits that it sets, and the others the word that has them.
+    """
+    bits = (f"shiftleft(1L, int(shiftright(_hash, {6 * no}) & 63))" for no in range(_BITS_PER_KEY))
+    word = F.shiftrightunsigned("_hash", 6 * _BITS_PER_KEY) % n_words
+    place = {"_word": word, "_mask": F.expr(" | ".join(bits))}
+
+    def placed(side: DataFrame) -> DataFrame:
+        return side.withColumn("_hash", key_hash).withColumns(place)
+
+    words = cut_lineage(placed(table).groupBy("_word").agg(F.bit_or("_mask").alias("_bits")))
+    probed = placed(rows).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(F.col("_mask")).eqNullSafe(F.col("_mask"))
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key's rows over several values of `_salt`, and repeat its table row for each.
 

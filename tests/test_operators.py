@@ -94,6 +94,25 @@ class TestJoins:
         table = small_table(spark, [(0, "even"), (1, "odd")], "key bigint, name string")
         assert joins.lookup_join(rows, table, ["key"]).count() == 600
 
+    @pytest.mark.parametrize("how", ["inner", "left"])
+    def test_a_sparse_lookup_gives_the_rows_of_a_plain_one(self, spark, either_path, how):
+        rows = spark.range(6000).select("id", F.when(F.col("id") % 3 > 0, F.col("id").cast("int")).alias("key"))
+        values = {None: -1, **{key: 2 * key for key in range(0, 60_000, 7)}}
+        table = small_table(spark, values.items(), "key bigint, value bigint")
+        expected = [(*row, values.get(row[1])) for row in tuples(rows) if how == "left" or row[1] in values]
+        assert_same_rows(joins.sparse_lookup_join(rows, table, ["key"], how), expected)
+
+    @pytest.mark.parametrize(("n_keys", "n_moved"), [(1000, range(1000, 1100)), (30_000, range(8000, 10_001))])
+    def test_a_sparse_lookup_moves_only_the_matches_until_its_filter_is_full(
+        self, spark, large_table_paths, tmp_path, n_keys, n_moved
+    ):
+        spark.range(10_000).write.parquet(f"{tmp_path}/rows")
+        table = spark.range(0, 10 * n_keys, 10).withColumn("found", F.lit(True))
+        joined = joins.sparse_lookup_join(spark.read.parquet(f"{tmp_path}/rows"), table, ["id"], "left")
+        # A row has no input file any more once it has been shuffled.
+        result = joined.select("found", (F.input_file_name() == "").alias("moved")).toPandas()
+        assert (len(result), result.found.count()) == (10_000, 1000) and result.moved.sum() in n_moved
+
     def test_long_text_counts_against_a_broadcast(self, spark):
         table = small_table(spark, [(1, "x" * 5000)], "id bigint, text string")
         with session_settings(spark, {joins.BROADCAST_SETTING: "1000"}):
