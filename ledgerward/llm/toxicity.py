@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerward.llm.tables import scratch_tables
 from ledgerward.llm.texts import Texts, bounds_of, in_chunks, owners, run_starts
 from ledgerward.llm.transducers import FEATURES, Machine, Symbol, clause_grammar
-from ledgerward.operators.joins import lookup_join
+from ledgerward.operators.joins import sparse_lookup_join
 
 # The grammar's closed word classes, in English, German, French and Spanish.
 CUE_WORDS = {
@@ -89,7 +89,7 @@ def fit_toxicity(
     """
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
     by_id = known.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
-    joined = lookup_join(docs.select("doc_id", "text"), by_id, ["doc_id"])
+    joined = sparse_lookup_join(docs.select("doc_id", "text"), by_id, ["doc_id"])
     with scratch_tables(docs.sparkSession, "toxicity") as keep:
         examples = keep(joined.select(F.xxhash64("doc_id").alias("draw"), _valid_text(), "toxic"))
         n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
