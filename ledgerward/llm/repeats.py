@@ -34,7 +34,7 @@ from ledgerward.llm.tables import (
     without_spans,
 )
 from ledgerward.llm.texts import Texts, bounds_of, in_chunks, owners, places, run_starts
-from ledgerward.operators.joins import lookup_join
+from ledgerward.operators.joins import lookup_join, sparse_lookup_join
 from ledgerward.workspace import store
 
 # Windows hashed at a time, and bytes of small homes indexed together; both suit the processor's cache.
@@ -78,7 +78,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = 1
         found = _repeats(texts, routing, keep)
         marks = store(found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     spans = F.coalesce(F.sort_array("spans"), F.array())
-    marked = lookup_join(texts, marks, ["key"], "left").withColumn("spans", spans)
+    marked = sparse_lookup_join(texts, marks, ["key"], "left").withColumn("spans", spans)
     kept = without_spans("text", "spans", "").cast("binary").alias("kept")
     return marked.select("key.doc_id", F.length("text").cast("bigint").alias("n_bytes"), "spans", kept)
 
@@ -145,7 +145,7 @@ def _passages(texts: DataFrame, routing: _Routing, keep: Materialize) -> DataFra
         (F.sum("n_windows") + routing.min_length - 1).cast("int").alias("n_bytes"),
     )
     wanted = chains.groupBy("key").agg(F.collect_list(F.struct("home", "offset", "n_bytes")).alias("pieces"))
-    pieces = lookup_join(texts, wanted, ["key"]).select("key", "text", F.inline("pieces"))
+    pieces = sparse_lookup_join(texts, wanted, ["key"]).select("key", "text", F.inline("pieces"))
     cut = pieces.withColumn("text", F.col("text").substr(F.col("offset") + 1, F.col("n_bytes")))
     return cut.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
