@@ -34,7 +34,7 @@ from ledgerward.llm.tables import (
 )
 from ledgerward.llm.texts import Texts, count_by_group, in_chunks, mix, owners, window_hashes
 from ledgerward.operators.components import connected_components
-from ledgerward.operators.joins import lookup_join
+from ledgerward.operators.joins import sparse_lookup_join
 
 # One document in so many also sits in a second block of its group.
 _GUEST_EVERY = 8
@@ -129,7 +129,7 @@ def _in_blocks(
         F.xxhash64("home", "part").alias("block"),
         F.xxhash64("home", second_part).alias("second_block"),
     )
-    return lookup_join(texts, homes.select("id").distinct(), ["id"]).distinct().join(blocks, "id")
+    return sparse_lookup_join(texts, homes.select("id").distinct(), ["id"]).distinct().join(blocks, "id")
 
 
 def _undecided_members(
