@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerward.operators.joins import lookup_join
+from ledgerward.operators.joins import lookup_join, sparse_lookup_join
 from ledgerward.workspace import cut_lineage, scratch_folder, temporary_folder
 
 Materialize = Callable[[DataFrame], DataFrame]
@@ -81,5 +81,6 @@ def with_decisions(docs: DataFrame, key: Column, decisions: DataFrame, how: str
     """Pack each document into `row`, and add the one row of `decisions` that has its `key`.
 
     The texts stay where they are as long as the decisions are measured small enough to broadcast.
+    Beyond that, those that have a decision are shuffled, so decide only about the exceptions.
     """
-    return lookup_join(docs.select(key.alias("key"), packed(docs)), decisions, ["key"], how)
+    return sparse_lookup_join(docs.select(key.alias("key"), packed(docs)), decisions, ["key"], how)
