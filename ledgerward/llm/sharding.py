@@ -31,17 +31,16 @@ def shuffle_into_shards(
     count alike. The result depends on the rows and the seed alone, so a lost task is recomputed
     exactly. The rows are counted first, and must be the same each time that they are read.
 
-    A row's part is a hash of `key`, which may be null or repeat but should not have a hot value.
-    Repeated rows are placed independently. No rows give no rows. All columns are kept, except that
-    those named `shard` or `slot` are replaced.
+    A row's part is a hash of `key`, which may be null or repeat. A part that a hot key crowds is
+    dealt out over all parts, even if its rows are all equal. Repeated rows are placed independently.
+    No rows give no rows. All columns are kept, except that those named `shard` or `slot` are replaced.
     """
     if not 0 < n_shards <= _MOST_CELLS:
         raise ValueError(f"n_shards must be between 1 and {_MOST_CELLS}")
     rows, salt = rows.drop("shard", "slot"), F.lit(seed)
     n_parts = min(max(math.ceil(rows.count() / part_rows), _FEWEST_PARTS), _MOST_CELLS // n_shards)
-    parts = rows.select(packed(rows), F.pmod(F.xxhash64(salt, key), F.lit(n_parts)).cast("int").alias("part"))
-    sizes = dict(parts.groupBy("part").count().collect())
-    matrix = communication_matrix([sizes.get(part, 0) for part in range(n_parts)], n_shards, seed)
+    parts, sizes = _in_parts(rows, key, n_parts, part_rows, salt)
+    matrix = communication_matrix(sizes, n_shards, seed)
     literal = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<bigint>>")
     cuts = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(literal).alias("part", "cuts"))
 
@@ -53,8 +52,9 @@ def shuffle_into_shards(
     n_pieces = math.ceil(n_parts / n_shards)
     routed = _route(permuted.join(F.broadcast(cuts), "part"), n_shards, n_pieces, salt)
 
-    # A shard is permuted in pieces, so that no task has to sort all of it.
-    pieces = _route(_all_ranks(cuts), n_shards, n_pieces, salt).groupBy("shard", "piece").count()
+    # A shard is permuted in pieces, so that no task sorts all of it. The matrix alone gives their sizes.
+    all_ranks = _counted_out(cuts, F.element_at("cuts", -1))
+    pieces = _route(all_ranks, n_shards, n_pieces, salt).groupBy("shard", "piece").count()
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("piece")) - F.col("count")
     firsts = F.broadcast(pieces.select("shard", "piece", earlier.alias("first_slot")))
     place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("draw", "part", "rank")) - 1
@@ -98,6 +98,30 @@ def _hypergeometric(n_good: int, n_bad: int, n_drawn: int, generator: np.random.
     return int(counts[0]) + int(below.searchsorted(generator.random() * below[-1]))
 
 
+def _in_parts(
+    rows: DataFrame, key: str, n_parts: int, part_rows: int, salt: Column
+) -> tuple[DataFrame, list[int]]:
+    """Each `row` with its `part`, and the sizes of the parts."""
+
+    def part_of(*values: Column | str) -> Column:
+        return F.pmod(F.xxhash64(salt, *values), F.lit(n_parts)).cast("int").alias("part")
+
+    def with_sizes(parts: DataFrame) -> tuple[DataFrame, list[int]]:
+        counts = dict(parts.groupBy("part").count().collect())
+        return parts, [counts.get(part, 0) for part in range(n_parts)]
+
+    parts, sizes = with_sizes(rows.select(packed(rows), part_of(key)))
+    most_rows = 2 * max(part_rows, sum(sizes) / n_parts)
+    crowded = [part for part, size in enumerate(sizes) if size > most_rows]
+    if not crowded:
+        return parts, sizes
+    # Equal rows are folded before the shuffle, and unfolded with a number that tells them apart.
+    is_crowded = F.col("part").isin(crowded)
+    copies = _counted_out(parts.where(is_crowded).groupBy("row").count(), F.col("count"))
+    dealt = copies.select("row", part_of(_content_hash(parts), "rank"))
+    return with_sizes(parts.where(~is_crowded).union(dealt))
+
+
 def _content_hash(parts: DataFrame) -> Column:
     """A hash of `row`. Spark hashes no maps, so a row with one is hashed as text."""
     has_map = "map<" in parts.schema["row"].dataType.simpleString()
@@ -106,13 +130,13 @@ def _content_hash(parts: DataFrame) -> Column:
     return F.xxhash64(content, *null_fields)
 
 
-def _all_ranks(cuts: DataFrame) -> DataFrame:
-    """A row for each `rank` of each part, made from the matrix instead of from the data."""
-    last = F.element_at("cuts", -1) - 1
+def _counted_out(rows: DataFrame, count: Column) -> DataFrame:
+    """Each row `count` times, with a `rank` from 0. A large count is spread over the tasks."""
+    last = count - 1
     firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ARRAY)))
-    arrays = cuts.where(last >= 0).withColumn("first", firsts)
+    arrays = rows.where(last >= 0).withColumn("first", firsts)
     ranks = F.sequence("first", F.least(last, F.col("first") + _RANKS_PER_ARRAY - 1))
-    return arrays.repartition(shuffle_partitions(cuts.sparkSession)).withColumn("rank", F.explode(ranks))
+    return arrays.repartition(shuffle_partitions(rows.sparkSession)).withColumn("rank", F.explode(ranks))
 
 
 def _route(ranked: DataFrame, n_shards: int, n_pieces: int, salt: Column) -> DataFrame:

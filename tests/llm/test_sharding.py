@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerward.llm import sharding
 from ledgerward.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import documents, odd_rows
@@ -39,6 +40,27 @@ def test_rows_are_shuffled_evenly_whatever_their_layout(spark):
     assert set(shuffle_into_shards(rows, 5, seed=1).collect()) != set(sharded.collect())
 
 
+@pytest.mark.parametrize("n_texts", [1, 9000], ids=["equal rows", "different rows"])
+def test_a_key_with_a_third_of_the_rows_crowds_no_part(spark, monkeypatch, n_texts):
+    part_sizes = []
+
+    def recording(sizes, *others):
+        part_sizes.extend(sizes)
+        return communication_matrix(sizes, *others)
+
+    monkeypatch.setattr(sharding, "communication_matrix", recording)
+    rows = spark.range(9000).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"),
+        (F.col("id") % n_texts).cast("string").alias("text"),
+        F.create_map(F.lit("a"), F.lit(1)).alias("count"),
+    )
+    sharded = shuffle_into_shards(rows, 4, part_rows=50).drop("count").toArrow()
+    assert max(part_sizes) <= 100
+    assert_same_rows(sharded.select(["doc_id", "text"]), rows.drop("count"))
+    assert_same_rows(sharded.select(["shard", "slot"]), [divmod(n, 2250) for n in range(9000)])
+    assert_same_rows(shuffle_into_shards(rows.repartition(3), 4, part_rows=50).drop("count"), sharded)
+
+
 def test_odd_rows_keep_their_columns_among_more_shards_than_rows(spark):
     extras = {"tags": F.create_map(F.lit("a"), "lang"), "slot": F.lit("x")}
     docs = documents(spark, odd_rows()).withColumns(extras)
