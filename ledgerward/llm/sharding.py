@@ -20,6 +20,8 @@ from ledgerward.session import shuffle_partitions
 _MOST_CELLS = 1 << 21
 _FEWEST_PARTS = 256
 _RANKS_PER_ARRAY = 1 << 16
+# NumPy's hypergeometric samplers take only smaller populations.
+_NUMPY_POPULATION = 10**9
 
 
 def shuffle_into_shards(
@@ -72,19 +74,34 @@ def write_shards(sharded: DataFrame, path: str, file_rows: int = 250_000) -> Non
 def communication_matrix(part_sizes: list[int], n_shards: int, seed: int) -> np.ndarray:
     """Draw how many rows each part sends to each shard. The first shards take the odd rows."""
     generator, (share, n_odd) = np.random.default_rng(seed), divmod(sum(part_sizes), n_shards)
-    room = [share + (shard < n_odd) for shard in range(n_shards)]
-    matrix = np.zeros((len(part_sizes), n_shards), np.int64)
-    for part, n_left in enumerate(part_sizes):
-        room_after = sum(room)
-        for shard in range(n_shards):
-            room_after -= room[shard]
-            matrix[part, shard] = n_sent = _hypergeometric(room[shard], room_after, n_left, generator)
-            room[shard], n_left = room[shard] - n_sent, n_left - n_sent
-    return matrix
+
+    def deal(sizes: list[int], room: np.ndarray) -> list[np.ndarray]:
+        """Share the room in the shards between the two halves of some parts, and so on down."""
+        if len(sizes) == 1:
+            return [room]
+        half = len(sizes) // 2
+        taken = _take(room, sum(sizes[:half]), generator)
+        return deal(sizes[:half], taken) + deal(sizes[half:], room - taken)
+
+    room = share + (np.arange(n_shards) < n_odd)
+    return np.array(deal(part_sizes, room) if part_sizes else [], np.int64).reshape(-1, n_shards)
+
+
+def _take(room: np.ndarray, n_rows: int, generator: np.random.Generator) -> np.ndarray:
+    """How many of `n_rows` land in each shard, if they take its free places at random."""
+    room_after = int(room.sum())
+    if room_after < _NUMPY_POPULATION:
+        return generator.multivariate_hypergeometric(room, n_rows)
+    taken = np.zeros_like(room)
+    for shard, n_free in enumerate(room.tolist()):
+        room_after -= n_free
+        taken[shard] = n_sent = _hypergeometric(n_free, room_after, n_rows, generator)
+        n_rows -= n_sent
+    return taken
 
 
 def _hypergeometric(n_good: int, n_bad: int, n_drawn: int, generator: np.random.Generator) -> int:
-    """One draw, by inversion. NumPy's own sampler stops at a population of 10^9."""
+    """One draw from a population of any size, by inversion."""
     least, most = max(0, n_drawn - n_bad), min(n_drawn, n_good)
     if least == most:
         return least

@@ -13,7 +13,9 @@ from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import documents, odd_rows
 
 
-def test_the_counts_follow_the_hypergeometric_law():
+@pytest.mark.parametrize("numpy_population", [0, 10**9])
+def test_the_counts_follow_the_hypergeometric_law(monkeypatch, numpy_population):
+    monkeypatch.setattr(sharding, "_NUMPY_POPULATION", numpy_population)
     drawn = Counter(communication_matrix([5, 0, 4, 3], 3, seed)[2, 1] for seed in range(3000))
     for count in range(5):
         chance = math.comb(4, count) * math.comb(8, 4 - count) / math.comb(12, 4)
