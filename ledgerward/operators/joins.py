@@ -1,9 +1,11 @@
 """Joins that hold up when one key has a large share of the rows."""
 
+import re
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from ledgerward.session import shuffle_partitions
 from ledgerward.workspace import Stored, cut_lineage, store
@@ -120,7 +122,7 @@ def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataF
         marked = side.withColumn("_key", key_hash).join(hot_keys, "_key", "left")
         return marked.withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
 
-    one_salt = F.pmod(F.xxhash64(*rows.columns), F.col("_pieces"))
+    one_salt = F.pmod(F.xxhash64(*map(hashable, rows.schema)), F.col("_pieces"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     return (
         with_pieces(rows).select(*rows.columns, one_salt.alias("_salt")),
@@ -128,6 +130,12 @@ def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataF
     )
 
 
+def hashable(field: StructField) -> Column:
+    """A column as Spark's hash functions take it: one that holds a map or a variant as text."""
+    is_refused = re.search(r"map<|(^|[:<])variant($|[,>])", field.dataType.simpleString())
+    return F.col(field.name).cast("string") if is_refused else F.col(field.name)
+
+
 def _key_hash(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Column:
     """A hash of the key that agrees on both sides, also where one side has a narrower type."""
     widest = rows.select(*on).union(table.select(*on)).schema

@@ -96,13 +96,13 @@ class TestJoins:
 
     @pytest.mark.parametrize("how", ["inner", "left"])
     def test_a_sparse_lookup_gives_the_rows_of_a_plain_one(self, spark, either_path, how):
-        rows = spark.range(6000).select("id", F.when(F.col("id") % 3 > 0, F.col("id").cast("int")).alias("key"))
+        rows = spark.range(6000).selectExpr("id", "if(id % 3 > 0, int(id), null) as key")
         values = {None: -1, **{key: 2 * key for key in range(0, 60_000, 7)}}
         table = small_table(spark, values.items(), "key bigint, value bigint")
         expected = [(*row, values.get(row[1])) for row in tuples(rows) if how == "left" or row[1] in values]
         assert_same_rows(joins.sparse_lookup_join(rows, table, ["key"], how), expected)
 
-    @pytest.mark.parametrize(("n_keys", "n_moved"), [(1000, range(1000, 1100)), (30_000, range(8000, 10_001))])
+    @pytest.mark.parametrize(("n_keys", "n_moved"), [(1000, range(1000, 1100)), (30_000, [10_000])])
     def test_a_sparse_lookup_moves_only_the_matches_until_its_filter_is_full(
         self, spark, large_table_paths, tmp_path, n_keys, n_moved
     ):
@@ -113,6 +113,10 @@ class TestJoins:
         result = joined.select("found", (F.input_file_name() == "").alias("moved")).toPandas()
         assert (len(result), result.found.count()) == (10_000, 1000) and result.moved.sum() in n_moved
 
+    def test_rows_with_maps_and_variants_can_be_salted(self, spark, large_table_paths):
+        rows = spark.range(60).selectExpr("id % 2 id", "map(id, 1) tags", "array(parse_json('1')) raw")
+        assert joins.lookup_join(rows, spark.range(2), ["id"]).count() == 60
+
     def test_long_text_counts_against_a_broadcast(self, spark):
         table = small_table(spark, [(1, "x" * 5000)], "id bigint, text string")
         with session_settings(spark, {joins.BROADCAST_SETTING: "1000"}):
