@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ledgerward.llm.hamming import SignatureLayout, near_blocks, shared_buckets
 from ledgerward.llm.tables import (
     Materialize,
+    content_hash,
     join_totals,
     materialize,
     scratch_tables,
@@ -81,16 +82,20 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each class, with all its columns. Rows without an id all stay."""
+    """Keep one row of each class, with all its columns. Rows without an id all stay.
+
+    If several rows have the id that is kept, a hash of their content chooses, never their order.
+    """
     classes = near_duplicate_components(docs, similarity).where(F.isnotnull("doc_id"))
     by_id = classes.groupBy(F.col("doc_id").alias("key")).agg(
         F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows")
     )
     exceptions = by_id.where(~F.col("kept") | (F.col("n_rows") > 1)).drop("n_rows")
     decided = with_decisions(docs, F.col("doc_id"), exceptions, "left")
-    stay = decided.where(F.isnull("kept"))
+    stay = decided.where(F.isnull("kept")).select("row")
     if not exceptions.where("kept").isEmpty():
-        stay = stay.unionByName(decided.where("kept").dropDuplicates(["key"]))
+        chosen = decided.where("kept").groupBy("key").agg(F.min_by("row", content_hash(decided)))
+        stay = stay.union(chosen.drop("key"))
     return stay.select("row.*")
 
 

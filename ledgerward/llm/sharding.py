@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerward.llm.tables import packed
+from ledgerward.llm.tables import content_hash, packed
 from ledgerward.session import shuffle_partitions
 
 # These bound the matrix, and with it all that is collected or broadcast here.
@@ -48,7 +48,7 @@ def shuffle_into_shards(
 
     # Rows are numbered in a fixed order first, so that equal rows get different random keys.
     in_part = Window.partitionBy("part")
-    numbered = parts.withColumn("number", F.row_number().over(in_part.orderBy(_content_hash(parts))))
+    numbered = parts.withColumn("number", F.row_number().over(in_part.orderBy(content_hash(parts))))
     at_random = in_part.orderBy(F.xxhash64(salt, "part", "number"), "number")
     permuted = numbered.withColumn("rank", F.row_number().over(at_random) - 1)
     n_pieces = math.ceil(n_parts / n_shards)
@@ -135,18 +135,10 @@ def _in_parts(
     # Equal rows are folded before the shuffle, and unfolded with a number that tells them apart.
     is_crowded = F.col("part").isin(crowded)
     copies = _counted_out(parts.where(is_crowded).groupBy("row").count(), F.col("count"))
-    dealt = copies.select("row", part_of(_content_hash(parts), "rank"))
+    dealt = copies.select("row", part_of(content_hash(parts), "rank"))
     return with_sizes(parts.where(~is_crowded).union(dealt))
 
 
-def _content_hash(parts: DataFrame) -> Column:
-    """A hash of `row`. Spark hashes no maps, so a row with one is hashed as text."""
-    has_map = "map<" in parts.schema["row"].dataType.simpleString()
-    content = F.col("row").cast("string") if has_map else F.col("row")
-    null_fields = (F.isnull(F.col("row")[name]) for name in parts.schema["row"].dataType.names)
-    return F.xxhash64(content, *null_fields)
-
-
 def _counted_out(rows: DataFrame, count: Column) -> DataFrame:
     """Each row `count` times, with a `rank` from 0. A large count is spread over the tasks."""
     last = count - 1

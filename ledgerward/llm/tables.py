@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerward.operators.joins import lookup_join, sparse_lookup_join
+from ledgerward.operators.joins import hashable, lookup_join, sparse_lookup_join
 from ledgerward.workspace import cut_lineage, scratch_folder, temporary_folder
 
 Materialize = Callable[[DataFrame], DataFrame]
@@ -77,6 +77,12 @@ def packed(rows: DataFrame) -> Column:
     return F.struct(rows["*"]).alias("row")
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of the packed `row` that also tells which of its fields are null."""
+    null_fields = (F.isnull(F.col("row")[name]) for name in rows.schema["row"].dataType.names)
+    return F.xxhash64(hashable(rows.schema["row"]), *null_fields)
+
+
 def with_decisions(docs: DataFrame, key: Column, decisions: DataFrame, how: str = "inner") -> DataFrame:
     """Pack each document into `row`, and add the one row of `decisions` that has its `key`.
 
