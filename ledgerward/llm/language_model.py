@@ -1,14 +1,17 @@
 """A probabilistic suffix tree over words (after Ron, Singer and Tishby, Machine Learning 1996).
 
-The root knows every word of the training texts. That vocabulary grows with the corpus and stays a
-table. Deeper nodes are contexts that are frequent enough to test, and whose next word diverges from
-what their suffix predicts. At most `1 / min_share` sequences of each length can be that frequent,
-so this part has a size bound whatever the corpus, and travels with the tasks.
+The root knows every word of the training texts. Deeper nodes are contexts that occur often enough to
+test, and whose next word diverges from what their suffix predicts. All of this grows with the corpus
+and stays in tables.
+
+The fitted tree is stored as what each sequence of tokens changes against its suffix. These changes
+telescope, so a text's score is a sum over its sequences, which can be looked up in any order.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,80 +19,71 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerward.llm.tables import materialize, scratch_tables, utf8_bytes
-from ledgerward.llm.texts import Texts, as_lists, in_chunks
+from ledgerward.llm.tables import Materialize, materialize, scratch_tables, utf8_bytes
+from ledgerward.llm.texts import Texts, as_lists, in_chunks, mix, owners, places, run_starts
 
 # The hash of the empty word, which no text contains.
 _END = 0
 _KEYS_PER_TALLY = 1 << 21
 _ROWS_PER_BATCH = 1 << 17
+_WEIGHTS = ("known", "base", "gain", "depth")
+# A Bloom filter is a table of 64-bit cells. One that is full lets more keys pass, and loses none.
+_KEYS_PER_CELL, _MOST_CELLS, _BITS_PER_KEY = 4, 1 << 22, 3
 
 
 @dataclass(frozen=True)
-class Level:
-    """The frequent sequences of one length: each is a context followed by a word.
+class SuffixTree:
+    """A fitted model, whose `weights` tell what each occurrence of a sequence adds to a text's sums.
 
-    A word's key is its hash. A longer sequence's key joins the numbers, in the level before, of its
-    context and of its suffix. `log_prob` is the model's log10 probability of the word after the
-    context. `is_state` and `log_backoff` go by context: whether the tree retains it, and by what
-    factor it then scales its suffix's probability of the words that are not listed.
+    A sequence has a hash as its `key`, and occurred `n` times. A word adds 1 to `known`, and to `base`
+    its log10 odds against the unknown word. A state adds its log10 backoff factor to `gain`, and to
+    `depth` how much longer it is than the next shorter state. A state with a word that it lists adds
+    to `gain` what turns the backed-off probability of that word into the state's own.
     """
 
-    keys: pd.Index
-    counts: np.ndarray
-    log_prob: np.ndarray
-    is_state: np.ndarray | None = None
-    log_backoff: np.ndarray | None = None
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """A fitted model: the whole `vocabulary` (`key`, `n`), and the `levels` from the root down."""
-
-    vocabulary: DataFrame
+    weights: DataFrame
     n_tokens: int
-    pseudo_count: float
-    log_total: float
-    levels: Sequence[Level]
+    log_unknown: float
+    max_depth: int
 
 
 def fit_suffix_tree(
-    docs: DataFrame,
-    max_depth: int = 3,
-    min_share: float = 2e-6,
-    min_count: int = 5,
-    pseudo_count: float = 0.1,
-    discount: float = 0.75,
+    docs: DataFrame, max_depth: int = 3, min_count: int = 5, pseudo_count: float = 0.1, discount: float = 0.75
 ) -> SuffixTree:
     """Learn from every `text`, one pass for each depth.
 
-    Tokens are the words between ASCII white space, with A-Z in lower case and told apart by 64-bit
-    hashes, and then one end token; a null or empty text has only that. Repeated rows count again.
-    Without any rows, the model gives every token the probability 1 of the unknown word.
+    Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token; a
+    null or empty text has only that. Words and sequences are told apart by 64-bit hashes. Repeated rows
+    count again. Without any rows, the model gives every token the probability 1 of the unknown word.
 
-    A sequence is tested if it makes up `min_share` of the tokens and occurs `min_count` times. A
-    context is retained if its count times its Kullback-Leibler divergence from its suffix pays for
-    its parameters by the Bayesian information criterion. The root adds `pseudo_count` to every word
-    and to the unknown word; other states subtract `discount` and pass the rest on to their suffix.
+    A sequence is tested if it occurs `min_count` times, however large the corpus is. A context is
+    retained if its count times its Kullback-Leibler divergence from its suffix pays for its parameters
+    by the Bayesian information criterion. The root adds `pseudo_count` to every word and to the
+    unknown word; other states subtract `discount` and pass the rest on to their suffix.
     """
-    if not 0 < discount < min_count or min_share <= 0 or pseudo_count <= 0:
+    if not 0 < discount < min_count or pseudo_count <= 0:
         raise ValueError("all settings must be positive, and discount must be below min_count")
-    texts = docs.select(utf8_bytes("text"))
-    vocabulary = materialize(_count(texts, lambda tokens, bounds: tokens))
-    n_words, n_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    log_total = math.log10(n_tokens + pseudo_count * (n_words + 1))
-    least = max(min_count, math.ceil(min_share * n_tokens))
-
-    keys, counts = _frequent(vocabulary, least)
-    levels = (Level(keys, counts, np.log10(counts + pseudo_count) - log_total),)
-    while len(levels) <= max_depth and len(levels[-1].keys):
-        extended = _count(texts, lambda tokens, bounds, known=levels: _extensions(known, tokens, bounds))
-        keys, counts = _frequent(extended, least)
-        levels += (_test_contexts(levels[-1], keys, counts, discount, math.log(n_tokens) / 2),)
-    return SuffixTree(vocabulary, n_tokens, pseudo_count, log_total, levels)
-
-
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    texts, n = docs.select(utf8_bytes("text")), F.col("n")
+    with scratch_tables(docs.sparkSession, "suffix-tree") as keep:
+        vocabulary = keep(_count_words(texts))
+        totals = F.count("*"), F.coalesce(F.sum(n), F.lit(0)), F.count_if(n >= min_count)
+        n_words, n_tokens, n_frequent = vocabulary.agg(*totals).first()
+        total = n_tokens + pseudo_count * (n_words + 1)
+        parts = [vocabulary.withColumns(_weights(known=F.lit(1), base=F.log10(n / pseudo_count + 1)))]
+        root = {"prob": (n + pseudo_count) / total, "depth": F.lit(0)}
+        level, depth = vocabulary.where(n >= min_count).withColumns(root), 0
+        while depth < max_depth and n_frequent:
+            depth += 1
+            counts = keep(_count_sequences(texts, depth + 1, _bloom_filter(level, n_frequent), min_count))
+            level, changes = _test_contexts(level, counts, depth, discount, math.log(n_tokens) / 2, keep)
+            parts.append(changes)
+            n_frequent = counts.count()
+        by_key = reduce(DataFrame.unionByName, parts).groupBy("key")
+        weights = by_key.agg(F.max(n).alias("n"), *(F.sum(name).alias(name) for name in _WEIGHTS))
+        return SuffixTree(materialize(weights), n_tokens, math.log10(pseudo_count / total), depth)
+
+
+def score_texts(docs: DataFrame, tree: SuffixTree, n_shipped: int = 500_000) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `mean_depth`.
 
     `score` is the log10 probability of the whole text, with each token predicted by the longest
@@ -97,33 +91,40 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     uses the root alone. A null text is empty. Ids may be null or repeat, as each row is scored
     by itself. No rows give no rows, and other columns are ignored.
 
-    A word that is too rare for the levels only ever gets its root probability times a factor. So
-    the tasks add up everything else, and the counts of the rare words are joined in afterwards.
+    The weights of up to `n_shipped` frequent sequences travel with the tasks, and all others are
+    joined in afterwards. That number trades memory for shuffling, and does not change the result.
     """
-    levels, id_type = tree.levels, docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_tokens bigint, base double, score double, depth bigint, rare array<bigint>"
+    least, n_rare = _shipping_floor(tree.weights, n_shipped)
+    shipped = tree.weights.where(F.col("n") >= least).drop("n").toArrow().combine_chunks()
+    rare_weights = tree.weights.where(F.col("n") < least)
+    rare, longest = _bloom_filter(rare_weights, n_rare), tree.max_depth + 1
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    sums = ", ".join(f"{name} double" for name in _WEIGHTS)
+    schema = f"doc_id {id_type}, n_tokens bigint, {sums}, rare array<bigint>"
     texts = docs.select("doc_id", utf8_bytes("text"))
-    walked = texts.mapInArrow(lambda batches: _walk(batches, levels), schema)
+    walked = texts.mapInArrow(lambda batches: _walk(batches, shipped, rare, longest), schema)
     with scratch_tables(docs.sparkSession, "language-model") as keep:
-        partial = keep(walked.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
-        rare_words = partial.select("row", F.explode("rare").alias("key"))
-        seen = rare_words.join(tree.vocabulary, "key")
-        gains = seen.groupBy("row").agg(
-            F.count("*").alias("n_seen"), F.sum(F.log10(F.col("n") / tree.pseudo_count + 1)).alias("gain")
-        )
-        as_unknown = F.col("n_rare") * (math.log10(tree.pseudo_count) - tree.log_total)
-        rare_score = as_unknown + F.coalesce("gain", F.lit(0.0))
-        scores = partial.join(gains, "row", "left").select(
+        partial = keep(walked.withColumn("row", F.monotonically_increasing_id()))
+        seen = partial.select("row", F.explode("rare").alias("key")).join(rare_weights, "key")
+        rest = seen.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in _WEIGHTS))
+        known, base, gain, depth = (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0)) for name in _WEIGHTS)
+        base_score = base + F.col("n_tokens") * tree.log_unknown
+        scores = partial.join(rest, "row", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_tokens") - F.col("n_rare") + F.coalesce("n_seen", F.lit(0))).alias("n_known"),
-            (F.col("base") + rare_score).alias("base_score"),
-            (F.col("score") + rare_score).alias("score"),
-            (F.col("depth") / F.col("n_tokens")).alias("mean_depth"),
+            known.cast("bigint").alias("n_known"),
+            base_score.alias("base_score"),
+            (base_score + gain).alias("score"),
+            (depth / F.col("n_tokens")).alias("mean_depth"),
         )
         return materialize(scores)
 
 
+def _weights(**given) -> dict:
+    """All weight columns, with 0 for those that are not given."""
+    return {name: given.get(name, F.lit(0)).cast("double") for name in _WEIGHTS}
+
+
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The token hashes of all texts, and the bounds between the texts."""
     texts = Texts(column, lower_ascii=True)
@@ -132,99 +133,162 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.bounds + np.arange(len(words.bounds))
 
 
-def _count(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """Count the keys that a function draws from the tokens. Tasks add up theirs before the shuffle."""
+def _key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The key of a sequence, from the keys of all its tokens but the last and all but the first."""
+    return mix(mix(context.view(np.uint64)) + suffix.view(np.uint64)).view(np.int64)
 
-    def tallied(held: list[np.ndarray]) -> list[pa.RecordBatch]:
-        columns = np.unique(np.concatenate(held), return_counts=True)
-        return pa.table(list(columns), names=["key", "n"]).to_batches(_ROWS_PER_BATCH)
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for chunk in in_chunks(batches):
-            held.append(keys_of(*_tokens(chunk["text"])))
-            if sum(map(len, held)) >= _KEYS_PER_TALLY:
-                yield from tallied(held)
-                held = []
-        if held:
-            yield from tallied(held)
+def _sequences(tokens: np.ndarray, longest: int) -> list[np.ndarray]:
+    """For each length from 1, the keys of the sequences that end at each token, also across texts."""
+    keys = [tokens]
+    while len(keys) < longest:
+        keys.append(_key(np.roll(keys[-1], 1), keys[-1]))
+    return keys
 
-    return texts.mapInArrow(tally, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
+def _bloom_filter(table: DataFrame, n_keys: int) -> np.ndarray:
+    """A filter of a table's `key`. A key's low bits choose the bits that it sets, the next ones the cell."""
+    cells = np.zeros(min(1 << (n_keys // _KEYS_PER_CELL).bit_length(), _MOST_CELLS), np.int64)
+    bits = (f"shiftleft(1L, int(shiftright(key, {6 * no}) & 63))" for no in range(_BITS_PER_KEY))
+    cell = F.shiftright("key", 6 * _BITS_PER_KEY).bitwiseAND(len(cells) - 1).cast("int")
+    filled = table.groupBy(cell.alias("cell")).agg(F.bit_or(F.expr(" | ".join(bits))).alias("bits")).toArrow()
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return cells
 
-def _frequent(counts: DataFrame, least: int) -> tuple[pd.Index, np.ndarray]:
-    """Fetch the keys with at least a count; there are at most `n_tokens / least` of them."""
-    table = counts.where(F.col("n") >= least).toArrow().sort_by("key")
-    return pd.Index(table["key"].to_numpy()), table["n"].to_numpy()
 
+def _passes(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be in a Bloom filter."""
+    found = cells[(keys >> 6 * _BITS_PER_KEY) & (len(cells) - 1)]
+    bits = (found >> ((keys >> 6 * no) & 63) for no in range(_BITS_PER_KEY))
+    return reduce(np.bitwise_and, bits, 1).astype(bool)
 
-def _longer(level: Level, found: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Step from the level's sequences that end at each token (-1: none) to those one token longer.
 
-    Gives each token's context, the tokens at which context and suffix are both frequent, and the
-    keys there. No other sequence can be frequent.
-    """
-    contexts = np.roll(found, 1)
-    contexts[bounds[:-1]] = -1
-    ends = np.flatnonzero((contexts >= 0) & (found >= 0))
-    return contexts, ends, contexts[ends] * len(level.keys) + found[ends]
+def _gathered(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join arrays along their last axis into ones that are worth a tally."""
+    held = []
+    for array in arrays:
+        held.append(array)
+        if sum(each.size for each in held) >= _KEYS_PER_TALLY:
+            joined, held = np.hstack(held), []
+            yield joined
+    if held:
+        yield np.hstack(held)
+
 
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Each token's `key` and count `n`. Tasks add up theirs before the shuffle."""
 
-def _descend(levels: Sequence[Level], tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-    """For each level, each token's context and the sequence that ends with it, by number or as -1."""
-    found = levels[0].keys.get_indexer(tokens)
-    yield None, found
-    for shorter, level in zip(levels, levels[1:], strict=False):
-        contexts, ends, keys = _longer(shorter, found, bounds)
-        found = np.full(len(tokens), -1)
-        found[ends] = level.keys.get_indexer(keys)
-        yield contexts, found
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _gathered(_tokens(chunk["text"])[0] for chunk in in_chunks(batches)):
+            columns = np.unique(tokens, return_counts=True)
+            yield from pa.table(list(columns), names=["key", "n"]).to_batches(_ROWS_PER_BATCH)
 
+    return texts.mapInArrow(tally, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
-def _extensions(levels: Sequence[Level], tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    *_, (_, found) = _descend(levels, tokens, bounds)
-    return _longer(levels[-1], found, bounds)[2]
 
+def _count_sequences(texts: DataFrame, length: int, shorter: np.ndarray, least: int) -> DataFrame:
+    """The `context`, `suffix`, `n` and `key` of every sequence of a length that occurs `least` times.
 
-def _test_contexts(
-    shorter: Level, keys: pd.Index, counts: np.ndarray, discount: float, price: float
-) -> Level:
-    """Smooth each context's distribution, and retain it if it gains `price` for each listed word."""
-    context, suffix = np.divmod(keys.to_numpy(), len(shorter.keys))
+    Its context and its suffix occur as often, so both pass the filter of the frequent `shorter` ones.
+    """
 
-    def by_context(values: np.ndarray) -> np.ndarray:
-        return np.bincount(context, values, len(shorter.keys))
+    def candidates(chunk: pa.RecordBatch) -> np.ndarray:
+        tokens, bounds = _tokens(chunk["text"])
+        keys = _sequences(tokens, length - 1)[-1]
+        passes = _passes(shorter, keys)
+        ends = np.flatnonzero(passes & np.roll(passes, 1) & (places(bounds) >= length - 1))
+        return np.stack([keys[ends - 1], keys[ends]])
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for context, suffix in _gathered(map(candidates, in_chunks(batches))):
+            keys = _key(context, suffix)
+            order = np.argsort(keys)
+            starts = run_starts(keys[order])
+            firsts, counts = order[starts], np.diff(starts, append=len(keys))
+            # Equal contexts side by side compress well in the shuffle.
+            grouped = np.argsort(context[firsts])
+            table = pa.table({"context": context[firsts], "suffix": suffix[firsts], "n": counts})
+            yield from table.take(grouped).to_batches(_ROWS_PER_BATCH)
+
+    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _key(batch["context"].to_numpy(), batch["suffix"].to_numpy())
+            yield pa.record_batch([*batch.columns, keys], names=[*batch.column_names, "key"])
+
+    schema = "context bigint, suffix bigint, n bigint"
+    counts = texts.mapInArrow(tally, schema).groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= least).mapInArrow(with_keys, f"{schema}, key bigint")
 
-    own, inherited = (counts - discount) / shorter.counts[context], 10 ** shorter.log_prob[suffix]
-    backoff = (1 - by_context(own)) / (1 - by_context(inherited))
-    n_unlisted = shorter.counts - by_context(counts)
-    divergence = by_context(counts * np.log(own / inherited)) + n_unlisted * np.log(backoff)
-    is_state = divergence > price * by_context(np.ones(len(counts)))
-    log_prob = np.log10(np.where(is_state[context], own, inherited))
-    return Level(keys, counts, log_prob, is_state, np.where(is_state, np.log10(backoff), 0.0))
 
+def _test_contexts(
+    shorter: DataFrame, counts: DataFrame, depth: int, discount: float, price: float, keep: Materialize
+) -> tuple[DataFrame, DataFrame]:
+    """Smooth each context's distribution, and retain it if it gains `price` for each listed word.
 
-def _walk(batches: Iterator[pa.RecordBatch], levels: Sequence[Level]) -> Iterator[pa.RecordBatch]:
-    """Each text's scores without the root probabilities of its `rare` words, which are listed."""
+    Gives the next level, and the weights of its states and their words. A level has each sequence's
+    `key` and `n`, the model's `prob` of its last word, and the `depth` of the state that predicts it.
+    """
+    as_context = shorter.select("key", "n").toDF("context", "n_context")
+    as_suffix = shorter.select("key", "prob", "depth").toDF("suffix", "inherited", "suffix_depth")
+    followers = keep(counts.join(as_suffix, "suffix").drop("suffix").join(as_context, "context"))
+    n, n_context, inherited = F.col("n"), F.col("n_context"), F.col("inherited")
+    own = (n - discount) / n_context
+
+    n_unlisted, n_listed = n_context - F.sum(n), F.count("*")
+    backoff = (n_unlisted + discount * n_listed) / n_context / (1 - F.sum(inherited))
+    divergence = F.sum(n * F.log(own / inherited)) + n_unlisted * F.log(backoff)
+    tested = followers.groupBy("context", "n_context").agg(
+        (divergence > price * n_listed).alias("is_state"),
+        F.log10(backoff).alias("log_backoff"),
+        (depth - F.max("suffix_depth")).alias("step"),
+    )
+    states = keep(tested.where("is_state"))
+
+    is_state, log_backoff = F.col("is_state"), F.col("log_backoff")
+    level = keep(
+        followers.join(states.drop("n_context"), "context", "left").select(
+            "key",
+            "n",
+            F.when(is_state, own).otherwise(inherited).alias("prob"),
+            F.when(is_state, depth).otherwise(F.col("suffix_depth")).alias("depth"),
+            (F.log10(own / inherited) - log_backoff).alias("change"),
+        )
+    )
+    of_words = level.where(F.isnotnull("change")).withColumns(_weights(gain=F.col("change")))
+    of_states = states.withColumns(_weights(gain=log_backoff, depth=F.col("step")))
+    of_states = of_states.select("context", "n_context", *_WEIGHTS)
+    return level, of_words.select("key", "n", *_WEIGHTS).union(of_states)
+
+
+def _shipping_floor(weights: DataFrame, n_shipped: int) -> tuple[int, int]:
+    """The lowest count that no more than `n_shipped` sequences reach, and how many lie below it."""
+    histogram = weights.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    counts, sizes = histogram["n"].to_numpy(), histogram["count"].to_numpy()
+    is_rare = sizes.cumsum() > n_shipped
+    return int(counts[is_rare].max(initial=0)) + 1, int(sizes[is_rare].sum())
+
+
+def _walk(
+    batches: Iterator[pa.RecordBatch], shipped: pa.Table, rare: np.ndarray, longest: int
+) -> Iterator[pa.RecordBatch]:
+    """Each text's sums of the shipped weights, and its other sequences that pass the filter `rare`."""
+    index = pd.Index(shipped["key"].to_numpy())
+    weights = {name: shipped[name].to_numpy() for name in _WEIGHTS}
     for chunk in in_chunks(batches):
         tokens, bounds = _tokens(chunk["text"])
-        steps = _descend(levels, tokens, bounds)
-        _, words = next(steps)
-        base = np.append(levels[0].log_prob, 0.0)[words]
-        log_prob, state_depth = base.copy(), np.zeros(len(tokens), np.int64)
-        for depth, (level, (contexts, found)) in enumerate(zip(levels[1:], steps, strict=True), start=1):
-            in_state = np.flatnonzero(np.append(level.is_state, False)[contexts])
-            listed = in_state[found[in_state] >= 0]
-            state_depth[in_state] = depth
-            log_prob[in_state] += level.log_backoff[contexts[in_state]]
-            log_prob[listed] = level.log_prob[found[listed]]
-        rare = np.flatnonzero(words < 0)
-        sums = {"base": base, "score": log_prob, "depth": state_depth}
+        in_one_text = places(bounds)[:, None] >= np.arange(longest)
+        keys = np.column_stack(_sequences(tokens, longest))[in_one_text]
+        text = np.repeat(owners(bounds), np.minimum(places(bounds) + 1, longest))
+        found = index.get_indexer(keys)
+        hits, missed = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
+        listed = missed[_passes(rare, keys[missed])]
+        owner, entry = text[hits], found[hits]
+        sums = {name: np.bincount(owner, values[entry], chunk.num_rows) for name, values in weights.items()}
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": np.diff(bounds),
-                **{name: np.add.reduceat(values, bounds[:-1]) for name, values in sums.items()},
-                "rare": as_lists(tokens[rare], np.searchsorted(rare, bounds)),
+                **{name: values.astype(np.float64) for name, values in sums.items()},
+                "rare": as_lists(keys[listed], np.searchsorted(text[listed], np.arange(len(bounds)))),
             }
         )

@@ -74,6 +74,28 @@ def test_scores_equal_those_of_a_plain_tree_whose_distributions_add_up(spark, tr
     assert_same_rows(scores, [(doc_id, *plain.scores(text)) for doc_id, text, *_ in rows])
 
 
+@pytest.mark.parametrize("n_shipped", [0, 20, 500_000])
+def test_joined_states_score_like_shipped_ones(spark, training, tree, n_shipped):
+    plain, rows = PlainTree(training, least=5), numbered([*map(patterned, range(140, 170)), None, "f"])
+
+    def mean_depth(text) -> float:
+        words = words_of(text)
+        histories = [tuple(words[:at]) for at in range(len(words) + 1)]
+        states = [[each[-n:] for n in (1, 2, 3) if each[-n:] in plain.states] for each in histories]
+        return sum(max(map(len, each), default=0) for each in states) / len(histories)
+
+    expected = [(doc_id, *plain.scores(text), mean_depth(text)) for doc_id, text, *_ in rows]
+    assert_same_rows(score_texts(documents(spark, rows), tree, n_shipped), expected)
+
+
+def test_a_phrase_seen_five_times_is_learned_among_millions_of_tokens(spark):
+    texts = ["a " * 100_000] * 30 + ["open sesame"] * 5
+    tree = fit_suffix_tree(documents(spark, numbered(texts)))
+    (row,) = score_texts(documents(spark, numbered(["open sesame"])), tree).collect()
+    assert row.score == pytest.approx(math.log10(5.1 / (tree.n_tokens + 0.5) * (4.25 / 5) ** 2))
+    assert row.mean_depth == pytest.approx(2 / 3)
+
+
 def test_contexts_help_on_unseen_text_and_hurt_on_reversed_text(spark, tree):
     unseen = patterned(1000)
     rows = numbered([unseen, " ".join(reversed(unseen.split()))])
