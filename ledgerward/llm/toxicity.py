@@ -12,10 +12,10 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerward.llm.tables import scratch_tables
+from ledgerward.llm.tables import Materialize, scratch_tables
 from ledgerward.llm.texts import Texts, bounds_of, in_chunks, owners, run_starts
 from ledgerward.llm.transducers import FEATURES, Machine, Symbol, clause_grammar
 from ledgerward.operators.joins import sparse_lookup_join
@@ -73,16 +73,16 @@ def fit_toxicity(
     labels: DataFrame,
     min_documents: int = 3,
     min_precision: float = 0.7,
-    max_terms: int = 20_000,
     sample_documents: int = 100_000,
     sample_clauses: int = 500_000,
 ) -> ToxicityModel:
     """Learn from the `text` of the documents for whose `doc_id` the labels give `toxic` (0 or 1).
 
-    Terms are counted over all labelled documents. One is a candidate if `min_documents` toxic ones
-    have it, and these are `min_precision` of all that do; the model holds the `max_terms` best at
-    most. Only the grammar's ten weights are fitted on a sample: about `sample_documents` of the
-    labelled documents, and of their matched clauses no more than `sample_clauses`.
+    Terms are counted over all labelled documents, and equal texts with the same label count once. A
+    term is a candidate if `min_documents` toxic ones have it, and these are `min_precision` of all
+    that do; the model holds every candidate that stands on its own. Only the grammar's ten weights
+    are fitted on a sample: about `sample_documents` of the labelled documents, and of their matched
+    clauses no more than `sample_clauses`.
 
     Null ids and labels are ignored, and an id with both labels is toxic. Without both toxic and
     clean documents, no insult is learned and the weights stay as they are.
@@ -91,12 +91,14 @@ def fit_toxicity(
     by_id = known.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
     joined = sparse_lookup_join(docs.select("doc_id", "text"), by_id, ["doc_id"])
     with scratch_tables(docs.sparkSession, "toxicity") as keep:
-        examples = keep(joined.select(F.xxhash64("doc_id").alias("draw"), _valid_text(), "toxic"))
+        distinct = joined.groupBy(_valid_text(), "toxic").agg(F.xxhash64(F.min("doc_id")).alias("draw"))
+        examples = keep(distinct.withColumn("example", F.monotonically_increasing_id()))
         n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
         if not 0 < n_toxic < n_all:
             return ToxicityModel({})
         candidates = _candidate_terms(examples, min_documents, max(min_precision, n_toxic / n_all))
-        model = _credited_terms(examples, candidates.limit(max_terms).toArrow(), min_documents, n_all)
+        uses = _candidate_uses(examples.where("toxic"), candidates, keep)
+        model = _credited_terms(uses, min_documents, n_toxic, n_all)
         sample = examples.where(F.pmod("draw", F.lit(n_all)) < sample_documents)
         return replace(model, weights=_fit_weights(sample, model, sample_clauses))
 
@@ -167,13 +169,12 @@ class _Words:
 
 
 def _candidate_terms(examples: DataFrame, min_documents: int, min_precision: float) -> DataFrame:
-    """Terms with `n_toxic` and `n_clean` documents, by falling `strength`: their smoothed log-odds."""
+    """Terms with `n_toxic` and `n_clean` documents, and their `strength`: the smoothed log-odds."""
     tallies = examples.mapInArrow(_tally_terms, "term string, n_toxic bigint, n_clean bigint")
     counts = tallies.groupBy("term").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
     likely = counts.where((n_toxic >= min_documents) & (n_toxic >= min_precision * (n_toxic + n_clean)))
-    rated = likely.withColumn("strength", F.log((n_toxic + 1) / (n_clean + 1)))
-    return rated.orderBy(F.desc("strength"), F.col("term").endswith("*"), F.length("term").desc(), "term")
+    return likely.withColumn("strength", F.log((n_toxic + 1) / (n_clean + 1)))
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,36 +192,48 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": encoded.dictionary, "n_toxic": n_toxic, "n_clean": n_clean})
 
 
-def _credited_terms(examples: DataFrame, candidates: pa.Table, least: int, n_all: int) -> ToxicityModel:
-    """Credit each toxic document to its best candidate, and keep the terms that stand on their own.
+def _candidate_uses(examples: DataFrame, candidates: DataFrame, keep: Materialize) -> DataFrame:
+    """Each `example` with the best `candidate` of each of its words: a struct that sorts the best first."""
 
-    A term's support is the documents credited to it; for a convincing one, all of its documents but
-    those of its main rival. That removes the harmless words that merely occur beside an insult,
-    as in many copies of one text.
-    """
-    ranked = candidates["term"].combine_chunks()
+    def terms_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, _TALLY_BYTES):
+            words = _Words(chunk["text"])
+            for having, terms in words.terms():
+                yield pa.record_batch({"word": words.distinct.take(having), "term": terms})
 
-    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             words = _Words(chunk["text"])
-            by_text = np.split(words.best_terms(ranked), words.spans.bounds[1:-1])
-            places = [np.union1d(each, [len(ranked)]) for each in by_text]
-            best = np.repeat([each[0] for each in places], list(map(len, places)))
-            yield pa.record_batch({"place": np.concatenate(places), "best": best})
+            uses = np.unique(words.codes.astype(np.int64) * chunk.num_rows + owners(words.spans.bounds))
+            word, text = np.divmod(uses, chunk.num_rows)
+            yield pa.record_batch({"example": chunk["example"].take(text), "word": words.distinct.take(word)})
+
+    order = -F.col("strength"), F.col("term").endswith("*"), -F.length("term"), "term"
+    ranked = candidates.select("term", F.struct(*order, "strength", "n_toxic", "n_clean").alias("candidate"))
+    terms = keep(examples.mapInArrow(terms_of_words, "word string, term string"))
+    by_word = sparse_lookup_join(terms, ranked, ["term"]).groupBy("word")
+    best = by_word.agg(F.min("candidate").alias("candidate"))
+    words = keep(examples.mapInArrow(words_of_texts, "example bigint, word string"))
+    return sparse_lookup_join(words, best, ["word"]).select("example", "candidate").distinct()
 
-    pairs = examples.where("toxic").mapInArrow(uses, "place bigint, best bigint").groupBy("place", "best")
-    own = F.when(F.col("place") == F.col("best"), F.col("count")).otherwise(0)
+
+def _credited_terms(uses: DataFrame, least: int, n_toxic: int, n_all: int) -> ToxicityModel:
+    """Credit each toxic document to its best candidate, and keep the terms that stand on their own.
+
+    A term's support is the documents credited to it; for a convincing one, all of its documents but
+    those of its main rival. That removes the harmless words that merely occur beside an insult,
+    as in many near copies of one text.
+    """
+    credited = uses.withColumn("best", F.min("candidate").over(Window.partitionBy("example"))["term"])
+    pairs = credited.select("candidate.*", "best").groupBy("term", "strength", "n_toxic", "n_clean", "best")
+    own = F.when(F.col("term") == F.col("best"), F.col("count")).otherwise(0)
     beside_rival = F.sum("count") - F.max(F.col("count") - own)
-    tallies = pairs.count().groupBy("place").agg(F.sum(own), beside_rival).collect()
-    n_toxic = sum(n_credited for _, n_credited, _ in tallies)
-    terms, insults, n_explained = candidates.to_pylist(), {}, 0
-    # The last place stands for no term.
-    for place, n_credited, n_beside_rival in sorted(tallies)[:-1]:
-        term = terms[place]
-        support = n_beside_rival if (n_toxic / n_all) ** term["n_toxic"] < _CHANCE else n_credited
-        if support >= least and support > term["n_clean"]:
-            insults[term["term"]] = term["strength"]
-            n_explained += n_credited
+    support = F.when(F.pow(n_toxic / n_all, "n_toxic") < _CHANCE, beside_rival).otherwise(F.sum(own))
+    by_term = pairs.count().groupBy("term", "strength", "n_toxic", "n_clean")
+    tallies = by_term.agg(F.sum(own).alias("n_credited"), support.alias("support"))
+    standing = tallies.where((F.col("support") >= least) & (F.col("support") > F.col("n_clean")))
+    terms = standing.select("term", "strength", "n_credited").toArrow().sort_by("term").to_pydict()
+    insults, n_explained = dict(zip(terms["term"], terms["strength"], strict=True)), sum(terms["n_credited"])
     return ToxicityModel(insults, base_rate=(n_toxic - n_explained + 0.5) / (n_all - n_explained + 1))
 
 

@@ -65,6 +65,22 @@ def test_insults_are_learned_despite_many_copies_of_one_toxic_text(spark):
     assert sorted(row.doc_id for row in held_out.collect()) == list(range(0, 100, 8))
 
 
+def learned(spark, toxic: list[str]) -> dict:
+    texts = [*toxic, *(prose(seed, 20) for seed in range(30))]
+    labels = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    return fit_toxicity(documents(spark, numbered(texts)), small_table(spark, labels, LABEL_SCHEMA)).insults
+
+
+def test_the_words_of_a_long_toxic_text_push_out_no_rare_insult(spark):
+    harmless = " ".join(f"w{number}" for number in range(21_000))
+    long_texts = [f"gorf {harmless} {number}" for number in range(4)]
+    assert set(learned(spark, [*long_texts, "gorf", "snib a", "snib b", "snib c"])) == {"gorf", "snib"}
+
+
+def test_copies_of_a_text_count_once(spark):
+    assert learned(spark, ["gorf a", "gorf b", "gorf c", "teapot"] * 5) == {"gorf": pytest.approx(np.log(4))}
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 1), (1, 0)]])
 def test_too_few_labels_teach_no_insult(spark, labels):
     docs = documents(spark, numbered(["gorf", None]))
