@@ -145,9 +145,7 @@ def shard_assignment(
     docs = read_table(spark, source, "documents")
     size = F.length(utf8_bytes("text")).cast("bigint") + _RECORD_OVERHEAD_BYTES
     measures = {"size": size, "text_crc32": F.crc32(utf8_bytes("text"))}
-    measured = docs.withColumns(measures)
-    rows = measured if output else measured.select("doc_id", *measures)
-    sharded = shuffle_into_shards(rows, n_shards, seed=seed)
+    sharded = shuffle_into_shards(docs, n_shards, seed=seed).withColumns(measures)
     if output:
         write_shards(sharded, f"{output}/shards")
     return sharded.select(

@@ -84,6 +84,14 @@ def test_real_outputs_are_written(spark, on_sample, sample_data, output):
     assert list(output.glob("archive/records/*.warc.gz"))
 
 
+def test_documents_get_the_same_places_with_and_without_an_output_folder(spark, sample_data, tmp_path):
+    jobs.shard_assignment(spark, sample_data, str(tmp_path), n_shards=4)
+    listed = jobs.shard_assignment(spark, sample_data, n_shards=4).drop("law", "grown_shard")
+    shards = spark.read.parquet(f"{tmp_path}/shards").fillna({"text": ""})
+    written = shards.selectExpr("doc_id", "octet_length(text) + 16", "crc32(text)", "shard", "slot")
+    assert set(listed.collect()) == set(written.collect())
+
+
 def test_jobs_are_subcommands():
     options = build_parser([jobs]).parse_args("url_verdicts in --rules org/=block".split())
     assert options.rules == {"org/": "block"}
