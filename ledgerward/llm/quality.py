@@ -30,7 +30,7 @@ _SHARES = (
     ("n_capitals", "word_chars", 0.04),
     ("n_digits", "word_chars", 0.06),
     ("n_marks", "word_chars", 0.03),
-    ("n_dup_lines", "n_lines", 0.15),
+    ("n_dup_lines", "n_lines", 0.13),
     ("n_repeat_words", "n_words", 0.12),
 )
 _LOG_WORD_LENGTH_FLOOR = 0.06

@@ -69,6 +69,15 @@ def test_outliers_are_judged_within_their_group(verdicts, ids, kept):
     assert {row.kept for row in verdicts if row.doc_id in ids} == {kept}
 
 
+def test_a_text_made_mostly_of_repeated_short_lines_is_rejected(spark):
+    words = prose(300, 240).split()
+    lines = [" ".join(words[at : at + 20]) for at in range(0, 240, 20)] + ["kalomi nesu tavodo"] * 20
+    rows = numbered(["\n".join(lines), *(prose(seed, 60 + seed) for seed in range(200))])
+    repetitive, *ordinary = sorted(judge_quality(documents(spark, rows)).collect())
+    assert (repetitive.n_dup_lines, repetitive.n_repeat_words, repetitive.base_failed) == (19, 60, False)
+    assert not repetitive.kept and all(row.kept for row in ordinary)
+
+
 def test_estimates_ignore_a_fifth_of_outliers_in_a_group_of_many_parts(spark):
     draw, covariance = np.random.default_rng(0), np.array([[4.0, 1.5], [1.5, 1.0]])
     clean = draw.multivariate_normal([5, -5], covariance, 4000)
