@@ -1,10 +1,13 @@
 import math
 import random
+import time
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import pytest
 
+from ledgerward.llm import language_model
 from ledgerward.llm.language_model import fit_suffix_tree, score_texts
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpora import documents, numbered, odd_rows, windows, words_of
@@ -88,6 +91,30 @@ def test_joined_states_score_like_shipped_ones(spark, training, tree, n_shipped)
     assert_same_rows(score_texts(documents(spark, rows), tree, n_shipped), expected)
 
 
+def test_several_passes_lose_no_sequence_and_no_row(spark, training, monkeypatch):
+    monkeypatch.setattr(language_model, "_KEYS_FOR_ONE_PASS", 4000)
+    plain, rows = PlainTree(training, least=5), numbered(map(patterned, range(140, 170))) + odd_rows()
+    tree = fit_suffix_tree(documents(spark, numbered(training)))
+    scores = score_texts(documents(spark, rows), tree, n_shipped=0).drop("mean_depth")
+    assert tree.n_tokens > 4000 and len({Path(file).parent for file in scores.inputFiles()}) > 1
+    assert_same_rows(scores, [(doc_id, *plain.scores(text)) for doc_id, text, *_ in rows])
+
+
+def test_shuffle_files_do_not_pile_up(spark, training):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs())
+
+    def shuffle_files() -> set:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, settings = shuffle_files(), spark.conf.getAll
+    docs = documents(spark, numbered(training))
+    score_texts(docs, fit_suffix_tree(docs, max_depth=1), n_shipped=0)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier and spark.conf.getAll == settings
+
+
 def test_a_phrase_seen_five_times_is_learned_among_millions_of_tokens(spark):
     texts = ["a " * 100_000] * 30 + ["open sesame"] * 5
     tree = fit_suffix_tree(documents(spark, numbered(texts)))
