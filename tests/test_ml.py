@@ -11,7 +11,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from ledgerward.ml import classifiers, evaluation, features, training, tuning
+from ledgerward.ml import binning, classifiers, evaluation, features, training, tuning
 from ledgerward.ml.trees import tree_rules
 from ledgerward.session import small_table
 from tests.helpers import assert_same_rows, roc_area, tuples
@@ -127,6 +127,32 @@ def test_each_rule_selects_the_rows_of_its_node(spark, examples):
     assert len(nodes) > 3 and list(selected.first()) == [node.n for node in nodes]
 
 
+class TestBinning:
+    @staticmethod
+    def vectors(rows):
+        return features.assembler(["many", "two", "one"]).transform(rows).select("features", "label")
+
+    def counted(self, spark, n_rows):
+        columns = "id % 100 AS many", "id % 2 AS two", "7 AS one", "int(id % 100 < 10) AS label"
+        return self.vectors(spark.range(n_rows).selectExpr(*columns))
+
+    def test_limits_lie_between_values_at_the_quantiles(self, spark, either_path):
+        ranked = binning.ranked_values(self.counted(spark, 1000))
+        assert binning.bin_limits(ranked, 4) == [[24.5, 49.5, 74.5], [0.5], []]
+
+    @pytest.mark.parametrize("n_rows", [100, 30_000])
+    def test_more_rows_add_weight_but_no_cells(self, spark, n_rows):
+        cells = binning.weighted_cells(self.counted(spark, n_rows), [[49.0], [0.5], []]).collect()
+        assert sorted((*row.features[:2], row.label, 100 * row.weight / n_rows) for row in cells) == [
+            (1, 1, 0, 20),
+            (1, 1, 1, 5),
+            (1, 2, 0, 20),
+            (1, 2, 1, 5),
+            (2, 1, 0, 25),
+            (2, 2, 0, 25),
+        ]
+
+
 class TestTuning:
     GRIDS = [
         tuning.Grid(lambda **s: pipeline_of(classifiers.decision_tree(**s)), {"max_depth": [1, 3]}),
@@ -163,6 +189,23 @@ class TestTuning:
         assert tuned.best_setting == grid.settings[np.argmax(expected)]
         assert tuned.best.model.stages[-1].getMaxDepth() == tuned.best_setting["max_depth"]
 
+    def test_weighted_cells_give_the_areas_of_all_rows(self, examples, monkeypatch):
+        tried = {"max_depth": [3], "max_bins": [4, 16], "n_trees": [1, 3]}
+        grid = tuning.Grid(lambda **s: pipeline_of(classifiers.boosted_trees(**s)), tried, [], "max_bins")
+        folds, sizes = tuning.holdout(0.25), []
+        row_by_row = tuning.tune(grid, examples, folds)
+
+        def measured_fit(pipeline, rows):
+            if "weight" in rows.columns:
+                sizes.append(rows.agg(F.count("*"), F.sum("weight")).first())
+            return training.fit(pipeline, rows)
+
+        monkeypatch.setattr(tuning, "fit", measured_fit)
+        merged = tuning.tune(grid, examples, folds, merge_from_rows=0)
+        n_fitting = examples.side("train").where(~folds[0]).count()
+        assert merged.held_out_areas == pytest.approx(row_by_row.held_out_areas)
+        assert [(n_cells < n_fitting, weight) for n_cells, weight in sizes] == [(True, n_fitting)] * 4
+
     def test_the_test_side_has_no_say(self, examples):
         spoilt = examples.rows.withColumn("a", F.when(F.col("side") == "train", F.col("a")))
         areas = [
