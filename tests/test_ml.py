@@ -206,6 +206,21 @@ class TestTuning:
         assert merged.held_out_areas == pytest.approx(row_by_row.held_out_areas)
         assert [(n_cells < n_fitting, weight) for n_cells, weight in sizes] == [(True, n_fitting)] * 4
 
+    @pytest.mark.parametrize(("chosen", "expected"), [(None, 3), (5, 5)])
+    def test_a_search_fits_all_rows_in_fewer_partitions(self, spark, monkeypatch, chosen, expected):
+        rows = spark.range(170_000).selectExpr("id AS a", "id % 7 AS b", "id % 3 AS c", "id % 2 AS outcome")
+        many = training.split_examples(rows, "outcome", seed=1, unique_key="a", partitions=chosen)
+        folds, layouts = tuning.holdout(0.25), set()
+
+        def measured_fit(pipeline, rows):
+            layouts.add((rows.rdd.getNumPartitions(), rows.count()))
+            return training.fit(pipeline, rows)
+
+        monkeypatch.setattr(tuning, "fit", measured_fit)
+        tuned = tuning.tune(self.GRIDS[0], many, folds)
+        assert layouts == {(expected, many.side("train").where(~folds[0]).count())}
+        assert tuned.best.examples.rows.rdd.getNumPartitions() == 5
+
     def test_the_test_side_has_no_say(self, examples):
         spoilt = examples.rows.withColumn("a", F.when(F.col("side") == "train", F.col("a")))
         areas = [
