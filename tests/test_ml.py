@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerward.ml import binning, classifiers, evaluation, features, training, tuning
 from ledgerward.ml.trees import tree_rules
 from ledgerward.session import small_table
+from ledgerward.workspace import matching_names, shared_folder
 from tests.helpers import assert_same_rows, roc_area, tuples
 
 ROOT = Path(__file__).resolve().parents[1]
@@ -23,6 +24,11 @@ def pipeline_of(classifier) -> Pipeline:
     return Pipeline(stages=[features.assembler(["a", "b", "c"]), classifier])
 
 
+def applies_a_model(rows) -> bool:
+    """Whether reading the rows runs an MLlib stage, each of which is a UDF in the plan."""
+    return "UDF" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def points(spark):
     """Noisy labelled points, of which a third are copies of one."""
@@ -221,6 +227,19 @@ class TestTuning:
         assert layouts == {(expected, many.side("train").where(~folds[0]).count())}
         assert tuned.best.examples.rows.rdd.getNumPartitions() == 5
 
+    def test_scores_are_counted_without_their_model(self, spark, examples, monkeypatch):
+        carried = []
+
+        def watched_counts(scored, **options):
+            carried.append(applies_a_model(scored))
+            return evaluation.score_counts(scored, **options)
+
+        monkeypatch.setattr(tuning, "score_counts", watched_counts)
+        tuned = tuning.tune(self.GRIDS[0], examples, tuning.k_folds(2))
+        assert carried == [False] * 4
+        assert applies_a_model(tuned.best.scored()) and not applies_a_model(tuned.best.tested())
+        assert not matching_names(spark, f"{shared_folder(spark)}/held-out-*")
+
     def test_the_test_side_has_no_say(self, examples):
         spoilt = examples.rows.withColumn("a", F.when(F.col("side") == "train", F.col("a")))
         areas = [
