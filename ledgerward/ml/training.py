@@ -59,8 +59,12 @@ class Experiment:
         return score(self.model, self.examples.rows)
 
     def tested(self) -> DataFrame:
-        """`label`, `score` and `prediction` of the test side, checkpointed to leave the model behind."""
-        rows = self.examples.side("test")
+        """`label`, `score` and `prediction` of the test side, checkpointed to leave the model behind.
+
+        Every task unpacks its own copy of the model, so the rows are scored in few of them.
+        """
+        n_test = math.ceil(self.examples.n_rows * TRAIN_AND_TEST["test"])
+        rows = self.examples.side("test").coalesce(partitions_for(n_test, in_search=True))
         return cut_lineage(score(self.model, rows).select("label", "score", "prediction"))
 
     def reports(self) -> dict[str, DataFrame]:

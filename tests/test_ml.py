@@ -104,6 +104,13 @@ class TestTraining:
         on_two, on_four = (run.communicate(timeout=600)[0] for run in runs)
         assert on_two == on_four and on_two.startswith(b"50000 ")
 
+    def test_few_tasks_score_the_whole_test_side(self, points):
+        spread = training.split_examples(points, "outcome", seed=1, partitions=6)
+        experiment = training.train(pipeline_of(classifiers.random_forest(3, 4)), spread)
+        tested = experiment.tested()
+        assert tested.rdd.getNumPartitions() == 1
+        assert_same_rows(tested, experiment.scored().where("side = 'test'").select(*tested.columns))
+
     def test_one_class_still_gives_probabilities(self, points):
         negatives = training.split_examples(points.where("outcome = 0"), "outcome", seed=1)
         experiment = training.train(pipeline_of(classifiers.decision_tree()), negatives)
