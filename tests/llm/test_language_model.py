@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import time
 from collections import Counter, defaultdict
 from functools import cache
@@ -9,7 +10,8 @@ import pytest
 
 from ledgerward.llm import language_model
 from ledgerward.llm.language_model import fit_suffix_tree, score_texts
-from tests.helpers import assert_same_rows, tuples
+from ledgerward.llm.tables import materialize
+from tests.helpers import assert_same_rows, physical_plan, tuples
 from tests.llm.corpora import documents, numbered, odd_rows, windows, words_of
 
 END = ""
@@ -100,6 +102,28 @@ def test_several_passes_lose_no_sequence_and_no_row(spark, training, monkeypatch
     assert_same_rows(scores, [(doc_id, *plain.scores(text)) for doc_id, text, *_ in rows])
 
 
+@pytest.mark.parametrize("hot_texts", [[], ["h " * 5000]], ids=["even keys", "a hot key"])
+def test_only_a_pass_with_a_hot_key_shuffles_the_weights_again(spark, training, tree, monkeypatch, hot_texts):
+    plans = []
+
+    def recording(scores):
+        plans.append(physical_plan(scores))
+        return materialize(scores)
+
+    monkeypatch.setattr(language_model, "materialize", recording)
+    monkeypatch.setattr(language_model, "_KEYS_FOR_ONE_PASS", 4000)
+    monkeypatch.setattr(language_model, "_KEYS_PER_BUCKET", 1000)
+    plain, rows = PlainTree(training, least=5), numbered([*map(patterned, range(30)), None, "", *hot_texts])
+    rows += [rows[0], (None, *rows[1][1:])]
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    scores = score_texts(documents(spark, rows), tree, n_shipped=0).drop("mean_depth")
+    # In a plan's text, the lines of a join's left side have a colon under the join's first letter.
+    in_place = r"(?m)^([ :]*)\+- \S+ ShuffledHashJoin.*\n(?:\1   :.*\n)+(?:.*Filter.*\n)?.*TableCache"
+    assert len(plans) > 2 and sum(not re.search(in_place, plan) for plan in plans) == len(hot_texts)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+    assert_same_rows(scores, [(doc_id, *plain.scores(text)) for doc_id, text, *_ in rows])
+
+
 def test_shuffle_files_do_not_pile_up(spark, training):
     folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs())
 
