bank_full_report: share the clean rows among the report's steps

Symptom: The report read 4,687,948 rows for a table of 500,000.
Evidence: Every step started again from files: 5 scans of the source, two sorts of the same rows, and 6 parses of the clean export that took 41 of 76 task seconds.
Fix: Hand the steps what is already computed. The coded export reuses the numbered clean rows, and the six questions share one parse of the export, whose ten needed columns are cached in memory or on disk until they finish.
Effect: at 1 GB of input CPU 942 -> 572 s, shuffle 0.66 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.58 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 2543 -> 1572 s, shuffle 3.81 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 20.01 -> 9.49 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 72 -> 75 MB; with hot keys, at 1 GB of input CPU 703 -> 710 s, shuffle 0.66 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.58 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -11,6 +11,20 @@ from ledgerward.functions.rows import stack_rows
 from ledgerward.operators.ranking import most_common, top_one
 from ledgerward.plans.bank.preparation import LEFT
 
+# All that the analyses and `known_customers` read.
+COLUMNS = [
+    "attrition_flag",
+    "customer_age",
+    "gender",
+    "education_level",
+    "marital_status",
+    "income_category",
+    "card_category",
+    "months_on_book",
+    "credit_limit",
+    "avg_utilization_ratio",
+]
+
 _UTILIZATION_BAND = 10
 
 

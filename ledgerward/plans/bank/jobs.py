@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerward.operators.correlation import correlation_matrix
 from ledgerward.operators.summaries import STATISTICS, describe_columns, estimate_quartiles
 from ledgerward.plans.bank import analyses, preparation
-from ledgerward.plans.studies import run_study
+from ledgerward.plans.studies import as_source, run_study
 from ledgerward.session import map_concurrently
 from ledgerward.sources.datasets import BANK_CUSTOMERS, load
 from ledgerward.sources.sinks import deliver_csv, deliver_key_values
-from ledgerward.workspace import scratch_folder
+from ledgerward.workspace import cached, scratch_folder
 
 _BAND_WIDTHS = (5, 10)
 
@@ -22,10 +22,13 @@ def bank_full_report(
     """Profile, clean, code and export the customers, and answer the six questions from that export.
 
     The report has a subfolder for each step. Without an output folder it lies below the shared one.
+    Both exports share one numbering of the rows, and all questions share one reading of the clean export.
     """
     folder = f"{output or scratch_folder(spark, 'report')}/bank_full_report"
-    groundwork = [bank_describe, bank_clean, bank_encode]
-    map_concurrently(spark, lambda job: job(spark, source, folder), groundwork, len(groundwork))
+    groundwork = [bank_describe, bank_clean]
+    _, clean = map_concurrently(spark, lambda job: job(spark, source, folder), groundwork, len(groundwork))
+    with as_source(clean) as numbered:
+        bank_encode(spark, numbered, folder)
     questions = {
         bank_top_card_by_gender: {},
         bank_top_income_by_education: {},
@@ -34,7 +37,11 @@ def bank_full_report(
         bank_limit_by_age: {"widths": widths},
         bank_age_by_utilization: {},
     }
-    return run_study(spark, questions, f"{folder}/bank_clean", folder)
+    export = load(spark, f"{folder}/bank_clean", BANK_CUSTOMERS)
+    with cached(export.select(*analyses.COLUMNS)) as customers, as_source(customers) as parsed:
+        # The questions run side by side, and each would parse the files that are not cached yet.
+        customers.count()
+        return run_study(spark, questions, parsed, folder)
 
 
 def bank_clean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

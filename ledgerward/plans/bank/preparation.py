@@ -71,5 +71,8 @@ def churn_examples(bank: DataFrame) -> DataFrame:
 
 
 def _anonymous(customers: DataFrame) -> DataFrame:
+    """Put a `row_index` in place of the client number, unless that has been done already."""
+    if customers.columns == ["row_index", *ATTRIBUTES]:
+        return customers
     attributes = customers.select("clientnum", *ATTRIBUTES)
     return with_row_index(attributes, ["clientnum"], "row_index").drop("clientnum")

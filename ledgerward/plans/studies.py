@@ -1,13 +1,16 @@
 """Running several analyses as one study."""
 
+import uuid
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerward.session import map_concurrently
+from ledgerward.sources.datasets import CATALOG_PREFIX
 
 _JOBS_AT_ONCE = 6
 # The stacked columns by type, in their order.
@@ -30,6 +33,17 @@ def run_study(spark: SparkSession, jobs: Mapping[Callable, Mapping], source: str
     return stacked.select("analysis", *slots)
 
 
+@contextmanager
+def as_source(rows: DataFrame) -> Iterator[str]:
+    """For a block of code, a `source` from which jobs load these rows."""
+    view = f"study_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        yield f"{CATALOG_PREFIX}{view}"
+    finally:
+        rows.sparkSession.catalog.dropTempView(view)
+
+
 def _in_slots(result: DataFrame) -> DataFrame:
     used, slots = Counter(), []
     for name, own_type in result.dtypes:

@@ -7,6 +7,7 @@ import json
 import logging
 import re
 import statistics
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,7 +29,7 @@ from ledgerward.sources import datasets
 from ledgerward.sources.datasets import load
 from ledgerward.sources.delimited import read_export
 from ledgerward.sources.sinks import write_csv
-from tests.helpers import assert_same_rows, lines_in, run_sql, tuples, write_dataset
+from tests.helpers import assert_same_rows, lines_in, physical_plan, run_sql, tuples, write_dataset
 
 SALES_CSV = """\
 Transaction_date,Product,Price,Payment_Type,Name,City,State,Country,Created,Login,Latitude,Longitude
@@ -188,6 +189,30 @@ class TestSales:
 
 
 class TestBank:
+    def test_the_report_numbers_the_rows_once_for_both_exports(
+        self, spark, awkward_data, tmp_path, monkeypatch
+    ):
+        numbering = Mock(wraps=bank.preparation.with_row_index)
+        monkeypatch.setattr(bank.preparation, "with_row_index", numbering)
+        bank.bank_full_report(spark, awkward_data, str(tmp_path))
+        assert numbering.call_count == 1
+        for job in (bank.bank_clean, bank.bank_encode):
+            alone, folder = job(spark, awkward_data), tmp_path / "bank_full_report" / job.__name__
+            assert lines_in(folder)[0] == ",".join(alone.columns)
+            assert_same_rows(read_export(spark, str(folder), alone.schema), alone)
+
+    def test_the_questions_share_one_reading_of_the_export(self, spark, awkward_data, tmp_path, monkeypatch):
+        deliver, plans, views = bank.deliver_key_values, [], spark.catalog.listTables()
+
+        def recording(result, *others):
+            plans.append(physical_plan(result))
+            return deliver(result, *others)
+
+        monkeypatch.setattr(bank, "deliver_key_values", recording)
+        report = bank.bank_full_report(spark, awkward_data, str(tmp_path))
+        assert len(plans) == 6 and all("InMemoryTableScan" in plan for plan in plans)
+        assert "FileScan" not in physical_plan(report) and spark.catalog.listTables() == views
+
     def test_analyses_read_the_clean_export(self, spark, sample_data, tmp_path):
         bank.bank_clean(spark, sample_data, str(tmp_path))
         from_export = bank.bank_limit_by_age(spark, f"{tmp_path}/bank_clean", widths=[7])
