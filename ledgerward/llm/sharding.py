op10_shard_assignment: shuffle whole documents once, not twice

Symptom: Sharding, also in the pipeline, shuffled 2.25 times its input.
Evidence: At 0.51 GB the documents were shuffled by part (575 MB) and again by shard (569 MB), although both permutations depend only on row counts.
Fix: Permute the row numbers, and join each document with its shard and slot inside its part. The same seed gives the same places, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 220 -> 244 s, shuffle 1.39 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 204 -> 69 MB; at 6 GB of input CPU 660 -> 600 s, shuffle 13.90 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 6.09 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 541 -> 102 MB; with hot keys, at 0.6 GB of input CPU 186 -> 162 s, shuffle 0.42 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -4,6 +4,9 @@ The rows lie in parts. How many each part sends to each shard is drawn first, fr
 hypergeometric law that a uniform permutation would give. Each part is then permuted and cut by
 those counts, the pieces are exchanged, and each shard is permuted again. Only the matrix of counts
 is drawn on the submitting machine; the rows are handled by DataFrame expressions.
+
+The permutations depend on the counts alone, so they are carried out on the rows' numbers. The rows
+themselves cross one shuffle, into their parts, where each is joined with the place of its number.
 """
 
 import json
@@ -20,6 +23,8 @@ from ledgerward.session import shuffle_partitions
 _MOST_CELLS = 1 << 21
 _FEWEST_PARTS = 256
 _RANKS_PER_ARRAY = 1 << 16
+# The largest part whose places a task holds in memory.
+_MOST_HASHED_ROWS = 1 << 19
 # NumPy's hypergeometric samplers take only smaller populations.
 _NUMPY_POPULATION = 10**9
 
@@ -45,23 +50,17 @@ def shuffle_into_shards(
     matrix = communication_matrix(sizes, n_shards, seed)
     literal = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<bigint>>")
     cuts = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(literal).alias("part", "cuts"))
+    places = _places(cuts, n_shards, math.ceil(n_parts / n_shards), salt)
 
-    # Rows are numbered in a fixed order first, so that equal rows get different random keys.
-    in_part = Window.partitionBy("part")
-    numbered = parts.withColumn("number", F.row_number().over(in_part.orderBy(content_hash(parts))))
-    at_random = in_part.orderBy(F.xxhash64(salt, "part", "number"), "number")
-    permuted = numbered.withColumn("rank", F.row_number().over(at_random) - 1)
-    n_pieces = math.ceil(n_parts / n_shards)
-    routed = _route(permuted.join(F.broadcast(cuts), "part"), n_shards, n_pieces, salt)
-
-    # A shard is permuted in pieces, so that no task sorts all of it. The matrix alone gives their sizes.
-    all_ranks = _counted_out(cuts, F.element_at("cuts", -1))
-    pieces = _route(all_ranks, n_shards, n_pieces, salt).groupBy("shard", "piece").count()
-    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("piece")) - F.col("count")
-    firsts = F.broadcast(pieces.select("shard", "piece", earlier.alias("first_slot")))
-    place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("draw", "part", "rank")) - 1
-    placed = routed.select("row", "shard", "piece", place.alias("place")).join(firsts, ["shard", "piece"])
-    return placed.select("row.*", "shard", (F.col("first_slot") + F.col("place")).alias("slot"))
+    # Spark joins sides that are partitioned by id on one of the keys; hashed ones it would shuffle again.
+    n_tasks = min(max(shuffle_partitions(rows.sparkSession), math.ceil(sum(sizes) / part_rows)), n_parts)
+    parts, places = (side.repartitionById(n_tasks, "part") for side in (parts, places))
+    # Rows are numbered in a fixed order, so that equal rows get different places.
+    in_order = Window.partitionBy("part").orderBy(content_hash(parts))
+    numbered = parts.withColumn("number", F.row_number().over(in_order))
+    # A hash join saves sorting the rows again, but cannot spill if the bound on the matrix makes parts large.
+    strategy = "shuffle_hash" if max(sizes) <= _MOST_HASHED_ROWS else "merge"
+    return numbered.join(places.hint(strategy), ["part", "number"]).select("row.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str, file_rows: int = 250_000) -> None:
@@ -139,6 +138,23 @@ def _in_parts(
     return with_sizes(parts.where(~is_crowded).union(dealt))
 
 
+def _places(cuts: DataFrame, n_shards: int, n_pieces: int, salt: Column) -> DataFrame:
+    """The `shard` and `slot` of each `number`, from 1, of each `part`."""
+    all_ranks = _counted_out(cuts, F.element_at("cuts", -1))
+    numbers = all_ranks.select("part", (F.col("rank") + 1).cast("int").alias("number"))
+    at_random = Window.partitionBy("part").orderBy(F.xxhash64(salt, "part", "number"), "number")
+    permuted = numbers.withColumn("rank", F.row_number().over(at_random) - 1)
+    routed = _route(permuted.join(F.broadcast(cuts), "part"), n_shards, n_pieces, salt)
+
+    # A shard is permuted in pieces, so that no task sorts all of it. The matrix alone gives their sizes.
+    pieces = _route(all_ranks, n_shards, n_pieces, salt).groupBy("shard", "piece").count()
+    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("piece")) - F.col("count")
+    firsts = F.broadcast(pieces.select("shard", "piece", earlier.alias("first_slot")))
+    place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("draw", "part", "rank")) - 1
+    placed = routed.withColumn("place", place).join(firsts, ["shard", "piece"])
+    return placed.select("part", "number", "shard", (F.col("first_slot") + F.col("place")).alias("slot"))
+
+
 def _counted_out(rows: DataFrame, count: Column) -> DataFrame:
     """Each row `count` times, with a `rank` from 0. A large count is spread over the tasks."""
     last = count - 1

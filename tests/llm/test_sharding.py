@@ -71,6 +71,30 @@ def test_odd_rows_keep_their_columns_among_more_shards_than_rows(spark):
     assert_same_rows(sharded.select(["shard", "slot"]), [(shard, 0) for shard in range(len(odd_rows()))])
 
 
+@pytest.mark.parametrize(("most_hashed", "join"), [(100, "ShuffledHashJoin"), (0, "SortMergeJoin")])
+def test_whole_rows_cross_one_shuffle(spark, monkeypatch, capsys, most_hashed, join):
+    monkeypatch.setattr(sharding, "_MOST_HASHED_ROWS", most_hashed)
+    shuffle_into_shards(documents(spark, odd_rows()), 3).explain("formatted")
+    plan = capsys.readouterr().out
+    exchanged = re.findall(r"\) \w*Exchange\nInput.*", plan)
+    assert sum("row#" in columns for columns in exchanged) == 1 and join in plan
+
+
+@pytest.mark.parametrize(
+    ("part_rows", "most_hashed", "order"),
+    [
+        (250_000, 100, [0, 0, 6, 1, 7, 9, 10, 2, 3, 3, 7, 4, 6, 4, 5, 7, 5, 10, 2, 9, 1, 7]),
+        (1, 0, [6, 5, 3, 7, 2, 4, 2, 7, 9, 0, 0, 4, 6, 9, 1, 10, 7, 5, 7, 1, 10, 3]),
+    ],
+    ids=["small parts", "crowded parts"],
+)
+def test_a_seed_fixes_the_order_of_odd_rows(spark, monkeypatch, part_rows, most_hashed, order):
+    monkeypatch.setattr(sharding, "_MOST_HASHED_ROWS", most_hashed)
+    rows = odd_rows()
+    sharded = shuffle_into_shards(documents(spark, rows * 2), 3, part_rows=part_rows).collect()
+    assert [rows.index(row[:4]) for row in sorted(sharded, key=lambda row: (row.shard, row.slot))] == order
+
+
 def test_files_hold_consecutive_slots_in_order(spark, tmp_path):
     write_shards(shuffle_into_shards(spark.range(50), 2, key="id"), f"{tmp_path}/out", file_rows=10)
     paths = sorted(tmp_path.glob("out/shard=1/*/*.parquet"))
